@@ -1,0 +1,54 @@
+"""Working out which column of a table holds which measure from the words in its headers."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from yearbook.functions import ColumnOrName
+
+
+@dataclass(frozen=True)
+class Role:
+    """A meaning for a column, and the lower-case words that its header holds and lacks."""
+
+    name: str
+    holds: tuple[str, ...]
+    lacks: tuple[str, ...] = ()
+
+    @property
+    def pattern(self) -> str:
+        """A regular expression that matches the headers fit for this role."""
+        held = "".join(f"(?=.*{re.escape(word)})" for word in self.holds)
+        lacked = "".join(f"(?!.*{re.escape(word)})" for word in self.lacks)
+        return rf"(?s)\A{held}{lacked}"
+
+
+def position_of(names: ColumnOrName, name: str | Column) -> Column:
+    """Where a name first comes in an array, counted from 1; null if it does not."""
+    return F.get(F.array_remove(F.array(F.array_position(names, name).cast("int")), 0), 0)
+
+
+def resolve_columns(headers: ColumnOrName, roles: Sequence[Role]) -> Column:
+    """For each role the position of its header, counted from 1, or null if no header took it.
+
+    From left to right, each header takes the first role that it fits and that is still free. So
+    'Yearly % Change' is the year unless a header for the year came before it.
+    """
+    patterns = F.lit([role.pattern for role in roles])
+
+    def take_role(taken: Column, header: Column) -> Column:
+        free = F.array_except(patterns, taken)
+        fitting = F.filter(free, lambda pattern: F.rlike(F.lower(header), pattern))
+        return F.array_append(taken, F.get(fitting, 0))
+
+    return F.aggregate(
+        headers,
+        F.array().cast("array<string>"),
+        take_role,
+        lambda taken: F.transform(patterns, lambda pattern: position_of(taken, pattern)),
+    )

@@ -1,0 +1,194 @@
+"""Finding tables in HTML and reading their cells, without leaving the JVM.
+
+Start from `visible_markup`, choose a table, cut it up with `table_grid` and read the cells that
+are wanted with `cell_text`. Every step works within one page's row, so nothing is shuffled, and
+the other tables and cells of a page are never taken apart.
+
+Cells and rows need no end tags. Spanning cells count once, and a table ends where a table nested
+in it begins.
+"""
+
+from __future__ import annotations
+
+import html
+import json
+from collections.abc import Sequence
+from functools import reduce
+from html.entities import html5
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from yearbook.functions import ColumnOrName, let
+from yearbook.functions.text import collapse_spaces, trimmed
+
+# Every repetition over a group is possessive, so matching needs no stack however long a page is.
+_NAME_END = r"(?=[\s/>])"
+_QUOTED_VALUE = r""""[^"]*+"|'[^']*+'"""
+_TAG_REST = rf"{_NAME_END}(?:[^>=]++|=\s*+(?:{_QUOTED_VALUE})?+)*+>?+"
+_ANY_TAG = rf"</?[a-zA-Z][^\s/>]*+{_TAG_REST}"
+_INVISIBLE = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
+_ENTITY_OR_TEXT = r"[^&]++|&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[a-zA-Z0-9]*+);?+"
+
+# Characters that would be mistaken for markup stay escaped until a cell's text is read.
+_MARKUP_ESCAPES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'", "&amp;": "&"}
+_SPECIAL_CODES = [*map(ord, _MARKUP_ESCAPES.values()), *range(0x80, 0xA0)]
+_ENTITIES_JSON = json.dumps(
+    {
+        entity: html.escape(html.unescape(entity))
+        for entity in [*(f"&{name}" for name in html5), *(f"&#{n}" for n in _SPECIAL_CODES)]
+    }
+)
+
+
+def visible_markup(page: ColumnOrName) -> Column:
+    """A page without comments, scripts and styles, and with its entities decoded."""
+    pieces = F.regexp_extract_all(F.regexp_replace(page, _INVISIBLE, ""), F.lit(_ENTITY_OR_TEXT), 0)
+    return F.array_join(F.transform(pieces, _decode_entity), "")
+
+
+def page_tables(markup: ColumnOrName) -> Column:
+    """The markup of each table, in document order."""
+    return F.regexp_extract_all(markup, F.lit(f"(?i)<table{_TAG_REST}{_up_to('table')}"), 0)
+
+
+def table_by_id(tables: ColumnOrName, table_id: str) -> Column:
+    """The first of the tables that has the given id, or null."""
+    return F.get(F.filter(tables, lambda table: attribute(table, "id") == table_id), 0)
+
+
+def table_by_header(tables: ColumnOrName, keywords: Sequence[str]) -> Column:
+    """The `table_grid` of the first table in which one header holds all the keywords, or null."""
+
+    def has_header(grid: Column) -> Column:
+        return F.exists(grid["headers"], lambda header: _holds_all(header, keywords))
+
+    return F.get(F.filter(F.transform(tables, table_grid), has_header), 0)
+
+
+def table_after_heading(markup: ColumnOrName, keywords: Sequence[str], css_class: str) -> Column:
+    """The first table of a class after the first h2 that holds all the keywords, or null."""
+    heading_pattern = rf"(?i)\A<h2{_TAG_REST}({_up_to('h2|table')})"
+
+    def is_wanted(section: Column) -> Column:
+        return _holds_all(cell_text(F.regexp_extract(section, heading_pattern, 1)), keywords)
+
+    def from_wanted_heading(sections: Column) -> Column:
+        return let(
+            F.array_position(F.transform(sections, is_wanted), True),
+            lambda start: F.when(
+                start > 0, F.array_join(F.slice(sections, start, F.size(sections)), "")
+            ),
+        )
+
+    def has_class(table: Column) -> Column:
+        return F.array_contains(F.split(attribute(table, "class"), r"\s+"), css_class)
+
+    section_pattern = f"(?i)<h2{_NAME_END}(?:[^<]++|<(?!h2{_NAME_END}))*+"
+    rest = let(F.regexp_extract_all(markup, F.lit(section_pattern), 0), from_wanted_heading)
+    return F.get(F.filter(page_tables(rest), has_class), 0)
+
+
+def table_grid(table: Column) -> Column:
+    """A table as ``struct(headers, rows)``; null for null.
+
+    A first row without td cells gives ``headers``, as texts. All other rows are in ``rows``, each
+    as the array of its cells' markup.
+    """
+
+    def cells(row: Column) -> Column:
+        return F.regexp_extract_all(row, F.lit(f"(?i)<t[dh]{_TAG_REST}({_up_to('t[dh]')})"), 1)
+
+    def grid(rows: Column) -> Column:
+        def parts(header_rows: Column) -> Column:
+            header_cells = F.flatten(F.transform(F.slice(rows, 1, header_rows), cells))
+            return F.struct(
+                F.transform(header_cells, cell_text).alias("headers"),
+                F.transform(F.slice(rows, header_rows + 1, F.size(rows)), cells).alias("rows"),
+            )
+
+        header_rows = F.when(F.get(rows, 0).rlike(f"(?i)<td{_NAME_END}"), 0).otherwise(1)
+        return F.when(F.isnotnull(rows), let(header_rows, parts))
+
+    return let(F.regexp_extract_all(table, F.lit(f"(?i)<tr{_TAG_REST}({_up_to('tr')})"), 1), grid)
+
+
+def cell_text(cell: Column) -> Column:
+    """What a reader sees in a cell: no tags, line breaks as spaces, white space collapsed."""
+    return collapse_spaces(_plain_text(F.regexp_replace(cell, f"(?i)<br{_TAG_REST}", " ")))
+
+
+def column_texts(rows: Column, positions: Column) -> Column:
+    """Per row, the texts of the cells at the positions, from 1; null where there is no cell."""
+
+    def texts(wanted: Column) -> Column:
+        return F.transform(
+            rows, lambda cells: F.transform(wanted, lambda at: cell_text(F.get(cells, at - 1)))
+        )
+
+    return let(positions, texts)
+
+
+def first_link(cell: ColumnOrName) -> Column:
+    """``struct(text, href)`` of a cell's first link that has an address; nulls if it has none."""
+    anchors = F.regexp_extract_all(cell, F.lit(f"(?i)<a{_TAG_REST}{_up_to('a')}"), 0)
+    return let(
+        F.get(F.filter(anchors, lambda anchor: anchor.rlike(_attribute_pattern("href"))), 0),
+        lambda anchor: F.struct(
+            trimmed(_plain_text(anchor)).alias("text"), attribute(anchor, "href").alias("href")
+        ),
+    )
+
+
+def attribute(element: ColumnOrName, name: str) -> Column:
+    """An attribute of the tag that the markup starts with, or null if the tag has none."""
+    value = F.get(F.regexp_extract_all(element, F.lit(_attribute_pattern(name)), 1), 0)
+    return _unescape_markup(F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"))
+
+
+def _attribute_pattern(name: str) -> str:
+    value = rf"{_QUOTED_VALUE}|[^\s>]*+"
+    wanted = rf"{name}(?=[\s/=>])"
+    other = rf"(?!{wanted})[^\s/=>]++(?:\s*+=\s*+(?:{value}))?+"
+    return rf"(?is)\A<\w++(?:[\s/]++|{other})*+{wanted}(?:\s*+=\s*+({value}))?+"
+
+
+def _up_to(tag_names: str) -> str:
+    """A pattern for everything before the next start or end tag with one of these names."""
+    return f"(?:[^<]++|<(?!/?(?:{tag_names}){_NAME_END}))*+"
+
+
+def _holds_all(text: Column, keywords: Sequence[str]) -> Column:
+    return let(text, lambda held: reduce(and_, [held.contains(word) for word in keywords]))
+
+
+def _plain_text(markup: Column) -> Column:
+    return _unescape_markup(F.regexp_replace(markup, _ANY_TAG, ""))
+
+
+def _unescape_markup(text: Column) -> Column:
+    for escape, character in _MARKUP_ESCAPES.items():
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return text
+
+
+def _decode_entity(piece: Column) -> Column:
+    def character(code: Column) -> Column:
+        listed = F.try_element_at(
+            F.from_json(F.lit(_ENTITIES_JSON), "map<string,string>"),
+            F.coalesce(F.concat(F.lit("&#"), code), piece),
+        )
+        by_code = F.when(
+            code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF),
+            F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"),
+        )
+        return F.coalesce(listed, by_code, piece)
+
+    def digits(pattern: str) -> Column:
+        return F.get(F.regexp_extract_all(piece, F.lit(pattern), 1), 0)
+
+    code = F.coalesce(
+        digits(r"&#0*([0-9]{1,7})\b"), F.conv(digits(r"&#[xX]0*(\w{1,6})\b"), 16, 10)
+    ).cast("int")
+    return F.when(piece.startswith("&"), let(code, character)).otherwise(piece)
