@@ -1,0 +1,14 @@
+"""Every job whose result SQL can state gives exactly that result."""
+
+import pytest
+
+from tests.support.compare import assert_same_rows
+from yearbook.catalog import all_jobs
+from yearbook.statements import has_statement
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if has_statement(name)])
+def test_job_matches_its_statement(spark, inputs, name):
+    expected = inputs.stated(name)
+    assert expected.num_rows > 0
+    assert_same_rows(all_jobs()[name](spark, inputs.dir), expected)
