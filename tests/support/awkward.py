@@ -1,4 +1,4 @@
-"""Small input tables full of faults. Every name, figure and broken page is made up for the tests."""
+"""Small tables full of faults. Every name, figure and broken page is made up for the tests."""
 
 from __future__ import annotations
 
@@ -30,7 +30,8 @@ COUNTRIES = [
     "x" * 200,
     "y" * 201,
 ]
-JUNK = [None, "", " ", "NA", "NaN", "inf", "-Infinity", "1,204", "12d", "<0.1", "0x10", "1e999", "٣"]
+CONTINENTS = ["asia", "Asia", "all", "z" * 201] + ["asia"] * 7
+JUNK = [None, "", " ", *"NA NaN inf -Infinity 1,204 12d <0.1 0x10 1e999 ٣".split()]
 YEARS = [-5, 1985, 2000, 2009, 2010, 2011, 2012, 2013, 2014, 2015, 2016, 2020]
 
 
@@ -59,8 +60,8 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[dict]]:
         return dict(zip(feeds.CONFLICT_DEATH_COLUMNS, counts))
 
     def religion() -> dict:
-        counts = rng.choice([["0"], ["0", None, "-3"], ["0", "7", "7.0", " 20", "NaN", "1,000", ""]])
-        return {column: rng.choice(counts) for column in RELIGIONS}
+        cells = rng.choice([["0"], ["0", None, "-3"], ["0", "7", "7.0", " 20", "NaN", "1,000", ""]])
+        return {column: rng.choice(cells) for column in RELIGIONS}
 
     def physicians() -> dict:
         notes = [None, "", 'a "b", c\r\nd', " padded\t", "ends in \\", "#1", "NA", "é" * 5000]
@@ -77,7 +78,8 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[dict]]:
     }
     tables: dict[Table, list[dict]] = {}
     for position, (feed, measure) in enumerate(measures.items()):
-        keys = [(c, y) for c in COUNTRIES for y in YEARS for _ in range(rng.choice([0, 1, 1, 1, 2]))]
+        repeats = [0, 1, 1, 1, 2]
+        keys = [(c, y) for c in COUNTRIES for y in YEARS for _ in range(rng.choice(repeats))]
         keys += [("Arvia", YEARS[position // 2 + 3])] * 40
         tables[feed] = _delivered(rng, feed, [(*key, measure()) for key in keys])
 
@@ -99,7 +101,7 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[dict]]:
         feeds.MORTALITY: mortality + mortality[::7] + mortality[:1] * 30,
         feeds.CONTINENTS: [
             {"country": country.lower(), "continent": continent}
-            for country, continent in zip(COUNTRIES, ["asia", "Asia", "all", "z" * 201] + ["asia"] * 7)
+            for country, continent in zip(COUNTRIES, CONTINENTS)
         ],
         feeds.INDEX_PAGES: _responses(rng, feeds.INDEX_PAGES, "list", 9, _index_page),
         feeds.COUNTRY_PAGES: _responses(rng, feeds.COUNTRY_PAGES, "place", 24, _country_page),
@@ -114,8 +116,8 @@ def _delivered(rng: random.Random, feed: Feed, rows: list, fault_rate: float = 0
         code = rng.choice([f"C{COUNTRIES.index(country)}"] * 4 + [None, "", " "])
         name = rng.choice([country] * 3 + [country.upper(), f"\t{country}\xa0"])
         if rng.random() < fault_rate:
-            misspelled = [] if feed is feeds.HISTORY else [country + "s", country[2:], "Old " + country]
-            name = rng.choice([None, "", " \t", *misspelled])
+            misspelled = [country + "s", country[2:], "Old " + country]
+            name = rng.choice([None, "", " \t", *([] if feed is feeds.HISTORY else misspelled)])
         if rng.random() < fault_rate:
             year = None
         if feed is feeds.PHYSICIANS and year is not None:
@@ -144,7 +146,8 @@ def _responses(rng: random.Random, table: Table, folder: str, addresses: int, re
 def _table(rng: random.Random, attributes: str, headers: list[str], rows: list[list[str]]) -> str:
     table, tr, th, td = rng.choice([("table", "tr", "th", "td"), ("TABLE", "TR", "Th", "TD")])
     extra = rng.choice(["", " align=right", ' title="a > b"', " title=it's"])
-    lines = [f"<{tr}>" + "".join(f"<{td}{extra}>{c}</{td}>" for c in row) + f"</{tr}>" for row in rows]
+    cells = ["".join(f"<{td}{extra}>{cell}</{td}>" for cell in row) for row in rows]
+    lines = [f"<{tr}>{row}</{tr}>" for row in cells]
     head = f"<{tr}>" + "".join(f"<{th}>{header}</{th} >" for header in headers) + f"</{tr}>"
     head = rng.choice([head, f"<thead>{head}</thead>"]) if headers else ""
     return f"<{table} {attributes}>{head}<tbody>" + "\n".join(lines) + f"</tbody></{table}>"

@@ -96,10 +96,14 @@ class Page(HTMLParser):
                 self._cell.link[0] += data
 
 
+def in_time(responses: list[dict]) -> list[dict]:
+    """From the earliest to the latest; the id is the first column."""
+    return sorted(responses, key=lambda row: (row["fetched_at"], next(iter(row.values()))))
+
+
 def good_responses(responses: list[dict]) -> list[dict]:
-    """From the earliest to the latest."""
-    in_time = sorted(responses, key=lambda row: (row["fetched_at"], next(iter(row.values()))))
-    return [r for r in in_time if (r["status"] or 400) < 400 and list(r.values())[4] is not None]
+    answered = [row for row in in_time(responses) if row.get("html", row.get("body")) is not None]
+    return [row for row in answered if row["status"] is not None and row["status"] < 400]
 
 
 def current_responses(responses: list[dict]) -> list[dict]:

@@ -92,7 +92,7 @@ def test_extraction_accounts_for_every_listed_country(spark, inputs, tmp_path):
 
 
 def test_frontier_lists_the_links_without_a_good_response(spark, inputs):
-    responses = sorted(inputs.rows(feeds.COUNTRY_PAGES), key=lambda r: (r["fetched_at"], r["page_id"]))
+    responses = plain.in_time(inputs.rows(feeds.COUNTRY_PAGES))
     attempts = Counter(row["url"] for row in responses)
     latest = defaultdict(dict, {row["url"]: row for row in responses})
     done = {None, *(row["url"] for row in plain.good_responses(responses))}

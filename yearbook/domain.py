@@ -18,41 +18,47 @@ LOW_CONFLICT = CONFLICT_LEVELS[0]
 MEDIUM_CONFLICT_DEATHS = 100
 HIGH_CONFLICT_DEATHS = 1000
 
-# Religious families with their class and the branches that are counted apart. The order is that
-# of the source's columns; it numbers the religion dimension and breaks ties.
-_FAMILIES = {
-    "christianity": (
-        "Cristão",
-        ("protestant", "romancatholic", "easternorthodox", "anglican", "other"),
-    ),
-    "judaism": ("Judaico", ("orthodox", "conservative", "reform", "other")),
-    "islam": (
-        "Muçulmano",
-        ("sunni", "shia", "ibadhi", "nationofislam", "alawite", "ahmadiyya", "other"),
-    ),
-    "buddhism": ("Budista", ("mahayana", "theravada", "other")),
-    "zoroastrianism": ("Outros", ()),
-    "hinduism": ("Hindu", ()),
-    "sikhism": ("Outros", ()),
-    "shinto": ("Tradicionais", ()),
-    "bahai": ("Outros", ()),
-    "taoism": ("Tradicionais", ()),
-    "jainism": ("Tradicionais", ()),
-    "confucianism": ("Tradicionais", ()),
-    "syncretism": ("Outros", ()),
-    "animism": ("Tradicionais", ()),
-    "noreligion": ("Secular/Não Religioso", ()),
-    "otherreligion": ("Outros", ()),
-}
-
-# The class of each count column. A family's total, '<family>_all', follows its branches.
+# The count columns of the religion source, each with its class. The order is that of the source:
+# it numbers the religion dimension and breaks ties. A family's total ends in '_all'.
 RELIGION_CLASSES = {
-    f"{family}_{branch}": religion_class
-    for family, (religion_class, branches) in _FAMILIES.items()
-    for branch in (*branches, "all")
+    "christianity_protestant": "Cristão",
+    "christianity_romancatholic": "Cristão",
+    "christianity_easternorthodox": "Cristão",
+    "christianity_anglican": "Cristão",
+    "christianity_other": "Cristão",
+    "christianity_all": "Cristão",
+    "judaism_orthodox": "Judaico",
+    "judaism_conservative": "Judaico",
+    "judaism_reform": "Judaico",
+    "judaism_other": "Judaico",
+    "judaism_all": "Judaico",
+    "islam_sunni": "Muçulmano",
+    "islam_shia": "Muçulmano",
+    "islam_ibadhi": "Muçulmano",
+    "islam_nationofislam": "Muçulmano",
+    "islam_alawite": "Muçulmano",
+    "islam_ahmadiyya": "Muçulmano",
+    "islam_other": "Muçulmano",
+    "islam_all": "Muçulmano",
+    "buddhism_mahayana": "Budista",
+    "buddhism_theravada": "Budista",
+    "buddhism_other": "Budista",
+    "buddhism_all": "Budista",
+    "zoroastrianism_all": "Outros",
+    "hinduism_all": "Hindu",
+    "sikhism_all": "Outros",
+    "shinto_all": "Tradicionais",
+    "bahai_all": "Outros",
+    "taoism_all": "Tradicionais",
+    "jainism_all": "Tradicionais",
+    "confucianism_all": "Tradicionais",
+    "syncretism_all": "Outros",
+    "animism_all": "Tradicionais",
+    "noreligion_all": "Secular/Não Religioso",
+    "otherreligion_all": "Outros",
 }
 RELIGIONS = list(RELIGION_CLASSES)
-FAMILY_TOTALS = [f"{family}_all" for family in _FAMILIES]
+FAMILY_TOTALS = [religion for religion in RELIGIONS if religion.endswith("_all")]
 UNREPORTED_RELIGION = "nao_informado"
 UNREPORTED_RELIGION_CLASS = "Não Informado"
 

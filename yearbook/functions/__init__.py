@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +16,3 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
-
-
-def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it.
-
-    Spark shares no repeated subexpressions inside array functions, so without this every step of
-    a text extraction would redo all the steps before it.
-    """
-    return F.get(F.transform(F.array(value), body), 0)

@@ -52,9 +52,9 @@ def decade(year: ColumnOrName) -> Column:
     return F.try_subtract(year, F.pmod(year, F.lit(10)))
 
 
-def utc_day(moment: ColumnOrName) -> Column:
-    """Days from 1970-01-01 to the timestamp's date in UTC, whatever the session's time zone."""
-    return F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int")
+def utc_date(moment: ColumnOrName) -> Column:
+    """The timestamp's date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
 
 
 def ratio(part: ColumnOrName, total: ColumnOrName) -> Column:

@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from yearbook.functions import ColumnOrName, as_column
+from yearbook.functions.text import trimmed
 
-# An ASCII decimal with optional padding, sign and exponent. A bare cast is too generous: it also
-# accepts 'NaN', 'inf', '12d' and hexadecimal floats.
-_DECIMAL = r"(?U)\A\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
-_WHOLE_PART = r"(?U)\A\s*+([+-]?+[0-9]++)(?:\.[0-9]*+)?+\s*+\z"
+# An ASCII decimal with optional padding, sign and exponent. Texts are matched before they are cast:
+# a cast also accepts 'NaN', '12d' and hexadecimal floats, and is slow to refuse anything else.
+_DECIMAL = r"(?U)\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 _DIGITS = r"\A[0-9]++\z"
 
 
@@ -25,7 +25,10 @@ def finite(value: ColumnOrName) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """The double that the text spells, or null for junk such as 'NA', '1,204' or '<0.1'."""
-    return finite(F.regexp_extract(text, _DECIMAL, 1).try_cast("double"))
+    text = as_column(text)
+    # The cast copes with ASCII padding, so only the rare other kinds need trimming.
+    value = F.coalesce(text.try_cast("double"), trimmed(text).try_cast("double"))
+    return F.when(text.rlike(_DECIMAL), finite(value))
 
 
 def to_int(text: ColumnOrName) -> Column:
@@ -34,11 +37,8 @@ def to_int(text: ColumnOrName) -> Column:
 
 
 def to_bigint(text: ColumnOrName) -> Column:
-    """Like `to_int` for bigints; digits beyond the precision of a double are kept."""
-    return F.when(
-        as_column(text).rlike(_WHOLE_PART),
-        F.regexp_extract(text, _WHOLE_PART, 1).try_cast("bigint"),
-    ).otherwise(to_number(text).try_cast("bigint"))
+    """Like `to_int` for bigints. Plain digits are exact even beyond the precision of a double."""
+    return F.coalesce(_from_digits(as_column(text)), to_number(text).try_cast("bigint"))
 
 
 def to_int_strict(text: ColumnOrName) -> Column:
@@ -54,7 +54,7 @@ def parse_grouped_int(text: ColumnOrName, strict: bool = False) -> Column:
 
 def parse_head_count(text: ColumnOrName) -> Column:
     """A bigint written as nothing but digits and commas; a sign or fraction gives null."""
-    return F.regexp_extract(F.replace(text, F.lit(",")), _DIGITS, 0).try_cast("bigint")
+    return _from_digits(F.replace(text, F.lit(",")))
 
 
 def parse_percent(text: ColumnOrName) -> Column:
@@ -62,5 +62,9 @@ def parse_percent(text: ColumnOrName) -> Column:
     return to_number(F.replace(text, F.lit("%")))
 
 
+def _from_digits(text: Column) -> Column:
+    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+
+
 def _or_fail(value: Column, text: ColumnOrName) -> Column:
     return F.coalesce(value, F.raise_error(F.format_string("not an integer: %s", text)))

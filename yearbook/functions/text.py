@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yearbook.functions import ColumnOrName
+from yearbook.functions import ColumnOrName, as_column
 
 # The characters with the Unicode property White_Space. Spark's own trim only removes U+0020.
 WHITE_SPACE = (
@@ -21,12 +21,8 @@ def trimmed(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only white space; null for null."""
-    return trimmed(text) == ""
-
-
-def collapse_spaces(text: ColumnOrName) -> Column:
-    """The trimmed text with each run of white space reduced to one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    # Most texts start with a visible ASCII character, which is far cheaper to see than to trim.
+    return ~as_column(text).between("!", "~") & (trimmed(text) == "")
 
 
 def empty_to_null(text: ColumnOrName) -> Column:

@@ -36,8 +36,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    tied = edges.join(least, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low")
-    return tied.distinct()
+    tied = edges.join(least, "high")
+    return tied.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

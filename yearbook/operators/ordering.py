@@ -61,8 +61,10 @@ class AcrossTasks:
         rows = _sort_into_ranges(df, [*self.groups, *order])
         ranges = self._range_totals(rows, weight="1")
         numbered = join_null_safe(rows, ranges, [*self.groups, "_range"], "inner")
-        added = [f"_before + _place - _first + 1 AS {name}"] + ([f"_total AS {size}"] if size else [])
-        return numbered.select(*df.columns, *map(F.expr, added))
+        added = [F.expr(f"_before + _place - _first + 1 AS {name}")]
+        if size:
+            added.append(F.col("_total").alias(size))
+        return numbered.select(*df.columns, *added)
 
     def neighbour(
         self, df: DataFrame, order: Sequence[str], column: str, step: int, name: str

@@ -11,14 +11,15 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions import quoted
 from yearbook.functions.text import is_blank
 from yearbook.operators.ordering import AcrossTasks, by_group_size, exact_quantiles
 from yearbook.operators.relational import array_of, join_null_safe
-from yearbook.sources.scratch import materialize
+from yearbook.sources.literals import literal_map
+from yearbook.sources.scratch import materialize, stage_as_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # How many interquartile ranges the fences of a box plot lie outside the box.
@@ -72,12 +73,12 @@ def describe_numeric(values: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def value_counts(labels: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and non-null ``label``: its ``row_count`` and its ``frequency_rank`` from 1."""
-    counts = labels.where("label IS NOT NULL").groupBy(*groups, "label")
-    counts = materialize(counts.agg(F.expr("count(*) AS row_count"), F.expr("-count(*) AS _rarity")))
+    counts = labels.where("label IS NOT NULL").groupBy(*groups, "label").count()
+    counts = materialize(counts.withColumn("_rarity", -F.col("count")))
     ranked = by_group_size(
         counts, groups, lambda rows, ops: ops.number(rows, ["_rarity", "label"], "_rank")
     )
-    return ranked.selectExpr(*groups, "label", "row_count", "int(_rank) AS frequency_rank")
+    return ranked.selectExpr(*groups, "label", "count AS row_count", "int(_rank) AS frequency_rank")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -175,14 +176,17 @@ def density_curve(values: DataFrame, bins: Mapping[str, int], points: int = 200)
 
 
 def mark_outliers(df: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
-    """The rows that have a value, with their group's quartiles and fences, and ``is_outlier``."""
+    """The rows that have a value, with their group's quartiles and fences, and ``is_outlier``.
+
+    The fences are stored first. If they turn out to be few, the rows are not shuffled to meet them.
+    """
     fences = exact_quantiles(df, groups, value, QUARTILES).selectExpr(
         "*",
         f"q1 - {FENCE_DISTANCE} * (q3 - q1) AS lower_fence",
         f"q3 + {FENCE_DISTANCE} * (q3 - q1) AS upper_fence",
     )
     beyond = f"lower_fence - {value} > {NOISE} OR {value} - upper_fence > {NOISE}"
-    fenced = join_null_safe(df.where(F.isnotnull(value)), fences, groups, "inner")
+    fenced = join_null_safe(df.where(F.isnotnull(value)), stage_as_table(fences), groups, "inner")
     return fenced.withColumn("is_outlier", F.expr(beyond))
 
 
@@ -218,10 +222,5 @@ def _extents(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:
             F.expr("count(*) AS size"),
             F.expr("stddev_samp(value) AS deviation"),
         )
-        .withColumn("bins", _per_column(bins))
+        .withColumn("bins", literal_map(bins, "string", "int")[F.col("column_name")])
     )
-
-
-def _per_column(settings: Mapping[str, int]) -> Column:
-    table = F.map_from_arrays(F.lit(list(settings)), F.lit(list(settings.values())))
-    return F.try_element_at(table, F.col("column_name"))

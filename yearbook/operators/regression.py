@@ -49,7 +49,8 @@ def add_smoothed_rate(
     rows = rows.withColumn(name, overall)
     for depth in range(1, len(bands) + 1):
         keys = list(bands[:depth])
-        seen = cells.groupBy(*keys).agg(F.expr("sum(_rows) AS _rows"), F.expr("sum(_hits) AS _hits"))
+        seen = cells.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("_rows", "_hits")])
         refined = f"coalesce((_hits + {prior_rows}D * {name}) / (_rows + {prior_rows}D), {name})"
-        rows = rows.join(seen, keys, "left").withColumn(name, F.expr(refined)).drop("_rows", "_hits")
+        rows = rows.join(seen, keys, "left").withColumn(name, F.expr(refined))
+        rows = rows.drop("_rows", "_hits")
     return rows

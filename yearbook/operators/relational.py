@@ -29,6 +29,12 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     ]
 
 
+def few_distinct_values(df: DataFrame, column: str, most: int = 1000) -> list | None:
+    """A column's distinct non-null values, to filter other scans by; None if there are too many."""
+    found = df.select(column).dropna().distinct().limit(most + 1).collect()
+    return sorted(row[0] for row in found) if len(found) <= most else None
+
+
 def array_of(columns: Sequence[str], data_type: str) -> Column:
     """The columns, all cast to one type, as an array."""
     items = ", ".join(f"CAST({quoted(column)} AS {data_type})" for column in columns)

@@ -32,8 +32,9 @@ def upsert(
     """The stored rows with the incoming ones merged in, one row per key.
 
     An incoming row always replaces the stored one or, given ``newer_by``, only if it is strictly
-    later by these columns. The stored rows have one more column, ``action``. It becomes 'updated'
-    or 'inserted' where an incoming row wins, and stays as it is elsewhere.
+    later by these columns; they also decide among incoming rows with one key. The stored rows have
+    one more column, ``action``. It becomes 'updated' or 'inserted' where an incoming row wins, and
+    stays as it is elsewhere.
     """
     offered = stored.withColumn("_stored", F.lit(True)).unionByName(
         incoming.withColumns({"action": F.lit(INSERTED), "_stored": F.lit(False)})

@@ -27,7 +27,8 @@ def near_matches(probes: DataFrame, known: DataFrame, max_distance: int) -> Data
     inserts, deletes or replaces one code point.
     """
     probe_blocks = _segment_blocks(probes, max_distance, _possible_alignments(max_distance))
-    known_blocks = _segment_blocks(known, max_distance, [(0, i, 0) for i in range(max_distance + 1)])
+    unmoved = [(0, piece, 0) for piece in range(max_distance + 1)]
+    known_blocks = _segment_blocks(known, max_distance, unmoved)
 
     sizes = probe_blocks.groupBy("block").agg(F.expr("count(*) AS probes"))
     sizes = sizes.join(

@@ -11,6 +11,7 @@ from yearbook.functions.measures import decade, ratio
 from yearbook.operators.relational import partial_cube
 from yearbook.plans.intake.current import current_mortality_rows, with_continent
 from yearbook.sources import feeds
+from yearbook.sources.literals import literal_map
 
 SEXES = ["Male", "Female"]
 
@@ -20,7 +21,7 @@ def standardized_rates(mortality: DataFrame) -> DataFrame:
 
     A rate is null unless all six age bands are reported for that sex.
     """
-    weights = F.map_from_arrays(F.lit(AGE_BANDS), F.lit(list(STANDARD_POPULATION.values())))
+    weights = literal_map(STANDARD_POPULATION, "string", "double")
     weighted = _bands_of(mortality, [ALL_SEXES, *SEXES]).withColumn(
         "part", F.col("death_rate") * weights[F.col("age_group_code")]
     )

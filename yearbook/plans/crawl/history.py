@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.catalog import job
-from yearbook.functions import let, markup
-from yearbook.functions.headers import resolve_columns
 from yearbook.functions.measures import remainder
 from yearbook.functions.numbers import parse_grouped_int, parse_percent, to_int
-from yearbook.plans.crawl.pages import read_current_pages
+from yearbook.functions.tables import resolve_columns, table_after_heading
+from yearbook.operators.integrity import broken_rules
+from yearbook.plans.crawl.pages import parse_current_pages
 from yearbook.plans.crawl.site import HISTORY_HEADING_WORDS, HISTORY_ROLES, HISTORY_TABLE_CLASS
 from yearbook.sources import feeds
 from yearbook.sources.scratch import materialize
@@ -19,38 +19,30 @@ from yearbook.sources.store import Store
 ROLE_NAMES = [role.name for role in HISTORY_ROLES]
 
 
-def history_content(with_rows: bool = True) -> Column:
-    """The history table of column ``html``, as a struct whose fields are null without one.
+def history_tables(parsed: DataFrame) -> DataFrame:
+    """Replace column ``tables`` with the history table's ``rows`` and its roles' ``positions``.
 
-    ``positions`` locates the column of each role, and each of the ``rows`` holds their texts.
+    Both are null for a page without a history table.
     """
-
-    def content(grid: Column) -> Column:
-        def located(positions: Column) -> Column:
-            fields = [positions.alias("positions")]
-            if with_rows:
-                fields.append(markup.column_texts(grid["rows"], positions).alias("rows"))
-            return F.struct(*fields)
-
-        return let(resolve_columns(grid["headers"], HISTORY_ROLES), located)
-
-    table = markup.table_after_heading(
-        markup.visible_markup("html"), HISTORY_HEADING_WORDS, HISTORY_TABLE_CLASS
+    history = table_after_heading("tables", HISTORY_HEADING_WORDS, HISTORY_TABLE_CLASS)
+    located = parsed.withColumn("history", history).select(
+        "*", resolve_columns("history.headers", HISTORY_ROLES).alias("positions"), "history.rows"
     )
-    return let(markup.table_grid(table), content)
+    return located.drop("tables", "history")
 
 
 def read_country_pages(responses: DataFrame) -> DataFrame:
-    """One row per current country page, with the fields of `history_content`."""
-    return read_current_pages(responses, history_content())
+    """The `history_tables` of the current country pages, one row per address."""
+    return history_tables(parse_current_pages(responses))
 
 
 def normalize_history(pages: DataFrame) -> DataFrame:
     """The typed rows of the pages' history tables. Junk gives null and the row stays."""
-    cell = {name: F.expr(f"texts[{index}]") for index, name in enumerate(ROLE_NAMES)}
-    rows = pages.selectExpr("page_id", "url", "posexplode(rows) AS (position, texts)").select(
+    cell = {role: F.try_element_at("cells", f"positions.{role}") for role in ROLE_NAMES}
+    rows = pages.selectExpr("page_id", "url", "positions", "posexplode(rows) AS (row_index, cells)")
+    typed = rows.select(
         "page_id",
-        F.expr("position + 1 AS row_pos"),
+        F.expr("row_index + 1 AS row_pos"),
         "url",
         to_int(cell["year"]).alias("year"),
         parse_grouped_int(cell["population"]).alias("population"),
@@ -58,12 +50,12 @@ def normalize_history(pages: DataFrame) -> DataFrame:
         parse_percent(cell["urban_percent"]).alias("urban_percent"),
         parse_grouped_int(cell["urban_population"]).alias("urban_population"),
     )
-    return rows.withColumn("rural_population", remainder("population", "urban_population"))
+    return typed.withColumn("rural_population", remainder("population", "urban_population"))
 
 
 def history_problems(pages: DataFrame) -> DataFrame:
     """The pages without a history table, or without a column for the roles in ``details``."""
-    untaken = F.filter(F.lit(ROLE_NAMES), lambda _, index: F.isnull(F.get("positions", index)))
+    untaken = broken_rules({role: F.isnull(f"positions.{role}") for role in ROLE_NAMES})
     return pages.select(
         "page_id",
         "url",
@@ -75,10 +67,9 @@ def history_problems(pages: DataFrame) -> DataFrame:
 @job
 def resolve_history_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which column of each history table holds which measure, to reveal layout changes."""
-    responses = feeds.COUNTRY_PAGES.read(spark, data_dir)
-    pages = read_current_pages(responses, history_content(with_rows=False))
-    positions = [f"positions[{index}] AS {name}_pos" for index, name in enumerate(ROLE_NAMES)]
-    return pages.where("positions IS NOT NULL").selectExpr("page_id", *positions)
+    pages = read_country_pages(feeds.COUNTRY_PAGES.read(spark, data_dir))
+    positions = [f"positions.{role} AS {role}_pos" for role in ROLE_NAMES]
+    return pages.where("rows IS NOT NULL").selectExpr("page_id", *positions)
 
 
 @job

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.catalog import job
-from yearbook.functions import let, markup
-from yearbook.functions.headers import position_of
 from yearbook.functions.measures import remainder, share_to_count
 from yearbook.functions.numbers import parse_head_count, parse_percent
+from yearbook.functions.tables import position_of, table_by_header, table_by_id
 from yearbook.functions.text import absolute_url, empty_to_null
-from yearbook.operators.relational import union_all
-from yearbook.plans.crawl.pages import read_current_pages
+from yearbook.operators.integrity import broken_rules
+from yearbook.plans.crawl.pages import parse_current_pages
 from yearbook.plans.crawl.site import Site
 from yearbook.sources import feeds
 from yearbook.sources.scratch import materialize
@@ -26,40 +25,33 @@ def read_index(responses: DataFrame) -> DataFrame:
     null for a page without that table.
     """
     site = Site.of(responses.sparkSession)
-
-    def content(tables: Column) -> Column:
-        link_table = markup.table_grid(markup.table_by_id(tables, site.link_table_id))
-        population_table = markup.table_by_header(tables, site.population_header_words)
-        return F.struct(
-            F.transform(link_table["rows"], lambda cells: _link(cells, site)).alias("links"),
-            let(population_table, lambda grid: _listing(grid, site)).alias("listing"),
-        )
-
-    tables = markup.page_tables(markup.visible_markup("html"))
-    return materialize(read_current_pages(responses, let(tables, content)))
+    chosen = parse_current_pages(responses).withColumns(
+        {
+            "link_table": table_by_id("tables", site.link_table_id),
+            "population_table": table_by_header("tables", site.population_header_words),
+        }
+    )
+    links = _links(F.col("link_table"), site).alias("links")
+    listing = _listing(F.col("population_table"), site).alias("listing")
+    return materialize(chosen.select("page_id", "url", links, listing))
 
 
 def country_links(index: DataFrame) -> DataFrame:
     """The ``country_url`` per page and linked ``name``; of equal names the last counts."""
-    links = index.selectExpr("page_id", "posexplode(links) AS (position, link)")
-    return (
-        links.select("page_id", "position", "link.*")
-        .where("url IS NOT NULL")
-        .groupBy("page_id", "name")
-        .agg(F.max_by("url", "position").alias("country_url"))
-    )
+    links = index.select("page_id", F.inline("links"))
+    return links.groupBy("page_id", "name").agg(F.max_by("url", "row_pos").alias("country_url"))
 
 
 def listed_countries(index: DataFrame) -> DataFrame:
     """The rows of the population tables, as texts, with the page's link for exactly that name."""
-    cells = index.selectExpr("page_id", "posexplode(listing) AS (position, cells)")
+    cells = index.selectExpr("page_id", "posexplode(listing) AS (row_index, cells)")
     names = cells.schema["cells"].dataType.names
     rows = cells.select(
         "page_id",
-        F.expr("position + 1 AS row_pos"),
+        F.expr("row_index + 1 AS row_pos"),
         *[empty_to_null(f"cells.{name}").alias(name) for name in names],
     )
-    links = country_links(index).withColumnRenamed("name", "country")
+    links = country_links(index).withColumnRenamed("name", "country").hint("merge")
     return rows.join(links, ["page_id", "country"], "left").select(*rows.columns, "country_url")
 
 
@@ -92,14 +84,15 @@ def snapshot_of(index: DataFrame) -> DataFrame:
 
 def index_problems(index: DataFrame) -> DataFrame:
     """The index pages that lack a table or were rejected, with a ``reason`` and ``details``."""
-    unreadable = index.withColumn("details", _unreadable_totals()).where("size(details) > 0")
-    problems = {
-        "no_link_table": index.where("links IS NULL"),
-        "no_population_table": index.where("listing IS NULL"),
-        "unreadable_totals": unreadable,
+    reasons = {
+        "no_link_table": F.isnull("links"),
+        "no_population_table": F.isnull("listing"),
+        "unreadable_totals": F.size("totals") > 0,
     }
-    reported = union_all(pages.withColumn("reason", F.lit(why)) for why, pages in problems.items())
-    return reported.select("page_id", "url", "reason", "details")
+    checked = index.withColumn("totals", _unreadable_totals())
+    return checked.withColumn("reason", F.explode(broken_rules(reasons))).selectExpr(
+        "page_id", "url", "reason", "IF(reason = 'unreadable_totals', totals, NULL) AS details"
+    )
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,25 +124,22 @@ def _read_and_report(spark: SparkSession, data_dir: str, output: str | None) ->
     return index
 
 
-def _link(cells: Column, site: Site) -> Column:
-    return let(
-        markup.first_link(F.get(cells, site.link_cell - 1)),
-        lambda link: F.struct(
-            link["text"].alias("name"), absolute_url(site.origin, link["href"]).alias("url")
-        ),
-    )
+def _links(table: Column, site: Site) -> Column:
+    def named(link: Column) -> Column:
+        url = absolute_url(site.origin, link["href"]).alias("url")
+        return F.struct(link["row_pos"].alias("row_pos"), link["text"].alias("name"), url)
 
+    in_name_cells = F.filter(table["links"], lambda link: link["cell_pos"] == site.link_cell)
+    return F.transform(in_name_cells, named)
 
-def _listing(grid: Column, site: Site) -> Column:
-    def named(texts: Column) -> Column:
-        return F.struct(*[texts[i].alias(name) for i, name in enumerate(site.index_headers)])
 
-    headers = F.lit(list(site.index_headers.values()))
-    positions = F.transform(headers, lambda header: position_of(grid["headers"], header))
-    return F.when(
-        F.array_contains(grid["headers"], site.index_headers["country"]),
-        F.transform(markup.column_texts(grid["rows"], positions), named),
-    )
+def _listing(table: Column, site: Site) -> Column:
+    positions = {name: position_of(table["headers"], h) for name, h in site.index_headers.items()}
+
+    def named(cells: Column) -> Column:
+        return F.struct(*[F.get(cells, at - 1).alias(name) for name, at in positions.items()])
+
+    return F.when(F.isnotnull(positions["country"]), F.transform(table["rows"], named))
 
 
 def _unreadable_totals() -> Column:

@@ -2,54 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.catalog import job
-from yearbook.functions.markup import attribute, cell_text, page_tables, table_grid, visible_markup
 from yearbook.operators.balance import spread_small_scan
 from yearbook.operators.relational import union_all
-from yearbook.operators.revisions import latest_per_key
-from yearbook.plans.intake.current import is_good_response
+from yearbook.plans.intake.current import current_responses
 from yearbook.sources import feeds
+from yearbook.sources.html_tables import parse_tables
 
 PAGE_RECENCY = ["fetched_at", "page_id"]
 
 
-def read_good_pages(responses: DataFrame, content: Column) -> DataFrame:
-    """``page_id``, ``url`` and ``fetched_at`` of the good responses, with their ``content``.
+def parse_current_pages(responses: DataFrame) -> DataFrame:
+    """``page_id``, ``url``, ``fetched_at`` and ``tables`` of each address's latest good response.
 
-    Pages are read where they are scanned, so that later shuffles carry figures and not HTML.
+    Parsing costs far more than choosing, so responses that were replaced are never parsed.
     """
-    good = spread_small_scan(responses.where(is_good_response("html")), "page_id")
-    return good.select("page_id", "url", "fetched_at", content.alias("content"))
-
-
-def read_current_pages(responses: DataFrame, content: Column) -> DataFrame:
-    """`read_good_pages` for each address's latest good response, with the content's fields."""
-    current = latest_per_key(read_good_pages(responses, content), ["url"], PAGE_RECENCY)
-    return current.select("page_id", "url", "fetched_at", "content.*")
+    return parse_tables(current_responses(responses, "page_id", "html"))
 
 
 def table_rows(pages: DataFrame) -> DataFrame:
     """Replace column ``html`` with one row per data row of each of its tables."""
-    ids = [column for column in pages.columns if column != "html"]
-    tables = pages.select(
-        *ids, F.posexplode(page_tables(visible_markup("html"))).alias("table_index", "table")
-    )
-    grids = tables.select(
+    ids = pages.drop("html").columns
+    tables = parse_tables(pages).selectExpr(*ids, "posexplode(tables) AS (table_index, found)")
+    rows = tables.selectExpr(
         *ids,
-        F.expr("table_index + 1 AS table_pos"),
-        attribute("table", "id").alias("table_id"),
-        F.inline(F.array(table_grid(F.col("table")))),
+        "table_index + 1 AS table_pos",
+        "found.id AS table_id",
+        "found.headers",
+        "posexplode(found.rows) AS (row_index, cells)",
     )
-    return grids.selectExpr("*", "posexplode(rows) AS (row_index, row)").select(
-        *ids,
-        "table_pos",
-        F.expr("row_index + 1 AS row_pos"),
-        "table_id",
-        "headers",
-        F.transform("row", cell_text).alias("cells"),
+    return rows.selectExpr(
+        *ids, "table_pos", "row_index + 1 AS row_pos", "table_id", "headers", "cells"
     )
 
 

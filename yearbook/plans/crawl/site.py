@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from yearbook.functions.headers import Role
+from yearbook.functions.tables import Role
 
 ORIGIN_SETTING = "spark.yearbook.site.origin"
 EDITION_SETTING = "spark.yearbook.site.edition"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,25 +84,16 @@ def undated_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def read_setting_aside_undated(
-    spark: SparkSession, data_dir: str, feed: Feed, output: str | None
-) -> DataFrame:
-    """Read a feed, having published its `undated_rows` in ``output`` as table ``rejects``."""
-    raw = feed.checked(feed.read(spark, data_dir))
-    Store(spark, output).publish({"rejects": undated_rows(raw, feed)})
-    return raw
-
-
 @job
 def clean_gdp(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type GDP per head and drop unusable values; undated rows are stored as ``rejects``."""
-    return typed_gdp(read_setting_aside_undated(spark, data_dir, feeds.GDP, output))
+    return _clean(feeds.GDP, typed_gdp, data_dir, Store(spark, output))
 
 
 @job
 def clean_education(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rescale the usable test scores to 0-100; undated rows are stored as ``rejects``."""
-    return typed_education(read_setting_aside_undated(spark, data_dir, feeds.EDUCATION, output))
+    return _clean(feeds.EDUCATION, typed_education, data_dir, Store(spark, output))
 
 
 @job
@@ -108,25 +101,34 @@ def clean_life_expectancy(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Type life expectancy and drop unusable values; undated rows are stored as ``rejects``."""
-    return typed_life_expectancy(read_setting_aside_undated(spark, data_dir, feeds.LIFE, output))
+    return _clean(feeds.LIFE, typed_life_expectancy, data_dir, Store(spark, output))
 
 
 @job
 def clean_mortality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the death rates of whole populations; undated rows are stored as ``rejects``."""
-    return typed_mortality(read_setting_aside_undated(spark, data_dir, feeds.MORTALITY, output))
+    return _clean(feeds.MORTALITY, typed_mortality, data_dir, Store(spark, output))
 
 
 @job
 def clean_physicians(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type physician density; rows with an unreadable period are stored as ``rejects``."""
-    return typed_physicians(read_setting_aside_undated(spark, data_dir, feeds.PHYSICIANS, output))
+    return _clean(feeds.PHYSICIANS, typed_physicians, data_dir, Store(spark, output))
 
 
 @job
 def classify_conflict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Total each row's conflict deaths and band them; undated rows are stored as ``rejects``."""
-    return typed_conflict(read_setting_aside_undated(spark, data_dir, feeds.CONFLICT, output))
+    return _clean(feeds.CONFLICT, typed_conflict, data_dir, Store(spark, output))
+
+
+def _clean(
+    feed: Feed, typed: Callable[[DataFrame], DataFrame], data_dir: str, store: Store
+) -> DataFrame:
+    raw = feed.read(store.spark, data_dir)
+    cleaned = typed(raw)
+    store.publish({"rejects": undated_rows(raw, feed)})
+    return cleaned
 
 
 def _typed_indicator(raw: DataFrame, feed: Feed, column: str, measure: str) -> DataFrame:

@@ -6,8 +6,6 @@ measure is missing: a publisher that withdraws a figure does not bring the older
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +15,12 @@ from yearbook.functions.numbers import finite, to_number
 from yearbook.operators.relational import lookup
 from yearbook.operators.revisions import latest_per_key
 from yearbook.plans.intake.cleaning import total_conflict_deaths
-from yearbook.plans.intake.religion import largest_count
+from yearbook.plans.intake.religion import with_largest_count
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
 
 ROW_RECENCY = ["fetched_at", "row_id"]
-MORTALITY_DETAIL = ["district", "sex", "age_group_code"]
+MORTALITY_KEY = ["country", "district", "year", "sex", "age_group_code"]
 
 
 def is_good_response(text_column: str) -> Column:
@@ -30,6 +28,13 @@ def is_good_response(text_column: str) -> Column:
     return F.expr(f"status < 400 AND {text_column} IS NOT NULL")
 
 
+def current_responses(responses: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The id, ``url``, ``fetched_at`` and text of each address's latest good response."""
+    good = responses.where(is_good_response(text_column))
+    good = good.select(id_column, "url", "fetched_at", text_column)
+    return latest_per_key(good, ["url"], ["fetched_at", id_column])
+
+
 def keyed_rows(raw: DataFrame, feed: Feed, *measures: ColumnOrName) -> DataFrame:
     """The rows with a name and a year: ``country``, ``year``, their recency and the measures."""
     keys = [feed.country().alias("country"), feed.year().alias("year")]
@@ -37,18 +42,20 @@ def keyed_rows(raw: DataFrame, feed: Feed, *measures: ColumnOrName) -> DataFrame
     return named.select(*keys, *ROW_RECENCY, *measures).where("year IS NOT NULL")
 
 
-def current_rows(
-    raw: DataFrame, feed: Feed, *measures: ColumnOrName, detail: Sequence[str] = ()
-) -> DataFrame:
-    """The latest of the `keyed_rows` per country, year and ``detail`` columns."""
-    rows = keyed_rows(raw, feed, *detail, *measures)
-    return latest_per_key(rows, [*COUNTRY_YEAR, *detail], ROW_RECENCY)
+def current_rows(raw: DataFrame, feed: Feed, *measures: ColumnOrName) -> DataFrame:
+    """The latest of the `keyed_rows` per country and year."""
+    return latest_per_key(keyed_rows(raw, feed, *measures), COUNTRY_YEAR, ROW_RECENCY)
 
 
-def current_mortality_rows(raw: DataFrame) -> DataFrame:
-    """The current ``deaths`` and ``death_rate`` per country, year, district, sex and age group."""
+def keyed_mortality_rows(raw: DataFrame) -> DataFrame:
+    """The `keyed_rows` of the mortality feed, with its finer key, ``deaths`` and ``death_rate``."""
     rate = finite("death_rate").alias("death_rate")
-    return current_rows(raw, feeds.MORTALITY, "deaths", rate, detail=MORTALITY_DETAIL)
+    return keyed_rows(raw, feeds.MORTALITY, "district", "sex", "age_group_code", "deaths", rate)
+
+
+def current_mortality_rows(raw: DataFrame) -> DataFrame:
+    """The latest of the `keyed_mortality_rows` per country, district, year, sex and age group."""
+    return latest_per_key(keyed_mortality_rows(raw), MORTALITY_KEY, ROW_RECENCY)
 
 
 def read_current(
@@ -97,8 +104,8 @@ def read_conflict_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_largest_religion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``adherents`` and the ``ordinal`` of each current row's largest religion."""
-    rows = read_current(spark, data_dir, feeds.RELIGION, largest_count().alias("top"))
-    return rows.select(*COUNTRY_YEAR, "top.*")
+    rows = with_largest_count(feeds.RELIGION.read(spark, data_dir))
+    return current_rows(rows, feeds.RELIGION, "adherents", "ordinal").drop(*ROW_RECENCY)
 
 
 def read_wealth_and_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from yearbook.catalog import job
 from yearbook.functions.delimited import csv_fields, csv_records
-from yearbook.functions.headers import position_of
 from yearbook.functions.numbers import to_int, to_number
+from yearbook.functions.tables import position_of
 from yearbook.functions.text import empty_to_null
-from yearbook.operators.revisions import latest_per_key
-from yearbook.plans.intake.current import is_good_response
+from yearbook.plans.intake.current import current_responses
 from yearbook.sources import feeds
 from yearbook.sources.scratch import materialize
 from yearbook.sources.store import Store, partitioned_parquet
@@ -35,8 +34,7 @@ def checked_records(downloads: DataFrame) -> DataFrame:
     record, and a rejected one keeps its text in ``record``. A file that is empty or has no Entity
     or Year header gives a single rejected row, numbered 0.
     """
-    good = downloads.where(is_good_response("body")).drop("status")
-    current = latest_per_key(good, ["url"], ["fetched_at", "download_id"])
+    current = current_responses(downloads, "download_id", "body")
     ids = ["download_id", "url", "fetched_at"]
 
     files = current.select(*ids, csv_records("body").alias("records"))
@@ -99,11 +97,12 @@ def ingest_csv_downloads(
     The typed rows are kept in one folder per indicator and returned.
     """
     records = materialize(checked_records(feeds.CSV_DOWNLOADS.read(spark, data_dir)))
-    typed = indicator_rows(records).drop("fetched_at")
-    with Store(spark, output).new_version() as version:
-        version.write({"indicators": typed}, partitioned_parquet("indicator"))
-        version.write({"quarantine": rejected_records(records)})
-    return version.read("indicators")
+    tables = {
+        "indicators": indicator_rows(records).drop("fetched_at"),
+        "quarantine": rejected_records(records),
+    }
+    stored = Store(spark, output).publish(tables, {"indicators": partitioned_parquet("indicator")})
+    return stored.read("indicators")
 
 
 def _indicator_positions(header: Column) -> Column:

@@ -71,7 +71,7 @@ def export_physicians(raw: DataFrame, store: Store) -> str:
     """Replace the store's export of the physician feed, and return the folder of its files."""
     rows = require_columns(raw, PHYSICIAN_EXPORT_HEADERS, feeds.PHYSICIANS.name)
     rows = rows.select(*PHYSICIAN_EXPORT_HEADERS).toDF(*PHYSICIAN_EXPORT_HEADERS.values())
-    return store.publish({"physicians": rows}, write_csv).path("physicians")
+    return store.publish({"physicians": rows}, {"physicians": write_csv}).path("physicians")
 
 
 def read_physician_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearbook.catalog import job
 from yearbook.domain import RELIGION_CLASSES, RELIGIONS
-from yearbook.functions import ColumnOrName, let
+from yearbook.functions import ColumnOrName
 from yearbook.functions.numbers import to_number
 from yearbook.operators.relational import array_of, group_argmax, unpivot_counts
 from yearbook.sources import feeds
@@ -15,7 +15,8 @@ from yearbook.sources import feeds
 
 def adherents(cell: Column) -> Column:
     """A count of adherents; an unreadable one counts as none."""
-    return F.coalesce(to_number(cell), F.lit(0.0))
+    # Most countries have no adherents of most religions, so most cells need no parsing.
+    return F.coalesce(F.when(cell != "0", to_number(cell)), F.lit(0.0))
 
 
 def religion_at(ordinal: ColumnOrName) -> Column:
@@ -28,19 +29,18 @@ def religion_class_at(ordinal: ColumnOrName) -> Column:
     return F.try_element_at(F.lit(list(RELIGION_CLASSES.values())), ordinal)
 
 
-def largest_count() -> Column:
-    """``struct(adherents, ordinal)`` of a wide row's greatest count; the earliest wins a tie.
+def with_largest_count(wide: DataFrame) -> DataFrame:
+    """Add ``adherents`` and ``ordinal`` of each wide row's greatest count; the earliest wins a tie.
 
     Family totals compete with their branches, so a branch wins only if it is the whole family.
     """
-
-    def largest(counts: Column) -> Column:
-        most = F.array_max(counts)
-        return F.struct(
-            most.alias("adherents"), F.array_position(counts, most).cast("int").alias("ordinal")
-        )
-
-    return let(F.transform(array_of(RELIGIONS, "string"), adherents), largest)
+    wide = feeds.RELIGION.checked(wide, *RELIGIONS)
+    counted = wide.withColumn("counts", F.transform(array_of(RELIGIONS, "string"), adherents))
+    return counted.selectExpr(
+        "* EXCEPT (counts)",
+        "array_max(counts) AS adherents",
+        "int(array_position(counts, array_max(counts))) AS ordinal",
+    )
 
 
 def religion_winners(raw: DataFrame) -> DataFrame:
@@ -49,8 +49,7 @@ def religion_winners(raw: DataFrame) -> DataFrame:
     Repeated rows compete cell by cell. Each row is reduced to its own winner first, so the 35
     counts are never shuffled.
     """
-    known = feeds.RELIGION.checked(raw, *RELIGIONS).where("state IS NOT NULL AND year IS NOT NULL")
-    rows = known.select("state", "year", largest_count().alias("top")).select("*", "top.*")
+    rows = with_largest_count(raw).where("state IS NOT NULL AND year IS NOT NULL")
     winners = group_argmax(rows, ["state", "year"], "ordinal", value="adherents", order="ordinal")
     return winners.select("state", "year", religion_at("ordinal").alias("dominant_religion"))
 

@@ -28,9 +28,8 @@ def peer_groups(pairs: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
         )
     )
     ranked = number_all_rows(countries, ["mean_log_gdp", "country"], "rank")
-    size, *spreads = ranked.selectExpr(
-        "count(*)", *[f"IF(min({c}) < max({c}), (avg({c}), stddev_pop({c})), NULL)" for c in FEATURES]
-    ).first()
+    moments = [f"IF(min({c}) < max({c}), (avg({c}), stddev_pop({c})), NULL)" for c in FEATURES]
+    size, *spreads = ranked.selectExpr("count(*)", *moments).first()
     points = ranked.withColumns(
         {
             feature: (F.col(column) - spread[0]) / spread[1] if spread else F.lit(0.0)

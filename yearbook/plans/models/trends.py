@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.catalog import job
 from yearbook.functions.measures import snap_to_zero
-from yearbook.operators.balance import heavy_group_rows
 from yearbook.plans.intake import current
 from yearbook.sources import feeds
+from yearbook.sources.literals import literal_map
 from yearbook.sources.scratch import materialize
 
 BASE_YEAR = 2000
@@ -25,7 +25,7 @@ COLLINEAR = 1e-10
 def life_expectancy_fits(pairs: DataFrame) -> DataFrame:
     """Per ``continent``, life expectancy as a linear function of log GDP and the year.
 
-    The fit is null where it is not unique, and its R squared also where life expectancy is constant.
+    The fit is null where it is not unique, and R squared also where life expectancy is constant.
     """
     points = pairs.where("gdp_per_capita > 0").selectExpr(
         "continent",
@@ -90,33 +90,21 @@ def country_and_year_effects(
 ) -> DataFrame:
     """Split a measure into a level per country and an effect per year by alternating means.
 
-    Each country becomes one row with its mean and its list of years, and the year effects are one
-    value per calendar year. A sweep then reads these rows in place and shuffles only sums per year.
+    Each country becomes one row with its readings, and the model's parameters are one effect per
+    calendar year. A sweep reads these rows where they lie and shuffles only sums per year.
     """
-    observed = series.where(F.isnotnull(measure))
-    countries = materialize(
-        observed.groupBy("country").agg(
-            F.avg(measure).alias("mean"),
-            F.collect_list(F.struct("year", F.col(measure).alias("value"))).alias("readings"),
-        )
-    )
-    readings = countries.selectExpr("country", "inline(readings)")
-    effects = readings.select("year").distinct().withColumn("effect", F.lit(0.0))
-    few_years = effects.count() <= heavy_group_rows(series.sparkSession)
-
-    for _ in range(sweeps):
-        adjusted = readings.join(F.broadcast(effects) if few_years else effects, "year")
-        level = F.expr("avg(value - effect)").over(Window.partitionBy("country"))
-        levelled = adjusted.withColumn("level", level)
-        effects = levelled.groupBy("year").agg(
-            F.expr("count(*) AS observations"), F.expr("avg(value - level) AS effect")
-        )
-
-    levels = adjusted.groupBy("country").agg(
-        F.expr("count(*) AS observations"), F.expr("avg(value - effect) AS effect")
-    )
-    both = levels.selectExpr("'country' AS kind", "country AS member", "observations", "effect")
-    both = both.union(effects.selectExpr("'year'", "string(year)", "observations", "effect"))
+    reading = F.struct("year", F.col(measure).alias("value"))
+    observed = series.where(F.isnotnull(measure)).groupBy("country")
+    countries = materialize(observed.agg(F.collect_list(reading).alias("readings")))
+
+    levelled = _with_level(countries, effects={})
+    for _ in range(sweeps - 1):
+        effects = _year_effects(levelled).select("year", "effect").collect()
+        levelled = _with_level(countries, dict(effects))
+
+    levels = levelled.selectExpr("'country'", "country", "bigint(size(readings))", "level")
+    years = _year_effects(levelled).selectExpr("'year'", "string(year)", "observations", "effect")
+    both = levels.union(years).toDF("kind", "member", "observations", "effect")
     return both.withColumn("effect", snap_to_zero("effect", NEGLIGIBLE))
 
 
@@ -139,3 +127,22 @@ def life_country_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each country's level of life expectancy from what the years did to all of them."""
     series = current.read_life_expectancy(spark, data_dir)
     return country_and_year_effects(series, "life_expectancy")
+
+
+def _with_level(countries: DataFrame, effects: dict[int, float]) -> DataFrame:
+    by_year = literal_map(effects, "int", "double")
+
+    def add_reading(total: Column, reading: Column) -> Column:
+        effect = F.coalesce(F.try_element_at(by_year, reading["year"]), F.lit(0.0))
+        return total + reading["value"] - effect
+
+    level = F.aggregate("readings", F.lit(0.0), add_reading) / F.size("readings")
+    return countries.withColumn("level", level)
+
+
+def _year_effects(levelled: DataFrame) -> DataFrame:
+    return (
+        levelled.select("level", F.inline("readings"))
+        .groupBy("year")
+        .agg(F.expr("count(*) AS observations"), F.expr("avg(value - level) AS effect"))
+    )

@@ -14,7 +14,7 @@ from yearbook.functions.numbers import to_number
 from yearbook.operators.profiling import table_info
 from yearbook.operators.relational import union_all, unpivot_counts
 from yearbook.plans.intake.current import keyed_rows
-from yearbook.plans.warehouse.panel import conformed_sources
+from yearbook.plans.warehouse.panel import sources_for
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
 
@@ -81,7 +81,8 @@ def source_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, decade by decade, how much of the population history each cleaned source covers."""
     inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
-    return coverage(inputs[feeds.HISTORY], conformed_sources(inputs))
+    history = inputs[feeds.HISTORY]
+    return coverage(history, sources_for(history, inputs))
 
 
 @job

@@ -29,7 +29,8 @@ from yearbook.plans.warehouse.build import place_dimension, place_keys
 from yearbook.plans.warehouse.schema import DIM_PLACE
 from yearbook.sources import feeds
 from yearbook.sources.scratch import materialize
-from yearbook.sources.store import PartitionedTable, Store
+from yearbook.sources.store import Store
+from yearbook.sources.stored_tables import PartitionedTable
 
 HISTORY_FIGURES = ["population", "growth_rate", "urban_percent", "urban_population"]
 # Mortality rows fetched from this moment on form the later delivery.
@@ -47,7 +48,7 @@ def merge_by_year(
     table = PartitionedTable(store, "year")
     if not store.is_published():
         table.write(starting.withColumn("action", F.lit(KEPT)))
-    table.merge(materialize(incoming), lambda stored, new: upsert(stored, new, keys, newer_by))
+    table.merge(incoming, lambda stored, new: upsert(stored, new, keys, newer_by))
     return table.read()
 
 
@@ -78,7 +79,7 @@ def upsert_history(spark: SparkSession, data_dir: str, output: str | None = None
     return merge_by_year(
         Store(spark, output),
         current.read_history(spark, data_dir, *HISTORY_FIGURES),
-        incoming.select(*COUNTRY_YEAR, *HISTORY_FIGURES),
+        materialize(incoming.select(*COUNTRY_YEAR, *HISTORY_FIGURES)),
         keys=COUNTRY_YEAR,
     )
 
@@ -101,7 +102,7 @@ def merge_gdp_downloads(spark: SparkSession, data_dir: str, output: str | None =
     return merge_by_year(
         Store(spark, output),
         starting.select(*columns),
-        incoming.select(*columns),
+        materialize(incoming.select(*columns)),
         keys=COUNTRY_YEAR,
         newer_by=["fetched_at"],
     )
@@ -114,15 +115,14 @@ def merge_mortality_increment(
     """Apply the mortality rows fetched from ``cut`` on to the table of those fetched before."""
     raw = feeds.MORTALITY.read(spark, data_dir)
     is_early = F.col("fetched_at") < cut
-    keys = ["country", "district", "year", "sex", "age_group_code"]
     merged = merge_by_year(
         Store(spark, output),
         current.current_mortality_rows(raw.where(is_early)),
-        current.current_mortality_rows(raw.where(~is_early)),
-        keys,
+        current.keyed_mortality_rows(raw.where(~is_early)),
+        keys=current.MORTALITY_KEY,
         newer_by=current.ROW_RECENCY,
     )
-    return merged.select("row_id", *keys, "deaths", "death_rate", "action")
+    return merged.select("row_id", *current.MORTALITY_KEY, "deaths", "death_rate", "action")
 
 
 @job

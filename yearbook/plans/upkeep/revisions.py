@@ -9,10 +9,11 @@ from yearbook.catalog import job
 from yearbook.domain import COUNTRY_YEAR
 from yearbook.functions.numbers import to_number
 from yearbook.operators.ordering import Ordering, by_group_size
-from yearbook.plans.crawl.history import history_content, normalize_history
-from yearbook.plans.crawl.pages import PAGE_RECENCY, read_good_pages
+from yearbook.plans.crawl.history import history_tables, normalize_history
+from yearbook.plans.crawl.pages import PAGE_RECENCY
 from yearbook.plans.intake.current import is_good_response, keyed_rows
 from yearbook.sources import feeds
+from yearbook.sources.html_tables import parse_tables
 from yearbook.sources.scratch import materialize
 
 _CHANGE_TYPE = """CASE
@@ -65,9 +66,9 @@ def population_changes(responses: DataFrame) -> DataFrame:
             "stack(2, earlier_page_id, false, page_id, true) AS (side_page_id, is_later)",
         )
     ).withColumnRenamed("side_page_id", "page_id")
-    pages = read_good_pages(responses.join(sides, "page_id", "left_semi"), history_content())
+    pages = responses.join(sides, "page_id", "left_semi").select("page_id", "url", "html")
     figures = (
-        normalize_history(pages.select("page_id", "url", F.inline(F.array("content"))))
+        normalize_history(history_tables(parse_tables(pages)))
         .where("year IS NOT NULL")
         .groupBy("page_id", "year")
         .agg(F.min_by("population", "row_pos").alias("population"))

@@ -91,13 +91,11 @@ def export_star(
     **notes: str,
 ) -> Version:
     """Replace the store's four CSV exports, and its ``rejects``: the inputs' undated rows."""
-    warehouse = star_of(history, inputs, order)
-    undated = [undated_rows(history, feeds.HISTORY)]
-    undated += [undated_rows(inputs[source], source) for source in feeds.SOURCES]
-    with store.new_version(**notes) as version:
-        version.write(warehouse.by_name(), write_csv)
-        version.write({"rejects": union_all(undated)})
-    return version
+    exports = star_of(history, inputs, order).by_name()
+    raw = {**inputs, feeds.HISTORY: history}
+    rejects = union_all(undated_rows(raw[feed], feed) for feed in feeds.FEEDS)
+    writers = dict.fromkeys(exports, write_csv)
+    return store.publish({**exports, "rejects": rejects}, writers, **notes)
 
 
 def read_exports(exports: Version) -> Warehouse:

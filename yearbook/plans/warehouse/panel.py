@@ -14,12 +14,14 @@ from yearbook.functions.measures import remainder
 from yearbook.functions.numbers import finite
 from yearbook.functions.text import normalize_key
 from yearbook.operators.panel import enrich_panel
-from yearbook.operators.relational import union_all
+from yearbook.operators.relational import few_distinct_values, union_all
 from yearbook.plans.intake import cleaning, current
 from yearbook.plans.intake.religion import religion_at, religion_winners
 from yearbook.plans.warehouse.schema import MEASURES
+from yearbook.session import map_concurrently
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed, Table
+from yearbook.sources.store import Store
 
 Inputs = Mapping[Table, DataFrame]
 
@@ -35,30 +37,51 @@ _CLEANERS = {
 }
 
 
-def conformed_sources(inputs: Inputs) -> dict[Feed, DataFrame]:
-    """Each cleaned source as ``country``, ``year`` and the one column that it adds to the panel.
+def conformed(feed: Feed, raw: DataFrame) -> DataFrame:
+    """A cleaned source as ``country``, ``year`` and the one column that it adds to the panel.
 
-    A null name gives the empty country, and a mortality row without a rate a rate of 0. Spellings
+    A null name gives the empty country, and a row that was kept without a value gives 0. Spellings
     of a country that agree on the dominant religion give it once.
     """
-    conformed = {
-        feed: clean(inputs[feed]).select(normalize_key(name, "").alias("country"), "year", column)
-        for feed, (clean, name, column) in _CLEANERS.items()
-    }
-    conformed[feeds.MORTALITY] = conformed[feeds.MORTALITY].fillna({"mortality_rate": 0.0})
-    conformed[feeds.RELIGION] = conformed[feeds.RELIGION].distinct()
-    return conformed
+    clean, name, column = _CLEANERS[feed]
+    rows = clean(raw).select(normalize_key(name, null_as="").alias("country"), "year", column)
+    if feed is feeds.RELIGION:
+        winners = rows.groupBy(*COUNTRY_YEAR).agg(F.collect_set(column).alias("winners"))
+        return winners.select(*COUNTRY_YEAR, F.explode("winners").alias(column))
+    return rows.fillna(0.0, column)
+
+
+def matchable(feed: Feed, raw: DataFrame, years: Sequence[int] | None) -> DataFrame:
+    """The `conformed` source without rows that cannot match a history of the given ``years``.
+
+    The sources are yearly while the history has mostly every fifth year, so most rows are dropped
+    before they are parsed or shuffled. Test scores are first scaled over the whole feed.
+    """
+    if feed is feeds.EDUCATION:
+        return conformed(feed, raw).where("country != ''")
+    is_wanted = F.lit(True) if years is None else feed.year().isin(years)
+    return conformed(feed, feed.checked(raw).where(is_wanted & feed.has_country()))
 
 
 def stacked_sources(inputs: Inputs) -> DataFrame:
-    """All `conformed_sources` in one table, each row with a ``value`` or a ``label``."""
+    """All `conformed` sources in one table, each row with a ``value`` or a ``label``."""
 
-    def long_form(feed: Feed, rows: DataFrame) -> DataFrame:
+    def long_form(feed: Feed) -> DataFrame:
+        rows = conformed(feed, inputs[feed])
         column, data_type = rows.dtypes[-1]
         content = f"{column} AS {'label' if data_type == 'string' else 'value'}"
         return rows.selectExpr(f"'{feed.name}' AS source", *COUNTRY_YEAR, content)
 
-    return union_all(long_form(feed, rows) for feed, rows in conformed_sources(inputs).items())
+    return union_all(map(long_form, feeds.SOURCES))
+
+
+def sources_for(history: DataFrame, inputs: Inputs) -> dict[Feed, DataFrame]:
+    """The `matchable` rows of all seven sources for a history."""
+    years = few_distinct_values(history, "year")
+    sources = map_concurrently(
+        history.sparkSession, lambda feed: matchable(feed, inputs[feed], years), feeds.SOURCES
+    )
+    return dict(zip(feeds.SOURCES, sources))
 
 
 def panel_of(history: DataFrame, inputs: Inputs, carry: Sequence[str] = ()) -> DataFrame:
@@ -79,8 +102,10 @@ def panel_of(history: DataFrame, inputs: Inputs, carry: Sequence[str] = ()) -> D
         remainder("population", "urban_population").alias("rural_population"),
         finite("growth_rate").alias("growth_rate"),
     )
-    sources = [rows.where("country != ''") for rows in conformed_sources(inputs).values()]
-    panel = enrich_panel(base.fillna(0, [*figures, "rural_population"]), sources, COUNTRY_YEAR)
+    base = base.fillna(0, [*figures, "rural_population"])
+    sources = sources_for(history, inputs)
+    religions = sources.pop(feeds.RELIGION)
+    panel = enrich_panel(base, list(sources.values()), COUNTRY_YEAR, summaries=[religions])
     return panel.fillna({"conflict_level": LOW_CONFLICT}).selectExpr(
         *carry, *COUNTRY_YEAR, "conflict_level", "dominant_religion AS religion", *MEASURES
     )
@@ -101,8 +126,11 @@ def conform_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def integrate_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join the archived history with all indicators; undated rows are stored as ``rejects``."""
-    history = cleaning.read_setting_aside_undated(spark, data_dir, feeds.HISTORY, output)
-    return panel_of(history, feeds.read_tables(spark, data_dir, feeds.SOURCES), carry=["row_id"])
+    inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
+    history = inputs[feeds.HISTORY]
+    panel = panel_of(history, inputs, carry=["row_id"])
+    Store(spark, output).publish({"rejects": cleaning.undated_rows(history, feeds.HISTORY)})
+    return panel
 
 
 @job

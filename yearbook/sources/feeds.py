@@ -71,8 +71,8 @@ class Feed(Table):
     year_column: str = "year"
 
     def country(self) -> Column:
-        """The country's name in the form that is joined on; null for a null name."""
-        return normalize_key(self.name_column)
+        """The country's name in the form that is joined on; empty for a null name."""
+        return normalize_key(self.name_column, null_as="")
 
     def has_country(self) -> Column:
         """Whether the row's name is neither null nor blank, as a filter condition."""

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -19,3 +19,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     row_type = StructType.fromDDL(schema)
     records = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
     return spark.tvf.inline(F.from_json(F.lit(records), ArrayType(row_type)))
+
+
+def literal_map(entries: Mapping, key_type: str, value_type: str) -> Column:
+    """A small dictionary as a constant map."""
+    records = json.dumps([{"key": key, "value": value} for key, value in entries.items()])
+    entry_type = f"struct<key: {key_type}, value: {value_type}>"
+    return F.map_from_entries(F.from_json(F.lit(records), f"array<{entry_type}>"))

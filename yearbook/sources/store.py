@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -32,6 +32,7 @@ from yearbook.sources.scratch import fresh_folder
 log = logging.getLogger(__name__)
 
 Writer = Callable[[DataFrame, str], None]
+Writers = Mapping[str, Writer]
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
@@ -63,11 +64,12 @@ class Version:
         """The folder of one of the tables."""
         return f"{self.root}/{self.name}/{table}"
 
-    def write(self, tables: Mapping[str, DataFrame], writer: Writer = write_parquet) -> None:
-        """Write tables side by side, counting their rows on the way."""
+    def write(self, tables: Mapping[str, DataFrame], writers: Writers | None = None) -> None:
+        """Write tables side by side, counting their rows; as Parquet, unless ``writers`` differ."""
 
         def write_table(table: str) -> None:
             seen = Observation()
+            writer = (writers or {}).get(table, write_parquet)
             writer(tables[table].observe(seen, F.expr("count(*) AS rows")), self.path(table))
             self.schemas[table] = tables[table].schema.jsonValue()
             self.row_counts[table] = seen.get["rows"]
@@ -125,17 +127,18 @@ class Store:
         filesystem.create_text(self.spark, self._note_path(number), json.dumps(note))
 
     def publish(
-        self, tables: Mapping[str, DataFrame], writer: Writer = write_parquet, **notes
+        self, tables: Mapping[str, DataFrame], writers: Writers | None = None, **notes
     ) -> Version:
         """Replace the store's tables with these, all together."""
         with self.new_version(**notes) as version:
-            version.write(tables, writer)
+            version.write(tables, writers)
         return version
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished runs, which new readers never open."""
         current = self.current()
-        used = {current.name, *current.notes.get("partitions", {}).values()}
+        partitions, parts = current.notes.get("partitions", {}), current.notes.get("parts", {})
+        used = {current.name, *partitions.values(), *parts}
         names = filesystem.matching_names(self.spark, self.root, "version=*")
         return [f"{self.root}/{name}" for name in names if name not in used]
 
@@ -145,71 +148,3 @@ class Store:
 
     def _note_path(self, number: int) -> str:
         return f"{self._notes_folder}/{number:09d}.json"
-
-
-class PartitionedTable:
-    """A stored table of which a change rewrites only the partitions that it touches.
-
-    It is partitioned by a non-null integer column with few values, such as a year. Each version
-    holds the partitions that it rewrote, and notes which versions hold the others.
-    """
-
-    _TABLE = "rows"
-
-    def __init__(self, store: Store, partition_column: str) -> None:
-        self.store = store
-        self.partition_column = partition_column
-
-    def folders(self) -> dict[int, str]:
-        """The folder that currently holds each partition."""
-        return {
-            int(value): f"{self.store.root}/{name}/{self.partition_column}={value}"
-            for value, name in self.store.current().notes["partitions"].items()
-        }
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The whole table, or some of its partitions."""
-        schema = self.store.current().schema(self._TABLE)
-        folders = [
-            folder
-            for value, folder in self.folders().items()
-            if partitions is None or value in partitions
-        ]
-        reader = self.store.spark.read.schema(schema).option("basePath", self.store.root)
-        return reader.parquet(*folders).select(*schema.names)
-
-    def write(self, rows: DataFrame, replacing: Collection[int] | None = None) -> None:
-        """Replace the whole table with the rows, or only the partitions in ``replacing``."""
-        is_whole = replacing is None or not self.store.is_published()
-        holders = {} if is_whole else self.store.current().notes["partitions"]
-        holders = {value: name for value, name in holders.items() if int(value) not in replacing}
-        prefix = f"{self.partition_column}="
-        with self.store.new_version(partitions=holders) as version:
-            folder = f"{self.store.root}/{version.name}"
-            partitioned_parquet(self.partition_column)(rows, folder)
-            version.schemas[self._TABLE] = rows.schema.jsonValue()
-            for name in filesystem.matching_names(self.store.spark, folder, f"{prefix}*"):
-                holders[name.removeprefix(prefix)] = version.name
-
-    def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        moving_keys: Sequence[str] = (),
-    ) -> set[int]:
-        """Rewrite the touched partitions as ``combine(their rows, incoming)``, and name them.
-
-        These are the partitions of the incoming rows, which are read more than once. If a row can
-        move to another partition, ``moving_keys`` identifies it, so that its old one is found too.
-        A table that does not exist yet starts out empty.
-        """
-        is_new = not self.store.is_published()
-        touching = incoming.select(self.partition_column)
-        if moving_keys and not is_new:
-            moved = self.read().join(incoming, list(moving_keys), "left_semi")
-            touching = touching.union(moved.select(self.partition_column))
-        touched = {row[0] for row in touching.distinct().collect()}
-        if touched or is_new:
-            stored = incoming.where("false") if is_new else self.read(touched)
-            self.write(combine(stored, incoming), replacing=touched)
-        return touched

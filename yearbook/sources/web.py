@@ -1,4 +1,4 @@
-"""Downloading a table of addresses in parallel. This is the only Python that executors run."""
+"""Downloading a table of addresses in parallel, on the executors."""
 
 from __future__ import annotations
 

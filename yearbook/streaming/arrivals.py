@@ -6,7 +6,6 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from yearbook.sources import filesystem
 from yearbook.sources.feeds import Table
@@ -32,27 +31,31 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, root: Store)
     return stream.parquet(folder)
 
 
-def catch_up(writer: DataStreamWriter, root: Store) -> None:
-    """Process all that has arrived, keeping the stream's progress and state under ``root``."""
-    writer = writer.option("checkpointLocation", f"{root.root}/checkpoint")
-    query = writer.trigger(availableNow=True).start()
+def for_each_batch(
+    stream: DataFrame, root: Store, handle: Callable[[DataFrame], object], mode: str = "append"
+) -> None:
+    """Handle all that has arrived, batch by batch, keeping the stream's progress under ``root``.
+
+    After a stop, ``handle`` may be given its last batch again.
+    """
+    query = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(lambda rows, _: handle(rows))
+        .option("checkpointLocation", f"{root.root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, root: Store, handle: Callable[[DataFrame], object], mode: str = "append"
-) -> None:
-    """`catch_up` with a function per batch. After a stop it may be given its last batch again."""
-    catch_up(stream.writeStream.outputMode(mode).foreachBatch(lambda rows, _: handle(rows)), root)
-
-
 def _cut_into_files(rows: DataFrame, store: Store) -> str:
     def write(table: DataFrame, folder: str) -> None:
         per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
         table.write.option("maxRecordsPerFile", per_file).parquet(folder)
 
-    version = store.current() if store.is_published() else store.publish({"rows": rows}, write)
-    return version.path("rows")
+    if not store.is_published():
+        store.publish({"rows": rows}, {"rows": write})
+    return store.current().path("rows")

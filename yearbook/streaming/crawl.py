@@ -6,36 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.catalog import job
-from yearbook.functions.measures import utc_day
 from yearbook.operators.revisions import latest_per_key
 from yearbook.plans.crawl.history import normalize_history, read_country_pages
 from yearbook.plans.crawl.pages import PAGE_RECENCY
 from yearbook.plans.intake.current import is_good_response
 from yearbook.session import session_settings
 from yearbook.sources import feeds
-from yearbook.sources.scratch import materialize
-from yearbook.sources.store import PartitionedTable, Store
+from yearbook.sources.store import Store
+from yearbook.sources.stored_tables import RevisedTable
 from yearbook.streaming.arrivals import for_each_batch, stream_table
 
 # The hourly counts are summed within each task first and are few, so their state needs few parts.
 HOURLY_STATE_PARTITIONS = 2
 
 
-def apply_pages(table: PartitionedTable, responses: DataFrame) -> None:
-    """Store the history of each page that is later than the one stored for its address.
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """The latest page of each address, with all its history rows in one row.
 
-    The table has one row per address, which holds all its history rows. A page without any still
-    takes that row, so that an older page arriving late cannot bring them back. Partitions are weeks
-    of fetching: new addresses touch only the present week, and earlier weeks are rewritten only
-    when one of their pages was fetched again.
+    A page without any history still takes that row, so an older one cannot bring its rows back.
     """
-    week = F.floor(utc_day("fetched_at") / 7).cast("int")
-    pages = materialize(read_country_pages(responses).withColumn(table.partition_column, week))
-    table.merge(
-        pages,
-        lambda stored, new: latest_per_key(stored.unionByName(new), ["url"], PAGE_RECENCY),
-        moving_keys=["url"],
-    )
+    return latest_per_key(pages, ["url"], PAGE_RECENCY)
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:
@@ -58,10 +48,11 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 def stream_page_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the stored ``history`` equal to that of each country page's latest good response."""
     root = Store(spark, output)
-    table = PartitionedTable(root.child("history"), "fetch_week")
+    history = RevisedTable(root.child("history"), latest_pages)
     responses = stream_table(spark, data_dir, feeds.COUNTRY_PAGES, root)
-    for_each_batch(responses, root, lambda batch: apply_pages(table, batch))
-    return normalize_history(table.read())
+    for_each_batch(responses, root, lambda batch: history.add(read_country_pages(batch)))
+    history.compact()
+    return normalize_history(history.read())
 
 
 @job

@@ -7,35 +7,41 @@ from pyspark.sql import functions as F
 
 from yearbook.catalog import job
 from yearbook.domain import COUNTRY_YEAR, conflict_level
-from yearbook.functions.measures import decade, utc_day
+from yearbook.functions.measures import utc_date
 from yearbook.functions.numbers import finite, to_number
-from yearbook.functions.text import normalize_key
 from yearbook.operators.relational import union_all
 from yearbook.operators.revisions import latest_per_key
 from yearbook.plans.intake.cleaning import covers_everyone, total_conflict_deaths
 from yearbook.plans.intake.current import ROW_RECENCY, keyed_rows
-from yearbook.session import session_settings
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
 from yearbook.sources.scratch import materialize
-from yearbook.sources.store import PartitionedTable, Store
-from yearbook.streaming.arrivals import catch_up, for_each_batch, stream_table
+from yearbook.sources.store import Store
+from yearbook.sources.stored_tables import RevisedTable
+from yearbook.streaming.arrivals import for_each_batch, stream_table
 
-# The ids seen so far grow with the feed, so they are kept on disk and not in the executors' heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Landed rows revise nothing, so their parts are merged only to keep the files few.
+LANDED_PARTS_TO_MERGE = 32
+
+
+def land_new_rows(landed: RevisedTable, batch: DataFrame) -> None:
+    """Store each ``row_id`` of the batch once, unless it is stored already.
+
+    The table is its own record of what was seen, so a batch that is given again adds nothing. Ids
+    are positions in the feed, and their range lets the scan skip most of the stored files.
+    """
+    fresh = batch.dropDuplicates(["row_id"])
+    if landed.parts():
+        low, high = batch.selectExpr("min(row_id)", "max(row_id)").first()
+        seen = landed.read_unsettled().where(F.col("row_id").between(low, high))
+        fresh = fresh.join(seen.hint("merge"), "row_id", "left_anti")
+    landed.add(fresh)
 
 
 def daily_intake(mortality: DataFrame) -> DataFrame:
     """Per country and UTC date of fetching: all rows, all-ages rows and rows without a rate."""
     return mortality.groupBy(
-        normalize_key("country_name", null_as="").alias("country"),
-        F.date_from_unix_date(utc_day("fetched_at")).alias("fetch_date"),
+        feeds.MORTALITY.country().alias("country"), utc_date("fetched_at").alias("fetch_date")
     ).agg(
         F.expr("count(*) AS row_count"),
         F.count_if(covers_everyone()).alias("all_ages_rows"),
@@ -43,64 +49,69 @@ def daily_intake(mortality: DataFrame) -> DataFrame:
     )
 
 
-def apply_conflict_rows(tolls: PartitionedTable, counts: PartitionedTable, raw: DataFrame) -> None:
-    """Store each country-year's latest toll, then count the touched partitions again.
+def latest_tolls(reports: DataFrame) -> DataFrame:
+    """The latest report of each country and year."""
+    return latest_per_key(reports, COUNTRY_YEAR, ROW_RECENCY)
+
+
+def apply_conflict_rows(tolls: RevisedTable, raw: DataFrame) -> None:
+    """Store a batch of reports together with the ``counts`` per year and level that result.
 
-    Counting afresh withdraws a revised row's earlier contribution, and is safe to repeat.
+    Only the batch's country-years are counted: what stood for them is withdrawn, and what stands
+    now is added. For a stale or repeated report the two cancel out.
     """
-    reports = keyed_rows(raw, feeds.CONFLICT, total_conflict_deaths().alias("toll"))
-    touched = tolls.merge(
-        materialize(reports.withColumn("decade", decade("year"))),
-        lambda stored, new: latest_per_key(stored.unionByName(new), COUNTRY_YEAR, ROW_RECENCY),
+    reported = keyed_rows(raw, feeds.CONFLICT, total_conflict_deaths().alias("toll"))
+    reports = materialize(latest_tolls(reported))
+    changes = [_counted(reports, +1)]
+    if tolls.parts():
+        before = latest_tolls(tolls.read_unsettled().join(reports, COUNTRY_YEAR, "left_semi"))
+        after = latest_tolls(before.unionByName(reports))
+        changes = [tolls.store.current().read("counts"), _counted(before, -1), _counted(after, +1)]
+    counts = (
+        union_all(changes)
+        .groupBy("year", "conflict_level")
+        .agg(F.expr("sum(countries) AS countries"), F.expr("sum(total_deaths) AS total_deaths"))
     )
-    levels = (
-        tolls.read(touched)
-        .groupBy("decade", "year", conflict_level("toll").alias("conflict_level"))
-        .agg(F.expr("count(*) AS countries"), F.expr("coalesce(sum(toll), 0) AS total_deaths"))
-    )
-    counts.write(levels, replacing=touched)
+    tolls.add(reports, counts=counts.where("countries > 0"))
 
 
-def apply_readings(panel: PartitionedTable, readings: DataFrame) -> None:
-    """Keep the latest ``gdp`` and the latest ``life`` reading of each country-year.
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The latest ``gdp`` and the latest ``life`` reading of each country and year.
 
     A reading is a struct that starts with its recency, so the greatest is the latest.
     """
-    panel.merge(
-        materialize(readings.withColumn("decade", decade("year"))),
-        lambda stored, new: stored.unionByName(new)
-        .groupBy("decade", *COUNTRY_YEAR)
-        .agg(F.max("gdp").alias("gdp"), F.max("life").alias("life")),
-    )
+    latest = [F.max(side).alias(side) for side in ("gdp", "life")]
+    return readings.groupBy(*COUNTRY_YEAR).agg(*latest)
 
 
 @job
 def stream_mortality_intake(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Land each mortality row once in the folder ``landed``, and count the daily intake.
+    """Store each mortality row once in the table ``landed``, and count the daily intake.
 
-    A copy may come any time after its original, so no watermark may expire the ids.
+    A copy may come any time after its original. Deduplicating in the stream's state would have to
+    keep every id for ever, and would send all copies of a row to one task.
     """
     root = Store(spark, output)
-    landed = f"{root.root}/landed"
-    rows = stream_table(spark, data_dir, feeds.MORTALITY, root).dropDuplicates(["row_id"])
-    with session_settings(spark, STATE_ON_DISK):
-        catch_up(rows.writeStream.format("parquet").option("path", landed), root)
-    return daily_intake(spark.read.schema(rows.schema).parquet(landed))
+    landed = RevisedTable(root.child("landed"), settle=lambda rows: rows)
+    arriving = stream_table(spark, data_dir, feeds.MORTALITY, root)
+    for_each_batch(arriving, root, lambda batch: land_new_rows(landed, batch))
+    landed.compact(LANDED_PARTS_TO_MERGE)
+    return daily_intake(landed.read())
 
 
 @job
 def stream_conflict_levels(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the stored ``counts`` of countries per year and conflict level as tolls are revised."""
+    """Keep a stored count of countries per year and conflict level as the ``tolls`` are revised."""
     root = Store(spark, output)
-    tolls = PartitionedTable(root.child("tolls"), "decade")
-    counts = PartitionedTable(root.child("counts"), "decade")
-    rows = stream_table(spark, data_dir, feeds.CONFLICT, root)
-    for_each_batch(rows, root, lambda batch: apply_conflict_rows(tolls, counts, batch))
-    return counts.read().drop("decade")
+    tolls = RevisedTable(root.child("tolls"), latest_tolls)
+    arriving = stream_table(spark, data_dir, feeds.CONFLICT, root)
+    for_each_batch(arriving, root, lambda batch: apply_conflict_rows(tolls, batch))
+    tolls.compact()
+    return tolls.store.current().read("counts")
 
 
 @job
@@ -113,7 +124,7 @@ def stream_wealth_health_panel(
     so both feeds are merged into the stored table instead.
     """
     root = Store(spark, output)
-    panel = PartitionedTable(root.child("panel"), "decade")
+    panel = RevisedTable(root.child("panel"), latest_readings)
 
     def readings(feed: Feed, column: str, side: str) -> DataFrame:
         reading = F.struct(*ROW_RECENCY, to_number(column).alias("value")).alias(side)
@@ -122,7 +133,8 @@ def stream_wealth_health_panel(
 
     gdp = readings(feeds.GDP, feeds.GDP_COLUMN, "gdp")
     life = readings(feeds.LIFE, feeds.LIFE_COLUMN, "life")
-    for_each_batch(union_all([gdp, life]), root, lambda batch: apply_readings(panel, batch))
+    for_each_batch(union_all([gdp, life]), root, lambda batch: panel.add(latest_readings(batch)))
+    panel.compact()
     return panel.read().selectExpr(
         *COUNTRY_YEAR,
         "gdp.row_id AS gdp_row_id",
@@ -130,3 +142,12 @@ def stream_wealth_health_panel(
         "life.row_id AS life_row_id",
         "life.value AS life_expectancy",
     )
+
+
+def _counted(reports: DataFrame, sign: int) -> DataFrame:
+    return reports.select(
+        "year",
+        conflict_level("toll").alias("conflict_level"),
+        F.lit(sign).alias("countries"),
+        F.expr(f"{sign} * coalesce(toll, 0) AS total_deaths"),
+    )
