@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.catalog import all_jobs
 from yearbook.plans.crawl.fetching import crawl_countries, fetch_pages
 from yearbook.plans.intake.exchange import import_published_csv
-from yearbook.plans.warehouse.load import stored_warehouse
-from yearbook.plans.warehouse.questions import run_sql
+from yearbook.plans.upkeep.deliveries import import_downloads
+from yearbook.plans.warehouse.load import WAREHOUSE_FOLDER, stored_warehouse
+from yearbook.plans.warehouse.publish import configured_database, publish_warehouse
+from yearbook.plans.warehouse.reports import publish_reports
+from yearbook.plans.warehouse.views import register_views, run_sql
 from yearbook.session import create_session
 from yearbook.sources import feeds
 from yearbook.sources.literals import literal_table
@@ -29,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, function in all_jobs().items():
-            print(f"{name:30}{inspect.getdoc(function).splitlines()[0].replace('``', '')}")
+            print(f"{name:31}{inspect.getdoc(function).splitlines()[0].replace('``', '')}")
         return
     if args.command == "run" and args.output and not _stores_output(args.job):
         parser.error(f"{args.job} stores nothing of its own; use --result to keep its rows")
@@ -44,8 +47,19 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = stored_warehouse(Store(spark, args.output).child("warehouse"))
-    _deliver(run_sql(warehouse, args.text), args)
+    _deliver(run_sql(stored_warehouse(_warehouse_store(spark, args)), args.text), args)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish_reports(stored_warehouse(_warehouse_store(spark, args)), Store(spark, args.output))
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    register_views(_warehouse_store(spark, args).current(), args.database)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish_warehouse(stored_warehouse(_warehouse_store(spark, args)), configured_database(spark))
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,12 +70,18 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
             fetch_pages(addresses, table, args.input, fetcher)
     if feeds.INDEX_PAGES.exists(spark, args.input):
         crawl_countries(spark, args.input, fetcher, refetch=args.refetch)
+    if args.csv_url:
+        import_downloads(spark, args.input)
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     import_published_csv(spark, args.csv, _IMPORTABLE[args.table], args.input)
 
 
+def _warehouse_store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    return Store(spark, args.output).child(WAREHOUSE_FOLDER)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.result:
         rows.write.parquet(args.result)
@@ -88,6 +108,8 @@ def _parser() -> argparse.ArgumentParser:
 
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--input", required=True, help="folder of the input tables")
+    loaded = argparse.ArgumentParser(add_help=False)
+    loaded.add_argument("--output", required=True, help="the --output of the job that loaded it")
     results = argparse.ArgumentParser(add_help=False)
     results.add_argument("--result", help="new folder to write the rows to, as Parquet")
     results.add_argument("--show", type=int, default=20, help="rows to print without --result")
@@ -99,11 +121,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder in which the job publishes what it stores")
     run.set_defaults(handler=_run)
 
-    sql = commands.add_parser("sql", parents=[results], help="query a loaded warehouse")
+    sql = commands.add_parser("sql", parents=[loaded, results], help="query a loaded warehouse")
     sql.add_argument("text", help="SQL over dim_time, dim_place, dim_religion and fact_population")
-    sql.add_argument("--output", required=True, help="the --output of the job that loaded it")
     sql.set_defaults(handler=_sql)
 
+    report = commands.add_parser("report", parents=[loaded], help="store its profile and answers")
+    report.set_defaults(handler=_report)
+
+    register = commands.add_parser("register", parents=[loaded], help="name it in the catalog")
+    register.add_argument("--database", default="default")
+    register.set_defaults(handler=_register)
+
+    publish = commands.add_parser("publish", parents=[loaded], help="copy it to the JDBC database")
+    publish.set_defaults(handler=_publish)
+
     crawl = commands.add_parser("crawl", parents=[inputs], help="fetch pages and CSV files")
     crawl.add_argument("--index-url", action="append", default=[], help="a list of countries")
     crawl.add_argument("--csv-url", action="append", default=[], help="an indicator file")

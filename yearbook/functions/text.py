@@ -21,8 +21,7 @@ def trimmed(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only white space; null for null."""
-    # Most texts start with a visible ASCII character, which is far cheaper to see than to trim.
-    return ~as_column(text).between("!", "~") & (trimmed(text) == "")
+    return ~_starts_visibly(as_column(text)) & (trimmed(text) == "")
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -32,10 +31,21 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def normalize_key(name: ColumnOrName, null_as: str | None = None) -> Column:
     """The form in which names are joined: trimmed and lower-cased, accents kept."""
-    key = F.lower(trimmed(name))
+    name = as_column(name)
+    is_trim = _starts_visibly(name) & _ends_visibly(name)
+    key = F.lower(F.when(is_trim, name).otherwise(trimmed(name)))
     return key if null_as is None else F.coalesce(key, F.lit(null_as))
 
 
 def absolute_url(origin: str, href: ColumnOrName) -> Column:
     """A site-relative link behind the site's origin, with no other repair."""
     return F.concat(F.lit(origin), trimmed(href))
+
+
+def _starts_visibly(text: Column) -> Column:
+    """Most texts have visible ASCII at their ends, which is far cheaper to see than to trim."""
+    return text.between("!", "~")
+
+
+def _ends_visibly(text: Column) -> Column:
+    return F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")

@@ -1,16 +1,18 @@
-"""Finding out where work would pile up in one task."""
+"""Keeping the work on a hot key from piling up in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.sources.scratch import stage_as_table
-
 HEAVY_GROUP_SETTING = "spark.yearbook.heavyGroupRows"
 _DEFAULT_HEAVY_GROUP_ROWS = 100_000
+# A group that is not among this many of the largest holds too small a share of the rows to matter.
+_MOST_HEAVY_GROUPS = 10_000
+# A group's salts are recorded as the bits of a bigint.
+_SALTS = 64
 _SMALL_SCAN_BYTES_PER_CORE = 16 << 20
 
 
@@ -19,11 +21,40 @@ def heavy_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_GROUP_SETTING, str(_DEFAULT_HEAVY_GROUP_ROWS)))
 
 
-def heavy_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that are too large for one task, with ``_rows``; None if none is."""
+def heavy_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that are too large for one task, with their ``_rows``.
+
+    These are 10,000 at most, so they can be broadcast.
+    """
     sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
     heavy = sizes.where(f"_rows > {heavy_group_rows(df.sparkSession)}")
-    return None if heavy.isEmpty() else stage_as_table(heavy)
+    return heavy.orderBy(F.desc("_rows"), *keys).limit(_MOST_HEAVY_GROUPS)
+
+
+def attach_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    aggregate: Column,
+    spread_by: Sequence[str],
+    having: str = "true",
+) -> DataFrame:
+    """Give every row a named aggregate over its group, like a window but without gathering it.
+
+    The rows are salted by the columns ``spread_by``, and a group's result is sent to just the salts
+    that its rows have: once for a single row, to all of them for a hot key. Adaptive execution can
+    split that join further, which it cannot do with a join on the very keys of an aggregation. The
+    aggregate is null where a key is null and for groups that fail the condition ``having``.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
+    groups = salted.groupBy(*keys).agg(
+        aggregate,
+        F.expr("bit_or(shiftleft(1L, _salt)) AS _used"),
+        F.expr("sequence(min(_salt), max(_salt)) AS _salt"),
+    )
+    copies = groups.where(having).withColumn("_salt", F.explode("_salt"))
+    copies = copies.where("getbit(_used, _salt) = 1").drop("_used")
+    joined = salted.join(copies, [*keys, "_salt"], "left")
+    return joined.select(*df.columns, joined.columns[-1])
 
 
 def estimated_bytes(df: DataFrame) -> int:

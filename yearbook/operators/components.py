@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.operators.balance import attach_aggregate
 from yearbook.sources.scratch import stage_as_table
 
 
@@ -29,15 +30,16 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least node around it."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    around = attach_aggregate(both_ways, ["node"], F.min("neighbour").alias("first"), ["neighbour"])
+    greater = around.where("neighbour > node")
+    return greater.selectExpr("neighbour AS high", "least(first, node) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    tied = edges.join(least, "high")
-    return tied.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
+    tied = attach_aggregate(edges, ["high"], F.min("low").alias("first"), ["low"])
+    return tied.selectExpr("IF(low = first, high, low) AS high", "first AS low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.operators.balance import attach_aggregate
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
@@ -64,8 +66,8 @@ def flag_violations(
     key = list(spec.primary_key)
     rules = {**check_not_null(key), **check_max_length(spec.max_lengths)}
 
-    repeated = check_primary_key(rows, key).withColumnRenamed("row_count", "_repeats")
-    checked = rows.join(repeated, key, "left")
+    repeats = F.expr("count(*) AS _repeats")
+    checked = attach_aggregate(rows, key, repeats, spread_by=rows.columns, having="_repeats > 1")
     rules["primary_key"] = F.isnotnull("_repeats")
 
     for column, parent in spec.foreign_keys.items():

@@ -20,6 +20,47 @@ from yearbook.operators.relational import join_null_safe
 from yearbook.sources.scratch import materialize
 
 
+class Distribution:
+    """The non-null values of a column, counted per group and sorted across many tasks.
+
+    The input is read once. ``values`` keeps the groups' distinct ``value``s with their
+    ``row_count``, for whatever else is to be learned from them.
+    """
+
+    def __init__(self, df: DataFrame, groups: Sequence[str], column: str) -> None:
+        cells = df.select(*groups, F.col(column).cast("double").alias("value"))
+        counted = cells.where("value IS NOT NULL").groupBy(*groups, "value").count()
+        self.groups = groups
+        self._sorted = _sort_into_ranges(
+            counted.withColumnRenamed("count", "row_count"), [*groups, "value"]
+        )
+        self.values = self._sorted.drop("_range", "_place")
+
+    def quantiles(self, wanted: Mapping[str, float]) -> DataFrame:
+        """Per group, the exact quantiles; ``wanted`` maps column names to probabilities.
+
+        Quantile p lies at position p * (n - 1) of the sorted values, linearly interpolated. Only
+        the ranges that hold such a position are walked through.
+        """
+        ranks = {name: f"{probability}D * (_total - 1)" for name, probability in wanted.items()}
+        ranges = _range_totals(self._sorted, self.groups, weight="row_count").where(
+            " OR ".join(f"{r} > _before - 1 AND {r} < _before + _weight" for r in ranks.values())
+        )
+        in_range = Window.partitionBy(*self.groups, "_range").orderBy("value")
+        ranked = join_null_safe(self._sorted, ranges, [*self.groups, "_range"], "inner").withColumn(
+            "_through", F.col("_before") + F.sum("row_count").over(in_range)
+        )
+
+        def interpolated(rank: str) -> str:
+            below = f"min(value) FILTER (WHERE _through > floor({rank}))"
+            above = f"min(value) FILTER (WHERE _through > ceil({rank}))"
+            return f"{below} + ({above} - {below}) * max({rank} - floor({rank}))"
+
+        return ranked.groupBy(*self.groups).agg(
+            *[F.expr(f"{interpolated(rank)} AS {name}") for name, rank in ranks.items()]
+        )
+
+
 @dataclass(frozen=True)
 class InOneTask:
     """Ordered operations for groups that are known to be small."""
@@ -38,10 +79,11 @@ class InOneTask:
         in_order = Window.partitionBy(*self.groups).orderBy(*order)
         return df.withColumn(name, F.lead(column, step).over(in_order))
 
-    def quantiles(self, df: DataFrame, value: str, wanted: Mapping[str, float]) -> DataFrame:
-        """Per group, the interpolated quantiles of a non-null column, by name and probability."""
-        found = df.groupBy(*self.groups).agg(F.percentile(value, list(wanted.values())).alias("_q"))
-        return found.selectExpr(*self.groups, *[f"_q[{i}] AS {q}" for i, q in enumerate(wanted)])
+    def quantiles(self, df: DataFrame, column: str, wanted: Mapping[str, float]) -> DataFrame:
+        """What `Distribution.quantiles` gives for a column."""
+        found = F.percentile(column, list(wanted.values())).alias("_found")
+        groups = df.where(F.isnotnull(column)).groupBy(*self.groups).agg(found)
+        return groups.selectExpr(*self.groups, *[f"_found[{i}] {q}" for i, q in enumerate(wanted)])
 
 
 @dataclass(frozen=True)
@@ -59,7 +101,7 @@ class AcrossTasks:
     ) -> DataFrame:
         """See `InOneTask.number`. Column ``size``, if named, gets the row count of the group."""
         rows = _sort_into_ranges(df, [*self.groups, *order])
-        ranges = self._range_totals(rows, weight="1")
+        ranges = _range_totals(rows, self.groups, weight="1")
         numbered = join_null_safe(rows, ranges, [*self.groups, "_range"], "inner")
         added = [F.expr(f"_before + _place - _first + 1 AS {name}")]
         if size:
@@ -83,40 +125,9 @@ class AcrossTasks:
         shifted = in_blocks.neighbour(blocks, ["_number"], column, step, name)
         return shifted.where(f"_block = {own_block}").drop("_block", "_number")
 
-    def quantiles(self, df: DataFrame, value: str, wanted: Mapping[str, float]) -> DataFrame:
-        """See `InOneTask.quantiles`. Only the ranges that hold a wanted rank are walked through."""
-        counted = df.groupBy(*self.groups, F.col(value).cast("double").alias("_value"))
-        values = _sort_into_ranges(
-            counted.agg(F.expr("count(*) AS _copies")), [*self.groups, "_value"]
-        )
-        ranks = {name: f"{probability}D * (_total - 1)" for name, probability in wanted.items()}
-        ranges = self._range_totals(values, weight="_copies").where(
-            " OR ".join(f"{r} > _before - 1 AND {r} < _before + _weight" for r in ranks.values())
-        )
-        in_range = Window.partitionBy(*self.groups, "_range").orderBy("_value")
-        ranked = join_null_safe(values, ranges, [*self.groups, "_range"], "inner").withColumn(
-            "_through", F.col("_before") + F.sum("_copies").over(in_range)
-        )
-
-        def interpolated(rank: str) -> str:
-            below = f"min(_value) FILTER (WHERE _through > floor({rank}))"
-            above = f"min(_value) FILTER (WHERE _through > ceil({rank}))"
-            return f"{below} + ({above} - {below}) * max({rank} - floor({rank}))"
-
-        return ranked.groupBy(*self.groups).agg(
-            *[F.expr(f"{interpolated(rank)} AS {name}") for name, rank in ranks.items()]
-        )
-
-    def _range_totals(self, rows: DataFrame, weight: str) -> DataFrame:
-        """Per group and range: its ``_weight`` there, ``_before`` it, and in ``_total``."""
-        in_group = Window.partitionBy(*self.groups)
-        so_far = F.sum("_weight").over(in_group.orderBy("_range"))
-        ranges = rows.groupBy(*self.groups, "_range").agg(
-            F.expr(f"sum({weight}) AS _weight"), F.expr("min(_place) AS _first")
-        )
-        return ranges.withColumns(
-            {"_before": so_far - F.col("_weight"), "_total": F.sum("_weight").over(in_group)}
-        )
+    def quantiles(self, df: DataFrame, column: str, wanted: Mapping[str, float]) -> DataFrame:
+        """See `InOneTask.quantiles`."""
+        return Distribution(df, self.groups, column).quantiles(wanted)
 
 
 Ordering = InOneTask | AcrossTasks
@@ -127,29 +138,23 @@ def by_group_size(
 ) -> DataFrame:
     """Run ``work`` on the light groups and on the heavy ones, each with the fitting operations.
 
-    The groups are counted first, so a costly input should be materialized.
+    The groups are counted first, so a costly input should be materialized. Heavy ones are known by
+    their hash; a light group that shares it merely takes the longer way to the same result.
     """
-    heavy = heavy_groups(df, groups)
-    if heavy is None:
+    group_hash = F.xxhash64(*groups)
+    heavy = [row[0] for row in heavy_groups(df, groups).select(group_hash).collect()]
+    if not heavy:
         return work(df, InOneTask(groups))
-    light_rows = join_null_safe(df, heavy, groups, "left_anti")
-    heavy_rows = join_null_safe(df, heavy, groups, "left_semi")
-    return work(light_rows, InOneTask(groups)).unionByName(work(heavy_rows, AcrossTasks(groups)))
+    is_heavy = group_hash.isin(heavy)
+    light = work(df.where(~is_heavy), InOneTask(groups))
+    return light.unionByName(work(df.where(is_heavy), AcrossTasks(groups)))
 
 
-def exact_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, wanted: Mapping[str, float]
-) -> DataFrame:
-    """Per group with values, its quantiles; ``wanted`` maps column names to probabilities.
+def number_all_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add column ``name``, which counts all rows from 1, without bringing them to one task.
 
-    Quantile p lies at position p * (n - 1) of the sorted values, linearly interpolated.
+    The rows are sorted into ranges, and one count per range says where its numbers start.
     """
-    values = df.select(*groups, value).where(F.isnotnull(value))
-    return by_group_size(values, groups, lambda rows, ops: ops.quantiles(rows, value, wanted))
-
-
-def number_all_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name``, which counts all rows from 1, without bringing them to one task."""
     rows = _sort_into_ranges(df, order)
     summaries = rows.groupBy("_range").agg(F.expr("count(*)"), F.min("_place"))
     ranges = sorted(summaries.collect())
@@ -170,3 +175,15 @@ def _sort_into_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"
         )
     )
+
+
+def _range_totals(rows: DataFrame, groups: Sequence[str], weight: str) -> DataFrame:
+    """Per group and range: its ``_weight`` there, ``_before`` it, and in ``_total``."""
+    in_group = Window.partitionBy(*groups)
+    so_far = F.sum("_weight").over(in_group.orderBy("_range"))
+    ranges = rows.groupBy(*groups, "_range").agg(
+        F.expr(f"sum({weight}) AS _weight"), F.expr("min(_place) AS _first")
+    )
+    return ranges.withColumns(
+        {"_before": so_far - F.col("_weight"), "_total": F.sum("_weight").over(in_group)}
+    )

@@ -1,8 +1,8 @@
-"""The numbers behind summary tables, histograms, density curves, box plots and heat maps.
+"""The numbers behind summary tables, histograms, density curves and heat maps.
 
 Most operators take long rows: some group columns and a double ``value``. `long_values` makes them
-from a wide table, so one narrow plan profiles any number of columns. Statistics that need a range
-or quartiles first read their input more than once; materialize a costly one.
+from a wide table, so one narrow plan profiles any number of columns. Histograms and curves need the
+range first and read their input more than once, so materialize a costly one.
 """
 
 from __future__ import annotations
@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from yearbook.functions import quoted
 from yearbook.functions.text import is_blank
-from yearbook.operators.ordering import AcrossTasks, by_group_size, exact_quantiles
+from yearbook.operators.ordering import Distribution, by_group_size
 from yearbook.operators.relational import array_of, join_null_safe
 from yearbook.sources.literals import literal_map
 from yearbook.sources.scratch import materialize, stage_as_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-# How many interquartile ranges the fences of a box plot lie outside the box.
-FENCE_DISTANCE = 1.5
 # Differences below this are rounding noise, at a fence, at a bin's edge or in a curve's height.
 NOISE = 1e-9
 # At this many bandwidths a Gaussian kernel is down to 1e-37, which no height above NOISE can show.
@@ -59,16 +57,28 @@ def table_info(df: DataFrame) -> DataFrame:
 
 
 def describe_numeric(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group: the count, mean, sample deviation, extremes and exact quartiles of ``value``."""
-    moments = values.groupBy(*groups).agg(
-        F.expr("count(value) AS value_count"),
-        F.expr("avg(value) AS mean"),
-        F.expr("stddev_samp(value) AS std_dev"),
+    """Per group: the mean, sample deviation, extremes and exact quartiles of ``value``.
+
+    The sums are taken around the median, which keeps the deviation of large, close values precise.
+    """
+    distribution = Distribution(values, groups, "value")
+    quartiles = stage_as_table(distribution.quantiles(QUARTILES))
+    centred = join_null_safe(distribution.values, quartiles, groups, "inner")
+    sums = centred.groupBy(*quartiles.columns).agg(
+        F.expr("sum(row_count) AS n"),
+        F.expr("sum(row_count * (value - median)) AS offsets"),
+        F.expr("sum(row_count * pow(value - median, 2)) AS squares"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
     )
-    quartiles = exact_quantiles(values, groups, "value", QUARTILES)
-    return join_null_safe(moments, quartiles, groups, "left")
+    return sums.selectExpr(
+        *groups,
+        "median + offsets / n AS mean",
+        "sqrt(try_divide(squares - offsets * offsets / n, n - 1)) AS std_dev",
+        "min_value",
+        *QUARTILES,
+        "max_value",
+    )
 
 
 def value_counts(labels: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -175,42 +185,6 @@ def density_curve(values: DataFrame, bins: Mapping[str, int], points: int = 200)
     )
 
 
-def mark_outliers(df: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
-    """The rows that have a value, with their group's quartiles and fences, and ``is_outlier``.
-
-    The fences are stored first. If they turn out to be few, the rows are not shuffled to meet them.
-    """
-    fences = exact_quantiles(df, groups, value, QUARTILES).selectExpr(
-        "*",
-        f"q1 - {FENCE_DISTANCE} * (q3 - q1) AS lower_fence",
-        f"q3 + {FENCE_DISTANCE} * (q3 - q1) AS upper_fence",
-    )
-    beyond = f"lower_fence - {value} > {NOISE} OR {value} - upper_fence > {NOISE}"
-    fenced = join_null_safe(df.where(F.isnotnull(value)), stage_as_table(fences), groups, "inner")
-    return fenced.withColumn("is_outlier", F.expr(beyond))
-
-
-def box_stats(marked: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
-    """Per group of `mark_outliers` rows: size, quartiles, whiskers and the number of outliers."""
-    return marked.groupBy(*groups).agg(
-        F.expr("count(*) AS row_count"),
-        *[F.expr(f"max({quartile}) AS {quartile}") for quartile in QUARTILES],
-        F.expr(f"min({value}) FILTER (WHERE NOT is_outlier) AS lower_whisker"),
-        F.expr(f"max({value}) FILTER (WHERE NOT is_outlier) AS upper_whisker"),
-        F.expr("count_if(is_outlier) AS outlier_count"),
-    )
-
-
-def outlying_values(marked: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The distinct outliers among `mark_outliers` rows, counted and ranked in ascending order."""
-    outliers = marked.where("is_outlier").groupBy(*groups, "value", "lower_fence", "upper_fence")
-    counted = outliers.agg(F.expr("count(*) AS row_count"))
-    ranked = AcrossTasks(groups).number(counted, ["value"], "outlier_rank")
-    return ranked.select(
-        *groups, "outlier_rank", "value", "row_count", "lower_fence", "upper_fence"
-    )
-
-
 def _extents(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """The range and spread of the columns in ``bins``: one row each, so safe to broadcast."""
     return (

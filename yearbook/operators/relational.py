@@ -35,10 +35,12 @@ def few_distinct_values(df: DataFrame, column: str, most: int = 1000) -> list |
     return sorted(row[0] for row in found) if len(found) <= most else None
 
 
-def array_of(columns: Sequence[str], data_type: str) -> Column:
-    """The columns, all cast to one type, as an array."""
-    items = ", ".join(f"CAST({quoted(column)} AS {data_type})" for column in columns)
-    return F.expr(f"array({items})")
+def array_of(columns: Sequence[str], data_type: str, null_as: str | None = None) -> Column:
+    """The columns, all cast to one type, as an array; ``null_as`` is SQL for what replaces null."""
+    items = [f"CAST({quoted(column)} AS {data_type})" for column in columns]
+    if null_as:
+        items = [f"coalesce({item}, {null_as})" for item in items]
+    return F.expr(f"array({', '.join(items)})")
 
 
 def unpivot_counts(
@@ -112,11 +114,9 @@ def minmax_scale(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, scaled)
 
 
-def group_argmax(
-    df: DataFrame, keys: Sequence[str], label: str, value: str, order: str
-) -> DataFrame:
-    """Per group, the ``label`` with the greatest ``value``; the least ``order`` wins a tie."""
-    return df.groupBy(*keys).agg(F.max_by(label, F.struct(value, -F.col(order))).alias(label))
+def group_argmax(label: ColumnOrName, value: str, order: str) -> Column:
+    """Aggregate: the ``label`` with the greatest ``value``; the least ``order`` wins a tie."""
+    return F.max_by(label, F.struct(value, -F.col(order)))
 
 
 def first_rows(df: DataFrame, count: int, order: Sequence[str]) -> DataFrame:

@@ -50,6 +50,29 @@ def life_by_income(pairs: DataFrame) -> DataFrame:
     )
 
 
+def theil_indices(panel: DataFrame) -> DataFrame:
+    """Per year, the Theil index of income over people, everyone having their country's GDP.
+
+    It is 0 if all are equally well off, and is the sum of a part that lies between the values of
+    ``continent`` and a part within them.
+    """
+    countries = panel.where("population > 0 AND gdp_per_capita > 0")
+    continents = countries.groupBy("year", "continent").agg(
+        F.expr("count(*) AS countries"),
+        F.expr("sum(double(population)) AS people"),
+        F.expr("sum(population * gdp_per_capita) AS income"),
+        F.expr("sum(population * gdp_per_capita * ln(gdp_per_capita)) AS weighted_log"),
+    )
+    world_log = "ln(sum(income) / sum(people))"
+    continents_log = "sum(income * ln(income / people)) / sum(income)"
+    years = continents.groupBy("year").agg(
+        F.expr("sum(countries) AS countries"),
+        F.expr(f"sum(weighted_log) / sum(income) - {world_log} AS theil_index"),
+        F.expr(f"{continents_log} - {world_log} AS between_continents"),
+    )
+    return years.withColumn("within_continents", F.expr("theil_index - between_continents"))
+
+
 @job
 def carry_forward_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each history row the latest physician density and test score known by its year."""
@@ -80,3 +103,11 @@ def weighted_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def life_by_income_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how life expectancy rises with wealth, by tenths of the countries in each year."""
     return life_by_income(current.read_wealth_and_health(spark, data_dir))
+
+
+@job
+def income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the inequality of income among countries, between continents and within them."""
+    history = current.read_history(spark, data_dir, "population")
+    panel = history.join(current.read_gdp(spark, data_dir).hint("merge"), COUNTRY_YEAR)
+    return theil_indices(current.with_continent(panel, feeds.CONTINENTS.read(spark, data_dir)))

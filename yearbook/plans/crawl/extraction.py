@@ -10,7 +10,7 @@ from yearbook.plans.crawl.history import history_problems, normalize_history, re
 from yearbook.plans.crawl.index import index_problems, read_index, read_snapshot, snapshot_of
 from yearbook.plans.intake.current import is_good_response
 from yearbook.sources import feeds
-from yearbook.sources.scratch import materialize
+from yearbook.sources.scratch import materialize, stage_as_table
 from yearbook.sources.store import Store
 
 # The order in which the site presents the history rows.
@@ -38,7 +38,9 @@ def country_outcomes(snapshot: DataFrame, pages: DataFrame, responses: DataFrame
     fetched = responses.select("url").distinct()
     read = pages.selectExpr("url", "true AS is_good", "array_size(rows) AS history_rows")
     listed = _listed(snapshot)
-    found = listed.join(fetched.join(read, "url", "left"), F.expr("country_url = url"), "left")
+    # Stored on its own, this side leaves adaptive execution free to split a much-linked address.
+    addresses = stage_as_table(fetched.join(read, "url", "left"))
+    found = listed.join(addresses, F.expr("country_url = url"), "left")
     return found.selectExpr(
         *listed.columns,
         f"{_OUTCOME} AS outcome",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.operators.ordering import number_all_rows
 from yearbook.plans.crawl.extraction import unfetched_links
 from yearbook.plans.crawl.index import read_snapshot
+from yearbook.plans.intake.downloads import checked_records, indicator_rows
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Table
 from yearbook.sources.web import Fetcher, fetch_all
@@ -30,6 +31,12 @@ def fetch_pages(addresses: DataFrame, table: Table, data_dir: str, fetcher: Fetc
     return table.read(spark, data_dir)
 
 
+def scan_remote_csv(addresses: DataFrame, data_dir: str, fetcher: Fetcher) -> DataFrame:
+    """Land the indicator files at the addresses, and give the typed rows of all current files."""
+    landed = fetch_pages(addresses, feeds.CSV_DOWNLOADS, data_dir, fetcher)
+    return indicator_rows(checked_records(landed)).drop("fetched_at")
+
+
 def crawl_countries(
     spark: SparkSession, data_dir: str, fetcher: Fetcher, refetch: bool = False
 ) -> DataFrame:

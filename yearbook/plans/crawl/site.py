@@ -28,7 +28,7 @@ class Site:
     """The site's address and the layout of its index pages in one yearly edition."""
 
     origin: str = "https://atlas.example"
-    edition: str = "2024"
+    edition: int = 2024
     link_table_id: str = "example2"
     link_cell: int = 2
 
@@ -37,13 +37,13 @@ class Site:
         """The site that the session's settings name."""
         return cls(
             origin=spark.conf.get(ORIGIN_SETTING, cls.origin),
-            edition=spark.conf.get(EDITION_SETTING, cls.edition),
+            edition=int(spark.conf.get(EDITION_SETTING, str(cls.edition))),
         )
 
     @property
     def population_header_words(self) -> tuple[str, str]:
         """What one header of the population table holds."""
-        return self.edition, "Population"
+        return str(self.edition), "Population"
 
     @property
     def index_headers(self) -> dict[str, str]:

@@ -27,6 +27,11 @@ def covers_everyone() -> Column:
     return F.expr(f"sex = '{ALL_SEXES}' AND age_group_code = '{ALL_AGES}'")
 
 
+def covers_whole_country() -> Column:
+    """Whether a mortality row `covers_everyone` in the country rather than in one district."""
+    return covers_everyone() & F.isnull("district")
+
+
 def typed_gdp(raw: DataFrame) -> DataFrame:
     """The GDP rows that have a year and a number, as ``gdp_per_capita``."""
     return _typed_indicator(raw, feeds.GDP, feeds.GDP_COLUMN, "gdp_per_capita")

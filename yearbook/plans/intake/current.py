@@ -14,7 +14,7 @@ from yearbook.functions import ColumnOrName
 from yearbook.functions.numbers import finite, to_number
 from yearbook.operators.relational import lookup
 from yearbook.operators.revisions import latest_per_key
-from yearbook.plans.intake.cleaning import total_conflict_deaths
+from yearbook.plans.intake.cleaning import covers_whole_country, total_conflict_deaths
 from yearbook.plans.intake.religion import with_largest_count
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
@@ -47,6 +47,16 @@ def current_rows(raw: DataFrame, feed: Feed, *measures: ColumnOrName) -> DataFra
     return latest_per_key(keyed_rows(raw, feed, *measures), COUNTRY_YEAR, ROW_RECENCY)
 
 
+def current_feed(raw: DataFrame, feed: Feed) -> DataFrame:
+    """A feed reduced to one row per country and year, in the feed's own columns.
+
+    Of the mortality feed that is the row for the whole country, both sexes and all ages.
+    """
+    if feed is feeds.MORTALITY:
+        raw = raw.where(covers_whole_country())
+    return current_rows(raw, feed, F.struct("*").alias("delivered")).select("delivered.*")
+
+
 def keyed_mortality_rows(raw: DataFrame) -> DataFrame:
     """The `keyed_rows` of the mortality feed, with its finer key, ``deaths`` and ``death_rate``."""
     rate = finite("death_rate").alias("death_rate")

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.catalog import job
+from yearbook.domain import COUNTRY_YEAR
 from yearbook.functions.delimited import csv_fields, csv_records
 from yearbook.functions.numbers import to_int, to_number
 from yearbook.functions.tables import position_of
-from yearbook.functions.text import empty_to_null
+from yearbook.functions.text import empty_to_null, is_blank, normalize_key
+from yearbook.operators.revisions import latest_per_key
 from yearbook.plans.intake.current import current_responses
 from yearbook.sources import feeds
 from yearbook.sources.scratch import materialize
@@ -82,6 +84,15 @@ def indicator_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def latest_figures(records: DataFrame) -> DataFrame:
+    """Per ``indicator``, ``country`` and year, the last ``value`` that is a number."""
+    keys = ["indicator", *COUNTRY_YEAR]
+    recency = ["fetched_at", "download_id", "record_no"]
+    named = indicator_rows(records).where(F.isnotnull("value") & ~is_blank("entity"))
+    keyed = named.withColumn("country", normalize_key("entity")).select(*keys, "value", *recency)
+    return latest_per_key(keyed, keys, recency).drop("download_id", "record_no")
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The `checked_records` that could not be read, each with its reason and text."""
     rejected = records.where("reason IS NOT NULL")
@@ -98,7 +109,7 @@ def ingest_csv_downloads(
     """
     records = materialize(checked_records(feeds.CSV_DOWNLOADS.read(spark, data_dir)))
     tables = {
-        "indicators": indicator_rows(records).drop("fetched_at"),
+        "indicators": indicator_rows(records).drop("fetched_at").hint("rebalance", "indicator"),
         "quarantine": rejected_records(records),
     }
     stored = Store(spark, output).publish(tables, {"indicators": partitioned_parquet("indicator")})

@@ -9,6 +9,7 @@ from yearbook.catalog import job
 from yearbook.domain import RELIGION_CLASSES, RELIGIONS
 from yearbook.functions import ColumnOrName
 from yearbook.functions.numbers import to_number
+from yearbook.operators.balance import attach_aggregate
 from yearbook.operators.relational import array_of, group_argmax, unpivot_counts
 from yearbook.sources import feeds
 
@@ -32,14 +33,16 @@ def religion_class_at(ordinal: ColumnOrName) -> Column:
 def with_largest_count(wide: DataFrame) -> DataFrame:
     """Add ``adherents`` and ``ordinal`` of each wide row's greatest count; the earliest wins a tie.
 
-    Family totals compete with their branches, so a branch wins only if it is the whole family.
+    Family totals compete with their branches, so a branch wins only if it is the whole family. A
+    row has few different texts, and only these are parsed.
     """
     wide = feeds.RELIGION.checked(wide, *RELIGIONS)
-    counted = wide.withColumn("counts", F.transform(array_of(RELIGIONS, "string"), adherents))
-    return counted.selectExpr(
-        "* EXCEPT (counts)",
+    cells = wide.withColumn("cells", array_of(RELIGIONS, "string", null_as="'0'"))
+    texts = cells.withColumn("texts", F.array_distinct("cells"))
+    return texts.withColumn("counts", F.transform("texts", adherents)).selectExpr(
+        "* EXCEPT (cells, texts, counts)",
         "array_max(counts) AS adherents",
-        "int(array_position(counts, array_max(counts))) AS ordinal",
+        "int(array_position(cells, texts[int(array_position(counts, adherents)) - 1])) AS ordinal",
     )
 
 
@@ -50,13 +53,13 @@ def religion_winners(raw: DataFrame) -> DataFrame:
     counts are never shuffled.
     """
     rows = with_largest_count(raw).where("state IS NOT NULL AND year IS NOT NULL")
-    winners = group_argmax(rows, ["state", "year"], "ordinal", value="adherents", order="ordinal")
-    return winners.select("state", "year", religion_at("ordinal").alias("dominant_religion"))
+    return rows.groupBy("state", "year").agg(_dominant_religion())
 
 
 def long_religion(raw: DataFrame) -> DataFrame:
     """One row per wide row and count column, with its class and the country-year's winner."""
-    marked = raw.join(religion_winners(raw), ["state", "year"], "left")
+    rows = with_largest_count(raw)
+    marked = attach_aggregate(rows, ["state", "year"], _dominant_religion(), spread_by=["row_id"])
     ids = ["row_id", "state", "year", "dominant_religion"]
     return unpivot_counts(marked, ids, RELIGIONS, read=adherents).select(
         "row_id",
@@ -73,3 +76,8 @@ def long_religion(raw: DataFrame) -> DataFrame:
 def dominant_religion(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the adherents of every religion, and mark each country-year's largest one."""
     return long_religion(feeds.RELIGION.read(spark, data_dir))
+
+
+def _dominant_religion() -> Column:
+    winner = group_argmax("ordinal", value="adherents", order="ordinal")
+    return religion_at(winner).alias("dominant_religion")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from yearbook.catalog import job
 from yearbook.domain import COUNTRY_YEAR, HIGH_CONFLICT_DEATHS, MEDIUM_CONFLICT_DEATHS
 from yearbook.functions.measures import clamp, threshold_band
-from yearbook.operators.ordering import exact_quantiles
+from yearbook.operators.ordering import Distribution
 from yearbook.operators.regression import add_smoothed_rate, fit_linear
 from yearbook.operators.series import by_year, join_as_of
 from yearbook.plans.intake import current
@@ -63,7 +63,7 @@ def physician_estimates(pairs: DataFrame, densities: DataFrame) -> DataFrame:
 def physician_errors(estimates: DataFrame) -> DataFrame:
     """The mean absolute error on the test rows, beside that of always guessing the median."""
     train = estimates.where("split = 'train'")
-    median = exact_quantiles(train, ["split"], "observed", {"median": 0.5}).select("median")
+    median = Distribution(train, ["split"], "observed").quantiles({"median": 0.5}).select("median")
     tested = estimates.where("split = 'test'").withColumn("baseline", median.scalar())
     return tested.selectExpr(
         "count(*) AS test_rows",

@@ -85,6 +85,29 @@ def population_forecasts(history: DataFrame) -> DataFrame:
     )
 
 
+def forecast_trials(history: DataFrame) -> DataFrame:
+    """Forecast each country's last observation from those at least five years older.
+
+    Gives the errors, in percent, of the trend and of assuming that nothing changes.
+    """
+    observed = history.where("population > 0")
+    held_out = F.max(F.struct("year", "population")).over(Window.partitionBy("country"))
+    earlier = observed.withColumn("held_out", held_out).where(
+        f"bigint(year) + {FORECAST_YEARS} <= held_out.year"
+    )
+    outcomes = earlier.groupBy("country", "held_out.year", "held_out.population").agg(
+        F.expr("max_by(population, year) AS unchanged")
+    )
+    growth = "pow(1 + trend_percent / 100, bigint(year) - forecast_year)"
+    return outcomes.join(population_forecasts(earlier).hint("merge"), "country").selectExpr(
+        "country",
+        "year",
+        "population",
+        f"100 * (forecast_population * {growth} / population - 1) AS trend_error_percent",
+        "100 * (unchanged / population - 1) AS baseline_error_percent",
+    )
+
+
 def country_and_year_effects(
     series: DataFrame, measure: str, sweeps: int = EFFECT_SWEEPS
 ) -> DataFrame:
@@ -122,6 +145,12 @@ def forecast_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_forecasts(current.read_history(spark, data_dir, "population"))
 
 
+@job
+def backtest_population_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each country's forecast can be trusted, by trying it on a held-out year."""
+    return forecast_trials(current.read_history(spark, data_dir, "population"))
+
+
 @job
 def life_country_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each country's level of life expectancy from what the years did to all of them."""

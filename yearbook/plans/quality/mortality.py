@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from yearbook.catalog import job
 from yearbook.domain import AGE_BANDS, ALL_AGES, UNKNOWN_AGE
 from yearbook.functions.numbers import finite
-from yearbook.operators.profiling import QUARTILES, mark_outliers
+from yearbook.operators.outliers import outlying_rows
+from yearbook.operators.profiling import QUARTILES
 from yearbook.plans.intake.current import current_mortality_rows
 from yearbook.sources import feeds
 from yearbook.sources.scratch import materialize
@@ -36,8 +37,8 @@ def implausible_rates(mortality: DataFrame) -> DataFrame:
     """The current rows whose rate is an outlier among their country's rates for that age group."""
     columns = ["row_id", "country", "age_group_code", "year", "death_rate"]
     rates = materialize(mortality.where("age_group_code IS NOT NULL").select(*columns))
-    marked = mark_outliers(rates, ["country", "age_group_code"], "death_rate")
-    return marked.where("is_outlier").select(*columns, "q1", "q3")
+    outliers = outlying_rows(rates, ["country", "age_group_code"], "death_rate")
+    return outliers.select(*columns, "q1", "q3")
 
 
 @job

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from yearbook.catalog import job
 from yearbook.functions.text import normalize_key, trimmed
+from yearbook.operators.balance import attach_aggregate
 from yearbook.operators.components import connected_components
 from yearbook.operators.revisions import first_per_key
 from yearbook.operators.similarity import near_matches
 from yearbook.plans.quality.completeness import per_feed
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
-from yearbook.sources.scratch import materialize
+from yearbook.sources.scratch import materialize, stage_as_table
 
 MAX_TYPOS = 2
 
@@ -35,40 +36,78 @@ def alias_groups(codes: DataFrame) -> DataFrame:
     Each name is linked only to its code's first name, so a code that many names share gives as many
     links as names and not their square.
     """
-    coded = codes.where("code != ''")
-    first_names = coded.groupBy("code").agg(F.min("country").alias("first_name"))
-    linked = connected_components(coded.join(first_names, "code"), "country", "first_name")
+    first_name = F.min("country").alias("first_name")
+    links = attach_aggregate(codes.where("code != ''"), ["code"], first_name, ["country"])
+    linked = connected_components(links, "country", "first_name")
 
-    sizes = linked.groupBy(F.col("component").alias("group_name")).agg(
-        F.expr("count(*) + 1 AS group_size")
-    )
     names = codes.select("country").distinct().join(linked, F.expr("country = node"), "left")
     grouped = names.selectExpr("country", "coalesce(component, country) AS group_name")
-    return grouped.join(sizes, "group_name", "left").selectExpr(
-        "country", "group_name", "coalesce(group_size, 1) AS group_size"
+    return attach_aggregate(grouped, ["group_name"], F.expr("count(*) AS group_size"), ["country"])
+
+
+def resolved_names(names: DataFrame, codes: DataFrame) -> DataFrame:
+    """For every unknown name the known ``country`` that it surely means, and ``matched_by`` what.
+
+    A shared 'code' decides if it leads to just one known name; failing that, a 'spelling' that is
+    nearer than all others. Names that stay null need a person's decision.
+    """
+    known, unmatched = names.where("is_known"), names.where("NOT is_known")
+    groups = materialize(alias_groups(codes).withColumnRenamed("country", "name"))
+    anchors = (
+        groups.join(known, "name", "left_semi")
+        .groupBy("group_name")
+        .agg(F.expr("IF(count(*) = 1, min(name), NULL) AS by_code"))
+    )
+    by_code = groups.join(stage_as_table(anchors), "group_name")
+    nearest = nearest_known_names(unmatched, known).where("tied_candidates = 1")
+    by_spelling = nearest.selectExpr("unmatched_name AS name", "suggested_country AS by_spelling")
+    return (
+        unmatched.join(by_code, "name", "left")
+        .join(by_spelling, "name", "left")
+        .selectExpr(
+            "name AS source_name",
+            "coalesce(by_code, by_spelling) AS country",
+            "nvl2(by_code, 'code', nvl2(by_spelling, 'spelling', NULL)) AS matched_by",
+        )
     )
 
 
-@job
-def suggest_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a history country for each source name that is at most two typos away from one."""
+def read_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed's distinct ``name`` keys; a name ``is_known`` if the history has it."""
 
     def spellings(raw: DataFrame, feed: Feed) -> DataFrame:
         return raw.selectExpr(f"{feed.name_column} AS name", f"{feed is feeds.HISTORY} AS is_known")
 
     spelled = per_feed(spark, data_dir, feeds.FEEDS, spellings).drop("source").distinct()
     names = spelled.groupBy(normalize_key("name").alias("name"))
-    names = materialize(names.agg(F.expr("bool_or(is_known) AS is_known"))).where("name != ''")
-    return nearest_known_names(names.where("NOT is_known"), names.where("is_known"))
+    return materialize(names.agg(F.expr("bool_or(is_known) AS is_known"))).where("name != ''")
 
 
-@job
-def country_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings and former names of a country by following the codes that they share."""
+def read_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct pairs of ``country`` and ``code`` in the seven sources."""
 
     def spellings(raw: DataFrame, feed: Feed) -> DataFrame:
         return raw.selectExpr(f"{feed.name_column} AS name", "code")
 
     spelled = per_feed(spark, data_dir, feeds.SOURCES, spellings).drop("source").distinct()
     codes = spelled.select(normalize_key("name").alias("country"), trimmed("code").alias("code"))
-    return alias_groups(materialize(codes.distinct()).where("country != ''"))
+    return materialize(codes.distinct()).where("country != ''")
+
+
+@job
+def suggest_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a history country for each source name that is at most two typos away from one."""
+    names = read_names(spark, data_dir)
+    return nearest_known_names(names.where("NOT is_known"), names.where("is_known"))
+
+
+@job
+def country_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the spellings and former names of a country by following the codes that they share."""
+    return alias_groups(read_codes(spark, data_dir))
+
+
+@job
+def resolve_source_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the source names that the panel loses to history countries, where that is unambiguous."""
+    return resolved_names(read_names(spark, data_dir), read_codes(spark, data_dir))

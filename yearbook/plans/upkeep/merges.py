@@ -19,12 +19,12 @@ from yearbook.catalog import job
 from yearbook.domain import COUNTRY_YEAR
 from yearbook.functions.numbers import to_number
 from yearbook.functions.text import normalize_key
-from yearbook.operators.revisions import KEPT, first_per_key, latest_per_key, upsert
+from yearbook.operators.revisions import KEPT, first_per_key, upsert
 from yearbook.operators.star import keys_first_seen
 from yearbook.plans.crawl.extraction import INDEX_ORDER, all_history
 from yearbook.plans.crawl.index import read_snapshot
 from yearbook.plans.intake import current
-from yearbook.plans.intake.downloads import checked_records, indicator_rows
+from yearbook.plans.intake.downloads import checked_records, latest_figures
 from yearbook.plans.warehouse.build import place_dimension, place_keys
 from yearbook.plans.warehouse.schema import DIM_PLACE
 from yearbook.sources import feeds
@@ -91,14 +91,9 @@ def merge_gdp_downloads(spark: SparkSession, data_dir: str, output: str | None =
     stored_gdp = to_number(feeds.GDP_COLUMN).alias("gdp_per_capita")
     starting = current.current_rows(feeds.GDP.read(spark, data_dir), feeds.GDP, stored_gdp)
 
-    downloaded = (
-        indicator_rows(checked_records(feeds.CSV_DOWNLOADS.read(spark, data_dir)))
-        .where(f"indicator = '{feeds.GDP_COLUMN}' AND value IS NOT NULL")
-        .withColumns({"country": normalize_key("entity"), "gdp_per_capita": F.col("value")})
-        .where("country != ''")
-        .select(*columns, "download_id", "record_no")
-    )
-    incoming = latest_per_key(downloaded, COUNTRY_YEAR, ["fetched_at", "download_id", "record_no"])
+    figures = latest_figures(checked_records(feeds.CSV_DOWNLOADS.read(spark, data_dir)))
+    incoming = figures.where(F.col("indicator") == feeds.GDP_COLUMN)
+    incoming = incoming.withColumnRenamed("value", "gdp_per_capita")
     return merge_by_year(
         Store(spark, output),
         starting.select(*columns),

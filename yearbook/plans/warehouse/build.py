@@ -31,6 +31,7 @@ from yearbook.sources.literals import literal_table
 from yearbook.sources.store import Store, Version
 
 ARCHIVE_ORDER = ("row_id",)
+EXPORTS_FOLDER = "exports"
 
 
 def time_dimension(history: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def read_star(spark: SparkSession, data_dir: str) -> Warehouse:
 def export_archive(spark: SparkSession, data_dir: str, root: Store) -> Version:
     """Export the star schema of the archived history to the subfolder ``exports``."""
     inputs = feeds.read_tables(spark, data_dir, [*feeds.FEEDS, feeds.CONTINENTS])
-    return export_star(inputs[feeds.HISTORY], inputs, root.child("exports"))
+    return export_star(inputs[feeds.HISTORY], inputs, root.child(EXPORTS_FOLDER))
 
 
 @job

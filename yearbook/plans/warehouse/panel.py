@@ -139,9 +139,7 @@ def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Missing figures stay null and test scores keep their scale.
     """
-    national = feeds.MORTALITY.read(spark, data_dir).where(
-        cleaning.covers_everyone() & F.isnull("district")
-    )
+    national = feeds.MORTALITY.read(spark, data_dir).where(cleaning.covers_whole_country())
     rates = current.current_rows(
         national, feeds.MORTALITY, finite("death_rate").alias("mortality_rate")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yearbook.catalog import job
 from yearbook.operators import profiling
+from yearbook.operators.outliers import BoxPlot
 from yearbook.operators.relational import first_rows, numeric_columns, union_all
 from yearbook.plans.warehouse.build import build_fact, read_star
 from yearbook.plans.warehouse.panel import read_panel
@@ -29,10 +30,7 @@ def column_profiles(warehouse: Warehouse) -> DataFrame:
         values.append(profiling.long_values(table, numeric_columns(table)).select(table_name, "*"))
     columns = ["table_name", "column_name"]
     info = union_all(infos).drop("blank_count")
-    described = info.join(profiling.describe_numeric(union_all(values), columns), columns, "left")
-    return described.select(
-        *info.columns, "mean", "std_dev", "min_value", *profiling.QUARTILES, "max_value"
-    )
+    return info.join(profiling.describe_numeric(union_all(values), columns), columns, "left")
 
 
 def previews(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -57,6 +55,23 @@ def category_counts(warehouse: Warehouse) -> DataFrame:
     return profiling.value_counts(labels, ["column_name"])
 
 
+def fact_histograms(facts: DataFrame) -> DataFrame:
+    """Histograms of the facts' distinct ``year``s, and of their population and growth rate."""
+    years = profiling.long_values(facts.select("year").distinct(), ["year"])
+    values = years.unionByName(profiling.long_values(facts, list(MEASURE_BINS)))
+    return profiling.histogram(values, {"year": YEAR_BINS, **MEASURE_BINS})
+
+
+def fact_densities(facts: DataFrame) -> DataFrame:
+    """Density curves of the facts' population and growth rate, scaled to their histograms."""
+    return profiling.density_curve(profiling.long_values(facts, list(MEASURE_BINS)), MEASURE_BINS)
+
+
+def column_box_plots(table: DataFrame) -> BoxPlot:
+    """A box plot for each numeric column, under its ``column_name``."""
+    return BoxPlot(profiling.long_values(table, numeric_columns(table)), ["column_name"], "value")
+
+
 @job
 def profile_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile every column of the four tables, and store a preview of each table."""
@@ -80,32 +95,24 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the distinct years, and the facts' population and growth rate."""
-    facts = materialize(read_panel(spark, data_dir).select("year", *MEASURE_BINS))
-    years = profiling.long_values(facts.select("year").distinct(), ["year"])
-    values = years.unionByName(profiling.long_values(facts, list(MEASURE_BINS)))
-    return profiling.histogram(values, {"year": YEAR_BINS, **MEASURE_BINS})
+    return fact_histograms(materialize(read_panel(spark, data_dir).select("year", *MEASURE_BINS)))
 
 
 @job
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give smooth curves of population and growth rate to lay over their histograms."""
-    facts = materialize(read_panel(spark, data_dir).select(*MEASURE_BINS))
-    return profiling.density_curve(profiling.long_values(facts, facts.columns), MEASURE_BINS)
+    return fact_densities(materialize(read_panel(spark, data_dir).select(*MEASURE_BINS)))
 
 
 @job
 def growth_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot of population growth for each conflict level."""
-    facts = materialize(read_panel(spark, data_dir).select("conflict_level", "growth_rate"))
-    marked = profiling.mark_outliers(facts, ["conflict_level"], "growth_rate")
-    return profiling.box_stats(marked, ["conflict_level"], "growth_rate")
+    return BoxPlot(read_panel(spark, data_dir), ["conflict_level"], "growth_rate").stats()
 
 
 @job
 def column_outliers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the outlying values of every numeric fact column; store the columns' ``box_stats``."""
-    fact = materialize(build_fact(spark, data_dir))
-    values = profiling.long_values(fact, numeric_columns(fact))
-    marked = profiling.mark_outliers(values, ["column_name"])
-    Store(spark, output).publish({"box_stats": profiling.box_stats(marked, ["column_name"])})
-    return profiling.outlying_values(marked, ["column_name"])
+    plots = column_box_plots(build_fact(spark, data_dir))
+    Store(spark, output).publish({"box_stats": plots.stats()})
+    return plots.outliers()

@@ -17,7 +17,7 @@ from yearbook.plans.intake.current import with_continent
 from yearbook.plans.warehouse.build import religion_dimension
 from yearbook.plans.warehouse.load import load_archive
 from yearbook.plans.warehouse.panel import read_panel
-from yearbook.plans.warehouse.schema import Warehouse
+from yearbook.plans.warehouse.views import run_sql
 from yearbook.sources import feeds
 from yearbook.sources.store import Store
 
@@ -31,13 +31,6 @@ WEALTH_AND_HEALTH_QUESTION = """
 """
 
 
-def run_sql(warehouse: Warehouse, text: str) -> DataFrame:
-    """Answer SQL text. The four tables stay readable under their names for the session."""
-    for name, table in warehouse.by_name().items():
-        table.createOrReplaceTempView(name)
-    return warehouse.fact_population.sparkSession.sql(text)
-
-
 def means_by_religion(facts: DataFrame) -> DataFrame:
     """Mean GDP, life expectancy and mortality per ``religion_class``."""
     means = {

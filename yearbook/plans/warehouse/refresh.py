@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.catalog import job
 from yearbook.plans.crawl.extraction import INDEX_ORDER, extraction_tables
 from yearbook.plans.crawl.site import Site
-from yearbook.plans.warehouse.build import export_star, read_exports
-from yearbook.plans.warehouse.load import check_load, load_leniently, stored_warehouse
+from yearbook.plans.warehouse.build import EXPORTS_FOLDER, export_star, read_exports
+from yearbook.plans.warehouse.load import (
+    WAREHOUSE_FOLDER,
+    check_load,
+    load_leniently,
+    stored_warehouse,
+)
 from yearbook.plans.warehouse.schema import DIM_PLACE, DIM_TIME, FACT
 from yearbook.sources import feeds
 from yearbook.sources.filesystem import fingerprint
@@ -48,10 +53,11 @@ def refresh_from_pages(spark: SparkSession, data_dir: str, output: str | None =
         return load_leniently(check_load(read_exports(exported)), store, made_from=made_from)
 
     extracted = _run_stage(root, "extraction", f"{state_of(page_tables)} {Site.of(spark)}", extract)
-    exported = _run_stage(root, "exports", f"{state_of(source_tables)} {extracted.name}", export)
-    _run_stage(root, "warehouse", exported.name, load)
+    sources_state = f"{state_of(source_tables)} {extracted.name}"
+    exported = _run_stage(root, EXPORTS_FOLDER, sources_state, export)
+    _run_stage(root, WAREHOUSE_FOLDER, exported.name, load)
 
-    facts = stored_warehouse(root.child("warehouse")).facts(DIM_TIME, DIM_PLACE)
+    facts = stored_warehouse(root.child(WAREHOUSE_FOLDER)).facts(DIM_TIME, DIM_PLACE)
     return facts.select(*FACT.columns, "year", "country")
 
 

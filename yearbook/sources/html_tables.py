@@ -59,6 +59,7 @@ _DATA_CELL = re.compile(f"(?i)<td{_NAME_END}")
 _ANCHOR = re.compile(f"(?i)<a({_TAG_REST})({_up_to('a')})")
 _LINE_BREAK = re.compile(f"(?i)<br{_TAG_REST}")
 _TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+(?:{_TAG_REST})?+")
+_OVERLONG_ENTITY = re.compile("&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s/=>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
 
 
@@ -115,18 +116,23 @@ def _first_links(grid: list[list[str]]) -> Iterator[tuple[int, int, str, str]]:
             for tag, label in _ANCHOR.findall(cell):
                 href = _attributes(tag).get("href")
                 if href is not None:
-                    yield row_pos, cell_pos, unescape(_TAG.sub("", label)).strip(), href
+                    yield row_pos, cell_pos, _decoded(_TAG.sub("", label)).strip(), href
                     break
 
 
 def _attributes(tag: str) -> dict[str, str]:
     """A start tag's attributes by lower-case name; of equal names the first counts."""
     found = reversed(_ATTRIBUTE.findall(tag))
-    return {name.lower(): unescape("".join(spellings)) for name, *spellings in found}
+    return {name.lower(): _decoded("".join(spellings)) for name, *spellings in found}
 
 
 def _text(markup: str) -> str:
     """What a reader sees: no tags, line breaks as spaces, white space collapsed."""
     if "<" in markup:
         markup = _TAG.sub("", _LINE_BREAK.sub(" ", markup))
-    return " ".join(unescape(markup).split())
+    return " ".join(_decoded(markup).split())
+
+
+def _decoded(text: str) -> str:
+    """The text with its entities decoded. Python refuses a number with thousands of digits."""
+    return unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text

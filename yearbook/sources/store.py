@@ -41,12 +41,8 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
 
 
 def partitioned_parquet(column: str) -> Writer:
-    """A way to write one subfolder per value; several tasks share the work of a large one."""
-
-    def write(rows: DataFrame, folder: str) -> None:
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
-
-    return write
+    """A way to write one subfolder per value. Rebalance the rows on the column to get few files."""
+    return lambda rows, folder: rows.write.partitionBy(column).parquet(folder)
 
 
 @dataclass

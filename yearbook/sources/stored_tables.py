@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 
 from yearbook.sources import filesystem
-from yearbook.sources.store import Store, partitioned_parquet
+from yearbook.sources.store import Store
 
 _TABLE = "rows"
 # A part is left alone while it is this many times as large as all later parts together.
@@ -55,7 +55,9 @@ class PartitionedTable:
         prefix = f"{self.partition_column}="
         with self.store.new_version(partitions=holders) as version:
             folder = f"{self.store.root}/{version.name}"
-            partitioned_parquet(self.partition_column)(rows, folder)
+            # Unlike a repartition, a rebalance lets several tasks share a large partition.
+            balanced = rows.hint("rebalance", self.partition_column)
+            balanced.write.partitionBy(self.partition_column).parquet(folder)
             version.schemas[_TABLE] = rows.schema.jsonValue()
             for name in filesystem.matching_names(self.store.spark, folder, f"{prefix}*"):
                 holders[name.removeprefix(prefix)] = version.name

@@ -8,6 +8,7 @@ the input tables as views. In it, ``{{other}}`` is the result of another stateme
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
@@ -32,12 +33,15 @@ def has_statement(name: str) -> bool:
     return name in _files()
 
 
-def statement(name: str) -> str:
-    """One self-contained query, with the statements that it builds on in a WITH clause."""
+def statement(name: str, as_tables: Collection[str] = ()) -> str:
+    """One query, with the statements that it builds on in a WITH clause.
+
+    Those in ``as_tables`` are left out, to be read from tables of their names.
+    """
     parts: dict[str, str] = {}
 
     def include(part: str) -> str:
-        if part not in parts:
+        if part not in parts and part not in as_tables:
             text = _files()[part].read_text(encoding="utf-8")
             text = re.sub(r"\{\{(\w+)\}\}", lambda use: include(use[1]), text)
             parts[part] = re.sub(
