@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import AWKWARD_SETTINGS, awkward_tables
 from tests.support.inputs import Inputs
 from yearbook.operators.balance import HEAVY_GROUP_SETTING
 from yearbook.session import create_session, session_settings
-
-# On the awkward tables, groups of a few rows count as heavy and the clock is far from UTC.
-AWKWARD_SETTINGS = {HEAVY_GROUP_SETTING: "12", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+from yearbook.sources import feeds, filesystem
+from yearbook.sources.literals import literal_table
 
 
 def pytest_addoption(parser):
@@ -21,10 +21,14 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "2000",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "6g",
+        # The tests run thousands of short tasks, for which the optimizing compiler is wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -43,13 +47,42 @@ def awkward(tmp_path_factory) -> Inputs:
     return Inputs.write(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Inputs:
+    """Tables without rows."""
+    return Inputs.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(feeds.TABLES, []))
+
+
 @pytest.fixture(params=["given", "awkward"])
 def inputs(request, spark):
-    """Both sets of tables in turn."""
+    """The given and the awkward tables in turn."""
     with session_settings(spark, AWKWARD_SETTINGS if request.param == "awkward" else {}):
         yield request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def table(spark):
+    """Makes a DataFrame, in several partitions, from a schema and rows."""
+    return lambda schema, rows: literal_table(spark, rows, schema).repartition(3)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Makes the run fail once, when all files of its n-th version are written but not published."""
+
+    def arm(nth: int) -> None:
+        calls, create_text = count(1), filesystem.create_text
+
+        def create_or_stop(*arguments):
+            if next(calls) == nth:
+                raise InterruptedError("stopped by the test")
+            create_text(*arguments)
+
+        monkeypatch.setattr(filesystem, "create_text", create_or_stop)
+
+    return arm
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Make tiny inputs behave like large ones: heavy groups, no broadcasts, no merged tasks."""

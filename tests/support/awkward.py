@@ -10,9 +10,13 @@ import random
 
 from tests.support.inputs import moment
 from yearbook.domain import AGE_BANDS, RELIGIONS
+from yearbook.operators.balance import HEAVY_GROUP_SETTING
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed, Table
 
+# With these tables, groups of a few rows count as heavy and the clock is far from UTC.
+AWKWARD_SETTINGS = {HEAVY_GROUP_SETTING: "12", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+
 ORIGIN = "https://atlas.example"
 COUNTRIES = [
     "Arvia",
@@ -30,6 +34,7 @@ COUNTRIES = [
     "x" * 200,
     "y" * 201,
 ]
+NEW_COUNTRIES = [f"Ténsia {number}" for number in range(20)]
 CONTINENTS = ["asia", "Asia", "all", "z" * 201] + ["asia"] * 7
 JUNK = [None, "", " ", *"NA NaN inf -Infinity 1,204 12d <0.1 0x10 1e999 ٣".split()]
 YEARS = [-5, 1985, 2000, 2009, 2010, 2011, 2012, 2013, 2014, 2015, 2016, 2020]
@@ -103,7 +108,7 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[dict]]:
             {"country": country.lower(), "continent": continent}
             for country, continent in zip(COUNTRIES, CONTINENTS)
         ],
-        feeds.INDEX_PAGES: _responses(rng, feeds.INDEX_PAGES, "list", 9, _index_page),
+        feeds.INDEX_PAGES: _responses(rng, feeds.INDEX_PAGES, "list", 16, _index_page),
         feeds.COUNTRY_PAGES: _responses(rng, feeds.COUNTRY_PAGES, "place", 24, _country_page),
         feeds.CSV_DOWNLOADS: _responses(rng, feeds.CSV_DOWNLOADS, "file", 16, _csv_file),
     }
@@ -161,7 +166,7 @@ def _page(*parts: str) -> str:
 def _index_page(rng: random.Random) -> str:
     rows = []
     for position in range(rng.choice([0, 8, 12, 12])):
-        name = html.escape(rng.choice([*COUNTRIES, "Newland", "Ténsia", ""]))
+        name = html.escape(rng.choice([*COUNTRIES, *NEW_COUNTRIES, ""]))
         href = f"/place/{rng.randrange(27)}/?a=1&amp;b=2"
         cell = rng.choice(
             [f'<a href="{href}">{name}</a>'] * 5
@@ -171,7 +176,7 @@ def _index_page(rng: random.Random) -> str:
                 name,
             ]
         )
-        total = rng.choice(["5", "7", "1,450,935,791", "&#49;,000"] * 15 + ["N.A.", "-5"])
+        total = rng.choice(["5", "7", "1,450,935,791", "&#49;,000"] * 30 + ["N.A.", "-5"])
         row = [str(position), cell, total, rng.choice(["0.89 %", "&minus;1 %", ""]), "50&percnt;"]
         rows.append(row[: rng.choice([5] * 5 + [3, 4])])
     headers = [

@@ -17,7 +17,17 @@ def as_dicts(rows: Rows) -> list[dict]:
     return rows.to_pylist() if isinstance(rows, pa.Table) else list(rows)
 
 
-def assert_same_rows(actual: Rows, expected: Rows) -> None:
+def as_tuples(rows: Rows) -> list[tuple]:
+    """The rows' values, sorted with nulls last."""
+    values = [tuple(row.values()) for row in as_dicts(rows)]
+    return sorted(values, key=lambda row: [(value is None, value) for value in row])
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_same_rows(actual: Rows, expected: Rows, may_be_empty: bool = False) -> None:
     """Both have the same columns in the same order, and the same rows equally often."""
     if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
         actual = actual.toArrow()
@@ -28,6 +38,7 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
         assert list(found) == list(wanted), f"columns {list(found)}, expected {list(wanted)}"
         assert all(map(_close, found.values(), wanted.values())), f"{found}\nexpected {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    assert expected or may_be_empty, "there were no rows to compare"
 
 
 def _order(row: Mapping) -> tuple:

@@ -30,6 +30,12 @@ def moment(hours: float) -> datetime:
     return datetime(2025, 2, 20, tzinfo=UTC) + timedelta(hours=hours)
 
 
+def response(table: Table, number: int, text: str) -> dict:
+    """A good response from an address of its own, fetched ``number`` hours into the crawl."""
+    url = f"https://stats.example/{number}"
+    return dict(zip(table.columns, [number, url, moment(number), 200, text]))
+
+
 def write_rows(path: Path, table: Table, rows: Sequence[Mapping]) -> None:
     """Write one Parquet file with the table's schema; columns that a row lacks are null."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.columns.items()])
@@ -41,7 +47,7 @@ class Inputs:
     def __init__(self, folder: Path) -> None:
         self.dir = str(folder)
         self.database = duckdb.connect()
-        self.database.execute("SET TimeZone = 'UTC'")
+        self.database.execute("SET GLOBAL TimeZone = 'UTC'")
         for table in feeds.TABLES:
             path = Path(table.path(self.dir))
             if path.exists():
@@ -57,13 +63,27 @@ class Inputs:
     def rows(self, table: Table) -> list[dict]:
         return self.database.table(table.name).to_arrow_table().to_pylist()
 
-    def stated(self, name: str) -> pa.Table:
-        """The result of one of the library's SQL statements."""
-        return self.database.sql(statement(name)).to_arrow_table()
+    def stated(self, name: str, **given: pa.Table) -> pa.Table:
+        """The result of one of the library's SQL statements, with ``given`` results for others."""
+        cursor = self.database.cursor()
+        for part, rows in given.items():
+            cursor.register(part, rows)
+        return cursor.sql(statement(name, given)).to_arrow_table()
 
-    def replacing(self, folder: Path, tables: Mapping[Table, Sequence[Mapping]]) -> Inputs:
-        """The same inputs in a new folder, with other rows in some of the tables."""
+    def without(self, folder: Path, *tables: Table) -> Inputs:
+        """The other tables, in a new folder."""
         folder.mkdir(parents=True, exist_ok=True)
         for table in set(feeds.TABLES) - set(tables):
             Path(table.path(str(folder))).symlink_to(table.path(self.dir))
+        return Inputs(folder)
+
+    def replacing(self, folder: Path, tables: Mapping[Table, Sequence[Mapping]]) -> Inputs:
+        """The same inputs in a new folder, with other rows in some of the tables."""
+        self.without(folder, *tables)
         return Inputs.write(folder, tables)
+
+    def delivering(self, table: Table, rows: Sequence[Mapping]) -> Inputs:
+        """Add a file to a table that is a folder."""
+        folder = Path(table.path(self.dir))
+        write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+        return self

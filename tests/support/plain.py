@@ -34,6 +34,16 @@ def name_key(name: str | None) -> str:
     return (name or "").strip().lower()
 
 
+def edit_distance(one: str, other: str) -> int:
+    above = list(range(len(other) + 1))
+    for done, letter in enumerate(one, start=1):
+        row = [done]
+        for at, facing in enumerate(other):
+            row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + (letter != facing)))
+        above = row
+    return above[-1]
+
+
 @dataclass
 class Cell:
     is_header: bool

@@ -1,14 +1,61 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""What holds for all jobs: they match their SQL, plan nothing ruinous and survive empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
 
-from tests.support.compare import assert_same_rows
+from tests.support.awkward import AWKWARD_SETTINGS
+from tests.support.compare import assert_same_rows, plan_of
 from yearbook.catalog import all_jobs
+from yearbook.session import session_settings
 from yearbook.statements import has_statement
 
+STATED_JOBS = [name for name in all_jobs() if has_statement(name)]
+RUINOUS_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
+
+class Outcome(NamedTuple):
+    rows: pa.Table
+    plan: str
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected tests' jobs, run several at a time because each leaves most cores idle."""
+
+    def run(name, folder, session, settings):
+        with session_settings(session, settings):
+            result = all_jobs()[name](session, folder)
+            return Outcome(result.toArrow(), plan_of(result))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run,
+            case["name"],
+            request.getfixturevalue(case["tables"]).dir,
+            spark.newSession(),
+            AWKWARD_SETTINGS if case["tables"] == "awkward" else {},
+        )
+        for case in (item.callspec.params for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+@pytest.mark.parametrize("tables", ["given", "awkward"])
+def test_job_matches_its_statement(request, outcomes, tables, name):
+    expected = request.getfixturevalue(tables).stated(name)
+    assert_same_rows(outcomes[name, tables].result().rows, expected)
+
 
-@pytest.mark.parametrize("name", [name for name in all_jobs() if has_statement(name)])
-def test_job_matches_its_statement(spark, inputs, name):
-    expected = inputs.stated(name)
-    assert expected.num_rows > 0
-    assert_same_rows(all_jobs()[name](spark, inputs.dir), expected)
+@pytest.mark.parametrize("name", all_jobs())
+@pytest.mark.parametrize("tables", ["empty"])
+def test_job_has_a_sound_plan_and_needs_no_rows(empty, outcomes, tables, name):
+    rows, plan = outcomes[name, tables].result()
+    assert not [operator for operator in RUINOUS_OPERATORS if operator in plan]
+    if name in STATED_JOBS:
+        assert_same_rows(rows, empty.stated(name), may_be_empty=True)
