@@ -9,6 +9,7 @@ from io import BytesIO
 import pytest
 
 from tests.support.compare import as_tuples
+from yearbook.plans.crawl import fetching
 from yearbook.plans.crawl.extraction import all_history
 from yearbook.plans.crawl.fetching import crawl_countries, fetch_pages
 from yearbook.sources import feeds
@@ -57,6 +58,20 @@ def test_a_link_cannot_open_local_files():
         UrlFetcher()("file:///notes.txt")
 
 
+def test_every_wave_is_stored_as_it_ends(table, tmp_path, monkeypatch):
+    def count_stored_files(url):
+        return 200, str(len(list(tmp_path.glob("*/part-*"))))
+
+    monkeypatch.setattr(fetching, "SMALLEST_WAVE", 2)
+    addresses = table("url string", zip("abc"))
+    landed = fetch_pages(addresses, feeds.INDEX_PAGES, str(tmp_path), count_stored_files)
+    assert as_tuples(landed.selectExpr("page_id", "url", "html > 0")) == [
+        (1, "a", False),
+        (2, "b", False),
+        (3, "c", True),
+    ]
+
+
 def test_a_second_crawl_fetches_only_what_the_first_one_lost(spark, table, tmp_path):
     def unreliable(url):
         if url.endswith("brem"):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from yearbook.functions import ColumnOrName, as_column
 
 _SECONDS_PER_DAY = 86_400
+_UNITS = 1e12
 
 
 def share_to_count(total: ColumnOrName, percent: ColumnOrName) -> Column:
@@ -87,6 +88,7 @@ def steady_sum(value: ColumnOrName) -> Column:
     """Aggregate: a sum, to twelve decimals, that does not depend on the order of the rows.
 
     Sums of doubles differ in their last digits from run to run, which is enough to tip a model's
-    borderline decisions. The values must be smaller than 1e16.
+    borderline decisions. The values must be smaller than nine million.
     """
-    return F.sum(as_column(value).cast("decimal(28,12)")).cast("double")
+    units = F.rint(as_column(value) * _UNITS).cast("bigint")
+    return F.sum(units.cast("decimal(19,0)")).cast("double") / _UNITS

@@ -36,7 +36,7 @@ def attach_aggregate(
     keys: Sequence[str],
     aggregate: Column,
     spread_by: Sequence[str],
-    having: str = "true",
+    having: str | None = None,
 ) -> DataFrame:
     """Give every row a named aggregate over its group, like a window but without gathering it.
 
@@ -51,15 +51,17 @@ def attach_aggregate(
         F.expr("bit_or(shiftleft(1L, _salt)) AS _used"),
         F.expr("sequence(min(_salt), max(_salt)) AS _salt"),
     )
-    copies = groups.where(having).withColumn("_salt", F.explode("_salt"))
-    copies = copies.where("getbit(_used, _salt) = 1").drop("_used")
-    joined = salted.join(copies, [*keys, "_salt"], "left")
+    copies = groups.withColumn("_salt", F.explode("_salt")).where("getbit(_used, _salt) = 1")
+    # Without a condition the copies are about as many as the rows, whatever Spark estimates.
+    copies = copies.where(having) if having else copies.hint("merge")
+    joined = salted.join(copies.drop("_used"), [*keys, "_salt"], "left")
     return joined.select(*df.columns, joined.columns[-1])
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate of the size of the rows, which for a scan is that of its files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files and checkpoints that the rows come from, as Spark estimates it."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
 def spread_small_scan(df: DataFrame, id_column: str) -> DataFrame:
@@ -69,5 +71,5 @@ def spread_small_scan(df: DataFrame, id_column: str) -> DataFrame:
     Larger scans have enough splits of their own and are not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(df) < cores * _SMALL_SCAN_BYTES_PER_CORE
+    is_small = input_bytes(df) < cores * _SMALL_SCAN_BYTES_PER_CORE
     return df.repartition(cores, id_column) if is_small else df

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +54,14 @@ def check_max_length(limits: Mapping[str, int]) -> dict[str, Column]:
 
 def broken_rules(rules: Mapping[str, Column]) -> Column:
     """The names of the rules whose condition holds for the row, as an array."""
-    return F.array_compact(F.array(*[F.when(broken, name) for name, broken in rules.items()]))
+    verdicts = [F.when(broken, name).otherwise("") for name, broken in rules.items()]
+    return F.array_remove(F.array(*verdicts), "")
+
+
+def list_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """A row for each ``rule`` whose condition holds for it; sound rows give none."""
+    faulty = df.where(reduce(or_, rules.values()))
+    return faulty.withColumn("rule", F.explode(broken_rules(rules)))
 
 
 def flag_violations(

@@ -21,7 +21,7 @@ from yearbook.sources.scratch import materialize
 
 
 class Distribution:
-    """The non-null values of a column, counted per group and sorted across many tasks.
+    """The non-null values of a column, counted for a few groups and sorted across many tasks.
 
     The input is read once. ``values`` keeps the groups' distinct ``value``s with their
     ``row_count``, for whatever else is to be learned from them.
@@ -47,7 +47,7 @@ class Distribution:
             " OR ".join(f"{r} > _before - 1 AND {r} < _before + _weight" for r in ranks.values())
         )
         in_range = Window.partitionBy(*self.groups, "_range").orderBy("value")
-        ranked = join_null_safe(self._sorted, ranges, [*self.groups, "_range"], "inner").withColumn(
+        ranked = _join_ranges(self._sorted, ranges, self.groups).withColumn(
             "_through", F.col("_before") + F.sum("row_count").over(in_range)
         )
 
@@ -88,7 +88,7 @@ class InOneTask:
 
 @dataclass(frozen=True)
 class AcrossTasks:
-    """The operations of `InOneTask` for large groups, each spread over many tasks.
+    """The operations of `InOneTask` for a few large groups, each spread over many tasks.
 
     The rows are sorted into ranges of similar size. Only one summary row per range and group has
     to meet the others.
@@ -102,7 +102,7 @@ class AcrossTasks:
         """See `InOneTask.number`. Column ``size``, if named, gets the row count of the group."""
         rows = _sort_into_ranges(df, [*self.groups, *order])
         ranges = _range_totals(rows, self.groups, weight="1")
-        numbered = join_null_safe(rows, ranges, [*self.groups, "_range"], "inner")
+        numbered = _join_ranges(rows, ranges, self.groups)
         added = [F.expr(f"_before + _place - _first + 1 AS {name}")]
         if size:
             added.append(F.col("_total").alias(size))
@@ -187,3 +187,8 @@ def _range_totals(rows: DataFrame, groups: Sequence[str], weight: str) -> DataFr
     return ranges.withColumns(
         {"_before": so_far - F.col("_weight"), "_total": F.sum("_weight").over(in_group)}
     )
+
+
+def _join_ranges(rows: DataFrame, ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Sorting leaves fewer totals than there are groups and ranges, so they can be broadcast."""
+    return join_null_safe(rows, F.broadcast(ranges), [*groups, "_range"], "inner")

@@ -51,6 +51,6 @@ def add_smoothed_rate(
         keys = list(bands[:depth])
         seen = cells.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("_rows", "_hits")])
         refined = f"coalesce((_hits + {prior_rows}D * {name}) / (_rows + {prior_rows}D), {name})"
-        rows = rows.join(seen, keys, "left").withColumn(name, F.expr(refined))
+        rows = rows.join(F.broadcast(seen), keys, "left").withColumn(name, F.expr(refined))
         rows = rows.drop("_rows", "_hits")
     return rows

@@ -6,7 +6,10 @@ counts, so a fetch that is stopped and repeated does no harm.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearbook.operators.ordering import number_all_rows
 from yearbook.plans.crawl.extraction import unfetched_links
@@ -16,6 +19,10 @@ from yearbook.sources import feeds
 from yearbook.sources.feeds import Table
 from yearbook.sources.web import Fetcher, fetch_all
 
+# Responses are stored wave by wave, so that a crawl that stops loses only the last of them.
+SMALLEST_WAVE = 10_000
+MOST_WAVES = 50
+
 
 def fetch_pages(addresses: DataFrame, table: Table, data_dir: str, fetcher: Fetcher) -> DataFrame:
     """Fetch each distinct ``url`` once, append the responses to a table and return that table.
@@ -26,8 +33,12 @@ def fetch_pages(addresses: DataFrame, table: Table, data_dir: str, fetcher: Fetc
     spark = addresses.sparkSession
     id_column, *_, text_column = table.columns
     wanted = number_all_rows(addresses.select("url").dropna().distinct(), ["url"], "number")
-    requests = wanted.selectExpr(f"number + {table.last_id(spark, data_dir)} AS {id_column}", "url")
-    table.append(fetch_all(requests, fetcher).withColumnRenamed("body", text_column), data_dir)
+    last_id, total = table.last_id(spark, data_dir), wanted.count()
+    wave_size = max(SMALLEST_WAVE, math.ceil(total / MOST_WAVES))
+    for done in range(0, max(total, 1), wave_size):
+        wave = wanted.where(F.col("number").between(done + 1, done + wave_size))
+        responses = fetch_all(wave.selectExpr(f"number + {last_id} AS {id_column}", "url"), fetcher)
+        table.append(responses.withColumnRenamed("body", text_column), data_dir)
     return table.read(spark, data_dir)
 
 

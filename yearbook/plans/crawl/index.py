@@ -10,7 +10,7 @@ from yearbook.functions.measures import remainder, share_to_count
 from yearbook.functions.numbers import parse_head_count, parse_percent
 from yearbook.functions.tables import position_of, table_by_header, table_by_id
 from yearbook.functions.text import absolute_url, empty_to_null
-from yearbook.operators.integrity import broken_rules
+from yearbook.operators.integrity import list_violations
 from yearbook.plans.crawl.pages import parse_current_pages
 from yearbook.plans.crawl.site import Site
 from yearbook.sources import feeds
@@ -89,9 +89,8 @@ def index_problems(index: DataFrame) -> DataFrame:
         "no_population_table": F.isnull("listing"),
         "unreadable_totals": F.size("totals") > 0,
     }
-    checked = index.withColumn("totals", _unreadable_totals())
-    return checked.withColumn("reason", F.explode(broken_rules(reasons))).selectExpr(
-        "page_id", "url", "reason", "IF(reason = 'unreadable_totals', totals, NULL) AS details"
+    return list_violations(index.withColumn("totals", _unreadable_totals()), reasons).selectExpr(
+        "page_id", "url", "rule AS reason", "IF(rule = 'unreadable_totals', totals, NULL) details"
     )
 
 

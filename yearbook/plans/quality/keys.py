@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearbook.catalog import job
 from yearbook.domain import COUNTRY_YEAR
-from yearbook.functions.text import trimmed
+from yearbook.functions.text import is_blank, trimmed
 from yearbook.operators import integrity
 from yearbook.operators.relational import union_all
 from yearbook.plans.intake.current import keyed_rows
@@ -42,27 +42,31 @@ def require_unique_ids(warehouse: Warehouse) -> None:
 
 
 def dimension_keys(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The members that a feed's rows ask for: ``dimension``, ``key`` and ``row_count``."""
-    keys = raw.select(
-        feed.country().alias("dim_place"), feed.year().cast("string").alias("dim_time")
+    """The members that a feed's rows ask for: ``dimension``, ``key`` and ``row_count``.
+
+    Names and years are counted as they are spelled and read afterwards, so a key may come again.
+    """
+    columns = [feed.name_column, feed.year_column]
+    spellings = raw.groupingSets([[column] for column in columns], *columns).count()
+    keys = spellings.select(
+        F.col("count").alias("row_count"),
+        feed.country().alias("dim_place"),
+        feed.year().cast("string").alias("dim_time"),
     )
-    asked = keys.unpivot([], None, "dimension", "key").where("key != ''")
-    return asked.groupBy("dimension", "key").agg(F.expr("count(*) AS row_count"))
+    return keys.unpivot("row_count", None, "dimension", "key").where("key != ''")
 
 
 def incomplete_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row per ``row_id`` and ``rule`` that its name or year breaks."""
-    length = F.coalesce(F.char_length(trimmed(feed.name_column)), F.lit(0))
+    name = F.col(feed.name_column)
+    # Counting bytes costs nothing, and spares nearly all names from being trimmed and measured.
+    may_be_long = F.octet_length(name) > MAX_NAME_LENGTH
     rules = {
-        "name_missing": length == 0,
-        "name_too_long": length > MAX_NAME_LENGTH,
+        "name_missing": F.isnull(name) | is_blank(name),
+        "name_too_long": may_be_long & (F.char_length(trimmed(name)) > MAX_NAME_LENGTH),
         "year_missing": F.isnull(feed.year()),
     }
-    return raw.select(
-        "row_id",
-        F.explode(integrity.broken_rules(rules)).alias("rule"),
-        F.col(feed.name_column).alias("raw_name"),
-    )
+    return integrity.list_violations(raw, rules).select("row_id", "rule", name.alias("raw_name"))
 
 
 @job
@@ -91,7 +95,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     members = dimension_keys(dated_history, feeds.HISTORY)
     asked = per_feed(spark, data_dir, feeds.SOURCES, dimension_keys)
     missing = integrity.check_foreign_key(asked, members, ["dimension", "key"])
-    return missing.selectExpr("source", "dimension", "key AS missing_key", "row_count")
+    per_key = missing.groupBy("source", "dimension", F.col("key").alias("missing_key"))
+    return per_key.agg(F.expr("sum(row_count) AS row_count"))
 
 
 @job

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearbook.catalog import job
 from yearbook.domain import COUNTRY_YEAR
 from yearbook.functions.measures import percent_of
-from yearbook.operators.integrity import broken_rules
+from yearbook.operators.integrity import list_violations
 from yearbook.plans.crawl.history import normalize_history, read_country_pages
 from yearbook.plans.crawl.index import read_snapshot
 from yearbook.plans.crawl.site import Site
@@ -33,7 +33,7 @@ def doubtful_figures(history: DataFrame) -> DataFrame:
         "urban_above_total": F.expr("urban_population > population"),
         "percent_differs": F.abs(counted_percent - F.col("urban_percent")) > PERCENT_TOLERANCE,
     }
-    return history.select(*COUNTRY_YEAR, F.explode(broken_rules(rules)).alias("rule"), *_FIGURES)
+    return list_violations(history, rules).select(*COUNTRY_YEAR, "rule", *_FIGURES)
 
 
 def contradicted_totals(snapshot: DataFrame, history: DataFrame, year: int) -> DataFrame:

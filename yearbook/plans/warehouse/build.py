@@ -15,10 +15,11 @@ from yearbook.operators.relational import union_all
 from yearbook.operators.star import keys_first_seen, keys_sorted, resolve_keys
 from yearbook.plans.intake.cleaning import undated_rows
 from yearbook.plans.intake.current import with_continent
-from yearbook.plans.warehouse.panel import Inputs, panel_of
+from yearbook.plans.warehouse.panel import Inputs, panel_base, sources_for, with_indicators
 from yearbook.plans.warehouse.schema import (
     DIM_PLACE,
-    DIMENSIONS,
+    DIM_RELIGION,
+    DIM_TIME,
     FACT,
     TABLES,
     Warehouse,
@@ -36,12 +37,12 @@ EXPORTS_FOLDER = "exports"
 
 def time_dimension(history: DataFrame) -> DataFrame:
     """The history's years, numbered in ascending order, with their decade."""
-    years = keys_sorted(history.where("year IS NOT NULL"), "year", "time_id")
-    return years.withColumn("decade", decade("year"))
+    return keys_sorted(history, "year", "time_id").withColumn("decade", decade("year"))
 
 
 def place_keys(history: DataFrame, order: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:
     """The countries of the dated history rows, numbered by first appearance in ``order``."""
+    require_columns(history, [*order, *domain.COUNTRY_YEAR], "the population history")
     dated = history.where("year IS NOT NULL").withColumn("country", normalize_key("country"))
     return keys_first_seen(dated, "country", order, "place_id")
 
@@ -62,10 +63,15 @@ def religion_dimension(spark: SparkSession) -> DataFrame:
     return literal_table(spark, members, "religion_id int, religion string, religion_class string")
 
 
-def fact_of(panel: DataFrame, dimensions: Sequence[DataFrame]) -> DataFrame:
-    """The panel with the keys of the time, place and religion dimensions in place of names."""
+def fact_of(history: DataFrame, inputs: Inputs, places: DataFrame) -> DataFrame:
+    """The panel with keys in place of its years, countries and religions."""
+    base = panel_base(history)
+    placed = resolve_keys(base, [as_dimension(DIM_PLACE, places)])
+    panel = with_indicators(placed, sources_for(base, inputs))
+    years, religions = time_dimension(history), religion_dimension(history.sparkSession)
+    dimensions = [as_dimension(DIM_TIME, years), as_dimension(DIM_RELIGION, religions)]
     named = panel.fillna({"religion": domain.UNREPORTED_RELIGION})
-    return resolve_keys(named, map(as_dimension, DIMENSIONS, dimensions)).select(*FACT.columns)
+    return resolve_keys(named, dimensions).select(*FACT.columns)
 
 
 def star_of(history: DataFrame, inputs: Inputs, order: Sequence[str] = ARCHIVE_ORDER) -> Warehouse:
@@ -73,14 +79,12 @@ def star_of(history: DataFrame, inputs: Inputs, order: Sequence[str] = ARCHIVE_O
 
     The panel only adds columns to history rows, so the dimensions come from the history alone.
     """
-    panel = panel_of(require_columns(history, order, "the population history"), inputs)
-    years, places = time_dimension(history), place_keys(history, order)
-    religions = religion_dimension(history.sparkSession)
+    places = place_keys(history, order)
     return Warehouse(
-        dim_time=years,
+        dim_time=time_dimension(history),
         dim_place=place_dimension(places, inputs[feeds.CONTINENTS]),
-        dim_religion=religions,
-        fact_population=fact_of(panel, [years, places, religions]),
+        dim_religion=religion_dimension(history.sparkSession),
+        fact_population=fact_of(history, inputs, places),
     )
 
 
@@ -145,8 +149,7 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table of the archived history, repeated keys included."""
     inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
     history = inputs[feeds.HISTORY]
-    dimensions = [time_dimension(history), place_keys(history), religion_dimension(spark)]
-    return fact_of(panel_of(history, inputs), dimensions)
+    return fact_of(history, inputs, place_keys(history))
 
 
 @job

@@ -84,12 +84,10 @@ def sources_for(history: DataFrame, inputs: Inputs) -> dict[Feed, DataFrame]:
     return dict(zip(feeds.SOURCES, sources))
 
 
-def panel_of(history: DataFrame, inputs: Inputs, carry: Sequence[str] = ()) -> DataFrame:
-    """The dated history rows with all indicators, after the history's own ``carry`` columns.
+def panel_base(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The dated history rows under their name keys, with the history's own ``carry`` columns.
 
-    Missing head counts and growth become 0, while an indicator without a match stays null. No
-    conflict report means low conflict. Nothing is deduplicated: a country-year that a source
-    repeats multiplies the row, which the load's key check then catches.
+    The rural count is worked out first, and then missing head counts and growth become 0.
     """
     figures = ["population", "urban_population", "growth_rate"]
     require_columns(history, [*carry, *COUNTRY_YEAR, *figures], "the population history")
@@ -102,19 +100,35 @@ def panel_of(history: DataFrame, inputs: Inputs, carry: Sequence[str] = ()) -> D
         remainder("population", "urban_population").alias("rural_population"),
         finite("growth_rate").alias("growth_rate"),
     )
-    base = base.fillna(0, [*figures, "rural_population"])
-    sources = sources_for(history, inputs)
-    religions = sources.pop(feeds.RELIGION)
-    panel = enrich_panel(base, list(sources.values()), COUNTRY_YEAR, summaries=[religions])
+    return base.fillna(0, [*figures, "rural_population"])
+
+
+def with_indicators(base: DataFrame, sources: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Add the `sources_for` a history to its `panel_base`, with the measures last.
+
+    An indicator without a match stays null, and no conflict report means low conflict. Nothing is
+    deduplicated: a country-year that a source repeats multiplies the row, which the load's key
+    check then catches. Look up a country's attributes first, while its rows are still few.
+    """
+    repeating = [rows for feed, rows in sources.items() if feed is not feeds.RELIGION]
+    panel = enrich_panel(base, repeating, COUNTRY_YEAR, summaries=[sources[feeds.RELIGION]])
+    labels = [column for column in base.columns if column not in MEASURES]
     return panel.fillna({"conflict_level": LOW_CONFLICT}).selectExpr(
-        *carry, *COUNTRY_YEAR, "conflict_level", "dominant_religion AS religion", *MEASURES
+        *labels, "conflict_level", "dominant_religion AS religion", *MEASURES
     )
 
 
-def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel of the archived history. It has the rows of the fact table, before keys."""
+def read_panel(spark: SparkSession, data_dir: str, continents: bool = False) -> DataFrame:
+    """The panel of the archived history, if wanted with each ``continent``.
+
+    It has the rows of the fact table, with names in place of keys.
+    """
     inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
-    return panel_of(inputs[feeds.HISTORY], inputs)
+    base = panel_base(inputs[feeds.HISTORY])
+    sources = sources_for(base, inputs)
+    if continents:
+        base = current.with_continent(base, feeds.CONTINENTS.read(spark, data_dir))
+    return with_indicators(base, sources)
 
 
 @job
@@ -128,7 +142,7 @@ def integrate_panel(spark: SparkSession, data_dir: str, output: str | None = Non
     """Join the archived history with all indicators; undated rows are stored as ``rejects``."""
     inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
     history = inputs[feeds.HISTORY]
-    panel = panel_of(history, inputs, carry=["row_id"])
+    panel = with_indicators(panel_base(history, carry=["row_id"]), sources_for(history, inputs))
     Store(spark, output).publish({"rejects": cleaning.undated_rows(history, feeds.HISTORY)})
     return panel
 

@@ -13,12 +13,10 @@ from yearbook.catalog import job
 from yearbook.domain import CONFLICT_LEVELS, UNREPORTED_RELIGION_CLASS
 from yearbook.functions.measures import rescale_unit
 from yearbook.operators.relational import grouped_mean, lookup, mean_of_ratio, reindex_domain
-from yearbook.plans.intake.current import with_continent
 from yearbook.plans.warehouse.build import religion_dimension
 from yearbook.plans.warehouse.load import load_archive
 from yearbook.plans.warehouse.panel import read_panel
 from yearbook.plans.warehouse.views import run_sql
-from yearbook.sources import feeds
 from yearbook.sources.store import Store
 
 WEALTH_AND_HEALTH_QUESTION = """
@@ -68,13 +66,13 @@ def mortality_by_continent(facts: DataFrame) -> DataFrame:
 @job
 def indicators_by_religion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean GDP, life expectancy and mortality across classes of dominant religion."""
-    return means_by_religion(_classed_panel(spark, data_dir))
+    return means_by_religion(_with_class(read_panel(spark, data_dir)))
 
 
 @job
 def urbanization_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the mean urban share over the years for each class of dominant religion."""
-    return urban_rate_by_year(_classed_panel(spark, data_dir))
+    return urban_rate_by_year(_with_class(read_panel(spark, data_dir)))
 
 
 @job
@@ -86,8 +84,7 @@ def conflict_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def mortality_by_region_religion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean mortality by continent and class of dominant religion."""
-    continents = feeds.CONTINENTS.read(spark, data_dir)
-    return mortality_by_continent(with_continent(_classed_panel(spark, data_dir), continents))
+    return mortality_by_continent(_with_class(read_panel(spark, data_dir, continents=True)))
 
 
 @job
@@ -97,6 +94,6 @@ def wealth_and_health(spark: SparkSession, data_dir: str, output: str | None = N
     return run_sql(warehouse, WEALTH_AND_HEALTH_QUESTION)
 
 
-def _classed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_class(panel: DataFrame) -> DataFrame:
     unreported = {"religion_class": UNREPORTED_RELIGION_CLASS}
-    return lookup(read_panel(spark, data_dir), "religion", religion_dimension(spark), unreported)
+    return lookup(panel, "religion", religion_dimension(panel.sparkSession), unreported)

@@ -11,21 +11,26 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import TYPE_CHECKING
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-if TYPE_CHECKING:
-    import pyarrow as pa
-
 # The tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Gives the status and text at an address, or raises an error if there is no answer.
 Fetcher = Callable[[str], tuple[int, str]]
 
+TASKS_SETTING = "spark.yearbook.fetch.tasks"
+
 _RESPONSE_COLUMNS = "fetched_at timestamp, status int, body string, error string"
+_RESPONSE_TYPES = {
+    "fetched_at": pa.timestamp("us", "UTC"),
+    "status": pa.int32(),
+    "body": pa.string(),
+    "error": pa.string(),
+}
 _WORTH_RETRYING = (429, 500, 502, 503, 504)
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 
@@ -69,13 +74,12 @@ class UrlFetcher:
             return response.status or 200, response.read().decode(encoding, errors="replace")
 
 
-def fetch_all(
-    addresses: DataFrame, fetcher: Fetcher, tasks: int | None = None, connections: int = 4
-) -> DataFrame:
+def fetch_all(addresses: DataFrame, fetcher: Fetcher, connections: int = 4) -> DataFrame:
     """Add ``fetched_at``, ``status``, ``body`` and ``error`` to each row with a ``url``.
 
-    A failure fills ``error`` and loses only its own address. At most ``tasks * connections``
-    requests are open at once. Every action on the result fetches again, so write it once.
+    A failure fills ``error`` and loses only its own address. Each task keeps ``connections``
+    requests open; to spare a site, limit the tasks with ``spark.yearbook.fetch.tasks``. Every
+    action on the result fetches again, so write it once.
     """
 
     def fetch_one(url: str) -> tuple[datetime, int | None, str | None, str | None]:
@@ -86,23 +90,17 @@ def fetch_all(
         return datetime.now(UTC), status, body, None
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow as pa
-
-        types = {
-            "fetched_at": pa.timestamp("us", "UTC"),
-            "status": pa.int32(),
-            "body": pa.string(),
-            "error": pa.string(),
-        }
         held_at_once = 8 * connections
         with ThreadPoolExecutor(connections) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, held_at_once):
                     rows = batch.slice(start, held_at_once)
                     responses = pool.map(fetch_one, rows["url"].to_pylist())
-                    for (name, data_type), values in zip(types.items(), zip(*responses)):
+                    for (name, data_type), values in zip(_RESPONSE_TYPES.items(), zip(*responses)):
                         rows = rows.append_column(name, pa.array(values, data_type))
                     yield rows
 
-    spread = addresses.repartition(tasks or addresses.sparkSession.sparkContext.defaultParallelism)
+    spark = addresses.sparkSession
+    tasks = spark.conf.get(TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
+    spread = addresses.repartition(int(tasks), "url")
     return spread.mapInArrow(fetch_batches, f"{addresses.schema.toDDL()}, {_RESPONSE_COLUMNS}")

@@ -15,7 +15,7 @@ from yearbook.plans.intake.cleaning import covers_everyone, total_conflict_death
 from yearbook.plans.intake.current import ROW_RECENCY, keyed_rows
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
-from yearbook.sources.scratch import materialize
+from yearbook.sources.scratch import materialize, stage_as_table
 from yearbook.sources.store import Store
 from yearbook.sources.stored_tables import RevisedTable
 from yearbook.streaming.arrivals import for_each_batch, stream_table
@@ -25,16 +25,17 @@ LANDED_PARTS_TO_MERGE = 32
 
 
 def land_new_rows(landed: RevisedTable, batch: DataFrame) -> None:
-    """Store each ``row_id`` of the batch once, unless it is stored already.
+    """Store each row of the batch once, unless its ``row_id`` is stored already.
 
     The table is its own record of what was seen, so a batch that is given again adds nothing. Ids
     are positions in the feed, and their range lets the scan skip most of the stored files.
     """
-    fresh = batch.dropDuplicates(["row_id"])
+    fresh = batch.distinct()
     if landed.parts():
         low, high = batch.selectExpr("min(row_id)", "max(row_id)").first()
-        seen = landed.read_unsettled().where(F.col("row_id").between(low, high))
-        fresh = fresh.join(seen.hint("merge"), "row_id", "left_anti")
+        nearby = landed.read_unsettled().where(F.col("row_id").between(low, high))
+        seen = nearby.join(batch.select("row_id").distinct(), "row_id", "left_semi")
+        fresh = fresh.join(stage_as_table(seen.select("row_id")), "row_id", "left_anti")
     landed.add(fresh)
 
 
