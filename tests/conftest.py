@@ -11,6 +11,7 @@ import pytest
 from tests.support.awkward import AWKWARD_SETTINGS, awkward_tables
 from tests.support.inputs import Inputs
 from yearbook.operators.balance import HEAVY_GROUP_SETTING
+from yearbook.operators.panel import SALT_FROM_BYTES_SETTING
 from yearbook.session import create_session, session_settings
 from yearbook.sources import feeds, filesystem
 from yearbook.sources.literals import literal_table
@@ -88,6 +89,7 @@ def many_tasks(spark):
     """Make tiny inputs behave like large ones: heavy groups, no broadcasts, no merged tasks."""
     settings = {
         HEAVY_GROUP_SETTING: "10",
+        SALT_FROM_BYTES_SETTING: "0",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

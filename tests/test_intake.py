@@ -1,7 +1,5 @@
 """What cleaning sets aside, and the ways in which files become feeds."""
 
-import json
-
 import pytest
 
 from tests.support import plain
@@ -25,7 +23,7 @@ def downloads(*bodies):
 def test_rows_without_a_year_are_set_aside_with_the_reason(spark, awkward, tmp_path):
     cleaning.clean_physicians(spark, awkward.dir, str(tmp_path))
     rejects = as_dicts(Store(spark, str(tmp_path)).current().read("rejects"))
-    assert {json.loads(row["record"])["row_id"]: row["reason"] for row in rejects} == {
+    assert {row["row_id"]: row["reason"] for row in rejects} == {
         row["row_id"]: "missing_year" if row["period"] is None else "unreadable_period"
         for row in awkward.rows(feeds.PHYSICIANS)
         if plain.integer(row["period"]) is None

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.compare import as_tuples, plan_of
-from yearbook.operators import relational
+from yearbook.operators import relational, revisions
 from yearbook.operators.balance import attach_aggregate
 from yearbook.operators.components import connected_components
-from yearbook.operators.integrity import TableSpec, flag_violations
+from yearbook.operators.integrity import flag_violations
 from yearbook.operators.ordering import AcrossTasks, InOneTask, by_group_size
 from yearbook.operators.panel import enrich_panel
-from yearbook.operators.revisions import upsert
 from yearbook.operators.similarity import near_matches
 from yearbook.operators.star import keys_first_seen
-from yearbook.sources.scratch import stage_as_table
+from yearbook.sources.table_spec import TableSpec
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -98,7 +97,7 @@ def test_salted_panel_equals_plain_left_joins(table):
         "summary": [1, 1, 2, 5],
     }
     base, a, b, summary = (
-        stage_as_table(table(f"key int, {name} int", [(k, n % 25) for n, k in enumerate(column)]))
+        table(f"key int, {name} int", [(key, n % 25) for n, key in enumerate(column)])
         for name, column in keys.items()
     )
 
@@ -116,7 +115,7 @@ def test_salted_panel_equals_plain_left_joins(table):
 
 
 def test_panel_spreads_a_key_that_a_source_repeats(table):
-    source = stage_as_table(table("key int, value int", [(1, n) for n in range(400)]))
+    source = table("key int, value int", [(1, n) for n in range(400)])
     assert largest_task_share(enrich_panel(table("key int", [[1]]), [source], ["key"])) < 0.5
 
 
@@ -139,11 +138,13 @@ def test_components_follow_long_chains_and_hubs(table):
     assert as_tuples(connected_components(table("a int, b int", edges), "a", "b")) == expected
 
 
-def test_upsert_replaces_only_with_strictly_later_rows(table):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_upsert_replaces_only_with_strictly_later_rows(table, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(revisions, "MOST_BROADCAST_KEYS", broadcast_keys)
     schema = "key string, at int, value string"
     stored = table(f"{schema}, action string", [(k, 5, "old", "kept") for k in [*"abc", None]])
     incoming = table(schema, [("a", 4, "new"), ("b", 5, "new"), (None, 6, "new"), ("d", 1, "new")])
-    assert as_tuples(upsert(stored, incoming, ["key"], newer_by=["at"])) == [
+    assert as_tuples(revisions.upsert(stored, incoming, ["key"], newer_by=["at"])) == [
         ("a", 5, "old", "kept"),
         ("b", 5, "old", "kept"),
         ("c", 5, "old", "kept"),

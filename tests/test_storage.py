@@ -10,7 +10,6 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support.compare import as_tuples
 from yearbook.errors import MissingColumnsError
-from yearbook.operators.integrity import TableSpec
 from yearbook.operators.revisions import latest_per_key
 from yearbook.plans.warehouse.publish import configured_database
 from yearbook.session import session_settings
@@ -18,6 +17,7 @@ from yearbook.sources.csv_files import scan_csv, write_csv
 from yearbook.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage_as_table
 from yearbook.sources.store import Store
 from yearbook.sources.stored_tables import PartitionedTable, RevisedTable
+from yearbook.sources.table_spec import TableSpec
 
 
 @pytest.fixture

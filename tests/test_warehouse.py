@@ -1,5 +1,6 @@
 """Loading the warehouse, stopping a load, and using what was loaded."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -45,6 +46,14 @@ def test_loaded_and_quarantined_rows_add_up_to_the_offer(root):
         assert loaded.read(name).count() + quarantined[name] == offered.row_counts[name]
 
 
+def test_the_exports_name_every_undated_row(awkward, root):
+    rejects = as_dicts(root.child("exports").current().read("rejects"))
+    undated = [row for row in as_dicts(awkward.stated("feed_rows")) if row["year"] is None]
+    assert Counter((row["source"], json.loads(row["row"])["row_id"]) for row in rejects) == Counter(
+        (row["source"], row["row_id"]) for row in undated
+    )
+
+
 def test_a_strict_load_is_all_or_nothing(spark, warehouse, tmp_path, stop_before_publishing):
     store = Store(spark, str(tmp_path))
     smaller = warehouse._replace(fact_population=warehouse.fact_population.where("time_id = 1"))

@@ -21,14 +21,17 @@ def heavy_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_GROUP_SETTING, str(_DEFAULT_HEAVY_GROUP_ROWS)))
 
 
-def heavy_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the groups that are too large for one task, with their ``_rows``.
+def in_heavy_group(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition for the rows whose group is too large for one task; None if no group is.
 
-    These are 10,000 at most, so they can be broadcast.
+    Groups are counted by their hash, which is cheap to shuffle. So the condition may, very rarely,
+    also hold for a light group, and no result must depend on it.
     """
-    sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    heavy = sizes.where(f"_rows > {heavy_group_rows(df.sparkSession)}")
-    return heavy.orderBy(F.desc("_rows"), *keys).limit(_MOST_HEAVY_GROUPS)
+    group_hash = F.xxhash64(*keys)
+    sizes = df.groupBy(group_hash.alias("hash")).count()
+    heavy = sizes.where(F.col("count") > heavy_group_rows(df.sparkSession))
+    heaviest = heavy.orderBy(F.desc("count"), "hash").head(_MOST_HEAVY_GROUPS)
+    return group_hash.isin([group["hash"] for group in heaviest]) if heaviest else None
 
 
 def attach_aggregate(

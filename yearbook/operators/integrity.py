@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
@@ -11,25 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.operators.balance import attach_aggregate
-
-
-@dataclass(frozen=True, eq=False)
-class TableSpec:
-    """A table's column types and constraints.
-
-    ``foreign_keys`` maps a column to the table whose primary key has the same name, and
-    ``max_lengths`` counts code points.
-    """
-
-    name: str
-    columns: Mapping[str, str]
-    primary_key: Sequence[str]
-    max_lengths: Mapping[str, int] = field(default_factory=dict)
-    foreign_keys: Mapping[str, str] = field(default_factory=dict)
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns, picked by name, in its order and with its types."""
-        return rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in self.columns.items()])
+from yearbook.sources.table_spec import TableSpec
 
 
 def check_primary_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.operators.balance import heavy_group_rows, heavy_groups
+from yearbook.operators.balance import heavy_group_rows, in_heavy_group
 from yearbook.operators.relational import join_null_safe
 from yearbook.sources.scratch import materialize
 
@@ -138,14 +138,11 @@ def by_group_size(
 ) -> DataFrame:
     """Run ``work`` on the light groups and on the heavy ones, each with the fitting operations.
 
-    The groups are counted first, so a costly input should be materialized. Heavy ones are known by
-    their hash; a light group that shares it merely takes the longer way to the same result.
+    The groups are counted first, so a costly input should be materialized.
     """
-    group_hash = F.xxhash64(*groups)
-    heavy = [row[0] for row in heavy_groups(df, groups).select(group_hash).collect()]
-    if not heavy:
+    is_heavy = in_heavy_group(df, groups)
+    if is_heavy is None:
         return work(df, InOneTask(groups))
-    is_heavy = group_hash.isin(heavy)
     light = work(df.where(~is_heavy), InOneTask(groups))
     return light.unionByName(work(df.where(is_heavy), AcrossTasks(groups)))
 

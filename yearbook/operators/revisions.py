@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions import quoted
+from yearbook.operators.relational import join_null_safe
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+MOST_BROADCAST_KEYS = 250_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -26,6 +28,23 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return _pick_per_key(df, keys, order, "min")
 
 
+def latest_per_category(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    category: str,
+    wanted: Sequence[str],
+    value: str,
+) -> DataFrame:
+    """Per key, a column for each ``wanted`` category with the ``value`` of its latest row.
+
+    This chooses and pivots in one shuffle, which carries a row per key rather than per category.
+    """
+    rows = df.where(F.col(category).isin(*wanted))
+    latest = rows.groupBy(*keys).pivot(category, list(wanted)).agg(F.max(F.struct(*order, value)))
+    return latest.select(*keys, *[latest[quoted(name)][value].alias(name) for name in wanted])
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], newer_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -35,7 +54,21 @@ def upsert(
     later by these columns; they also decide among incoming rows with one key. The stored rows have
     one more column, ``action``. It becomes 'updated' or 'inserted' where an incoming row wins, and
     stays as it is elsewhere.
+
+    The incoming rows are counted first. If they are few, the stored rows that they do not concern
+    pass through without a shuffle.
     """
+    if incoming.count() > MOST_BROADCAST_KEYS:
+        return _merge(stored, incoming, keys, newer_by)
+    incoming_keys = F.broadcast(incoming.select(*keys))
+    concerned = join_null_safe(stored, incoming_keys, keys, "left_semi")
+    others = join_null_safe(stored, incoming_keys, keys, "left_anti")
+    return others.unionByName(_merge(concerned, incoming, keys, newer_by))
+
+
+def _merge(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], newer_by: Sequence[str]
+) -> DataFrame:
     offered = stored.withColumn("_stored", F.lit(True)).unionByName(
         incoming.withColumns({"action": F.lit(INSERTED), "_stored": F.lit(False)})
     )

@@ -1,4 +1,4 @@
-"""Deaths by sex and age. The inputs hold the current rows of the mortality feed."""
+"""Deaths by sex and age. The inputs are rows of the mortality feed, of which the latest count."""
 
 from __future__ import annotations
 
@@ -9,32 +9,27 @@ from yearbook.catalog import job
 from yearbook.domain import AGE_BANDS, ALL_SEXES, STANDARD_POPULATION
 from yearbook.functions.measures import decade, ratio
 from yearbook.operators.relational import partial_cube
-from yearbook.plans.intake.current import current_mortality_rows, with_continent
+from yearbook.plans.intake.current import current_by_age, with_continent
 from yearbook.sources import feeds
-from yearbook.sources.literals import literal_map
 
 SEXES = ["Male", "Female"]
 
 
-def standardized_rates(mortality: DataFrame) -> DataFrame:
+def standardized_rates(raw: DataFrame) -> DataFrame:
     """The death rate that each place would have with the standard age structure, per sex.
 
     A rate is null unless all six age bands are reported for that sex.
     """
-    weights = literal_map(STANDARD_POPULATION, "string", "double")
-    weighted = _bands_of(mortality, [ALL_SEXES, *SEXES]).withColumn(
-        "part", F.col("death_rate") * weights[F.col("age_group_code")]
+    sexes = [ALL_SEXES, *SEXES]
+    reports = current_by_age(raw.where(F.col("sex").isin(sexes)), "death_rate", AGE_BANDS)
+    rate = sum(F.col(band) * weight for band, weight in STANDARD_POPULATION.items())
+    places = reports.groupBy("country", "district", "year").agg(
+        *[F.max(F.when(F.col("sex") == sex, rate)).alias(f"rate_{sex.lower()}") for sex in sexes]
     )
-    rates = []
-    for sex in [ALL_SEXES, *SEXES]:
-        part = F.expr(f"IF(sex = '{sex}', part, NULL)")
-        rate = F.when(F.count(part) == len(AGE_BANDS), F.sum(part))
-        rates.append(rate.alias(f"rate_{sex.lower()}"))
-    places = weighted.groupBy("country", "district", "year").agg(*rates)
     return places.withColumn("sex_ratio", ratio("rate_male", "rate_female"))
 
 
-def deaths_cube(mortality: DataFrame, continents: DataFrame) -> DataFrame:
+def deaths_cube(raw: DataFrame, continents: DataFrame) -> DataFrame:
     """Deaths for every subset of continent, decade, sex and age; the other columns are null.
 
     National and district reports count the same people, so they stay apart as two ``scope``s. The
@@ -43,8 +38,9 @@ def deaths_cube(mortality: DataFrame, continents: DataFrame) -> DataFrame:
     """
     detail = ["decade", "sex", "age_group_code"]
     totals = [F.expr("sum(deaths) AS deaths"), F.expr("sum(row_count) AS row_count")]
-    reports = _bands_of(mortality, SEXES).where("deaths IS NOT NULL")
-    reports = reports.withColumn("decade", decade("year")).selectExpr(
+    wide = current_by_age(raw.where(F.col("sex").isin(SEXES)), "deaths", AGE_BANDS)
+    reports = wide.unpivot(wide.drop(*AGE_BANDS).columns, AGE_BANDS, "age_group_code", "deaths")
+    reports = reports.where("deaths IS NOT NULL").withColumn("decade", decade("year")).selectExpr(
         "*", "IF(district IS NULL, 'national', 'district') AS scope", "1 AS row_count"
     )
     cells = reports.groupBy("scope", "country", *detail).agg(*totals)
@@ -59,15 +55,11 @@ def deaths_cube(mortality: DataFrame, continents: DataFrame) -> DataFrame:
 @job
 def age_standardized_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make death rates comparable between young and old populations."""
-    return standardized_rates(current_mortality_rows(feeds.MORTALITY.read(spark, data_dir)))
+    return standardized_rates(feeds.MORTALITY.read(spark, data_dir))
 
 
 @job
 def mortality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the deaths by every combination of continent, decade, sex and age group."""
-    mortality = current_mortality_rows(feeds.MORTALITY.read(spark, data_dir))
-    return deaths_cube(mortality, feeds.CONTINENTS.read(spark, data_dir))
-
-
-def _bands_of(mortality: DataFrame, sexes: list[str]) -> DataFrame:
-    return mortality.where(F.col("sex").isin(sexes) & F.col("age_group_code").isin(AGE_BANDS))
+    raw = feeds.MORTALITY.read(spark, data_dir)
+    return deaths_cube(raw, feeds.CONTINENTS.read(spark, data_dir))

@@ -80,13 +80,10 @@ def typed_conflict(raw: DataFrame) -> DataFrame:
 
 
 def undated_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that cannot be placed in time: ``source``, ``reason`` and the ``record`` as JSON."""
-    unreadable = f"unreadable_{feed.year_column}"
-    return raw.where(F.isnull(feed.year())).selectExpr(
-        f"'{feed.name}' AS source",
-        f"IF({feed.year_column} IS NULL, 'missing_year', '{unreadable}') AS reason",
-        "to_json(struct(*)) AS record",
-    )
+    """The rows that cannot be placed in time, as they came and with the ``reason``."""
+    is_absent = F.isnull(feed.year_column)
+    reason = F.when(is_absent, "missing_year").otherwise(f"unreadable_{feed.year_column}")
+    return raw.where(F.isnull(feed.year())).withColumn("reason", reason)
 
 
 @job

@@ -6,6 +6,8 @@ measure is missing: a publisher that withdraws a figure does not bring the older
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from yearbook.domain import COUNTRY_YEAR, UNKNOWN_CONTINENT
 from yearbook.functions import ColumnOrName
 from yearbook.functions.numbers import finite, to_number
 from yearbook.operators.relational import lookup
-from yearbook.operators.revisions import latest_per_key
+from yearbook.operators.revisions import latest_per_category, latest_per_key
 from yearbook.plans.intake.cleaning import covers_whole_country, total_conflict_deaths
 from yearbook.plans.intake.religion import with_largest_count
 from yearbook.sources import feeds
@@ -68,6 +70,13 @@ def current_mortality_rows(raw: DataFrame) -> DataFrame:
     return latest_per_key(keyed_mortality_rows(raw), MORTALITY_KEY, ROW_RECENCY)
 
 
+def current_by_age(raw: DataFrame, measure: str, age_groups: Sequence[str]) -> DataFrame:
+    """Per country, district, year and sex: a column per age group with its current ``measure``."""
+    *report, age = MORTALITY_KEY
+    rows = keyed_mortality_rows(raw)
+    return latest_per_category(rows, report, ROW_RECENCY, age, age_groups, measure)
+
+
 def read_current(
     spark: SparkSession, data_dir: str, feed: Feed, *measures: ColumnOrName
 ) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from yearbook.functions.numbers import to_number
 from yearbook.operators.profiling import table_info
 from yearbook.operators.relational import union_all, unpivot_counts
 from yearbook.plans.intake.current import keyed_rows
+from yearbook.plans.quality.stacking import per_feed
 from yearbook.plans.warehouse.panel import sources_for
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
@@ -30,19 +29,6 @@ NUMERIC_TEXT_COLUMNS = {
 SKETCH_SIZE_LOG2 = 14
 
 
-def per_feed(
-    spark: SparkSession,
-    data_dir: str,
-    wanted: Iterable[Feed],
-    report: Callable[[DataFrame, Feed], DataFrame],
-) -> DataFrame:
-    """Stack a report on each feed's raw rows, with the feed's name as ``source``."""
-    return union_all(
-        report(raw, feed).selectExpr(f"'{feed.name}' AS source", "*")
-        for feed, raw in feeds.read_tables(spark, data_dir, wanted).items()
-    )
-
-
 def coverage(history: DataFrame, sources: dict[Feed, DataFrame]) -> DataFrame:
     """Per source and decade, how many of the history's country-years the source has.
 

@@ -11,7 +11,7 @@ from yearbook.functions.text import is_blank, trimmed
 from yearbook.operators import integrity
 from yearbook.operators.relational import union_all
 from yearbook.plans.intake.current import keyed_rows
-from yearbook.plans.quality.completeness import per_feed
+from yearbook.plans.quality.stacking import per_feed
 from yearbook.plans.warehouse.build import read_star
 from yearbook.plans.warehouse.panel import stacked_sources
 from yearbook.plans.warehouse.schema import DIMENSIONS, FACT, MAX_NAME_LENGTH, Warehouse

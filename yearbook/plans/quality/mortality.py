@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from yearbook.catalog import job
 from yearbook.domain import AGE_BANDS, ALL_AGES, UNKNOWN_AGE
+from yearbook.functions.measures import remainder, row_total
 from yearbook.functions.numbers import finite
 from yearbook.operators.outliers import outlying_rows
 from yearbook.operators.profiling import QUARTILES
-from yearbook.plans.intake.current import current_mortality_rows
+from yearbook.plans.intake.current import current_by_age, current_mortality_rows
 from yearbook.sources import feeds
 from yearbook.sources.scratch import materialize
 
@@ -18,19 +19,22 @@ from yearbook.sources.scratch import materialize
 QUARTILE_ACCURACY = 1000
 
 
-def unbalanced_totals(mortality: DataFrame) -> DataFrame:
-    """The complete reports whose all-ages deaths differ from those of their age groups.
+def unbalanced_totals(raw: DataFrame) -> DataFrame:
+    """The complete current reports whose all-ages deaths differ from those of their age groups.
 
-    ``mortality`` holds current rows. Deaths at an unknown age count but are not required.
+    Deaths at an unknown age count but are not required.
     """
-    age, deaths = F.col("age_group_code"), F.col("deaths")
-    reports = mortality.groupBy("country", "district", "year", "sex").agg(
-        F.max(F.when(age == ALL_AGES, deaths)).alias("reported_deaths"),
-        F.sum(F.when(age.isin(*AGE_BANDS, UNKNOWN_AGE), deaths)).alias("summed_deaths"),
-        F.count(F.when(age.isin(AGE_BANDS), deaths)).alias("bands"),
+    reports = current_by_age(raw, "deaths", [ALL_AGES, *AGE_BANDS, UNKNOWN_AGE])
+    totals = reports.select(
+        "country",
+        "district",
+        "year",
+        "sex",
+        F.col(ALL_AGES).alias("reported_deaths"),
+        row_total([*AGE_BANDS, F.zeroifnull(UNKNOWN_AGE)]).alias("summed_deaths"),
     )
-    differing = reports.where(f"bands = {len(AGE_BANDS)} AND reported_deaths != summed_deaths")
-    return differing.drop("bands").selectExpr("*", "reported_deaths - summed_deaths AS difference")
+    compared = totals.withColumn("difference", remainder("reported_deaths", "summed_deaths"))
+    return compared.where("reported_deaths != summed_deaths")
 
 
 def implausible_rates(mortality: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def implausible_rates(mortality: DataFrame) -> DataFrame:
 @job
 def check_mortality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the all-ages death counts that do not match the sum of their age groups."""
-    return unbalanced_totals(current_mortality_rows(feeds.MORTALITY.read(spark, data_dir)))
+    return unbalanced_totals(feeds.MORTALITY.read(spark, data_dir))
 
 
 @job

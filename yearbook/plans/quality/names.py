@@ -11,7 +11,7 @@ from yearbook.operators.balance import attach_aggregate
 from yearbook.operators.components import connected_components
 from yearbook.operators.revisions import first_per_key
 from yearbook.operators.similarity import near_matches
-from yearbook.plans.quality.completeness import per_feed
+from yearbook.plans.quality.stacking import per_feed
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
 from yearbook.sources.scratch import materialize, stage_as_table

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearbook import domain
 from yearbook.catalog import job
@@ -28,6 +29,7 @@ from yearbook.plans.warehouse.schema import (
 from yearbook.session import map_concurrently
 from yearbook.sources import feeds
 from yearbook.sources.csv_files import scan_csv, write_csv
+from yearbook.sources.feeds import Feed
 from yearbook.sources.literals import literal_table
 from yearbook.sources.store import Store, Version
 
@@ -95,10 +97,16 @@ def export_star(
     order: Sequence[str] = ARCHIVE_ORDER,
     **notes: str,
 ) -> Version:
-    """Replace the store's four CSV exports, and its ``rejects``: the inputs' undated rows."""
+    """Replace the store's four CSV exports, and its ``rejects``, which name the undated rows."""
+
+    def rejected(feed: Feed) -> DataFrame:
+        raw, ids = (history, order) if feed is feeds.HISTORY else (inputs[feed], ["row_id"])
+        return undated_rows(raw, feed).select(
+            F.lit(feed.name).alias("source"), F.to_json(F.struct(*ids)).alias("row"), "reason"
+        )
+
     exports = star_of(history, inputs, order).by_name()
-    raw = {**inputs, feeds.HISTORY: history}
-    rejects = union_all(undated_rows(raw[feed], feed) for feed in feeds.FEEDS)
+    rejects = union_all(map(rejected, feeds.FEEDS))
     writers = dict.fromkeys(exports, write_csv)
     return store.publish({**exports, "rejects": rejects}, writers, **notes)
 

@@ -6,8 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from yearbook.operators.integrity import TableSpec
 from yearbook.operators.star import Dimension, star_join
+from yearbook.sources.table_spec import TableSpec
 
 MAX_NAME_LENGTH = 200
 MAX_LEVEL_LENGTH = 50
