@@ -14,12 +14,16 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith((".", "?")) for line in lines)
 
 
-def test_a_load_can_be_queried_afterwards(spark, awkward, tmp_path):
+def test_a_load_can_be_queried_afterwards(spark, awkward, tmp_path, capsys):
     output, result = ["--output", str(tmp_path / "out")], str(tmp_path / "result")
     main(["run", "load_warehouse", "--input", awkward.dir, *output])
     main(["sql", "SELECT * FROM fact_population", *output, "--result", result])
     assert_same_rows(spark.read.parquet(result), awkward.stated("load_warehouse"))
 
+    with pytest.raises(SystemExit):
+        main(["publish", *output])
+    assert "set spark.yearbook.jdbc.url" in capsys.readouterr().err
+
 
 def test_an_output_folder_that_would_stay_empty_is_refused(capsys):
     with pytest.raises(SystemExit):

@@ -69,10 +69,12 @@ def test_a_second_export_replaces_the_first(spark, awkward, tmp_path):
     assert_same_rows(again, awkward.stated("csv_round_trip"))
 
 
-def test_a_publishers_later_record_revises_the_earlier_one(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_publishers_later_record_revises_the_earlier_one(spark, tmp_path, multi_line):
+    path = tmp_path / "doctors.csv"
     for records in ("Arvia,2010,1,x\nBrem,2010,2,x\n", "Arvia,2010,3,x\nARVIA,2010,4,x\n"):
-        (tmp_path / "doctors.csv").write_text(f"Location,Period,Value,Remark\n{records}")
-        import_published_csv(spark, str(tmp_path / "doctors.csv"), feeds.PHYSICIANS, str(tmp_path))
+        path.write_text(f"Location,Period,Value,Remark\n{records}")
+        import_published_csv(spark, str(path), feeds.PHYSICIANS, str(tmp_path), multi_line)
     densities = read_physician_density(spark, str(tmp_path))
     assert as_tuples(densities) == [("arvia", 2010, 4), ("brem", 2010, 2)]
 

@@ -106,7 +106,7 @@ def test_csv_is_read_by_header_name(spark, tmp_path):
 
 
 def test_the_database_takes_a_load_whole_or_not_at_all(spark, table):
-    database = configured_database(spark)
+    database = configured_database(spark, or_embedded=True)
     spec = TableSpec("towns", {"id": "int", "name": "string"}, ["id"], max_lengths={"name": 4})
 
     def replace(rows):

@@ -13,7 +13,7 @@ from yearbook.plans.warehouse import load
 from yearbook.plans.warehouse.panel import conform_sources
 from yearbook.plans.warehouse.refresh import refresh_from_pages
 from yearbook.plans.warehouse.reports import publish_reports
-from yearbook.plans.warehouse.schema import FACT, TABLES
+from yearbook.plans.warehouse.schema import FACT, MAX_NAME_LENGTH, TABLES
 from yearbook.plans.warehouse.views import register_views, run_sql
 from yearbook.sources import feeds
 from yearbook.sources.store import Store
@@ -109,6 +109,19 @@ def test_a_changed_source_is_loaded_without_parsing_the_pages_again(spark, awkwa
     assert output.child("extraction").current().name == extracted
 
 
+def test_a_refresh_from_latest_revisions_loses_no_repeated_year(spark, awkward):
+    facts = refresh_from_pages(spark, awkward.dir, latest_only=True)
+    continents = {row["country"]: row["continent"] for row in awkward.rows(feeds.CONTINENTS)}
+    expected = {
+        (country, row["year"]): row["population"] or 0
+        for row in reversed(plain.all_history(awkward))
+        if (country := plain.name_key(row["country"])) and row["year"] is not None
+        if max(len(country), len(continents.get(country, ""))) <= MAX_NAME_LENGTH
+    }
+    found = as_tuples(facts.select("country", "year", "population"))
+    assert found == sorted((*key, population) for key, population in expected.items())
+
+
 def test_sql_may_use_quoted_portuguese_names(warehouse):
     text = """SELECT "Decada", max("Populacao_Rural") FROM "Fato_Populacao"
         JOIN "Dim_Tempo" ON "Chave_Tempo" = "ID_Tempo" WHERE "Em_Conflito" = 'Alto' GROUP BY 1"""

@@ -6,10 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.catalog import all_jobs
+from yearbook.errors import MissingColumnsError, MissingSettingError
 from yearbook.plans.crawl.fetching import crawl_countries, fetch_pages
 from yearbook.plans.intake.exchange import import_published_csv
 from yearbook.plans.upkeep.deliveries import import_downloads
@@ -34,16 +36,21 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in all_jobs().items():
             print(f"{name:31}{inspect.getdoc(function).splitlines()[0].replace('``', '')}")
         return
-    if args.command == "run" and args.output and not _stores_output(args.job):
-        parser.error(f"{args.job} stores nothing of its own; use --result to keep its rows")
+    if args.command == "run":
+        accepted = inspect.signature(all_jobs()[args.job]).parameters
+        for option in _job_options(args).keys() - accepted.keys():
+            hint = "; use --result to keep its rows" if option == "output" else ""
+            parser.error(f"{args.job} takes no --{option.replace('_', '-')}{hint}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("yearbook").setLevel(logging.INFO)
-    args.handler(create_session(args.master, dict(args.conf)), args)
+    try:
+        args.handler(create_session(args.master, dict(args.conf)), args)
+    except (FileNotFoundError, MissingColumnsError, MissingSettingError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"output": args.output} if args.output else {}
-    _deliver(all_jobs()[args.job](spark, args.input, **options), args)
+    _deliver(all_jobs()[args.job](spark, args.input, **_job_options(args)), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,7 +82,7 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    import_published_csv(spark, args.csv, _IMPORTABLE[args.table], args.input)
+    import_published_csv(spark, args.csv, _IMPORTABLE[args.table], args.input, args.multi_line)
 
 
 def _warehouse_store(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -89,8 +96,14 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.show, truncate=60)
 
 
-def _stores_output(job: str) -> bool:
-    return "output" in inspect.signature(all_jobs()[job]).parameters
+def _job_options(args: argparse.Namespace) -> dict[str, object]:
+    options = {"output": args.output, "latest_only": args.latest_only, "cut": args.cut}
+    return {name: value for name, value in options.items() if value}
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -119,6 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[inputs, results], help="run a job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--output", help="folder in which the job publishes what it stores")
+    run.add_argument("--latest-only", action="store_true", help="refresh from latest revisions")
+    run.add_argument("--cut", type=_moment, help="UTC time at which a mortality increment begins")
     run.set_defaults(handler=_run)
 
     sql = commands.add_parser("sql", parents=[loaded, results], help="query a loaded warehouse")
@@ -145,5 +160,11 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("import", parents=[inputs], help="append a CSV file to a table")
     load.add_argument("table", choices=_IMPORTABLE)
     load.add_argument("csv", help="a file, or a folder of files with equal headers")
+    load.add_argument(
+        "--single-line",
+        dest="multi_line",
+        action="store_false",
+        help="no field spans lines, so that many tasks can share a large file",
+    )
     load.set_defaults(handler=_import)
     return parser

@@ -11,6 +11,10 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
 
+class MissingSettingError(RuntimeError):
+    """The session lacks a setting that a job needs."""
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], source: str) -> DataFrame:
     """Return ``df`` if it has all the columns, else name the absent ones and their ``source``."""
     present = set(df.columns)

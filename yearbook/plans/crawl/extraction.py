@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.catalog import job
+from yearbook.domain import COUNTRY_YEAR
+from yearbook.functions.text import is_blank, normalize_key
+from yearbook.operators.revisions import first_per_key
 from yearbook.plans.crawl.history import history_problems, normalize_history, read_country_pages
 from yearbook.plans.crawl.index import index_problems, read_index, read_snapshot, snapshot_of
 from yearbook.plans.intake.current import is_good_response
@@ -33,6 +36,13 @@ def linked_history(snapshot: DataFrame, pages: DataFrame) -> DataFrame:
     return _listed(snapshot).join(history, "country_url").select(*INDEX_ORDER, "country", *measures)
 
 
+def first_listings(history: DataFrame) -> DataFrame:
+    """Of the `linked_history`, the first row in the site's order for each name key and year."""
+    named = history.where(~is_blank("country") & F.isnotnull("year"))
+    keyed = named.withColumn("country", normalize_key("country"))
+    return first_per_key(keyed, COUNTRY_YEAR, INDEX_ORDER)
+
+
 def country_outcomes(snapshot: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:
     """For each listed country, its number of ``history_rows`` and the ``outcome`` that says why."""
     fetched = responses.select("url").distinct()

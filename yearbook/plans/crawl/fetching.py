@@ -6,19 +6,23 @@ counts, so a fetch that is stopped and repeated does no harm.
 
 from __future__ import annotations
 
+import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.operators.ordering import number_all_rows
 from yearbook.plans.crawl.extraction import unfetched_links
 from yearbook.plans.crawl.index import read_snapshot
+from yearbook.plans.intake.current import is_good_response
 from yearbook.plans.intake.downloads import checked_records, indicator_rows
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Table
 from yearbook.sources.web import Fetcher, fetch_all
 
+log = logging.getLogger(__name__)
+
 # Responses are stored wave by wave, so that a crawl that stops loses only the last of them.
 SMALLEST_WAVE = 10_000
 MOST_WAVES = 50
@@ -38,7 +42,11 @@ def fetch_pages(addresses: DataFrame, table: Table, data_dir: str, fetcher: Fetc
     for done in range(0, max(total, 1), wave_size):
         wave = wanted.where(F.col("number").between(done + 1, done + wave_size))
         responses = fetch_all(wave.selectExpr(f"number + {last_id} AS {id_column}", "url"), fetcher)
+        seen = Observation()
+        responses = responses.observe(seen, F.count_if(is_good_response("body")).alias("good"))
         table.append(responses.withColumnRenamed("body", text_column), data_dir)
+        asked = min(wave_size, total - done)
+        log.info("%s: %d of %d responses are good", table.name, seen.get["good"], asked)
     return table.read(spark, data_dir)
 
 

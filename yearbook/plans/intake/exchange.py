@@ -44,13 +44,15 @@ OPTIONAL_COLUMNS = ("code", "district", "deaths", "footnote", "urban_percent")
 _TEXT_READERS = {"string": as_column, "int": to_int, "bigint": to_bigint, "double": to_number}
 
 
-def import_published_csv(spark: SparkSession, path: str, table: Table, data_dir: str) -> None:
+def import_published_csv(
+    spark: SparkSession, path: str, table: Table, data_dir: str, multi_line: bool = True
+) -> None:
     """Append a publisher's CSV file to an input table, as rows fetched now.
 
     Columns are found under our names or the publisher's, and others are ignored. New ids follow the
     stored ones and the order of the records, so that a later record revises an earlier one.
     """
-    texts = scan_csv(spark, path)
+    texts = scan_csv(spark, path, multi_line=multi_line)
     texts = texts.withColumnsRenamed(
         {header: ours for ours, header in PUBLISHED_HEADERS.items() if ours not in texts.columns}
     )

@@ -19,9 +19,9 @@ from yearbook.catalog import job
 from yearbook.domain import COUNTRY_YEAR
 from yearbook.functions.numbers import to_number
 from yearbook.functions.text import normalize_key
-from yearbook.operators.revisions import KEPT, first_per_key, upsert
+from yearbook.operators.revisions import KEPT, upsert
 from yearbook.operators.star import keys_first_seen
-from yearbook.plans.crawl.extraction import INDEX_ORDER, all_history
+from yearbook.plans.crawl.extraction import all_history, first_listings
 from yearbook.plans.crawl.index import read_snapshot
 from yearbook.plans.intake import current
 from yearbook.plans.intake.downloads import checked_records, latest_figures
@@ -73,9 +73,7 @@ def add_places(table: PartitionedTable, snapshot: DataFrame, continents: DataFra
 @job
 def upsert_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Lay the site's present history over the archived one, keeping years that it has dropped."""
-    extracted = all_history(spark, data_dir).withColumn("country", normalize_key("country"))
-    keyed = extracted.where("country != '' AND year IS NOT NULL")
-    incoming = first_per_key(keyed, COUNTRY_YEAR, INDEX_ORDER)
+    incoming = first_listings(all_history(spark, data_dir))
     return merge_by_year(
         Store(spark, output),
         current.read_history(spark, data_dir, *HISTORY_FIGURES),

@@ -15,7 +15,7 @@ from yearbook.functions.text import normalize_key
 from yearbook.operators.relational import union_all
 from yearbook.operators.star import keys_first_seen, keys_sorted, resolve_keys
 from yearbook.plans.intake.cleaning import undated_rows
-from yearbook.plans.intake.current import with_continent
+from yearbook.plans.intake.current import current_feed, with_continent
 from yearbook.plans.warehouse.panel import Inputs, panel_base, sources_for, with_indicators
 from yearbook.plans.warehouse.schema import (
     DIM_PLACE,
@@ -31,6 +31,7 @@ from yearbook.sources import feeds
 from yearbook.sources.csv_files import scan_csv, write_csv
 from yearbook.sources.feeds import Feed
 from yearbook.sources.literals import literal_table
+from yearbook.sources.scratch import stage_as_table
 from yearbook.sources.store import Store, Version
 
 ARCHIVE_ORDER = ("row_id",)
@@ -111,6 +112,13 @@ def export_star(
     return store.publish({**exports, "rejects": rejects}, writers, **notes)
 
 
+def latest_revisions(spark: SparkSession, inputs: Inputs) -> Inputs:
+    """The inputs with each feed reduced to its current rows, so that no fact is multiplied."""
+    revised = [table for table in inputs if isinstance(table, Feed)]
+    latest = map_concurrently(spark, lambda f: stage_as_table(current_feed(inputs[f], f)), revised)
+    return {**inputs, **dict(zip(revised, latest))}
+
+
 def read_exports(exports: Version) -> Warehouse:
     """The exported tables, read by column name and with their declared types."""
     spark = exports.spark

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.catalog import job
+from yearbook.errors import MissingSettingError
 from yearbook.plans.warehouse.load import load_archive
 from yearbook.plans.warehouse.schema import DIMENSIONS, FACT, TABLES, Warehouse
 from yearbook.sources.database import Database
@@ -16,11 +17,11 @@ JDBC_SETTINGS = "spark.yearbook.jdbc."
 EMBEDDED_URL = "jdbc:derby:memory:yearbook;create=true"
 
 
-def configured_database(spark: SparkSession) -> Database:
+def configured_database(spark: SparkSession, or_embedded: bool = False) -> Database:
     """The database at ``spark.yearbook.jdbc.url``; other settings so prefixed are its options.
 
-    Without one, a session in a single process gets the in-memory Derby that ships with Spark. That
-    is for trials only: no other process can see it, and it ends with the session.
+    Without one, ``or_embedded`` lets a session in a single process use the in-memory Derby that
+    ships with Spark. That is for trials: no other process sees it, and it ends with the session.
     """
     options = {
         name.removeprefix(JDBC_SETTINGS): value
@@ -29,10 +30,11 @@ def configured_database(spark: SparkSession) -> Database:
     }
     if "url" in options:
         return Database(spark, options.pop("url"), options)
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError(f"set {JDBC_SETTINGS}url to a database that all executors can reach")
+    if not (or_embedded and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)):
+        raise MissingSettingError(f"set {JDBC_SETTINGS}url to a database that executors can reach")
     # Derby would otherwise leave a log file in the working folder.
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    no_log = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log)
     return Database(spark, EMBEDDED_URL)
 
 
@@ -50,6 +52,6 @@ def database_warehouse(database: Database) -> Warehouse:
 @job
 def publish_to_database(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the warehouse, publish it to the configured database and read its facts back."""
-    database = configured_database(spark)
+    database = configured_database(spark, or_embedded=True)
     publish_warehouse(load_archive(spark, data_dir, Store(spark, output)), database)
     return database_warehouse(database).fact_population

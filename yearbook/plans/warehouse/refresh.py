@@ -1,66 +1,89 @@
-"""The whole way from fetched pages and raw sources to a loaded warehouse, in restartable stages."""
+"""The whole way from fetched pages and raw sources to a loaded warehouse, in restartable stages.
+
+Each stage publishes in a subfolder and notes what it was made from. It is skipped for as long as
+that is unchanged, so a stopped run is resumed by starting it again.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.catalog import job
-from yearbook.plans.crawl.extraction import INDEX_ORDER, extraction_tables
+from yearbook.plans.crawl.extraction import INDEX_ORDER, extraction_tables, first_listings
 from yearbook.plans.crawl.site import Site
-from yearbook.plans.warehouse.build import EXPORTS_FOLDER, export_star, read_exports
-from yearbook.plans.warehouse.load import (
-    WAREHOUSE_FOLDER,
-    check_load,
-    load_leniently,
-    stored_warehouse,
-)
+from yearbook.plans.warehouse import build, load
 from yearbook.plans.warehouse.schema import DIM_PLACE, DIM_TIME, FACT
 from yearbook.sources import feeds
 from yearbook.sources.filesystem import fingerprint
+from yearbook.sources.scratch import stage_as_table
 from yearbook.sources.store import Store, Version
 
 log = logging.getLogger(__name__)
 
+_PAGE_TABLES = (feeds.INDEX_PAGES, feeds.COUNTRY_PAGES)
+_SOURCE_TABLES = (*feeds.SOURCES, feeds.CONTINENTS)
 
-@job
-def refresh_from_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract the history from the pages, export the star schema and load it.
-
-    The three stages publish in the subfolders ``extraction``, ``exports`` and ``warehouse``. Each
-    notes what it was made from and is skipped while that is unchanged, so a stopped run is resumed
-    by starting it again. Returns the stored facts with their year and country.
-    """
-    root = Store(spark, output)
-    page_tables = [feeds.INDEX_PAGES, feeds.COUNTRY_PAGES]
-    source_tables = [*feeds.SOURCES, feeds.CONTINENTS]
 
-    def state_of(tables: list[feeds.Table]) -> str:
-        return fingerprint(spark, [table.path(data_dir) for table in tables])
+def extraction_stage(root: Store, data_dir: str) -> Version:
+    """Store the pages' snapshot, history, outcomes and problems in ``extraction``."""
 
     def extract(store: Store, made_from: str) -> Version:
-        responses = feeds.read_tables(spark, data_dir, page_tables).values()
+        responses = feeds.read_tables(root.spark, data_dir, _PAGE_TABLES).values()
         return store.publish(extraction_tables(*responses), made_from=made_from)
 
+    state = f"{_state_of(root.spark, data_dir, _PAGE_TABLES)} {Site.of(root.spark)}"
+    return _run_stage(root, "extraction", state, extract)
+
+
+def export_stage(root: Store, data_dir: str, extracted: Version, latest_only: bool) -> Version:
+    """Clean the sources, join them to the extracted history and write the CSV ``exports``."""
+
     def export(store: Store, made_from: str) -> Version:
-        inputs = feeds.read_tables(spark, data_dir, source_tables)
         history = extracted.read("history")
-        return export_star(history, inputs, store, INDEX_ORDER, made_from=made_from)
+        inputs = feeds.read_tables(root.spark, data_dir, _SOURCE_TABLES)
+        if latest_only:
+            history = stage_as_table(first_listings(history))
+            inputs = build.latest_revisions(root.spark, inputs)
+        return build.export_star(history, inputs, store, INDEX_ORDER, made_from=made_from)
+
+    state = f"{_state_of(root.spark, data_dir, _SOURCE_TABLES)} {extracted.name} {latest_only=}"
+    return _run_stage(root, build.EXPORTS_FOLDER, state, export)
 
-    def load(store: Store, made_from: str) -> Version:
-        return load_leniently(check_load(read_exports(exported)), store, made_from=made_from)
 
-    extracted = _run_stage(root, "extraction", f"{state_of(page_tables)} {Site.of(spark)}", extract)
-    sources_state = f"{state_of(source_tables)} {extracted.name}"
-    exported = _run_stage(root, EXPORTS_FOLDER, sources_state, export)
-    _run_stage(root, WAREHOUSE_FOLDER, exported.name, load)
+def load_stage(root: Store, exported: Version) -> Version:
+    """Check the exports against the constraints and load them into ``warehouse``."""
 
-    facts = stored_warehouse(root.child(WAREHOUSE_FOLDER)).facts(DIM_TIME, DIM_PLACE)
+    def check_and_load(store: Store, made_from: str) -> Version:
+        checked = load.check_load(build.read_exports(exported))
+        return load.load_leniently(checked, store, made_from=made_from)
+
+    return _run_stage(root, load.WAREHOUSE_FOLDER, exported.name, check_and_load)
+
+
+@job
+def refresh_from_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None, latest_only: bool = False
+) -> DataFrame:
+    """Extract the history from the pages, export the star schema and load it.
+
+    A country-year that an input repeats is quarantined, unless ``latest_only`` reduces each source
+    to its latest revisions and each country to its first listing. Returns the stored facts with
+    their year and country.
+    """
+    root = Store(spark, output)
+    extracted = extraction_stage(root, data_dir)
+    load_stage(root, export_stage(root, data_dir, extracted, latest_only))
+    facts = load.stored_warehouse(root.child(load.WAREHOUSE_FOLDER)).facts(DIM_TIME, DIM_PLACE)
     return facts.select(*FACT.columns, "year", "country")
 
 
+def _state_of(spark: SparkSession, data_dir: str, tables: Sequence[feeds.Table]) -> str:
+    return fingerprint(spark, [table.path(data_dir) for table in tables])
+
+
 def _run_stage(
     root: Store, name: str, made_from: str, run: Callable[[Store, str], Version]
 ) -> Version:

@@ -49,8 +49,7 @@ class Table:
     def exists(self, spark: SparkSession, data_dir: str) -> bool:
         """Whether anything has been stored in the table; a write that failed does not count."""
         path = self.path(data_dir)
-        has_files = filesystem.last_matching_name(spark, path, "[!._]*") is not None
-        return has_files or filesystem.is_file(spark, path)
+        return filesystem.is_file(spark, path) or filesystem.count_data_files(spark, path) > 0
 
     def last_id(self, spark: SparkSession, data_dir: str) -> int:
         """The greatest value of the first column, after which new rows are numbered."""

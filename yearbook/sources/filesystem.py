@@ -26,6 +26,11 @@ def last_matching_name(spark: SparkSession, folder: str, pattern: str) -> str |
     return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
 
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """How many entries of a folder Spark would read, which leaves out hidden ones and markers."""
+    return len(_listing(spark, folder, "[!._]*"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearbook.errors import MissingSettingError
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        raise MissingSettingError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="yearbook-"))
     return context.getCheckpointDir()
 

@@ -22,10 +22,10 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, root: Store)
     first cut into a few files under ``root``, in its own row order.
     """
     folder = table.path(data_dir)
-    reader = spark.read.schema(table.schema)
     if filesystem.is_file(spark, folder):
-        folder = _cut_into_files(reader.parquet(folder), root.child(f"{table.name}_arrivals"))
-    files = len(reader.parquet(folder).inputFiles())
+        rows = spark.read.schema(table.schema).parquet(folder)
+        folder = _cut_into_files(rows, root.child(f"{table.name}_arrivals"))
+    files = filesystem.count_data_files(spark, folder)
     per_batch = min(max(math.ceil(files / BACKLOG_BATCHES), 1), MOST_FILES_PER_BATCH)
     stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return stream.parquet(folder)
