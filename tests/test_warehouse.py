@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plain
-from tests.support.compare import as_dicts, as_tuples, assert_same_rows
+from tests.support.compare import as_dicts, as_tuples, assert_same_rows, plan_of
 from tests.support.inputs import moment
 from yearbook.plans.warehouse import load
 from yearbook.plans.warehouse.panel import conform_sources
@@ -70,6 +70,15 @@ def test_a_strict_load_is_all_or_nothing(spark, warehouse, tmp_path, stop_before
     assert as_tuples(violations) == [(["foreign_key:time_id"],)] * smaller.fact_population.count()
 
 
+def test_large_facts_are_stored_by_year(spark, awkward, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(load, "PARTITION_FACTS_FROM_BYTES", 1)
+    store = Store(spark, str(tmp_path))
+    load.load_leniently(load.check_load(warehouse), store)
+    stored = load.stored_warehouse(store)
+    assert_same_rows(stored.fact_population, awkward.stated("load_warehouse"))
+    assert "dynamicpruning" in plan_of(stored.facts().where("year = 2010"))
+
+
 def test_a_refresh_resumes_from_any_stage(spark, inputs, tmp_path, stop_before_publishing):
     output = Store(spark, str(tmp_path / "out"))
     for nth in (1, 2, 2):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,30 +31,32 @@ def life_expectancy_fits(pairs: DataFrame) -> DataFrame:
     """
     points = pairs.where("gdp_per_capita > 0").selectExpr(
         "continent",
-        "ln(gdp_per_capita) AS g",
-        f"double(year) - {BASE_YEAR} AS t",
-        "life_expectancy AS y",
+        "ln(gdp_per_capita) AS gdp",
+        f"double(year) - {BASE_YEAR} AS year",
+        "life_expectancy AS life",
     )
+    variables = ["gdp", "year", "life"]
+    # Column 'a_b' is the covariance of a and b; that of a constant with itself is exactly 0.
     moments = points.groupBy("continent").agg(
         F.expr("count(*) AS observations"),
-        *[F.expr(f"avg({a}) AS mean_{a}") for a in "gty"],
-        *[F.expr(f"min({a}) < max({a}) AS {a}_varies") for a in "gty"],
-        *[F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in "gg gt tt gy ty yy".split()],
+        *[F.expr(f"avg({a}) AS mean_{a}") for a in variables],
+        *[F.expr(f"IF(min({a}) < max({a}), var_pop({a}), 0) AS {a}_{a}") for a in variables],
+        *[F.expr(f"covar_pop({a}, {b}) AS {a}_{b}") for a, b in combinations(variables, 2)],
     )
-    is_unique = f"g_varies AND t_varies AND gg * tt - gt * gt > {COLLINEAR} * gg * tt"
-    slopes = moments.selectExpr(
+    determinant = F.expr("gdp_gdp * year_year - gdp_year * gdp_year")
+    is_unique = determinant > COLLINEAR * F.expr("gdp_gdp * year_year")
+    slopes = moments.withColumn("determinant", F.when(is_unique, determinant)).selectExpr(
         "*",
-        f"IF({is_unique}, gg * tt - gt * gt, NULL) AS determinant",
-        "(gy * tt - ty * gt) / determinant AS log_gdp_slope",
-        "(ty * gg - gy * gt) / determinant AS year_slope",
+        "(gdp_life * year_year - year_life * gdp_year) / determinant AS log_gdp_slope",
+        "(year_life * gdp_gdp - gdp_life * gdp_year) / determinant AS year_slope",
     )
     return slopes.selectExpr(
         "continent",
         "observations",
-        "mean_y - log_gdp_slope * mean_g - year_slope * mean_t AS intercept",
+        "mean_life - log_gdp_slope * mean_gdp - year_slope * mean_year AS intercept",
         "log_gdp_slope",
         "year_slope",
-        "IF(y_varies, try_divide(log_gdp_slope * gy + year_slope * ty, yy), NULL) AS r_squared",
+        "try_divide(log_gdp_slope * gdp_life + year_slope * year_life, life_life) AS r_squared",
     )
 
 

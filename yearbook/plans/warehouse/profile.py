@@ -9,10 +9,12 @@ from yearbook.catalog import job
 from yearbook.operators import profiling
 from yearbook.operators.outliers import BoxPlot
 from yearbook.operators.relational import first_rows, numeric_columns, union_all
-from yearbook.plans.warehouse.build import build_fact, read_star
-from yearbook.plans.warehouse.panel import read_panel
+from yearbook.plans.intake.current import with_continent
+from yearbook.plans.warehouse.build import build_fact, read_star, religion_dimension
+from yearbook.plans.warehouse.panel import panel_base, read_panel
 from yearbook.plans.warehouse.schema import MEASURES, TABLES, Warehouse
 from yearbook.session import map_concurrently
+from yearbook.sources import feeds
 from yearbook.sources.scratch import materialize
 from yearbook.sources.store import Store
 
@@ -41,13 +43,9 @@ def previews(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def category_counts(warehouse: Warehouse) -> DataFrame:
+def category_counts(places: DataFrame, religions: DataFrame, facts: DataFrame) -> DataFrame:
     """Countries per continent, religions per class and facts per conflict level."""
-    categories = {
-        "continent": warehouse.dim_place,
-        "religion_class": warehouse.dim_religion,
-        "conflict_level": warehouse.fact_population,
-    }
+    categories = {"continent": places, "religion_class": religions, "conflict_level": facts}
     labels = union_all(
         table.selectExpr(f"'{column}' AS column_name", f"{column} AS label")
         for column, table in categories.items()
@@ -83,7 +81,10 @@ def profile_warehouse(spark: SparkSession, data_dir: str, output: str | None = N
 @job
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows per continent, religion class and conflict level, most frequent first."""
-    return category_counts(read_star(spark, data_dir)).orderBy("column_name", "frequency_rank")
+    countries = panel_base(feeds.HISTORY.read(spark, data_dir)).select("country").distinct()
+    places = with_continent(countries, feeds.CONTINENTS.read(spark, data_dir))
+    counts = category_counts(places, religion_dimension(spark), read_panel(spark, data_dir))
+    return counts.orderBy("column_name", "frequency_rank")
 
 
 @job

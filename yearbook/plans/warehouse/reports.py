@@ -21,7 +21,7 @@ def all_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     fact, facts = warehouse.fact_population, warehouse.facts
     return {
         "profile_warehouse": profile.column_profiles(warehouse),
-        "value_counts": profile.category_counts(warehouse),
+        "value_counts": profile.category_counts(warehouse.dim_place, warehouse.dim_religion, fact),
         "correlation_matrix": correlation_matrix(fact, list(MEASURES)),
         "histograms": profile.fact_histograms(facts(DIM_TIME)),
         "density_curves": profile.fact_densities(fact),

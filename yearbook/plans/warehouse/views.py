@@ -66,5 +66,5 @@ def register_views(loaded: Version, database: str) -> None:
     for spec in TABLES:
         loaded.spark.sql(
             f"CREATE OR REPLACE VIEW {quoted(database)}.{spec.name} "
-            f"AS SELECT * FROM parquet.{quoted(loaded.path(spec.name))}"
+            f"AS SELECT {', '.join(spec.columns)} FROM parquet.{quoted(loaded.path(spec.name))}"
         )
