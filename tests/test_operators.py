@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.compare import as_tuples, plan_of
+from yearbook.functions.measures import percent_of
 from yearbook.operators import relational, revisions
 from yearbook.operators.balance import attach_aggregate
 from yearbook.operators.components import connected_components
@@ -182,9 +183,11 @@ def test_scaling_spans_0_to_100_unless_constant(table):
     assert scaled(7, 7) == [(None,), (None,)]
 
 
-def test_mean_of_ratios_skips_totals_of_zero(table):
-    rows = table("part int, total int", [(1, 2), (1, 4), (1, 0)])
-    assert as_tuples(rows.agg(relational.mean_of_ratio("part", "total"))) == [(37.5,)]
+def test_a_weight_counts_like_repeated_rows_and_a_null_like_none(table):
+    rows = table("part int, total int, copies int", [(1, 2, 1), (1, 4, 4), (1, 0, 9)])
+    means = {"share": percent_of("part", "total")}
+    assert as_tuples(relational.grouped_mean(rows, [], means)) == [(37.5,)]
+    assert as_tuples(relational.grouped_mean(rows, [], means, "copies")) == [(30,)]
 
 
 def test_distinct_values_are_listed_only_while_few(table):

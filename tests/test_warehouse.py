@@ -11,6 +11,7 @@ from tests.support.compare import as_dicts, as_tuples, assert_same_rows, plan_of
 from tests.support.inputs import moment
 from yearbook.plans.warehouse import load
 from yearbook.plans.warehouse.panel import conform_sources
+from yearbook.plans.warehouse.questions import conflict_impact
 from yearbook.plans.warehouse.refresh import refresh_from_pages
 from yearbook.plans.warehouse.reports import publish_reports
 from yearbook.plans.warehouse.schema import FACT, MAX_NAME_LENGTH, TABLES
@@ -38,6 +39,22 @@ def test_equal_test_scores_conform_to_zero(spark, empty, tmp_path):
     assert as_tuples(conformed.select("year", "value")) == [(1, 0), (2, 0)]
 
 
+def test_means_over_a_trillion_facts_need_none_of_them(spark, empty, tmp_path):
+    def repeated(feed, column, value):
+        row = {feed.name_column: "Arvia", "year": 2000, column: value}
+        return [{**row, "row_id": row_id} for row_id in range(1000)]
+
+    tables = {
+        feeds.HISTORY: repeated(feeds.HISTORY, "population", 10**6)
+        + [{"row_id": -1, "country": "Brem", "year": 2000, "population": 10**18}],
+        feeds.GDP: repeated(feeds.GDP, feeds.GDP_COLUMN, "5"),
+        feeds.LIFE: repeated(feeds.LIFE, feeds.LIFE_COLUMN, "70"),
+        feeds.EDUCATION: repeated(feeds.EDUCATION, feeds.TEST_SCORE_COLUMN, "400"),
+    }
+    low, *_ = conflict_impact(spark, empty.replacing(tmp_path, tables).dir).collect()
+    assert tuple(low) == ("Baixo", 1, pytest.approx(2), 0, 5)
+
+
 def test_loaded_and_quarantined_rows_add_up_to_the_offer(root):
     offered, loaded = root.child("exports").current(), root.child("warehouse").current()
     quarantined = Counter(row["table_name"] for row in as_dicts(loaded.read("quarantine")))

@@ -21,16 +21,16 @@ def heavy_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_GROUP_SETTING, str(_DEFAULT_HEAVY_GROUP_ROWS)))
 
 
-def in_heavy_group(df: DataFrame, keys: Sequence[str]) -> Column | None:
+def in_heavy_group(df: DataFrame, keys: Sequence[str], size: str = "count(*)") -> Column | None:
     """A condition for the rows whose group is too large for one task; None if no group is.
 
-    Groups are counted by their hash, which is cheap to shuffle. So the condition may, very rarely,
-    also hold for a light group, and no result must depend on it.
+    The aggregate ``size`` is taken per hash of the keys, which is cheap to shuffle. So the
+    condition may, very rarely, also hold for a light group, and no result must depend on it.
     """
     group_hash = F.xxhash64(*keys)
-    sizes = df.groupBy(group_hash.alias("hash")).count()
-    heavy = sizes.where(F.col("count") > heavy_group_rows(df.sparkSession))
-    heaviest = heavy.orderBy(F.desc("count"), "hash").head(_MOST_HEAVY_GROUPS)
+    sizes = df.groupBy(group_hash.alias("hash")).agg(F.expr(size).alias("size"))
+    heavy = sizes.where(F.col("size") > heavy_group_rows(df.sparkSession))
+    heaviest = heavy.orderBy(F.desc("size"), "hash").head(_MOST_HEAVY_GROUPS)
     return group_hash.isin([group["hash"] for group in heaviest]) if heaviest else None
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from yearbook.functions import ColumnOrName, as_column, quoted
-from yearbook.functions.measures import percent_of, ratio
+from yearbook.functions.measures import percent_of
 from yearbook.sources.literals import literal_table
 
 
@@ -91,9 +91,21 @@ def reindex_domain(df: DataFrame, key: str, domain: Sequence, position: str) ->
     return literal_table(df.sparkSession, numbered, schema).join(df, key, "left").orderBy(position)
 
 
-def grouped_mean(df: DataFrame, keys: Sequence[str], means: Mapping[str, str]) -> DataFrame:
-    """Unweighted means per group; ``means`` maps each result to the measure that it averages."""
-    return df.groupBy(*keys).agg(*[F.avg(column).alias(name) for name, column in means.items()])
+def grouped_mean(
+    df: DataFrame, keys: Sequence[str], means: Mapping[str, ColumnOrName], weight: str | None = None
+) -> DataFrame:
+    """Means per group, each skipping its own nulls; ``means`` maps results to their measures.
+
+    Column ``weight``, if named, says how many rows each row stands for.
+    """
+
+    def mean(measure: Column) -> Column:
+        if weight is None:
+            return F.avg(measure)
+        rows = F.when(F.isnotnull(measure), F.col(weight))
+        return F.sum(measure * rows) / F.sum(rows)
+
+    return df.groupBy(*keys).agg(*[mean(as_column(m)).alias(name) for name, m in means.items()])
 
 
 def partial_cube(df: DataFrame, always: Sequence[str], optional: Sequence[str]) -> GroupedData:
@@ -102,11 +114,6 @@ def partial_cube(df: DataFrame, always: Sequence[str], optional: Sequence[str])
     return df.groupingSets([[*always, *subset] for subset in subsets], *always, *optional)
 
 
-def mean_of_ratio(part: ColumnOrName, total: ColumnOrName) -> Column:
-    """Aggregate: the mean of the rows' own shares, in percent, leaving out totals of zero."""
-    return F.avg(ratio(part, total)) * 100
-
-
 def minmax_scale(df: DataFrame, column: str) -> DataFrame:
     """Rescale a column to 0-100 over the whole table; a constant column becomes null."""
     extent = df.agg(F.struct(F.min(column).alias("low"), F.max(column).alias("high"))).scalar()

@@ -118,17 +118,11 @@ def with_indicators(base: DataFrame, sources: Mapping[Feed, DataFrame]) -> DataF
     )
 
 
-def read_panel(spark: SparkSession, data_dir: str, continents: bool = False) -> DataFrame:
-    """The panel of the archived history, if wanted with each ``continent``.
-
-    It has the rows of the fact table, with names in place of keys.
-    """
+def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel of the archived history: the rows of the fact table, with names for keys."""
     inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
-    base = panel_base(inputs[feeds.HISTORY])
-    sources = sources_for(base, inputs)
-    if continents:
-        base = current.with_continent(base, feeds.CONTINENTS.read(spark, data_dir))
-    return with_indicators(base, sources)
+    history = inputs[feeds.HISTORY]
+    return with_indicators(panel_base(history), sources_for(history, inputs))
 
 
 @job

@@ -1,8 +1,8 @@
 """The standing questions on religion, conflict and development.
 
-Each takes facts with the attributes that it groups by. These come from `Warehouse.facts` for a
-stored warehouse, or straight from the panel, which saves numbering keys only to look them up again.
-All means are unweighted and skip their own nulls.
+Each takes facts with the attributes that it groups by: `Warehouse.facts` for a stored warehouse, or
+a condensed panel and the name of its ``weight``, which needs no keys and multiplies no rows. Every
+fact counts alike, whatever its population, and each mean skips its own nulls.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.catalog import job
 from yearbook.domain import CONFLICT_LEVELS, UNREPORTED_RELIGION_CLASS
-from yearbook.functions.measures import rescale_unit
-from yearbook.operators.relational import grouped_mean, lookup, mean_of_ratio, reindex_domain
+from yearbook.functions.measures import percent_of, rescale_unit
+from yearbook.operators.relational import grouped_mean, lookup, reindex_domain
+from yearbook.plans.intake.current import with_continent
 from yearbook.plans.warehouse.build import religion_dimension
+from yearbook.plans.warehouse.condensed import condensed_panel
 from yearbook.plans.warehouse.load import load_archive
-from yearbook.plans.warehouse.panel import read_panel
+from yearbook.plans.warehouse.panel import panel_base, sources_for
 from yearbook.plans.warehouse.views import run_sql
+from yearbook.sources import feeds
 from yearbook.sources.store import Store
 
 WEALTH_AND_HEALTH_QUESTION = """
@@ -29,62 +32,65 @@ WEALTH_AND_HEALTH_QUESTION = """
 """
 
 
-def means_by_religion(facts: DataFrame) -> DataFrame:
+def means_by_religion(facts: DataFrame, weight: str | None = None) -> DataFrame:
     """Mean GDP, life expectancy and mortality per ``religion_class``."""
     means = {
         "mean_gdp": "gdp_per_capita",
         "mean_life_expectancy": "life_expectancy",
         "mean_mortality": "mortality_rate",
     }
-    return grouped_mean(facts, ["religion_class"], means)
+    return grouped_mean(facts, ["religion_class"], means, weight)
 
 
-def urban_rate_by_year(facts: DataFrame) -> DataFrame:
-    """The mean urban share per ``year`` and ``religion_class``, in order of time."""
-    rate = mean_of_ratio("urban_population", "population").alias("urban_rate")
-    return facts.groupBy("year", "religion_class").agg(rate).orderBy("year", "religion_class")
+def urban_rate_by_year(facts: DataFrame, weight: str | None = None) -> DataFrame:
+    """The mean of the facts' own urban shares per ``year`` and ``religion_class``, in that order.
 
+    A population of 0 has no share.
+    """
+    groups = ["year", "religion_class"]
+    means = {"urban_rate": percent_of("urban_population", "population")}
+    return grouped_mean(facts, groups, means, weight).orderBy(*groups)
 
-def means_by_conflict_level(facts: DataFrame) -> DataFrame:
+
+def means_by_conflict_level(facts: DataFrame, weight: str | None = None) -> DataFrame:
     """Mean population and urban population, in millions, and GDP, from low to high conflict."""
-    means = {"people": "population", "urban": "urban_population", "mean_gdp": "gdp_per_capita"}
-    levels = grouped_mean(facts, ["conflict_level"], means).select(
-        "conflict_level",
-        rescale_unit("people", 1e6).alias("mean_population_millions"),
-        rescale_unit("urban", 1e6).alias("mean_urban_millions"),
-        "mean_gdp",
-    )
+    means = {
+        "mean_population_millions": rescale_unit("population", 1e6),
+        "mean_urban_millions": rescale_unit("urban_population", 1e6),
+        "mean_gdp": "gdp_per_capita",
+    }
+    levels = grouped_mean(facts, ["conflict_level"], means, weight)
     return reindex_domain(levels, "conflict_level", CONFLICT_LEVELS, position="level_order")
 
 
-def mortality_by_continent(facts: DataFrame) -> DataFrame:
+def mortality_by_continent(facts: DataFrame, weight: str | None = None) -> DataFrame:
     """Mean mortality per ``religion_class`` and ``continent``."""
     groups = ["religion_class", "continent"]
-    return grouped_mean(facts, groups, {"mean_mortality": "mortality_rate"})
+    return grouped_mean(facts, groups, {"mean_mortality": "mortality_rate"}, weight)
 
 
 @job
 def indicators_by_religion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean GDP, life expectancy and mortality across classes of dominant religion."""
-    return means_by_religion(_with_class(read_panel(spark, data_dir)))
+    return means_by_religion(_read_condensed(spark, data_dir), "weight")
 
 
 @job
 def urbanization_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the mean urban share over the years for each class of dominant religion."""
-    return urban_rate_by_year(_with_class(read_panel(spark, data_dir)))
+    return urban_rate_by_year(_read_condensed(spark, data_dir), "weight")
 
 
 @job
 def conflict_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean population, urban population and GDP across the three conflict levels."""
-    return means_by_conflict_level(read_panel(spark, data_dir))
+    return means_by_conflict_level(_read_condensed(spark, data_dir), "weight")
 
 
 @job
 def mortality_by_region_religion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean mortality by continent and class of dominant religion."""
-    return mortality_by_continent(_with_class(read_panel(spark, data_dir, continents=True)))
+    return mortality_by_continent(_read_condensed(spark, data_dir, continents=True), "weight")
 
 
 @job
@@ -94,6 +100,12 @@ def wealth_and_health(spark: SparkSession, data_dir: str, output: str | None = N
     return run_sql(warehouse, WEALTH_AND_HEALTH_QUESTION)
 
 
-def _with_class(panel: DataFrame) -> DataFrame:
+def _read_condensed(spark: SparkSession, data_dir: str, continents: bool = False) -> DataFrame:
+    """The archive's condensed panel with the ``religion_class`` and, if wanted, the continent."""
+    inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
+    base = panel_base(inputs[feeds.HISTORY])
+    sources = sources_for(base, inputs)
+    if continents:
+        base = with_continent(base, feeds.CONTINENTS.read(spark, data_dir))
     unreported = {"religion_class": UNREPORTED_RELIGION_CLASS}
-    return lookup(panel, "religion", religion_dimension(panel.sparkSession), unreported)
+    return lookup(condensed_panel(base, sources), "religion", religion_dimension(spark), unreported)
