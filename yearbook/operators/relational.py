@@ -29,6 +29,12 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     ]
 
 
+def with_required(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is costly to compute, and drop the rows in which it is null."""
+    # Spark would copy the expression into the filter, but it moves no filter through an explode.
+    return df.withColumn(name, F.explode(F.array(value))).where(F.isnotnull(name))
+
+
 def few_distinct_values(df: DataFrame, column: str, most: int = 1000) -> list | None:
     """A column's distinct non-null values, to filter other scans by; None if there are too many."""
     found = df.select(column).dropna().distinct().limit(most + 1).collect()

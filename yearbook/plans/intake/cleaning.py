@@ -11,7 +11,7 @@ from yearbook.catalog import job
 from yearbook.domain import ALL_AGES, ALL_SEXES, conflict_level
 from yearbook.functions.measures import row_total
 from yearbook.functions.numbers import finite, to_number
-from yearbook.operators.relational import minmax_scale
+from yearbook.operators.relational import minmax_scale, with_required
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
 from yearbook.sources.store import Store
@@ -61,13 +61,9 @@ def typed_mortality(raw: DataFrame) -> DataFrame:
 
 def typed_physicians(raw: DataFrame) -> DataFrame:
     """The physician rows whose period is a year and whose value is a number."""
-    typed = feeds.PHYSICIANS.checked(raw, "value").select(
-        "row_id",
-        "location",
-        feeds.PHYSICIANS.year().alias("year"),
-        to_number("value").alias("physician_density"),
-    )
-    return typed.where("year IS NOT NULL AND physician_density IS NOT NULL")
+    dated = with_required(feeds.PHYSICIANS.checked(raw, "value"), "year", feeds.PHYSICIANS.year())
+    typed = with_required(dated, "physician_density", to_number("value"))
+    return typed.select("row_id", "location", "year", "physician_density")
 
 
 def typed_conflict(raw: DataFrame) -> DataFrame:
@@ -134,7 +130,6 @@ def _clean(
 
 
 def _typed_indicator(raw: DataFrame, feed: Feed, column: str, measure: str) -> DataFrame:
-    typed = feed.checked(raw, "code", column).select(
-        "row_id", "entity", "code", "year", to_number(column).alias(measure)
-    )
-    return typed.where(f"year IS NOT NULL AND {measure} IS NOT NULL")
+    dated = feed.checked(raw, "code", column).where("year IS NOT NULL")
+    typed = with_required(dated, measure, to_number(column))
+    return typed.select("row_id", "entity", "code", "year", measure)
