@@ -30,6 +30,11 @@ def test_a_table_knows_the_headings_since_the_one_before():
     assert [table["headings"] for table in tables_of(page)] == [["One", "Two b"], []]
 
 
+def test_a_nested_table_takes_no_rows_from_the_one_around_it():
+    page = "</table><table><tr><td>a<table><tr><td>inner</table>b<tr><td><h2>unclosed</h2>"
+    assert [table["rows"] for table in tables_of(page)] == [[["ab"], ["unclosed"]], [["inner"]]]
+
+
 def test_a_cell_gives_its_first_link_with_an_address():
     cell = """<a name=top>x</a><a title="a>b" href='/p?a=1&amp;b'> R&amp;D </a><a href=/q>q</a>"""
     [table] = tables_of(f"<table><tr><th>#<tr><td>1<td>{cell}</table>")
@@ -45,7 +50,9 @@ def test_no_markup_is_too_broken():
     assert len(table["rows"]) == 1
 
 
-@pytest.mark.parametrize("piece", ["<td ", "<a ", "<b x='", '<b x="', "<!--", "<script>", "<b"])
+@pytest.mark.parametrize(
+    "piece", ["<td ", "<a ", "<b x='", '<b x="', "<!--", "<script>", "<b", "<h2>", "<table>"]
+)
 def test_unclosed_markup_takes_linear_time(piece):
     start = time.process_time()
     tables_of("<table><tr><td>" + piece * 100_000)

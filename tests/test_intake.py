@@ -1,6 +1,7 @@
 """What cleaning sets aside, and the ways in which files become feeds."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import plain
 from tests.support.compare import as_dicts, as_tuples, assert_same_rows
@@ -79,6 +80,14 @@ def test_a_publishers_later_record_revises_the_earlier_one(spark, tmp_path, mult
     assert as_tuples(densities) == [("arvia", 2010, 4), ("brem", 2010, 2)]
 
 
+def test_a_strict_import_stores_nothing_of_a_file_with_a_bad_year(spark, tmp_path):
+    path = tmp_path / "gdp.csv"
+    path.write_text(f"Entity,Year,{feeds.GDP_COLUMN}\nArvia,2010,1\nArvia,soon,2\n")
+    with pytest.raises(SparkRuntimeException, match="not an integer: soon"):
+        import_published_csv(spark, str(path), feeds.GDP, str(tmp_path), strict_years=True)
+    assert not feeds.GDP.exists(spark, str(tmp_path))
+
+
 def test_downloads_are_appended_to_their_feeds_once(spark, tmp_path):
     bodies = downloads(
         f"Entity,Year,{feeds.GDP_COLUMN}\nArvia,2010,5.5\n,2011,NA\nBrem,never,1\n",

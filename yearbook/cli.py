@@ -82,7 +82,8 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    import_published_csv(spark, args.csv, _IMPORTABLE[args.table], args.input, args.multi_line)
+    table = _IMPORTABLE[args.table]
+    import_published_csv(spark, args.csv, table, args.input, args.multi_line, args.strict_years)
 
 
 def _warehouse_store(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -166,5 +167,6 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="no field spans lines, so that many tasks can share a large file",
     )
+    load.add_argument("--strict-years", action="store_true", help="refuse a file with a bad year")
     load.set_defaults(handler=_import)
     return parser

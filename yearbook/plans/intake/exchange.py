@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearbook.catalog import job
 from yearbook.errors import require_columns
 from yearbook.functions import as_column
-from yearbook.functions.numbers import to_bigint, to_int, to_number
+from yearbook.functions.numbers import to_bigint, to_int, to_int_strict, to_number
 from yearbook.sources import feeds
 from yearbook.sources.csv_files import scan_csv, write_csv
 from yearbook.sources.feeds import Table
@@ -45,12 +45,18 @@ _TEXT_READERS = {"string": as_column, "int": to_int, "bigint": to_bigint, "doubl
 
 
 def import_published_csv(
-    spark: SparkSession, path: str, table: Table, data_dir: str, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    data_dir: str,
+    multi_line: bool = True,
+    strict_years: bool = False,
 ) -> None:
     """Append a publisher's CSV file to an input table, as rows fetched now.
 
     Columns are found under our names or the publisher's, and others are ignored. New ids follow the
-    stored ones and the order of the records, so that a later record revises an earlier one.
+    stored ones and the order of the records, so that a later record revises an earlier one. An
+    unreadable year becomes null or, with ``strict_years``, refuses the whole file.
     """
     texts = scan_csv(spark, path, multi_line=multi_line)
     texts = texts.withColumnsRenamed(
@@ -61,9 +67,10 @@ def import_published_csv(
         made["row_id"] = F.monotonically_increasing_id() + table.last_id(spark, data_dir) + 1
         made["fetched_at"] = F.current_timestamp()
     require_columns(texts, [column for column in table.columns if column not in made], path)
+    readers = {**_TEXT_READERS, "int": to_int_strict} if strict_years else _TEXT_READERS
 
     def value(column: str, data_type: str) -> Column:
-        read = made[column].cast(data_type) if column in made else _TEXT_READERS[data_type](column)
+        read = made[column].cast(data_type) if column in made else readers[data_type](column)
         return read.alias(column)
 
     table.append(texts.select(*[value(*column) for column in table.columns.items()]), data_dir)

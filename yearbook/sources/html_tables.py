@@ -3,7 +3,7 @@
 Only this step runs in Python; choosing a table and typing its cells is left to Spark. It looks at
 the few tags that matter and builds no document tree, which makes it several times faster than a
 full parser, and no markup is too broken for it. Cells and rows need no end tags, a spanning cell
-counts once, and a table ends where a table nested in it begins.
+counts once, and a nested table is a table of its own, which leaves no text in the cell around it.
 """
 
 from __future__ import annotations
@@ -49,9 +49,9 @@ def _up_to(tags: str) -> str:
 
 
 _INVISIBLE = re.compile(rf"(?is)<(?:!--.*?(?:-->|\Z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\Z))")
-_HEADING_OR_TABLE = re.compile(
-    f"(?i)<(?:h2{_TAG_REST}(?P<heading>{_up_to('h2|table')})"
-    f"|table(?P<tag>{_TAG_REST})(?P<body>{_up_to('table')}))"
+_HEADING_OR_TABLE_TAG = re.compile(
+    f"(?i)<(?:h2{_TAG_REST}(?=(?P<heading>{_up_to('h2|table')}))"
+    f"|table(?P<start>{_TAG_REST})|(?P<end>/table{_TAG_REST}))"
 )
 _ROW = re.compile(f"(?i)<tr{_TAG_REST}({_up_to('tr')})")
 _CELL = re.compile(f"(?i)<t[dh]{_TAG_REST}({_up_to('t[dh]')})")
@@ -76,14 +76,23 @@ def parse_tables(pages: DataFrame) -> DataFrame:
 
 def tables_of(page: str) -> list[dict]:
     """One page's tables, as `parse_tables` describes them. Comments and scripts hold none."""
-    tables, headings = [], []
-    for found in _HEADING_OR_TABLE.finditer(_INVISIBLE.sub("", page)):
-        if found["heading"] is None:
-            tables.append(_table(found["tag"], found["body"], headings))
-            headings = []
-        else:
+    markup = _INVISIBLE.sub("", page)
+    tables, open_bodies, headings, read_to = [], [], [], 0
+    for found in _HEADING_OR_TABLE_TAG.finditer(markup):
+        if open_bodies:
+            open_bodies[-1].append(markup[read_to : found.start()])
+        read_to = found.end()
+        if found.lastgroup == "heading":
             headings.append(_text(found["heading"]))
-    return tables
+        elif found.lastgroup == "start":
+            open_bodies.append([])
+            tables.append((found["start"], open_bodies[-1], headings))
+            headings = []
+        elif open_bodies:
+            open_bodies.pop()
+    if open_bodies:
+        open_bodies[-1].append(markup[read_to:])
+    return [_table(tag, "".join(body), before) for tag, body, before in tables]
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
