@@ -2,8 +2,8 @@
 
 The packages build on each other in this order:
 
-- ``functions``: column expressions for names, numbers, HTML and CSV text.
-- ``sources``: reading and writing feeds, CSV files, published tables and databases.
+- ``functions``: column expressions for names, numbers, page tables and CSV text.
+- ``sources``: reading and writing feeds, pages, CSV files, published tables and databases.
 - ``operators``: DataFrame operators that know nothing about countries.
 - ``plans`` and ``streaming``: the jobs, each callable as ``job(spark, data_dir)``.
 """
