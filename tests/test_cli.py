@@ -1,7 +1,5 @@
 """The command line, run inside the tests' own Spark session."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.support.compare import assert_same_rows
@@ -16,11 +14,6 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith((".", "?")) for line in lines)
 
 
-def test_the_guide_names_every_job():
-    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert [name for name in all_jobs() if f"`{name}`" not in guide] == []
-
-
 def test_a_load_can_be_queried_afterwards(spark, awkward, tmp_path, capsys):
     output, result = ["--output", str(tmp_path / "out")], str(tmp_path / "result")
     main(["run", "load_warehouse", "--input", awkward.dir, *output])

@@ -1,4 +1,4 @@
-"""Column expressions, value by value."""
+"""Column expressions, value by value. The junk texts are made up for the tests."""
 
 import csv
 import io

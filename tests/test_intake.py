@@ -1,4 +1,7 @@
-"""What cleaning sets aside, and the ways in which files become feeds."""
+"""What cleaning sets aside, and the ways in which files become feeds.
+
+The files and their faults are made up for the tests.
+"""
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -50,6 +53,13 @@ def test_downloads_read_as_with_a_csv_parser(spark, inputs):
     assert_same_rows(ingest_csv_downloads(spark, inputs.dir), plain.downloaded_indicators(inputs))
 
 
+def test_records_keep_their_numbers_throughout_a_large_file(spark, tmp_path):
+    body = f"Entity,Year,{feeds.GDP_COLUMN}\n" + "".join(f"A,1,{n}\n" for n in range(1, 30_001))
+    source = Inputs.write(tmp_path, {feeds.CSV_DOWNLOADS: downloads(body)})
+    numbered = ingest_csv_downloads(spark, source.dir).select("record_no", "value")
+    assert as_tuples(numbered) == [(n, n) for n in range(1, 30_001)]
+
+
 def test_unreadable_files_and_records_are_quarantined(spark, tmp_path):
     gdp = f"Year,Entity,{feeds.GDP_COLUMN}\n2010,Arvia,5\n\n2011,Arvia\nsoon,Arvia,6\n"
     source = Inputs.write(tmp_path / "in", {feeds.CSV_DOWNLOADS: downloads(gdp, "", "<p>\n404")})

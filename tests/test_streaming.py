@@ -9,6 +9,7 @@ from tests.support import plain
 from tests.support.compare import assert_same_rows
 from tests.support.inputs import Inputs
 from yearbook.sources import feeds
+from yearbook.sources.store import Store
 from yearbook.streaming import arrivals, crawl, indicators
 
 STREAMS = {
@@ -26,6 +27,16 @@ def test_streamed_pages_give_the_current_history_in_several_batches(spark, given
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) > 1
 
 
+def test_a_rewritten_file_is_not_passed_over_in_silence(spark, awkward, tmp_path):
+    responses = awkward.rows(feeds.COUNTRY_PAGES)
+    source = Inputs.write(tmp_path / "in", {feeds.COUNTRY_PAGES: responses[:5]})
+    root = Store(spark, str(tmp_path / "out"))
+    arrivals.stream_table(spark, source.dir, feeds.COUNTRY_PAGES, root)
+    Inputs.write(tmp_path / "in", {feeds.COUNTRY_PAGES: responses})
+    with pytest.raises(ValueError, match="has changed"):
+        arrivals.stream_table(spark, source.dir, feeds.COUNTRY_PAGES, root)
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_resumes_without_loss_or_doubling(
     spark, awkward, tmp_path, monkeypatch, stop_before_publishing, job

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import plain
 from tests.support.compare import as_dicts, as_tuples, assert_same_rows, plan_of
 from tests.support.inputs import moment
+from yearbook.errors import LoadRefusedError
 from yearbook.plans.warehouse import load
 from yearbook.plans.warehouse.panel import conform_sources
 from yearbook.plans.warehouse.questions import conflict_impact
@@ -87,6 +88,13 @@ def test_a_strict_load_is_all_or_nothing(spark, warehouse, tmp_path, stop_before
     assert as_tuples(violations) == [(["foreign_key:time_id"],)] * smaller.fact_population.count()
 
 
+def test_a_refused_load_fails_its_job(spark, root, tmp_path):
+    output = Store(spark, str(tmp_path))
+    with pytest.raises(LoadRefusedError):
+        load.load_exports(root.child("exports").current(), output, strict=True)
+    assert not output.child("warehouse").is_published()
+
+
 def test_large_facts_are_stored_by_year(spark, awkward, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(load, "PARTITION_FACTS_FROM_BYTES", 1)
     store = Store(spark, str(tmp_path))

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.catalog import all_jobs
-from yearbook.errors import MissingColumnsError, MissingSettingError
+from yearbook.errors import LoadRefusedError, MissingColumnsError, MissingSettingError
 from yearbook.plans.crawl.fetching import crawl_countries, fetch_pages
 from yearbook.plans.intake.exchange import import_published_csv
 from yearbook.plans.upkeep.deliveries import import_downloads
@@ -25,6 +25,7 @@ from yearbook.sources.literals import literal_table
 from yearbook.sources.store import Store
 from yearbook.sources.web import UrlFetcher
 
+_JOB_OPTIONS = ("output", "strict", "latest_only", "cut")
 _IMPORTABLE = {table.name: table for table in (*feeds.FEEDS, feeds.CONTINENTS)}
 
 
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("yearbook").setLevel(logging.INFO)
     try:
         args.handler(create_session(args.master, dict(args.conf)), args)
-    except (FileNotFoundError, MissingColumnsError, MissingSettingError) as error:
+    except (FileNotFoundError, LoadRefusedError, MissingColumnsError, MissingSettingError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -98,8 +99,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _job_options(args: argparse.Namespace) -> dict[str, object]:
-    options = {"output": args.output, "latest_only": args.latest_only, "cut": args.cut}
-    return {name: value for name, value in options.items() if value}
+    return {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name)}
 
 
 def _moment(text: str) -> datetime:
@@ -133,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[inputs, results], help="run a job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--output", help="folder in which the job publishes what it stores")
+    run.add_argument("--strict", action="store_true", help="load nothing if any row is faulty")
     run.add_argument("--latest-only", action="store_true", help="refresh from latest revisions")
     run.add_argument("--cut", type=_moment, help="UTC time at which a mortality increment begins")
     run.set_defaults(handler=_run)

@@ -1,4 +1,4 @@
-"""Failures that a job reports before it computes anything."""
+"""Failures that a job reports before it changes anything."""
 
 from __future__ import annotations
 
@@ -15,6 +15,10 @@ class MissingSettingError(RuntimeError):
     """The session lacks a setting that a job needs."""
 
 
+class LoadRefusedError(RuntimeError):
+    """Rows that were offered to a strict load break a constraint."""
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], source: str) -> DataFrame:
     """Return ``df`` if it has all the columns, else name the absent ones and their ``source``."""
     present = set(df.columns)

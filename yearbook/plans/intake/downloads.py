@@ -21,6 +21,7 @@ from yearbook.sources.store import Store, partitioned_parquet
 INDICATOR_HEADERS = (feeds.GDP_COLUMN, feeds.TEST_SCORE_COLUMN, feeds.LIFE_COLUMN)
 INDICATOR_HEADER_PREFIX = "number_deaths_"
 
+_RECORDS_PER_BLOCK = 10_000
 _REJECTION_REASON = """CASE
     WHEN record IS NULL THEN 'empty_file'
     WHEN NOT is_readable THEN 'header_lacks_entity_or_year'
@@ -36,24 +37,9 @@ def checked_records(downloads: DataFrame) -> DataFrame:
     record, and a rejected one keeps its text in ``record``. A file that is empty or has no Entity
     or Year header gives a single rejected row, numbered 0.
     """
-    current = current_responses(downloads, "download_id", "body")
-    ids = ["download_id", "url", "fetched_at"]
-
-    files = current.select(*ids, csv_records("body").alias("records"))
-    files = files.withColumn("header", csv_fields(F.get("records", 0)))
-    files = files.withColumns(
-        {
-            "entity_at": position_of("header", "Entity"),
-            "code_at": position_of("header", "Code"),
-            "year_at": position_of("header", "Year"),
-            "indicators": _indicator_positions(F.col("header")),
-            "width": F.size("header"),
-        }
-    ).withColumn("is_readable", F.expr("entity_at IS NOT NULL AND year_at IS NOT NULL"))
-
-    numbered = "posexplode_outer(IF(is_readable, records, slice(records, 1, 1)))"
+    files = _split_files(current_responses(downloads, "download_id", "body"))
     records = (
-        files.selectExpr("*", f"{numbered} AS (record_no, record)")
+        _spread_records(files)
         .where("record_no > 0 OR NOT is_readable")
         .withColumn("fields", csv_fields("record"))
         .withColumn("year", to_int(F.try_element_at("fields", "year_at")))
@@ -65,8 +51,10 @@ def checked_records(downloads: DataFrame) -> DataFrame:
         return F.struct(indicator["name"].alias("indicator"), to_number(field).alias("value"))
 
     return records.select(
-        *ids,
-        F.expr("coalesce(record_no, 0) AS record_no"),
+        "download_id",
+        "url",
+        "fetched_at",
+        "record_no",
         "reason",
         F.expr("IF(reason IS NULL, NULL, record) AS record"),
         empty_to_null(F.try_element_at("fields", "entity_at")).alias("entity"),
@@ -109,13 +97,44 @@ def ingest_csv_downloads(
     """
     records = materialize(checked_records(feeds.CSV_DOWNLOADS.read(spark, data_dir)))
     tables = {
-        "indicators": indicator_rows(records).drop("fetched_at").hint("rebalance", "indicator"),
+        "indicators": indicator_rows(records).drop("fetched_at"),
         "quarantine": rejected_records(records),
     }
     stored = Store(spark, output).publish(tables, {"indicators": partitioned_parquet("indicator")})
     return stored.read("indicators")
 
 
+def _split_files(downloads: DataFrame) -> DataFrame:
+    """Replace each body with its ``records`` and what its header says about the columns."""
+    files = downloads.withColumn("records", csv_records("body"))
+    layout = {
+        "entity_at": position_of("header", "Entity"),
+        "code_at": position_of("header", "Code"),
+        "year_at": position_of("header", "Year"),
+        "indicators": _indicator_positions(F.col("header")),
+        "width": F.size("header"),
+    }
+    return (
+        files.withColumn("header", csv_fields(F.get("records", 0)))
+        .withColumns(layout)
+        .withColumn("is_readable", F.expr("entity_at IS NOT NULL AND year_at IS NOT NULL"))
+        .withColumn("records", F.expr("IF(is_readable, records, array(get(records, 0)))"))
+        .drop("body", "header")
+    )
+
+
+def _spread_records(files: DataFrame) -> DataFrame:
+    """A row per ``record``, numbered from 0. A large file is dealt out to many tasks in blocks."""
+    starts = F.expr(f"explode(sequence(0, size(records) - 1, {_RECORDS_PER_BLOCK}))")
+    blocks = (
+        files.withColumn("start", starts)
+        .withColumn("records", F.slice("records", F.col("start") + 1, _RECORDS_PER_BLOCK))
+        .repartition("download_id", "start")
+    )
+    records = blocks.selectExpr("*", "posexplode(records) AS (position, record)")
+    return records.withColumn("record_no", F.expr("start + position"))
+
+
 def _indicator_positions(header: Column) -> Column:
     names = F.filter(
         F.array_distinct(header),

@@ -1,4 +1,4 @@
-"""Estimating what is missing and what comes next, each judged on held-out rows."""
+"""Estimating what is missing and what comes next, each tried on held-out rows."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from yearbook.functions.numbers import to_number
 from yearbook.operators.ordering import Ordering, by_group_size
 from yearbook.plans.crawl.history import history_tables, normalize_history
 from yearbook.plans.crawl.pages import PAGE_RECENCY
-from yearbook.plans.intake.current import is_good_response, keyed_rows
+from yearbook.plans.intake.current import ROW_RECENCY, is_good_response, keyed_rows
 from yearbook.sources import feeds
 from yearbook.sources.html_tables import parse_tables
 from yearbook.sources.scratch import materialize
@@ -28,18 +28,17 @@ def value_versions(reports: DataFrame, measure: str) -> DataFrame:
 
     ``reports`` holds `keyed_rows`. Of those fetched at the same moment the greatest id counts.
     """
-    per_moment = reports.groupBy(*COUNTRY_YEAR, F.col("fetched_at").alias("valid_from"))
-    per_moment = materialize(per_moment.agg(F.max_by(measure, "row_id").alias(measure)))
 
     def versions(rows: DataFrame, ops: Ordering) -> DataFrame:
+        followed = ops.neighbour(rows, ROW_RECENCY, "fetched_at", 1, "next_at")
         # The struct tells a first report apart from one that follows a missing value.
-        boxed = rows.withColumn("now", F.struct(measure))
-        compared = ops.neighbour(boxed, ["valid_from"], "now", -1, "before")
-        changes = ops.number(compared.where("NOT now <=> before"), ["valid_from"], "version")
-        return ops.neighbour(changes, ["valid_from"], "valid_from", 1, "valid_to")
+        standing = followed.where("NOT fetched_at <=> next_at").withColumn("now", F.struct(measure))
+        compared = ops.neighbour(standing, ROW_RECENCY, "now", -1, "before")
+        changes = ops.number(compared.where("NOT now <=> before"), ROW_RECENCY, "version")
+        return ops.neighbour(changes, ROW_RECENCY, "fetched_at", 1, "valid_to")
 
-    return by_group_size(per_moment, COUNTRY_YEAR, versions).selectExpr(
-        *COUNTRY_YEAR, "int(version) AS version", measure, "valid_from", "valid_to"
+    return by_group_size(reports, COUNTRY_YEAR, versions).selectExpr(
+        *COUNTRY_YEAR, "int(version) AS version", measure, "fetched_at AS valid_from", "valid_to"
     )
 
 

@@ -23,8 +23,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, root: Store)
     """
     folder = table.path(data_dir)
     if filesystem.is_file(spark, folder):
-        rows = spark.read.schema(table.schema).parquet(folder)
-        folder = _cut_into_files(rows, root.child(f"{table.name}_arrivals"))
+        folder = _cut_into_files(folder, table.schema, root.child(f"{table.name}_arrivals"))
     files = filesystem.count_data_files(spark, folder)
     per_batch = min(max(math.ceil(files / BACKLOG_BATCHES), 1), MOST_FILES_PER_BATCH)
     stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
@@ -51,11 +50,14 @@ def for_each_batch(
         query.stop()
 
 
-def _cut_into_files(rows: DataFrame, store: Store) -> str:
-    def write(table: DataFrame, folder: str) -> None:
-        per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-        table.write.option("maxRecordsPerFile", per_file).parquet(folder)
-
+def _cut_into_files(path: str, schema: str, store: Store) -> str:
+    state = filesystem.fingerprint(store.spark, [path])
     if not store.is_published():
-        store.publish({"rows": rows}, {"rows": write})
-    return store.current().path("rows")
+        rows = store.spark.read.schema(schema).parquet(path)
+        per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        with store.new_version(made_from=state) as version:
+            rows.write.option("maxRecordsPerFile", per_file).parquet(version.path("rows"))
+    version = store.current()
+    if version.notes["made_from"] != state:
+        raise ValueError(f"{path} has changed since it was streamed; make the table a folder")
+    return version.path("rows")
