@@ -3,12 +3,16 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
+import pytest
+
 from tests.support import plain
 from tests.support.compare import as_dicts, as_tuples
 from yearbook.plans.quality.completeness import approx_source_cardinalities
+from yearbook.plans.quality.keys import require_unique_ids
 from yearbook.plans.quality.mortality import approx_mortality_quartiles
 from yearbook.plans.quality.names import resolve_source_names, suggest_name_matches
 from yearbook.plans.quality.population import check_snapshot_totals
+from yearbook.plans.warehouse.build import read_star
 
 
 def known_and_nearest(inputs):
@@ -63,6 +67,12 @@ def test_estimated_cardinalities_lie_within_five_percent(spark, inputs):
         assert all(abs(e - n) <= max(0.05 * n, 2) for e, n in zip(estimates[2:], counts[2:]))
 
 
+def test_the_key_check_refuses_a_dimension_with_a_repeated_id(spark, awkward):
+    star = read_star(spark, awkward.dir)
+    with pytest.raises(ValueError, match="dim_time has the id"):
+        require_unique_ids(star._replace(dim_time=star.dim_time.union(star.dim_time)))
+
+
 def test_index_totals_are_compared_with_the_linked_pages(spark, given):
     on_pages = defaultdict(set)
     for row in plain.country_history(given):

@@ -11,7 +11,7 @@ from tests.support.compare import as_dicts, as_tuples, assert_same_rows, plan_of
 from tests.support.inputs import moment
 from yearbook.errors import LoadRefusedError
 from yearbook.plans.warehouse import load
-from yearbook.plans.warehouse.panel import conform_sources
+from yearbook.plans.warehouse.panel import conform_sources, current_panel, integrate_panel
 from yearbook.plans.warehouse.questions import conflict_impact
 from yearbook.plans.warehouse.refresh import refresh_from_pages
 from yearbook.plans.warehouse.reports import publish_reports
@@ -40,6 +40,16 @@ def test_equal_test_scores_conform_to_zero(spark, empty, tmp_path):
     assert as_tuples(conformed.select("year", "value")) == [(1, 0), (2, 0)]
 
 
+def test_a_history_with_too_many_years_to_filter_by_loses_no_match(spark, empty, tmp_path):
+    rows = [
+        {"row_id": n, "country": "A", "entity": "a", "year": n, feeds.GDP_COLUMN: str(n)}
+        for n in range(1500)
+    ]
+    source = empty.replacing(tmp_path, {feeds.HISTORY: rows, feeds.GDP: rows})
+    for job in (integrate_panel, current_panel):
+        assert job(spark, source.dir).where("gdp_per_capita = year").count() == len(rows)
+
+
 def test_means_over_a_trillion_facts_need_none_of_them(spark, empty, tmp_path):
     def repeated(feed, column, value):
         row = {feed.name_column: "Arvia", "year": 2000, column: value}

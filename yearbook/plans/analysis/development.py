@@ -93,10 +93,8 @@ def carry_forward_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def weighted_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give population-weighted GDP and life expectancy per continent and year."""
-    panel = current.read_history(spark, data_dir, "population")
-    for read in (current.read_gdp, current.read_life_expectancy):
-        panel = panel.join(read(spark, data_dir).hint("merge"), COUNTRY_YEAR, "left")
-    return weighted_means(current.with_continent(panel, feeds.CONTINENTS.read(spark, data_dir)))
+    measures = [current.read_gdp(spark, data_dir), current.read_life_expectancy(spark, data_dir)]
+    return weighted_means(_with_population(spark, data_dir, measures))
 
 
 @job
@@ -108,6 +106,12 @@ def life_by_income_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the inequality of income among countries, between continents and within them."""
+    return theil_indices(_with_population(spark, data_dir, [current.read_gdp(spark, data_dir)]))
+
+
+def _with_population(spark: SparkSession, data_dir: str, measures: list[DataFrame]) -> DataFrame:
+    """The history's ``population`` with the measures and the ``continent``."""
     history = current.read_history(spark, data_dir, "population")
-    panel = history.join(current.read_gdp(spark, data_dir).hint("merge"), COUNTRY_YEAR)
-    return theil_indices(current.with_continent(panel, feeds.CONTINENTS.read(spark, data_dir)))
+    years = current.read_years(spark, data_dir, feeds.HISTORY)
+    panel = current.join_current(history, measures, years)
+    return current.with_continent(panel, feeds.CONTINENTS.read(spark, data_dir))

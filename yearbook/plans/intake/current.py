@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yearbook.domain import COUNTRY_YEAR, UNKNOWN_CONTINENT
 from yearbook.functions import ColumnOrName
 from yearbook.functions.numbers import finite, to_number
-from yearbook.operators.relational import lookup
+from yearbook.operators.relational import few_distinct_values, lookup
 from yearbook.operators.revisions import latest_per_category, latest_per_key
 from yearbook.plans.intake.cleaning import covers_whole_country, total_conflict_deaths
 from yearbook.plans.intake.religion import with_largest_count
@@ -127,11 +127,29 @@ def read_largest_religion(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(rows, feeds.RELIGION, "adherents", "ordinal").drop(*ROW_RECENCY)
 
 
+def read_years(spark: SparkSession, data_dir: str, feed: Feed) -> list[int] | None:
+    """The years that a feed has rows for; None if they are too many to filter by."""
+    return few_distinct_values(feed.read(spark, data_dir).withColumn("year", feed.year()), "year")
+
+
+def join_current(
+    base: DataFrame, others: Sequence[DataFrame], years: Sequence[int] | None
+) -> DataFrame:
+    """Left-join the current rows of other feeds, reading only the ``years`` that the base has.
+
+    Choosing the latest rows has left every side sorted and partitioned on country and year, so the
+    joins shuffle nothing.
+    """
+    for other in others:
+        wanted = other if years is None else other.where(F.col("year").isin(years))
+        base = base.join(wanted.hint("merge"), COUNTRY_YEAR, "left")
+    return base
+
+
 def read_wealth_and_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-years that have both a ``gdp_per_capita`` and a ``life_expectancy``."""
-    pairs = read_gdp(spark, data_dir).join(
-        read_life_expectancy(spark, data_dir).hint("merge"), COUNTRY_YEAR
-    )
+    gdp, life = read_gdp(spark, data_dir), read_life_expectancy(spark, data_dir)
+    pairs = join_current(gdp, [life], read_years(spark, data_dir, feeds.GDP))
     return pairs.where("gdp_per_capita IS NOT NULL AND life_expectancy IS NOT NULL")
 
 

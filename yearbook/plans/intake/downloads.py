@@ -30,14 +30,16 @@ _REJECTION_REASON = """CASE
 END"""
 
 
-def checked_records(downloads: DataFrame) -> DataFrame:
+def checked_records(downloads: DataFrame, mentioning: str = "") -> DataFrame:
     """The records of each address's latest good download, read by header name.
 
     ``record_no`` counts the records after the header from 1. ``reason`` is null for a readable
     record, and a rejected one keeps its text in ``record``. A file that is empty or has no Entity
-    or Year header gives a single rejected row, numbered 0.
+    or Year header gives a single rejected row, numbered 0. To skip files that cannot hold some
+    indicator, give its name as ``mentioning``.
     """
-    files = _split_files(current_responses(downloads, "download_id", "body"))
+    current = current_responses(downloads, "download_id", "body")
+    files = _split_files(current.where(F.col("body").contains(mentioning)))
     records = (
         _spread_records(files)
         .where("record_no > 0 OR NOT is_readable")

@@ -89,8 +89,8 @@ def merge_gdp_downloads(spark: SparkSession, data_dir: str, output: str | None =
     stored_gdp = to_number(feeds.GDP_COLUMN).alias("gdp_per_capita")
     starting = current.current_rows(feeds.GDP.read(spark, data_dir), feeds.GDP, stored_gdp)
 
-    figures = latest_figures(checked_records(feeds.CSV_DOWNLOADS.read(spark, data_dir)))
-    incoming = figures.where(F.col("indicator") == feeds.GDP_COLUMN)
+    records = checked_records(feeds.CSV_DOWNLOADS.read(spark, data_dir), feeds.GDP_COLUMN)
+    incoming = latest_figures(records).where(F.col("indicator") == feeds.GDP_COLUMN)
     incoming = incoming.withColumnRenamed("value", "gdp_per_capita")
     return merge_by_year(
         Store(spark, output),

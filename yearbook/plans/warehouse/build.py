@@ -130,13 +130,13 @@ def read_exports(exports: Version) -> Warehouse:
 
 def read_star(spark: SparkSession, data_dir: str) -> Warehouse:
     """The star schema of the archived history, computed from the raw inputs."""
-    inputs = feeds.read_tables(spark, data_dir, [*feeds.FEEDS, feeds.CONTINENTS])
+    inputs = feeds.read_tables(spark, data_dir, feeds.STAR_INPUTS)
     return star_of(inputs[feeds.HISTORY], inputs)
 
 
 def export_archive(spark: SparkSession, data_dir: str, root: Store) -> Version:
     """Export the star schema of the archived history to the subfolder ``exports``."""
-    inputs = feeds.read_tables(spark, data_dir, [*feeds.FEEDS, feeds.CONTINENTS])
+    inputs = feeds.read_tables(spark, data_dir, feeds.STAR_INPUTS)
     return export_star(inputs[feeds.HISTORY], inputs, root.child(EXPORTS_FOLDER))
 
 

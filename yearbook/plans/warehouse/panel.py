@@ -164,8 +164,7 @@ def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
             *COUNTRY_YEAR, religion_at("ordinal").alias("religion")
         ),
     ]
-    # Choosing the latest rows has left every input sorted and partitioned on the join key.
-    panel = current.read_history(spark, data_dir, "population", "urban_population", "growth_rate")
-    for source in sources:
-        panel = panel.join(source.hint("merge"), COUNTRY_YEAR, "left")
+    history = current.read_history(spark, data_dir, "population", "urban_population", "growth_rate")
+    years = current.read_years(spark, data_dir, feeds.HISTORY)
+    panel = current.join_current(history, sources, years)
     return panel.fillna({"conflict_level": LOW_CONFLICT, "religion": UNREPORTED_RELIGION})

@@ -152,7 +152,8 @@ RELIGION = Feed(
 
 SOURCES = (GDP, EDUCATION, LIFE, MORTALITY, PHYSICIANS, CONFLICT, RELIGION)
 FEEDS = (HISTORY, *SOURCES)
-TABLES = (INDEX_PAGES, COUNTRY_PAGES, CSV_DOWNLOADS, *FEEDS, CONTINENTS)
+STAR_INPUTS = (*FEEDS, CONTINENTS)
+TABLES = (INDEX_PAGES, COUNTRY_PAGES, CSV_DOWNLOADS, *STAR_INPUTS)
 
 
 def read_tables(

@@ -20,12 +20,14 @@ from yearbook.streaming.arrivals import for_each_batch, stream_table
 HOURLY_STATE_PARTITIONS = 2
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """The latest page of each address, with all its history rows in one row.
+def history_table(root: Store) -> RevisedTable:
+    """What `stream_page_history` keeps: each address's latest page, with its history in one row.
 
     A page without any history still takes that row, so an older one cannot bring its rows back.
     """
-    return latest_per_key(pages, ["url"], PAGE_RECENCY)
+    return RevisedTable(
+        root.child("history"), lambda pages: latest_per_key(pages, ["url"], PAGE_RECENCY)
+    )
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 def stream_page_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the stored ``history`` equal to that of each country page's latest good response."""
     root = Store(spark, output)
-    history = RevisedTable(root.child("history"), latest_pages)
+    history = history_table(root)
     responses = stream_table(spark, data_dir, feeds.COUNTRY_PAGES, root)
     for_each_batch(responses, root, lambda batch: history.add(read_country_pages(batch)))
     history.compact()

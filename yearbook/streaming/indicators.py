@@ -85,6 +85,21 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*COUNTRY_YEAR).agg(*latest)
 
 
+def landed_table(root: Store) -> RevisedTable:
+    """The mortality rows that `stream_mortality_intake` keeps in its output."""
+    return RevisedTable(root.child("landed"), settle=lambda rows: rows)
+
+
+def tolls_table(root: Store) -> RevisedTable:
+    """The reports that `stream_conflict_levels` keeps in its output."""
+    return RevisedTable(root.child("tolls"), latest_tolls)
+
+
+def panel_table(root: Store) -> RevisedTable:
+    """The readings that `stream_wealth_health_panel` keeps in its output."""
+    return RevisedTable(root.child("panel"), latest_readings)
+
+
 @job
 def stream_mortality_intake(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -95,7 +110,7 @@ def stream_mortality_intake(
     keep every id for ever, and would send all copies of a row to one task.
     """
     root = Store(spark, output)
-    landed = RevisedTable(root.child("landed"), settle=lambda rows: rows)
+    landed = landed_table(root)
     arriving = stream_table(spark, data_dir, feeds.MORTALITY, root)
     for_each_batch(arriving, root, lambda batch: land_new_rows(landed, batch))
     landed.compact(LANDED_PARTS_TO_MERGE)
@@ -108,7 +123,7 @@ def stream_conflict_levels(
 ) -> DataFrame:
     """Keep a stored count of countries per year and conflict level as the ``tolls`` are revised."""
     root = Store(spark, output)
-    tolls = RevisedTable(root.child("tolls"), latest_tolls)
+    tolls = tolls_table(root)
     arriving = stream_table(spark, data_dir, feeds.CONFLICT, root)
     for_each_batch(arriving, root, lambda batch: apply_conflict_rows(tolls, batch))
     tolls.compact()
@@ -125,7 +140,7 @@ def stream_wealth_health_panel(
     so both feeds are merged into the stored table instead.
     """
     root = Store(spark, output)
-    panel = RevisedTable(root.child("panel"), latest_readings)
+    panel = panel_table(root)
 
     def readings(feed: Feed, column: str, side: str) -> DataFrame:
         reading = F.struct(*ROW_RECENCY, to_number(column).alias("value")).alias(side)
