@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import as_tuples, assert_same_rows
 from yearbook.catalog import all_jobs
 from yearbook.cli import main
+from yearbook.sources import feeds
 
 
 def test_list_describes_every_job(capsys):
@@ -25,6 +26,21 @@ def test_a_load_can_be_queried_afterwards(spark, awkward, tmp_path, capsys):
     assert "set spark.yearbook.jdbc.url" in capsys.readouterr().err
 
 
+def test_imports_keep_one_continent_per_country(spark, tmp_path):
+    path = tmp_path / "continents.csv"
+
+    def add(records):
+        path.write_text(f"country,continent\n{records}")
+        main(["import", "continent_lookup", str(path), "--input", str(tmp_path)])
+
+    add("Arvia,asia\n")
+    add(" ARVIA,asia\nBrem,europe\nBrem,europe\nDulo,\n")
+    with pytest.raises(ValueError, match="'brem' a second continent"):
+        add("Brem,asia\nTesh,asia\n")
+    stored = feeds.CONTINENTS.read(spark, str(tmp_path))
+    assert as_tuples(stored) == [("arvia", "asia"), ("brem", "europe")]
+
+
 def test_an_output_folder_that_would_stay_empty_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "top_countries", "--input", "in", "--output", "out"])

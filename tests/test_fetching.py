@@ -16,7 +16,8 @@ from yearbook.sources import feeds
 from yearbook.sources.web import UrlFetcher
 
 INDEX = """<table id=example2><tr><th>#<th>Country (or dependency)<th>Population (2024)
-    <tr><td>1<td><a href=/arvia>Arvia</a><td>5 <tr><td>2<td><a href=/brem>Brem</a><td>7</table>"""
+    <tr><td>1<td><a href=/arvia>Arvia</a><td>5 <tr><td>2<td><a href=/brem>Brem</a><td>7
+    <tr><td>3<td><a href=.elsewhere.example/>Dulo</a><td>9</table>"""
 COUNTRY = """<h2>Population of it (historical)</h2>
     <table class=table-list><tr><th>Year<th>Population<tr><td>2020<td>1,000</table>"""
 
@@ -82,7 +83,8 @@ def test_a_second_crawl_fetches_only_what_the_first_one_lost(spark, table, tmp_p
     addresses = table("url string", [["https://atlas.example/list"]] * 2 + [[None]])
     assert fetch_pages(addresses, feeds.INDEX_PAGES, folder, lambda _: (200, INDEX)).count() == 1
     crawl_countries(spark, folder, unreliable)
-    landed = crawl_countries(spark, folder, lambda _: (200, COUNTRY))
+    crawl_countries(spark, folder, lambda _: (200, COUNTRY))
+    landed = crawl_countries(spark, folder, unreliable)
     assert as_tuples(landed.select("page_id", "url", "status", "error")) == [
         (1, "https://atlas.example/arvia", 200, None),
         (2, "https://atlas.example/brem", None, "ConnectionError: no answer"),

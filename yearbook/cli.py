@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.catalog import all_jobs
 from yearbook.errors import LoadRefusedError, MissingColumnsError, MissingSettingError
 from yearbook.plans.crawl.fetching import crawl_countries, fetch_pages
-from yearbook.plans.intake.exchange import import_published_csv
+from yearbook.plans.intake.exchange import import_continents, import_published_csv
 from yearbook.plans.upkeep.deliveries import import_downloads
 from yearbook.plans.warehouse.load import WAREHOUSE_FOLDER, stored_warehouse
 from yearbook.plans.warehouse.publish import configured_database, publish_warehouse
@@ -26,7 +26,7 @@ from yearbook.sources.store import Store
 from yearbook.sources.web import UrlFetcher
 
 _JOB_OPTIONS = ("output", "strict", "latest_only", "cut")
-_IMPORTABLE = {table.name: table for table in (*feeds.FEEDS, feeds.CONTINENTS)}
+_FEEDS = {feed.name: feed for feed in feeds.FEEDS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -83,8 +83,11 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    table = _IMPORTABLE[args.table]
-    import_published_csv(spark, args.csv, table, args.input, args.multi_line, args.strict_years)
+    if args.table == feeds.CONTINENTS.name:
+        import_continents(spark, args.csv, args.input)
+    else:
+        feed = _FEEDS[args.table]
+        import_published_csv(spark, args.csv, feed, args.input, args.multi_line, args.strict_years)
 
 
 def _warehouse_store(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -160,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     crawl.set_defaults(handler=_crawl)
 
     load = commands.add_parser("import", parents=[inputs], help="append a CSV file to a table")
-    load.add_argument("table", choices=_IMPORTABLE)
+    load.add_argument("table", choices=[*_FEEDS, feeds.CONTINENTS.name])
     load.add_argument("csv", help="a file, or a folder of files with equal headers")
     load.add_argument(
         "--single-line",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from yearbook.operators.ordering import number_all_rows
 from yearbook.plans.crawl.extraction import unfetched_links
 from yearbook.plans.crawl.index import read_snapshot
+from yearbook.plans.crawl.site import Site
 from yearbook.plans.intake.current import is_good_response
 from yearbook.plans.intake.downloads import checked_records, indicator_rows
 from yearbook.sources import feeds
@@ -61,10 +62,12 @@ def crawl_countries(
 ) -> DataFrame:
     """Fetch the country pages that the index links to and that have no good response yet.
 
-    With ``refetch`` all linked pages are fetched, to pick up revised figures.
+    With ``refetch`` all linked pages are fetched, to pick up revised figures. A link that would
+    lead to another host is not followed.
     """
     links = read_snapshot(spark, data_dir)
     if feeds.COUNTRY_PAGES.exists(spark, data_dir) and not refetch:
         links = unfetched_links(links, feeds.COUNTRY_PAGES.read(spark, data_dir))
-    addresses = links.selectExpr("country_url AS url")
+    on_site = F.col("country_url").startswith(f"{Site.of(spark).origin}/")
+    addresses = links.where(on_site).selectExpr("country_url AS url")
     return fetch_pages(addresses, feeds.COUNTRY_PAGES, data_dir, fetcher)

@@ -9,9 +9,11 @@ from yearbook.catalog import job
 from yearbook.errors import require_columns
 from yearbook.functions import as_column
 from yearbook.functions.numbers import to_bigint, to_int, to_int_strict, to_number
+from yearbook.functions.text import normalize_key
+from yearbook.operators.integrity import check_primary_key
 from yearbook.sources import feeds
 from yearbook.sources.csv_files import scan_csv, write_csv
-from yearbook.sources.feeds import Table
+from yearbook.sources.feeds import Feed
 from yearbook.sources.store import Store
 
 # The columns of the physician export, in order, with the headers that its readers expect.
@@ -47,12 +49,12 @@ _TEXT_READERS = {"string": as_column, "int": to_int, "bigint": to_bigint, "doubl
 def import_published_csv(
     spark: SparkSession,
     path: str,
-    table: Table,
+    feed: Feed,
     data_dir: str,
     multi_line: bool = True,
     strict_years: bool = False,
 ) -> None:
-    """Append a publisher's CSV file to an input table, as rows fetched now.
+    """Append a publisher's CSV file to a feed, as rows fetched now.
 
     Columns are found under our names or the publisher's, and others are ignored. New ids follow the
     stored ones and the order of the records, so that a later record revises an earlier one. An
@@ -63,17 +65,31 @@ def import_published_csv(
         {header: ours for ours, header in PUBLISHED_HEADERS.items() if ours not in texts.columns}
     )
     made = {column: F.lit(None) for column in OPTIONAL_COLUMNS if column not in texts.columns}
-    if "row_id" in table.columns:
-        made["row_id"] = F.monotonically_increasing_id() + table.last_id(spark, data_dir) + 1
-        made["fetched_at"] = F.current_timestamp()
-    require_columns(texts, [column for column in table.columns if column not in made], path)
-    readers = {**_TEXT_READERS, "int": to_int_strict} if strict_years else _TEXT_READERS
+    made["row_id"] = F.monotonically_increasing_id() + feed.last_id(spark, data_dir) + 1
+    made["fetched_at"] = F.current_timestamp()
+    require_columns(texts, [column for column in feed.columns if column not in made], path)
+    if strict_years:
+        made[feed.year_column] = to_int_strict(feed.year_column)
 
     def value(column: str, data_type: str) -> Column:
-        read = made[column].cast(data_type) if column in made else readers[data_type](column)
+        read = made[column].cast(data_type) if column in made else _TEXT_READERS[data_type](column)
         return read.alias(column)
 
-    table.append(texts.select(*[value(*column) for column in table.columns.items()]), data_dir)
+    feed.append(texts.select(*[value(*column) for column in feed.columns.items()]), data_dir)
+
+
+def import_continents(spark: SparkSession, path: str, data_dir: str) -> None:
+    """Add a CSV file's countries to the continent lookup, unless one would get two continents."""
+    listed = scan_csv(spark, path, feeds.CONTINENTS.columns).dropna()
+    new = combined = listed.withColumn("country", normalize_key("country")).distinct()
+    if feeds.CONTINENTS.exists(spark, data_dir):
+        stored = feeds.CONTINENTS.read(spark, data_dir).select(*new.columns)
+        new = new.subtract(stored)
+        combined = stored.union(new)
+    contradicted = check_primary_key(combined, ["country"]).first()
+    if contradicted:
+        raise ValueError(f"{path} gives {contradicted.country!r} a second continent")
+    feeds.CONTINENTS.append(new, data_dir)
 
 
 def export_physicians(raw: DataFrame, store: Store) -> str:
