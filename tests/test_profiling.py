@@ -23,8 +23,8 @@ def test_summary_interpolates_its_quartiles(values):
 
 def test_deviation_of_large_close_values_is_precise(table):
     rows = table("team int, value double", [(1, 1e15 + n) for n in (1, 2, 3)] + [(2, 7.0)])
-    described = profiling.describe_numeric(rows, ["team"]).select("team", "std_dev")
-    assert as_tuples(described) == [(1, 1.0), (2, None)]
+    described = profiling.describe_numeric(rows.selectExpr("*", "1 AS row_count"), ["team"])
+    assert as_tuples(described.select("team", "std_dev")) == [(1, 1.0), (2, None)]
 
 
 def test_histogram_lists_empty_bins_and_widens_a_constant(values):

@@ -84,6 +84,11 @@ def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 
+def row_weight(weight: str | None) -> Column:
+    """How many rows a row stands for: what its column ``weight`` says, or 1 without one."""
+    return (F.col(weight) if weight else F.lit(1)).cast("bigint")
+
+
 def steady_sum(value: ColumnOrName) -> Column:
     """Aggregate: a sum, to twelve decimals, that does not depend on the order of the rows.
 

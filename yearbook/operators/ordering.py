@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearbook.functions.measures import row_weight
 from yearbook.operators.balance import heavy_group_rows, in_heavy_group
 from yearbook.operators.relational import join_null_safe
 from yearbook.sources.scratch import materialize
@@ -24,16 +25,17 @@ class Distribution:
     """The non-null values of a column, counted for a few groups and sorted across many tasks.
 
     The input is read once. ``values`` keeps the groups' distinct ``value``s with their
-    ``row_count``, for whatever else is to be learned from them.
+    ``row_count``, for whatever else is to be learned from them. A row counts ``weight`` times.
     """
 
-    def __init__(self, df: DataFrame, groups: Sequence[str], column: str) -> None:
-        cells = df.select(*groups, F.col(column).cast("double").alias("value"))
-        counted = cells.where("value IS NOT NULL").groupBy(*groups, "value").count()
+    def __init__(
+        self, df: DataFrame, groups: Sequence[str], column: str, weight: str | None = None
+    ) -> None:
+        value = F.col(column).cast("double").alias("value")
+        values = df.where(F.isnotnull(column)).groupBy(*groups, value)
+        counted = values.agg(F.sum(row_weight(weight)).alias("row_count"))
         self.groups = groups
-        self._sorted = _sort_into_ranges(
-            counted.withColumnRenamed("count", "row_count"), [*groups, "value"]
-        )
+        self._sorted = _sort_into_ranges(counted, [*groups, "value"])
         self.values = self._sorted.drop("_range", "_place")
 
     def quantiles(self, wanted: Mapping[str, float]) -> DataFrame:

@@ -19,8 +19,10 @@ FENCE_DISTANCE = 1.5
 class BoxPlot:
     """The box plots of a column for a few groups of any size, from one pass over the rows."""
 
-    def __init__(self, df: DataFrame, groups: Sequence[str], column: str) -> None:
-        distribution = Distribution(df, groups, column)
+    def __init__(
+        self, df: DataFrame, groups: Sequence[str], column: str, weight: str | None = None
+    ) -> None:
+        distribution = Distribution(df, groups, column, weight)
         quartiles = distribution.quantiles(QUARTILES)
         self.groups = groups
         self._marked = _mark(distribution.values, "value", quartiles, groups)

@@ -1,8 +1,9 @@
 """The numbers behind summary tables, histograms, density curves and heat maps.
 
-Most operators take long rows: some group columns and a double ``value``. `long_values` makes them
-from a wide table, so one narrow plan profiles any number of columns. Histograms and curves need the
-range first and read their input more than once, so materialize a costly one.
+Most operators take long rows: some group columns, a double ``value`` and the ``row_count`` of rows
+that hold it. `long_values` makes them from a wide table, so one narrow plan profiles any number of
+columns. Histograms and curves need the range first and read their input more than once, so
+materialize a costly one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions import quoted
+from yearbook.functions.measures import row_weight
 from yearbook.functions.text import is_blank
 from yearbook.operators.ordering import Distribution, by_group_size
 from yearbook.operators.relational import array_of, join_null_safe
@@ -28,10 +30,11 @@ NOISE = 1e-9
 _KERNEL_REACH = 13
 
 
-def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-null cells of numeric columns as rows of ``column_name`` and ``value``."""
-    doubles = df.selectExpr(*[f"double({quoted(c)}) AS {quoted(c)}" for c in columns])
-    return doubles.unpivot([], None, "column_name", "value").where("value IS NOT NULL")
+def long_values(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The non-null cells of numeric columns as ``column_name``, ``value`` and ``row_count``."""
+    doubles = [F.col(quoted(column)).cast("double") for column in columns]
+    cells = df.select(row_weight(weight).alias("row_count"), *doubles)
+    return cells.unpivot("row_count", None, "column_name", "value").where("value IS NOT NULL")
 
 
 def table_info(df: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def describe_numeric(values: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     The sums are taken around the median, which keeps the deviation of large, close values precise.
     """
-    distribution = Distribution(values, groups, "value")
+    distribution = Distribution(values, groups, "value", "row_count")
     quartiles = stage_as_table(distribution.quantiles(QUARTILES))
     centred = join_null_safe(distribution.values, quartiles, groups, "inner")
     sums = centred.groupBy(*quartiles.columns).agg(
@@ -82,13 +85,14 @@ def describe_numeric(values: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def value_counts(labels: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group and non-null ``label``: its ``row_count`` and its ``frequency_rank`` from 1."""
-    counts = labels.where("label IS NOT NULL").groupBy(*groups, "label").count()
-    counts = materialize(counts.withColumn("_rarity", -F.col("count")))
+    """Per group and non-null ``label``: the summed ``row_count`` and a ``frequency_rank``."""
+    counts = labels.where("label IS NOT NULL").groupBy(*groups, "label")
+    counts = counts.agg(F.expr("sum(row_count) AS row_count"))
+    counts = materialize(counts.withColumn("_rarity", -F.col("row_count")))
     ranked = by_group_size(
         counts, groups, lambda rows, ops: ops.number(rows, ["_rarity", "label"], "_rank")
     )
-    return ranked.selectExpr(*groups, "label", "count AS row_count", "int(_rank) AS frequency_rank")
+    return ranked.selectExpr(*groups, "label", "row_count", "int(_rank) AS frequency_rank")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,7 +145,7 @@ def histogram(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     counts = (
         values.join(F.broadcast(extents), "column_name")
         .groupBy("column_name", F.expr(position))
-        .agg(F.expr("count(*) AS row_count"))
+        .agg(F.expr("sum(row_count) AS row_count"))
     )
     every_bin = extents.selectExpr("*", "explode(sequence(1, bins)) AS bin")
     return every_bin.join(counts, ["column_name", "bin"], "left").selectExpr(
@@ -160,11 +164,15 @@ def density_curve(values: DataFrame, bins: Mapping[str, int], points: int = 200)
     value visits only the points that its kernel reaches, and these get fewer as the table grows.
     Columns without two different values give no curve.
     """
-    curves = _extents(values, bins).where("low < high")
-    curves = curves.selectExpr(
-        "*", f"(high - low) / {points - 1} AS step", "deviation * pow(size, -0.2D) AS bandwidth"
+    extents = _extents(values, bins).where("low < high")
+    spreads = values.join(F.broadcast(extents), "column_name").groupBy(*extents.columns)
+    curves = spreads.agg(F.expr("sum(row_count * pow(value - mean, 2)) AS squares")).selectExpr(
+        "*",
+        f"(high - low) / {points - 1} AS step",
+        "sqrt(squares / (size - 1)) * pow(size, -0.2D) AS bandwidth",
     )
-    distinct = values.groupBy("column_name", "value").agg(F.expr("count(*) AS copies"))
+    curves = materialize(curves)
+    distinct = values.groupBy("column_name", "value").agg(F.expr("sum(row_count) AS copies"))
     reach = f"{_KERNEL_REACH} * bandwidth"
     first = f"greatest(floor((value - low - {reach}) / step), 0)"
     last = f"least(ceil((value - low + {reach}) / step), {points - 1})"
@@ -193,8 +201,8 @@ def _extents(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         .agg(
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
-            F.expr("count(*) AS size"),
-            F.expr("stddev_samp(value) AS deviation"),
+            F.expr("sum(row_count) AS size"),
+            F.expr("sum(row_count * value) / sum(row_count) AS mean"),
         )
         .withColumn("bins", literal_map(bins, "string", "int")[F.col("column_name")])
     )

@@ -1,20 +1,23 @@
-"""The panel for taking means, in which repeated source rows are counted instead of multiplied.
+"""The panel for summaries, in which repeated source rows are counted instead of multiplied.
 
 The facts of a country-year are all combinations of its rows in the sources. Within them every value
 of an indicator comes equally often, so one row can stand for them all: it has each indicator's mean
 and their number as its weight. Repeats then collapse before the shuffle, however many there are.
+That is exact for the means of the indicators and for any statistic of the other columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.domain import CONFLICT_LEVELS, COUNTRY_YEAR, LOW_CONFLICT
 from yearbook.operators.panel import enrich_panel
 from yearbook.operators.relational import numeric_columns, union_all
+from yearbook.plans.intake.current import with_continent
+from yearbook.plans.warehouse.panel import panel_base, sources_for
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
 
@@ -30,6 +33,16 @@ def condensed_panel(base: DataFrame, sources: Mapping[Feed, DataFrame]) -> DataF
     return panel.fillna({"conflict_level": LOW_CONFLICT, "weight": 1.0})
 
 
+def read_condensed(spark: SparkSession, data_dir: str, continents: bool = False) -> DataFrame:
+    """The `condensed_panel` of the archived history, if wanted with each ``continent``."""
+    inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
+    base = panel_base(inputs[feeds.HISTORY])
+    sources = sources_for(base, inputs)
+    if continents:
+        base = with_continent(base, feeds.CONTINENTS.read(spark, data_dir))
+    return condensed_panel(base, sources)
+
+
 def _summarize(sources: Iterable[DataFrame]) -> DataFrame:
     """Per country-year and reported conflict level: the indicators' means and the ``weight``."""
     stacked = union_all(sources)

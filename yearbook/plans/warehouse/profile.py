@@ -1,4 +1,7 @@
-"""Exploring the star schema: summaries and the numbers behind its charts, over all rows."""
+"""Exploring the star schema: summaries and the numbers behind its charts, over all rows.
+
+A function that takes the name of a ``weight`` also works on a condensed panel.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.catalog import job
+from yearbook.functions.measures import row_weight
 from yearbook.operators import profiling
 from yearbook.operators.outliers import BoxPlot
 from yearbook.operators.relational import first_rows, numeric_columns, union_all
 from yearbook.plans.intake.current import with_continent
 from yearbook.plans.warehouse.build import build_fact, read_star, religion_dimension
+from yearbook.plans.warehouse.condensed import read_condensed
 from yearbook.plans.warehouse.panel import panel_base, read_panel
 from yearbook.plans.warehouse.schema import MEASURES, TABLES, Warehouse
 from yearbook.session import map_concurrently
@@ -43,26 +48,34 @@ def previews(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def category_counts(places: DataFrame, religions: DataFrame, facts: DataFrame) -> DataFrame:
+def category_counts(
+    places: DataFrame, religions: DataFrame, facts: DataFrame, weight: str | None = None
+) -> DataFrame:
     """Countries per continent, religions per class and facts per conflict level."""
-    categories = {"continent": places, "religion_class": religions, "conflict_level": facts}
-    labels = union_all(
-        table.selectExpr(f"'{column}' AS column_name", f"{column} AS label")
-        for column, table in categories.items()
-    )
-    return profiling.value_counts(labels, ["column_name"])
+
+    def labels(table: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+        counted = table.select(F.lit(column), column, row_weight(weight))
+        return counted.toDF("column_name", "label", "row_count")
+
+    categories = [
+        labels(places, "continent"),
+        labels(religions, "religion_class"),
+        labels(facts, "conflict_level", weight),
+    ]
+    return profiling.value_counts(union_all(categories), ["column_name"])
 
 
-def fact_histograms(facts: DataFrame) -> DataFrame:
+def fact_histograms(facts: DataFrame, weight: str | None = None) -> DataFrame:
     """Histograms of the facts' distinct ``year``s, and of their population and growth rate."""
     years = profiling.long_values(facts.select("year").distinct(), ["year"])
-    values = years.unionByName(profiling.long_values(facts, list(MEASURE_BINS)))
+    values = years.unionByName(profiling.long_values(facts, list(MEASURE_BINS), weight))
     return profiling.histogram(values, {"year": YEAR_BINS, **MEASURE_BINS})
 
 
-def fact_densities(facts: DataFrame) -> DataFrame:
+def fact_densities(facts: DataFrame, weight: str | None = None) -> DataFrame:
     """Density curves of the facts' population and growth rate, scaled to their histograms."""
-    return profiling.density_curve(profiling.long_values(facts, list(MEASURE_BINS)), MEASURE_BINS)
+    values = profiling.long_values(facts, list(MEASURE_BINS), weight)
+    return profiling.density_curve(values, MEASURE_BINS)
 
 
 def column_box_plots(table: DataFrame) -> BoxPlot:
@@ -83,7 +96,8 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows per continent, religion class and conflict level, most frequent first."""
     countries = panel_base(feeds.HISTORY.read(spark, data_dir)).select("country").distinct()
     places = with_continent(countries, feeds.CONTINENTS.read(spark, data_dir))
-    counts = category_counts(places, religion_dimension(spark), read_panel(spark, data_dir))
+    facts = read_condensed(spark, data_dir)
+    counts = category_counts(places, religion_dimension(spark), facts, "weight")
     return counts.orderBy("column_name", "frequency_rank")
 
 
@@ -96,19 +110,22 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the distinct years, and the facts' population and growth rate."""
-    return fact_histograms(materialize(read_panel(spark, data_dir).select("year", *MEASURE_BINS)))
+    facts = read_condensed(spark, data_dir).select("year", *MEASURE_BINS, "weight")
+    return fact_histograms(materialize(facts), "weight")
 
 
 @job
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give smooth curves of population and growth rate to lay over their histograms."""
-    return fact_densities(materialize(read_panel(spark, data_dir).select(*MEASURE_BINS)))
+    facts = read_condensed(spark, data_dir).select(*MEASURE_BINS, "weight")
+    return fact_densities(materialize(facts), "weight")
 
 
 @job
 def growth_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot of population growth for each conflict level."""
-    return BoxPlot(read_panel(spark, data_dir), ["conflict_level"], "growth_rate").stats()
+    facts = read_condensed(spark, data_dir)
+    return BoxPlot(facts, ["conflict_level"], "growth_rate", "weight").stats()
 
 
 @job

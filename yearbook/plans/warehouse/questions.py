@@ -13,13 +13,10 @@ from yearbook.catalog import job
 from yearbook.domain import CONFLICT_LEVELS, UNREPORTED_RELIGION_CLASS
 from yearbook.functions.measures import percent_of, rescale_unit
 from yearbook.operators.relational import grouped_mean, lookup, reindex_domain
-from yearbook.plans.intake.current import with_continent
 from yearbook.plans.warehouse.build import religion_dimension
-from yearbook.plans.warehouse.condensed import condensed_panel
+from yearbook.plans.warehouse.condensed import read_condensed
 from yearbook.plans.warehouse.load import load_archive
-from yearbook.plans.warehouse.panel import panel_base, sources_for
 from yearbook.plans.warehouse.views import run_sql
-from yearbook.sources import feeds
 from yearbook.sources.store import Store
 
 WEALTH_AND_HEALTH_QUESTION = """
@@ -72,25 +69,26 @@ def mortality_by_continent(facts: DataFrame, weight: str | None = None) -> DataF
 @job
 def indicators_by_religion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean GDP, life expectancy and mortality across classes of dominant religion."""
-    return means_by_religion(_read_condensed(spark, data_dir), "weight")
+    return means_by_religion(_with_class(read_condensed(spark, data_dir)), "weight")
 
 
 @job
 def urbanization_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the mean urban share over the years for each class of dominant religion."""
-    return urban_rate_by_year(_read_condensed(spark, data_dir), "weight")
+    return urban_rate_by_year(_with_class(read_condensed(spark, data_dir)), "weight")
 
 
 @job
 def conflict_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean population, urban population and GDP across the three conflict levels."""
-    return means_by_conflict_level(_read_condensed(spark, data_dir), "weight")
+    return means_by_conflict_level(read_condensed(spark, data_dir), "weight")
 
 
 @job
 def mortality_by_region_religion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean mortality by continent and class of dominant religion."""
-    return mortality_by_continent(_read_condensed(spark, data_dir, continents=True), "weight")
+    panel = read_condensed(spark, data_dir, continents=True)
+    return mortality_by_continent(_with_class(panel), "weight")
 
 
 @job
@@ -100,12 +98,6 @@ def wealth_and_health(spark: SparkSession, data_dir: str, output: str | None = N
     return run_sql(warehouse, WEALTH_AND_HEALTH_QUESTION)
 
 
-def _read_condensed(spark: SparkSession, data_dir: str, continents: bool = False) -> DataFrame:
-    """The archive's condensed panel with the ``religion_class`` and, if wanted, the continent."""
-    inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
-    base = panel_base(inputs[feeds.HISTORY])
-    sources = sources_for(base, inputs)
-    if continents:
-        base = with_continent(base, feeds.CONTINENTS.read(spark, data_dir))
+def _with_class(panel: DataFrame) -> DataFrame:
     unreported = {"religion_class": UNREPORTED_RELIGION_CLASS}
-    return lookup(condensed_panel(base, sources), "religion", religion_dimension(spark), unreported)
+    return lookup(panel, "religion", religion_dimension(panel.sparkSession), unreported)
