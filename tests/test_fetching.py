@@ -66,11 +66,9 @@ def test_every_wave_is_stored_as_it_ends(table, tmp_path, monkeypatch):
     monkeypatch.setattr(fetching, "SMALLEST_WAVE", 2)
     addresses = table("url string", zip("abc"))
     landed = fetch_pages(addresses, feeds.INDEX_PAGES, str(tmp_path), count_stored_files)
-    assert as_tuples(landed.selectExpr("page_id", "url", "html > 0")) == [
-        (1, "a", False),
-        (2, "b", False),
-        (3, "c", True),
-    ]
+    assert as_tuples(landed.select("url")) == [("a",), ("b",), ("c",)]
+    saw_files = landed.selectExpr("page_id", "html > 0")
+    assert as_tuples(saw_files) == [(1, False), (2, False), (3, True)]
 
 
 def test_a_second_crawl_fetches_only_what_the_first_one_lost(spark, table, tmp_path):
@@ -85,10 +83,11 @@ def test_a_second_crawl_fetches_only_what_the_first_one_lost(spark, table, tmp_p
     crawl_countries(spark, folder, unreliable)
     crawl_countries(spark, folder, lambda _: (200, COUNTRY))
     landed = crawl_countries(spark, folder, unreliable)
-    assert as_tuples(landed.select("page_id", "url", "status", "error")) == [
-        (1, "https://atlas.example/arvia", 200, None),
-        (2, "https://atlas.example/brem", None, "ConnectionError: no answer"),
-        (3, "https://atlas.example/brem", 200, None),
+    assert as_tuples(landed.select("page_id")) == [(1,), (2,), (3,)]
+    assert as_tuples(landed.selectExpr("page_id > 2", "url", "status", "error")) == [
+        (False, "https://atlas.example/arvia", 200, None),
+        (False, "https://atlas.example/brem", None, "ConnectionError: no answer"),
+        (True, "https://atlas.example/brem", 200, None),
     ]
     history = all_history(spark, folder).select("country", "year", "population")
     assert as_tuples(history) == [("Arvia", 2020, 1000), ("Brem", 2020, 1000)]

@@ -37,7 +37,9 @@ def fetch_pages(addresses: DataFrame, table: Table, data_dir: str, fetcher: Fetc
     """
     spark = addresses.sparkSession
     id_column, *_, text_column = table.columns
-    wanted = number_all_rows(addresses.select("url").dropna().distinct(), ["url"], "number")
+    # In the order of their hashes, the addresses of one host are spread over all waves.
+    hashed = addresses.select("url").dropna().distinct().withColumn("hash", F.xxhash64("url"))
+    wanted = number_all_rows(hashed, ["hash"], "number")
     last_id, total = table.last_id(spark, data_dir), wanted.count()
     wave_size = max(SMALLEST_WAVE, math.ceil(total / MOST_WAVES))
     for done in range(0, max(total, 1), wave_size):
