@@ -50,8 +50,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft.toString(), path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that was just written its final name, which nothing may have yet."""
+    system, location = _resolve(spark, new_path)
+    if system.exists(location) or not system.rename(_resolve(spark, path)[1], location):
+        raise FileExistsError(new_path)
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
