@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import math
 import string
-from collections import Counter
+from bisect import bisect
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ from yearbook.sources.literals import literal_table
 GAIN_THRESHOLDS = (1, 2, 3, 4, 5, 6)
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # A window alone is too short to be worth compressing, and its end would not be searched.
-_PADDING = b" " + bytes(24)
+_PADDING = b"\xff" * 24
 _SHORTEST_MATCH = 6
+_ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _STEM_BYTES = range(4, 11)
 # A stem tells if toxic texts have it this many times as often, at this log-likelihood ratio.
 _TELLING_RATIO = 16
@@ -61,7 +63,7 @@ class Dictionaries:
 
     def evidence(self, texts: Iterable[bytes]) -> np.ndarray:
         """A row per text: its number of windows, and how many and what share reach each gain."""
-        windows = [list(_windows(_words(text), self.window_words)) for text in texts]
+        windows = [_windows(_words(text), self.window_words) for text in texts]
         borders = running_total([len(own) for own in windows])
         flat = [window for own in windows for window in own]
         gains = _lengths(self.ordinary, flat) - _lengths(self.toxic, flat)
@@ -173,15 +175,14 @@ class _WordUsage:
         toxic_uses = (is_toxic & is_used)[self.text_of_use]
         ordinary_uses = (~is_toxic & is_used)[self.text_of_use]
         telling = self._telling(toxic_uses, ordinary_uses)[self.word_of_use]
-        toxic = _train(self._words_of(toxic_uses & telling), training.dictionary_bytes)
-        harmless = self._words_of(ordinary_uses)
-        alone = list(_windows(harmless, 1))
-        look_alikes = list(compress(harmless, _lengths(toxic, alone) < _lengths(b"", alone)))
-        ordinary = _train(look_alikes, training.dictionary_bytes)
-        return Dictionaries(toxic, ordinary, training.window_words)
+        toxic = self._words_of(toxic_uses & telling)
+        harmless = self._words_of(ordinary_uses & ~telling)
+        look_alikes = [_nearest(word, harmless) for word in toxic]
+        trained = (_train(words, training.dictionary_bytes) for words in (toxic, look_alikes))
+        return Dictionaries(*trained, training.window_words)
 
     def _words_of(self, uses: np.ndarray) -> list[bytes]:
-        return self.vocabulary.take(np.unique(self.word_of_use[uses])).to_pylist()
+        return self.vocabulary.take(np.unique(self.word_of_use[uses])).sort().to_pylist()
 
     def _telling(self, toxic_uses: np.ndarray, ordinary_uses: np.ndarray) -> np.ndarray:
         """For each word, whether one of its stems is in far more toxic texts than chance allows."""
@@ -207,15 +208,34 @@ def _words(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_AS_SPACE).split()
 
 
-def _windows(words: Sequence[bytes], width: int) -> Iterator[bytes]:
-    return (b" %b%b" % (b" ".join(words[i : i + width]), _PADDING) for i in range(0, len(words), width))
+def _windows(words: Sequence[bytes], width: int, padding: bytes = _PADDING) -> list[bytes]:
+    """The words in groups, with each byte replaced by a checksum of its word up to there.
+
+    This filter lets words match only from their start, so that a harmless word is not compressed
+    for sharing an ending with a toxic one.
+    """
+    data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
+    spaces = np.flatnonzero(data == ord(" ")).astype(np.uint32)
+    word_start = np.repeat(spaces, np.diff(spaces, append=len(data)))
+    terms = ((np.arange(len(data), dtype=np.uint32) - word_start << 8) + data) * _ODD_MULTIPLIER
+    sums = np.cumsum(terms ^ terms >> 15, dtype=np.uint32)
+    filtered = (np.square(sums - sums[word_start]) >> 24).astype(np.uint8).tobytes()
+    cuts = [*spaces[:-1:width].tolist(), len(data) - 1]
+    return [filtered[first : last + 1] + padding for first, last in pairwise(cuts)]
+
+
+def _nearest(word: bytes, ordered: Sequence[bytes]) -> bytes:
+    """The one of the sorted words that shares the longest beginning with this one."""
+    place = bisect(ordered, word)
+    neighbours = ordered[max(place - 1, 0) : place + 1]
+    return max(neighbours, key=lambda other: len(commonprefix([word, other])), default=b"")
 
 
 def _train(words: Sequence[bytes], size: int) -> bytes:
     """A dictionary of the words. The trainer wants many samples, so a short list is repeated."""
     if not words:
         return b""
-    samples = [b" %-6b \n" % word for word in sorted(words)] * (64 // len(words) + 2)
+    samples = _windows(words, 1, padding=b"\n") * (64 // len(words) + 2)
     return zstandard.train_dictionary(size, samples, k=256, d=6, split_point=1.0).as_bytes()
 
 
