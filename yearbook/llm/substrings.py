@@ -233,8 +233,7 @@ def _stream(
             if automaton is None:
                 packed = part["automaton"][0].as_py()
                 automaton = SuffixAutomaton.from_bytes(packed or everywhere.value[shard])
-                part = part[1:] if packed else part
-            for passages in small_batches([part]):
+            for passages in small_batches([part.filter(part["text"].is_valid())]):
                 yield _as_batch(list(_outcomes(passages, automaton, width)), _OUTCOMES)
 
 
