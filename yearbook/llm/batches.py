@@ -31,7 +31,8 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8, undecoded; ``bytes.split`` cuts them into their words."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    # For short strings this is many times faster than ``to_pylist``.
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

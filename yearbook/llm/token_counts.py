@@ -93,7 +93,7 @@ class PieceCounter:
         tails = pc.binary_replace_slice(distinct, 0, len(_SPACE_MARK.encode()), b"")
         is_whole = np.asarray(pc.is_in(tails, self.whole))
         lengths = np.ones(len(tails), np.int64)
-        lengths[~is_whole] = list(map(self._merged_length, tails.filter(~is_whole).to_pylist()))
+        lengths[~is_whole] = list(map(self._merged_length, as_bytes(tails.filter(~is_whole))))
         return tuple(np.diff(running_total(each[ids])[offsets]) for each in (lengths, is_whole))
 
     def _pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
