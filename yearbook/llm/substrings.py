@@ -107,7 +107,7 @@ def _repeated_spans(docs: DataFrame, width: int, sharding: Sharding) -> DataFram
 def _passages(pieces: DataFrame, width: int, anchor_words: int, sharding: Sharding) -> DataFrame:
     """The text around repeated anchors, with the ``owner``: the stretch where they first occur."""
     find = partial(_find_anchors, width=width, anchor_words=anchor_words)
-    anchors = pieces.mapInArrow(find, from_arrow_schema(_ANCHORS))
+    anchors = stage(pieces.mapInArrow(find, from_arrow_schema(_ANCHORS)))
     repeated = anchors.groupBy("anchor").agg(
         F.expr("min(struct(doc_key, start)) AS first"), F.expr("count(*) AS occurrences")
     )
@@ -119,7 +119,7 @@ def _passages(pieces: DataFrame, width: int, anchor_words: int, sharding: Shardi
         F.expr("first = struct(doc_key, start) AS is_first"),
     )
     routed = anchors.join(firsts, "anchor").groupBy("doc_key", "offset")
-    routes = routed.agg(F.sort_array(F.collect_set(route)).alias("routes"))
+    routes = stage(routed.agg(F.sort_array(F.collect_set(route)).alias("routes")))
     wanted = pieces.dropDuplicates(["doc_key", "offset"]).join(routes, ["doc_key", "offset"])
     cut = partial(_cut_passages, width=width)
     return stage(wanted.mapInArrow(cut, from_arrow_schema(_PASSAGES)))
