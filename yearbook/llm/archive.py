@@ -153,7 +153,7 @@ def _header(first_line: str, fields: Mapping[str, Column | str]) -> Column:
 
 def _record_id(page: str, date: str) -> Column:
     """A UUID of version 8, hashed from the page, its payload and the date."""
-    digest = F.sha2(F.to_json(F.struct(page, "digest", F.lit(date))), 256)
+    digest = F.sha2(F.to_json(F.struct(F.col(page).alias("page"), "digest", F.lit(date))), 256)
     groups = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
     return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
