@@ -35,9 +35,8 @@ from yearbook.llm.documents import (
 from yearbook.llm.templates import Templates
 
 _LONGS = pa.list_(pa.int64())
-_ITEMS = pa.schema(
-    {"form": pa.int64(), "item_id": pa.int64(), "hashes": _LONGS, "item_slots": _LONGS}
-)
+_SPELLING = {"lowered": pa.int32(), "item_id": pa.int64()}
+_ITEMS = pa.schema({**_SPELLING, "form": pa.int64(), "hashes": _LONGS, "item_slots": _LONGS})
 _WINDOWS = pa.schema(
     {"doc_key": pa.binary(), "position": pa.int64(), "hash": pa.int64(), "slots": _LONGS}
 )
@@ -53,6 +52,7 @@ class Matching:
     says too little to be looked for. In an alignment, the distinct values on either side must
     number at least ``min_consistency`` of their distinct pairings; 1 asks for a one-to-one
     renaming. The consistent windows must cover ``min_tokens`` of the item or ``min_coverage`` of it.
+    A copy without capitals has no names to check, and counts only by ``min_coverage``.
     """
 
     window: int = 8
@@ -76,7 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     scan = partial(_document_windows, widths=widths, known=known)
     hits = texts.mapInArrow(scan, from_arrow_schema(_WINDOWS)).join(items, "hash")
 
-    match = ["doc_key", "form", "item_id", "n_tokens", "width"]
+    match = ["doc_key", "form", "lowered", "item_id", "n_tokens", "width"]
     pairings = F.expr("filter(arrays_zip(item_slots, slots), pair -> pair.item_slots != 0)")
     alignments = hits.groupBy(*match, F.col("position") - F.col("item_position")).agg(
         F.collect_set("item_position").alias("starts"),
@@ -90,7 +90,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         F.expr("max(size(filter(pairs, pair -> pair.item_slots != pair.slots))) AS changed"),
     )
     coverage = F.col("covered") / F.col("n_tokens")
-    enough = (F.col("covered") >= matching.min_tokens) | (coverage >= matching.min_coverage)
+    is_long = F.expr(f"lowered = 0 AND covered >= {matching.min_tokens}")
+    enough = is_long | (coverage >= matching.min_coverage)
     best = matches.where(enough).groupBy("doc_key", "item_id").agg(
         F.max(coverage).alias("coverage"),
         F.max_by("changed", F.struct(coverage, "changed")).alias("changed_slots"),
@@ -128,16 +129,18 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of each distinct template. A copy in lower case has no names, so it is one too."""
-    spellings = F.explode(F.array(text_of(), F.lower(text_of()))).alias("text")
+    """The windows of each distinct ``form`` of the items, as written and ``lowered``."""
+    spellings = F.posexplode(F.array(text_of(), F.lower(text_of()))).alias("lowered", "text")
     texts = benchmark.select(F.col("item_id").cast("long"), spellings)
     forms = texts.mapInArrow(partial(_item_forms, matching=matching), from_arrow_schema(_ITEMS))
-    distinct = forms.groupBy("form").agg(F.expr("min(struct(item_id, hashes, item_slots)) AS item"))
+    first = F.min(F.struct(*_SPELLING, "hashes", "item_slots")).alias("item")
+    distinct = forms.groupBy("form").agg(first)
     width = "size(item.item_slots) - size(item.hashes) + 1"
     window = f"struct(hash, i AS item_position, slice(item.item_slots, i + 1, {width}) item_slots)"
     return stage(
         distinct.selectExpr(
             "form",
+            "item.lowered",
             "item.item_id",
             "size(item.item_slots) AS n_tokens",
             f"{width} AS width",
@@ -149,7 +152,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 def _item_forms(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         templates, rows = Templates.of(batch["text"]), []
-        for item_id, (first, end) in zip(batch["item_id"].to_pylist(), pairwise(templates.offsets)):
+        spellings = batch.select(list(_SPELLING)).to_pylist()
+        for spelling, (first, end) in zip(spellings, pairwise(templates.offsets)):
             if end - first < max(matching.min_item_tokens, 1):
                 continue
             item = Templates(templates.kinds[first:end], templates.values[first:end], [0])
@@ -158,7 +162,7 @@ def _item_forms(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterat
             slots[-1] = 0
             _, first_use, uses = np.unique(slots, return_index=True, return_inverse=True)
             form = xxhash.xxh3_64_intdigest(hashes.tobytes() + first_use[uses].tobytes()) - 2**63
-            rows.append(dict(zip(_ITEMS.names, (form, item_id, hashes, slots))))
+            rows.append({**spelling, "form": form, "hashes": hashes, "item_slots": slots})
         yield pa.RecordBatch.from_pylist(rows, _ITEMS)
 
 
