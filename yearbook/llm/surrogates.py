@@ -79,7 +79,7 @@ def replace_entities(
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``value``, and no two the same.
 
-    Listed given names trade places within their script and gender. All other surrogates are
+    All listed given names trade places within their script and gender. The other surrogates are
     invented, and none is a value that the corpus mentions. The smaller value wins a contested one.
     """
     swaps = literal_table(
