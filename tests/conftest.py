@@ -11,7 +11,6 @@ import pytest
 from tests.support.awkward import AWKWARD_SETTINGS, awkward_tables
 from tests.support.inputs import Inputs
 from yearbook.operators.balance import HEAVY_GROUP_SETTING
-from yearbook.operators.panel import SALT_FROM_BYTES_SETTING
 from yearbook.session import create_session, session_settings
 from yearbook.sources import feeds, filesystem
 from yearbook.sources.literals import literal_table
@@ -39,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def given(request) -> Inputs:
     """The tables under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Inputs(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 
@@ -89,7 +90,6 @@ def many_tasks(spark):
     """Make tiny inputs behave like large ones: heavy groups, no broadcasts, no merged tasks."""
     settings = {
         HEAVY_GROUP_SETTING: "10",
-        SALT_FROM_BYTES_SETTING: "0",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

@@ -11,14 +11,12 @@ import random
 from tests.support.inputs import moment
 from yearbook.domain import AGE_BANDS, RELIGIONS
 from yearbook.operators.balance import HEAVY_GROUP_SETTING
-from yearbook.operators.panel import SALT_FROM_BYTES_SETTING
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed, Table
 
 # With these tables, groups of a few rows count as heavy and the clock is far from UTC.
 AWKWARD_SETTINGS = {
     HEAVY_GROUP_SETTING: "12",
-    SALT_FROM_BYTES_SETTING: "0",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.awkward import AWKWARD_SETTINGS
 from tests.support.compare import assert_same_rows, plan_of
+from tests.support.plans import stored_plans
 from yearbook.catalog import all_jobs
 from yearbook.session import session_settings
 from yearbook.statements import has_statement
@@ -28,28 +29,30 @@ def outcomes(request, spark):
     def run(name, folder, session, settings):
         with session_settings(session, settings):
             result = all_jobs()[name](session, folder)
-            return Outcome(result.toArrow(), plan_of(result))
+            return Outcome(result.toArrow(), "".join([*plans[session], plan_of(result)]))
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            run,
-            case["name"],
-            request.getfixturevalue(case["tables"]).dir,
-            spark.newSession(),
-            AWKWARD_SETTINGS if case["tables"] == "awkward" else {},
-        )
-        for case in (item.callspec.params for item in selected)
-    }
-    pool.shutdown(cancel_futures=True)
+    with stored_plans() as plans:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                run,
+                case["name"],
+                request.getfixturevalue(case["tables"]).dir,
+                spark.newSession(),
+                AWKWARD_SETTINGS if case["tables"] == "awkward" else {},
+            )
+            for case in (item.callspec.params for item in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 @pytest.mark.parametrize("tables", ["given", "awkward"])
-def test_job_matches_its_statement(request, outcomes, tables, name):
-    expected = request.getfixturevalue(tables).stated(name)
-    assert_same_rows(outcomes[name, tables].result().rows, expected)
+def test_job_matches_its_statement_with_sound_plans(request, outcomes, tables, name):
+    rows, plan = outcomes[name, tables].result()
+    assert not [operator for operator in RUINOUS_OPERATORS if operator in plan]
+    assert_same_rows(rows, request.getfixturevalue(tables).stated(name))
 
 
 @pytest.mark.parametrize("name", all_jobs())

@@ -12,13 +12,14 @@ from tests.support import plain
 from tests.support.compare import as_tuples, plan_of
 from yearbook.functions.measures import percent_of
 from yearbook.operators import relational, revisions
-from yearbook.operators.balance import attach_aggregate
+from yearbook.operators.balance import HEAVY_GROUP_SETTING, attach_aggregate, heavy_groups
 from yearbook.operators.components import connected_components
 from yearbook.operators.integrity import flag_violations
 from yearbook.operators.ordering import AcrossTasks, InOneTask, by_group_size
-from yearbook.operators.panel import enrich_panel
+from yearbook.operators.panel import Panel, enrich_panel
 from yearbook.operators.similarity import near_matches
 from yearbook.operators.star import keys_first_seen
+from yearbook.session import session_settings
 from yearbook.sources.table_spec import TableSpec
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -110,10 +111,31 @@ def test_salted_panel_equals_plain_left_joins(table):
         for n, key in enumerate(keys["base"])
         for combination in itertools.product(*[matches(s, key) for s in ("a", "b", "summary")])
     ]
-    panel = enrich_panel(base, [a, b], ["key"], [summary])
+    panel = enrich_panel(base, [a, b, summary], ["key"])
     assert "_salt" in plan_of(panel)
     assert Counter(as_tuples(panel)) == Counter(expected)
 
+    weights = Counter()
+    for row in Panel(base, [a, b, summary], ["key"]).weighted({"b": -1}).dropna(subset="b").collect():
+        weights[row.b] += row.weight
+    assert weights == Counter(-1 if row[3] is None else row[3] for row in expected)
+
+
+@pytest.mark.parametrize("value", ["id", "0"], ids=["distinct", "equal"])
+def test_a_multiplied_key_is_spread_under_default_settings(spark, value):
+    session = spark.newSession()
+    base, *sources = (session.range(200).selectExpr("1 AS key", f"{value} AS {c}") for c in "abc")
+    panel = enrich_panel(base, sources, ["key"])
+    sizes = [size for _, size in panel.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200**3
+    assert max(sizes) < sum(sizes) / 2
+
+
+def test_no_heavy_group_is_left_out(spark):
+    rows = spark.range(24_000).selectExpr("id % 12000 AS team")
+    with session_settings(spark, {HEAVY_GROUP_SETTING: "1"}):
+        assert heavy_groups(rows, ["team"]).count() == 12_000
+
 
 def test_panel_spreads_a_key_that_a_source_repeats(table):
     source = table("key int, value int", [(1, n) for n in range(400)])
@@ -139,9 +161,9 @@ def test_components_follow_long_chains_and_hubs(table):
     assert as_tuples(connected_components(table("a int, b int", edges), "a", "b")) == expected
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_upsert_replaces_only_with_strictly_later_rows(table, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(revisions, "MOST_BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_upsert_replaces_only_with_strictly_later_rows(spark, table, broadcast_limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     schema = "key string, at int, value string"
     stored = table(f"{schema}, action string", [(k, 5, "old", "kept") for k in [*"abc", None]])
     incoming = table(schema, [("a", 4, "new"), ("b", 5, "new"), (None, 6, "new"), ("d", 1, "new")])

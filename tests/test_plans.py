@@ -3,10 +3,14 @@
 import re
 
 from tests.support.compare import plan_of
+from tests.support.plans import stored_plans
 from yearbook.plans.analysis.population import top_countries
 from yearbook.plans.crawl.history import resolve_history_headers
 from yearbook.plans.intake.cleaning import clean_mortality
+from yearbook.plans.upkeep.merges import merge_mortality_increment
+from yearbook.plans.warehouse.load import load_warehouse
 from yearbook.plans.warehouse.panel import current_panel, read_panel
+from yearbook.sources import feeds
 
 
 def test_mortality_is_filtered_and_pruned_in_the_scan(spark, given):
@@ -16,8 +20,10 @@ def test_mortality_is_filtered_and_pruned_in_the_scan(spark, given):
 
 
 def test_the_panel_scans_only_the_years_of_the_history_and_broadcasts_no_source(spark, given):
-    plan = plan_of(read_panel(spark, given.dir))
-    assert re.search(r"life_source.*PushedFilters: .*In\(year, ", plan)
+    with stored_plans() as stored:
+        plan = plan_of(read_panel(spark, given.dir))
+    (scan,) = re.findall(f"FileScan.*{feeds.LIFE_COLUMN}(?s:.*?)ReadSchema", "".join([*stored[spark], plan]))
+    assert re.search(r"PushedFilters: .*In\(year, ", scan)
     assert "Broadcast" not in plan
     assert plan.count("Exchange hashpartitioning(country") == 8
 
@@ -33,3 +39,15 @@ def test_rankings_are_cut_before_the_shuffle(spark, given):
 def test_pages_are_shuffled_and_parsed_once(spark, given):
     plan = plan_of(resolve_history_headers(spark, given.dir))
     assert (plan.count("Exchange"), plan.count("MapInArrow")) == (1, 1)
+
+
+def test_a_load_parses_the_exported_facts_once(spark, awkward):
+    with stored_plans() as stored:
+        load_warehouse(spark, awkward.dir)
+    assert len(re.findall("FileScan csv.*fact_population", "".join(stored[spark]))) == 1
+
+
+def test_a_merge_scans_each_delivery_once(spark, awkward):
+    with stored_plans() as stored:
+        merge_mortality_increment(spark, awkward.dir)
+    assert len(re.findall("FileScan.*country_name", "".join(stored[spark]))) == 2

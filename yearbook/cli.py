@@ -63,7 +63,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
-    register_views(_warehouse_store(spark, args).current(), args.database)
+    register_views(_warehouse_store(spark, args), args.database)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.sources.scratch import stage_as_table
+
 HEAVY_GROUP_SETTING = "spark.yearbook.heavyGroupRows"
 _DEFAULT_HEAVY_GROUP_ROWS = 100_000
-# A group that is not among this many of the largest holds too small a share of the rows to matter.
-_MOST_HEAVY_GROUPS = 10_000
-# A group's salts are recorded as the bits of a bigint.
-_SALTS = 64
+# Several salts of a key may hash to the same task, so each takes a fraction of what a task may get.
+SALTS_PER_TASK = 4
+_FEWEST_SALTS = 64
 _SMALL_SCAN_BYTES_PER_CORE = 16 << 20
 
 
@@ -21,17 +22,16 @@ def heavy_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_GROUP_SETTING, str(_DEFAULT_HEAVY_GROUP_ROWS)))
 
 
-def in_heavy_group(df: DataFrame, keys: Sequence[str], size: str = "count(*)") -> Column | None:
-    """A condition for the rows whose group is too large for one task; None if no group is.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    The aggregate ``size`` is taken per hash of the keys, which is cheap to shuffle. So the
-    condition may, very rarely, also hold for a light group, and no result must depend on it.
-    """
-    group_hash = F.xxhash64(*keys)
-    sizes = df.groupBy(group_hash.alias("hash")).agg(F.expr(size).alias("size"))
-    heavy = sizes.where(F.col("size") > heavy_group_rows(df.sparkSession))
-    heaviest = heavy.orderBy(F.desc("size"), "hash").head(_MOST_HEAVY_GROUPS)
-    return group_hash.isin([group["hash"] for group in heaviest]) if heaviest else None
+
+def heavy_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of all groups too large for one task; stored, so that joins know their true size."""
+    sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _size"))
+    heavy = sizes.where(F.col("_size") > heavy_group_rows(df.sparkSession))
+    return stage_as_table(heavy.drop("_size"))
 
 
 def attach_aggregate(
@@ -39,25 +39,26 @@ def attach_aggregate(
     keys: Sequence[str],
     aggregate: Column,
     spread_by: Sequence[str],
-    having: str | None = None,
+    over: DataFrame | None = None,
 ) -> DataFrame:
     """Give every row a named aggregate over its group, like a window but without gathering it.
 
     The rows are salted by the columns ``spread_by``, and a group's result is sent to just the salts
-    that its rows have: once for a single row, to all of them for a hot key. Adaptive execution can
-    split that join further, which it cannot do with a join on the very keys of an aggregation. The
-    aggregate is null where a key is null and for groups that fail the condition ``having``.
+    that its rows have: once for a single row, to every task for a hot key. Adaptive execution can
+    split that join further, which it cannot do with a join on the very keys of an aggregation.
+
+    The aggregate is null where a key is null. Given ``over``, it is taken over the rows with the
+    same keys in that table instead, and must ignore nulls.
     """
-    salted = df.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    groups = salted.groupBy(*keys).agg(
-        aggregate,
-        F.expr("bit_or(shiftleft(1L, _salt)) AS _used"),
-        F.expr("sequence(min(_salt), max(_salt)) AS _salt"),
-    )
-    copies = groups.withColumn("_salt", F.explode("_salt")).where("getbit(_used, _salt) = 1")
-    # Without a condition the copies are about as many as the rows, whatever Spark estimates.
-    copies = copies.where(having) if having else copies.hint("merge")
-    joined = salted.join(copies.drop("_used"), [*keys, "_salt"], "left")
+    salts = max(SALTS_PER_TASK * shuffle_partitions(df.sparkSession), _FEWEST_SALTS)
+    salted = df.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    members = salted
+    if over is not None:
+        members = salted.select(*keys, "_salt").unionByName(over, allowMissingColumns=True)
+    groups = members.groupBy(*keys).agg(aggregate, F.collect_set("_salt").alias("_salt"))
+    # The copies are about as many as the rows, whatever Spark estimates.
+    copies = groups.withColumn("_salt", F.explode("_salt")).hint("merge")
+    joined = salted.join(copies, [*keys, "_salt"], "left")
     return joined.select(*df.columns, joined.columns[-1])
 
 
@@ -67,6 +68,12 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows' `input_bytes` are within the session's limit for broadcasts."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread_small_scan(df: DataFrame, id_column: str) -> DataFrame:
     """Give every core a share of a table that is small on disk but costly per row.
 

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.operators.balance import attach_aggregate
+from yearbook.sources.scratch import stage_as_table
 from yearbook.sources.table_spec import TableSpec
 
 
@@ -52,12 +52,15 @@ def flag_violations(
 
     All rows that share a primary key break it, as nothing says which of them is right.
     ``parents`` holds the sound rows of the tables that the foreign keys point to.
+
+    The key columns are counted first and only the repeated keys are joined back, so the rows should
+    come from a stored table.
     """
     key = list(spec.primary_key)
     rules = {**check_not_null(key), **check_max_length(spec.max_lengths)}
 
-    repeats = F.expr("count(*) AS _repeats")
-    checked = attach_aggregate(rows, key, repeats, spread_by=rows.columns, having="_repeats > 1")
+    repeated = check_primary_key(rows, key).withColumnRenamed("row_count", "_repeats")
+    checked = rows.join(stage_as_table(repeated), key, "left")
     rules["primary_key"] = F.isnotnull("_repeats")
 
     for column, parent in spec.foreign_keys.items():

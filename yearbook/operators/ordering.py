@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.measures import row_weight
-from yearbook.operators.balance import heavy_group_rows, in_heavy_group
+from yearbook.operators.balance import heavy_group_rows, heavy_groups
 from yearbook.operators.relational import join_null_safe
-from yearbook.sources.scratch import materialize
+from yearbook.sources.scratch import materialize, stage_as_table
 
 
 class Distribution:
@@ -142,11 +142,12 @@ def by_group_size(
 
     The groups are counted first, so a costly input should be materialized.
     """
-    is_heavy = in_heavy_group(df, groups)
-    if is_heavy is None:
+    heavy = heavy_groups(df, groups)
+    if heavy.isEmpty():
         return work(df, InOneTask(groups))
-    light = work(df.where(~is_heavy), InOneTask(groups))
-    return light.unionByName(work(df.where(is_heavy), AcrossTasks(groups)))
+    light = work(join_null_safe(df, heavy, groups, "left_anti"), InOneTask(groups))
+    spread = work(join_null_safe(df, heavy, groups, "left_semi"), AcrossTasks(groups))
+    return light.unionByName(spread)
 
 
 def number_all_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -189,5 +190,5 @@ def _range_totals(rows: DataFrame, groups: Sequence[str], weight: str) -> DataFr
 
 
 def _join_ranges(rows: DataFrame, ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Sorting leaves fewer totals than there are groups and ranges, so they can be broadcast."""
-    return join_null_safe(rows, F.broadcast(ranges), [*groups, "_range"], "inner")
+    """The totals are stored, so that Spark broadcasts them for as long as their size allows."""
+    return join_null_safe(rows, stage_as_table(ranges), [*groups, "_range"], "inner")

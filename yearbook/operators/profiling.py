@@ -9,17 +9,17 @@ materialize a costly one.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions import quoted
 from yearbook.functions.measures import row_weight
 from yearbook.functions.text import is_blank
 from yearbook.operators.ordering import Distribution, by_group_size
-from yearbook.operators.relational import array_of, join_null_safe
+from yearbook.operators.relational import join_null_safe, union_all
 from yearbook.sources.literals import literal_map
 from yearbook.sources.scratch import materialize, stage_as_table
 
@@ -37,16 +37,21 @@ def long_values(df: DataFrame, columns: Sequence[str], weight: str | None = None
     return cells.unpivot("row_count", None, "column_name", "value").where("value IS NOT NULL")
 
 
-def table_info(df: DataFrame) -> DataFrame:
-    """Per column, from one pass: its type and its counts of rows, values, nulls and blank texts."""
-    names, types = zip(*df.dtypes)
-    blanks = [
-        F.count_if(is_blank(F.col(quoted(name)))) if data_type == "string" else F.lit(0)
-        for name, data_type in df.dtypes
-    ]
+def table_info(df: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per column, from one pass: its type and its counts of rows, values, nulls and blank texts.
+
+    Column ``weight``, if named, says how many rows each row stands for.
+    """
+    names, types = zip(*(column for column in df.dtypes if column[0] != weight))
+
+    def count(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, row_weight(weight))))
+
+    cells = [F.col(quoted(name)) for name in names]
+    blanks = [count(is_blank(c)) if kind == "string" else F.lit(0) for c, kind in zip(cells, types)]
     totals = df.agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"array({', '.join(f'count({quoted(name)})' for name in names)}) AS filled"),
+        count(F.lit(True)).alias("row_count"),
+        F.array(*(count(cell.isNotNull()) for cell in cells)).alias("filled"),
         F.array(*blanks).alias("blanks"),
     )
     return totals.selectExpr("*", "posexplode(filled) AS (position, non_null_count)").select(
@@ -95,30 +100,40 @@ def value_counts(labels: DataFrame, groups: Sequence[str]) -> DataFrame:
     return ranked.selectExpr(*groups, "label", "row_count", "int(_rank) AS frequency_rank")
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(
+    df: DataFrame, columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Pearson's correlation for every ordered pair of columns, over the rows that have both.
 
     It is null for a pair with fewer than two such rows, or if either column is constant on them.
+    A row may stand for ``weight`` rows in which the columns vary independently; it then holds their
+    means, and ``<column>_variance`` for those that do vary.
+
+    Rows with the same gaps are summed together, and each pair merges the few sums that concern it.
+    The rows are read twice, so store costly ones.
     """
-    pairs = combinations_with_replacement(range(len(columns)), 2)
-    each_pair = f"inline(array({', '.join(f'({a}, {b})' for a, b in pairs)})) AS (a, b)"
-    # One row of nulls makes every pair appear, even if the table is empty.
-    nulls = df.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("array<double>"))
-    cells = df.select(array_of(columns, "double").alias("cells")).union(nulls)
-    paired = cells.selectExpr("cells", each_pair).selectExpr(
-        "a",
-        "b",
-        "IF(cells[b] IS NULL, NULL, cells[a]) AS x",
-        "IF(cells[a] IS NULL, NULL, cells[b]) AS y",
-    )
-    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    triangle = paired.groupBy("a", "b").agg(
-        F.expr("count(x) AS pair_count"),
-        F.when(
-            F.expr("min(x) < max(x) AND min(y) < max(y)"),
-            F.expr(f"IF(a = b, 1D, IF(abs({pearson}) > 1, sign({pearson}), {pearson}))"),
-        ).alias("correlation"),
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    each_pair = ", ".join(f"({number}, {a}, {b})" for number, (a, b) in enumerate(pairs))
+    # A pattern without any values makes every pair appear, even if the table is empty.
+    patterns = union_all([_moments(df, columns, pairs, weight), df.sparkSession.range(1, 2, 1, 1)])
+    parts = patterns.selectExpr("*", f"inline(array({each_pair})) AS (number, a, b)").withColumn(
+        "size", F.expr("IF(means[a] IS NULL OR means[b] IS NULL, NULL, size)")
+    )
+    for side in "ab":
+        mean = F.expr(f"means[{side}]")
+        total, size = (F.sum(c).over(Window.partitionBy("a", "b")) for c in (mean * parts.size, "size"))
+        parts = parts.withColumn(f"shift_{side}", mean - total / size)
+    sums = parts.groupBy("a", "b").agg(
+        F.expr("coalesce(sum(size), 0) AS pair_count"),
+        F.expr("sum(products[number] + size * shift_a * shift_b) AS together"),
+        *(F.expr(f"sqrt(sum(squares[{s}] + size * pow(shift_{s}, 2))) AS alone_{s}") for s in "ab"),
+        *(
+            F.expr(f"min(IF(size > 0, lows[{s}], NULL)) < max(IF(size > 0, highs[{s}], NULL)) v_{s}")
+            for s in "ab"
+        ),
     )
+    pearson = "greatest(least(try_divide(together, alone_a * alone_b), 1), -1)"
+    triangle = sums.selectExpr("*", f"IF(v_a AND v_b, IF(a = b, 1, {pearson}), NULL) AS correlation")
     names = F.lit(list(columns))
     return triangle.selectExpr("*", "explode(array_distinct(array(a, b))) AS first").select(
         F.get(names, "first").alias("measure_a"),
@@ -193,6 +208,36 @@ def density_curve(values: DataFrame, bins: Mapping[str, int], points: int = 200)
     )
 
 
+def _moments(
+    df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]], weight: str | None
+) -> DataFrame:
+    """Per pattern of nulls: its size, the columns' means and ranges, and their centred sums."""
+    cells = [f"double({quoted(column)})" for column in columns]
+    variances = [quoted(v) if (v := f"{column}_variance") in df.columns else 0 for column in columns]
+
+    def array(name: str, items: Iterable[str]) -> Column:
+        return F.expr(f"array({', '.join(items)}) AS {name}")
+
+    gaps = F.expr(f"concat({', '.join(f'string(int(isnull({cell})))' for cell in cells)})")
+    rows = df.withColumns({"_gaps": gaps, "_rows": row_weight(weight)})
+    centres = stage_as_table(
+        rows.groupBy("_gaps").agg(
+            F.expr("sum(_rows) AS size"),
+            array("means", (f"sum(_rows * {cell}) / sum(_rows)" for cell in cells)),
+            array("lows", (f"min({cell})" for cell in cells)),
+            array("highs", (f"max({cell})" for cell in cells)),
+        )
+    )
+    offsets = rows.join(centres.select("_gaps", "means"), "_gaps").selectExpr(
+        "*", *(f"{cell} - means[{i}] AS _{i}" for i, cell in enumerate(cells))
+    )
+    sums = offsets.groupBy("_gaps").agg(
+        array("squares", (f"sum(_rows * (_{i} * _{i} + {v}))" for i, v in enumerate(variances))),
+        array("products", (f"sum(_rows * _{a} * _{b})" for a, b in pairs)),
+    )
+    return sums.join(centres, "_gaps")
+
+
 def _extents(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """The range and spread of the columns in ``bins``: one row each, so safe to broadcast."""
     return (

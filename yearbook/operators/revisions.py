@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions import quoted
+from yearbook.operators.balance import fits_broadcast
 from yearbook.operators.relational import join_null_safe
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
-MOST_BROADCAST_KEYS = 250_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -55,12 +55,12 @@ def upsert(
     one more column, ``action``. It becomes 'updated' or 'inserted' where an incoming row wins, and
     stays as it is elsewhere.
 
-    The incoming rows are counted first. If they are few, the stored rows that they do not concern
-    pass through without a shuffle.
+    The incoming rows should come from a stored table. If its size lets Spark broadcast their keys,
+    the stored rows that they do not concern pass through without a shuffle.
     """
-    if incoming.count() > MOST_BROADCAST_KEYS:
+    if not fits_broadcast(incoming):
         return _merge(stored, incoming, keys, newer_by)
-    incoming_keys = F.broadcast(incoming.select(*keys))
+    incoming_keys = incoming.select(*keys)
     concerned = join_null_safe(stored, incoming_keys, keys, "left_semi")
     others = join_null_safe(stored, incoming_keys, keys, "left_anti")
     return others.unionByName(_merge(concerned, incoming, keys, newer_by))

@@ -11,7 +11,7 @@ from yearbook.functions.measures import percent_of
 from yearbook.operators.relational import array_of
 from yearbook.operators.series import with_previous
 from yearbook.plans.intake.current import read_current, read_largest_religion, with_continent
-from yearbook.plans.intake.religion import adherents, religion_class_at
+from yearbook.plans.intake.religion import adherents, class_of
 from yearbook.sources import feeds
 
 
@@ -35,7 +35,7 @@ def class_changes(largest: DataFrame) -> DataFrame:
 
     Rows that count nobody say nothing about the dominant faith and are passed over.
     """
-    classed = largest.where("adherents > 0").withColumn("class", religion_class_at("ordinal"))
+    classed = largest.where("adherents > 0").withColumn("class", class_of("religion"))
     changes = with_previous(classed, "country", "class").where("class != previous_class")
     return changes.selectExpr(
         *COUNTRY_YEAR, "class AS religion_class", "previous_year", "previous_class"

@@ -17,7 +17,7 @@ from yearbook.functions.numbers import finite, to_number
 from yearbook.operators.relational import few_distinct_values, lookup
 from yearbook.operators.revisions import latest_per_category, latest_per_key
 from yearbook.plans.intake.cleaning import covers_whole_country, total_conflict_deaths
-from yearbook.plans.intake.religion import with_largest_count
+from yearbook.plans.intake.religion import religion_at, with_largest_count
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
 
@@ -122,9 +122,10 @@ def read_conflict_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_largest_religion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``adherents`` and the ``ordinal`` of each current row's largest religion."""
-    rows = with_largest_count(feeds.RELIGION.read(spark, data_dir))
-    return current_rows(rows, feeds.RELIGION, "adherents", "ordinal").drop(*ROW_RECENCY)
+    """Each current row's largest ``religion`` and its ``adherents``."""
+    raw = feeds.RELIGION.read(spark, data_dir)
+    rows = current_rows(with_largest_count(raw), feeds.RELIGION, "adherents", "ordinal")
+    return rows.select(*COUNTRY_YEAR, "adherents", religion_at(raw, "ordinal").alias("religion"))
 
 
 def read_years(spark: SparkSession, data_dir: str, feed: Feed) -> list[int] | None:

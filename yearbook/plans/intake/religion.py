@@ -12,6 +12,7 @@ from yearbook.functions.numbers import to_number
 from yearbook.operators.balance import attach_aggregate
 from yearbook.operators.relational import array_of, group_argmax, unpivot_counts
 from yearbook.sources import feeds
+from yearbook.sources.literals import literal_map
 
 
 def adherents(cell: Column) -> Column:
@@ -20,14 +21,20 @@ def adherents(cell: Column) -> Column:
     return F.coalesce(F.when(cell != "0", to_number(cell)), F.lit(0.0))
 
 
-def religion_at(ordinal: ColumnOrName) -> Column:
-    """The name of the count column at a position, counted from 1."""
-    return F.try_element_at(F.lit(RELIGIONS), ordinal)
+def count_columns(wide: DataFrame) -> list[str]:
+    """The religions in the order of the table's columns, which numbers them and breaks ties."""
+    checked = feeds.RELIGION.checked(wide, *RELIGIONS)
+    return [column for column in checked.columns if column in RELIGION_CLASSES]
 
 
-def religion_class_at(ordinal: ColumnOrName) -> Column:
-    """The class of the count column at a position, counted from 1."""
-    return F.try_element_at(F.lit(list(RELIGION_CLASSES.values())), ordinal)
+def religion_at(wide: DataFrame, ordinal: ColumnOrName) -> Column:
+    """The name of the table's count column at a position, counted from 1."""
+    return F.try_element_at(F.lit(count_columns(wide)), ordinal)
+
+
+def class_of(religion: str) -> Column:
+    """The class of the religion that a column names."""
+    return literal_map(RELIGION_CLASSES, "string", "string")[F.col(religion)]
 
 
 def with_largest_count(wide: DataFrame) -> DataFrame:
@@ -36,8 +43,7 @@ def with_largest_count(wide: DataFrame) -> DataFrame:
     Family totals compete with their branches, so a branch wins only if it is the whole family. A
     row has few different texts, and only these are parsed.
     """
-    wide = feeds.RELIGION.checked(wide, *RELIGIONS)
-    cells = wide.withColumn("cells", array_of(RELIGIONS, "string", null_as="'0'"))
+    cells = wide.withColumn("cells", array_of(count_columns(wide), "string", null_as="'0'"))
     texts = cells.withColumn("texts", F.array_distinct("cells"))
     return texts.withColumn("counts", F.transform("texts", adherents)).selectExpr(
         "* EXCEPT (cells, texts, counts)",
@@ -53,21 +59,22 @@ def religion_winners(raw: DataFrame) -> DataFrame:
     counts are never shuffled.
     """
     rows = with_largest_count(raw).where("state IS NOT NULL AND year IS NOT NULL")
-    return rows.groupBy("state", "year").agg(_dominant_religion())
+    return rows.groupBy("state", "year").agg(_dominant_religion(raw))
 
 
 def long_religion(raw: DataFrame) -> DataFrame:
     """One row per wide row and count column, with its class and the country-year's winner."""
-    rows = with_largest_count(raw)
-    marked = attach_aggregate(rows, ["state", "year"], _dominant_religion(), spread_by=["row_id"])
+    religions, rows = count_columns(raw), with_largest_count(raw)
+    marked = attach_aggregate(rows, ["state", "year"], _dominant_religion(raw), ["row_id"])
+    classes = F.lit([RELIGION_CLASSES[religion] for religion in religions])
     ids = ["row_id", "state", "year", "dominant_religion"]
-    return unpivot_counts(marked, ids, RELIGIONS, read=adherents).select(
+    return unpivot_counts(marked, ids, religions, read=adherents).select(
         "row_id",
         F.col("name").alias("religion"),
         "state",
         "year",
         F.col("value").alias("adherents"),
-        religion_class_at("ordinal").alias("religion_class"),
+        F.try_element_at(classes, "ordinal").alias("religion_class"),
         "dominant_religion",
     )
 
@@ -78,6 +85,6 @@ def dominant_religion(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_religion(feeds.RELIGION.read(spark, data_dir))
 
 
-def _dominant_religion() -> Column:
+def _dominant_religion(raw: DataFrame) -> Column:
     winner = group_argmax("ordinal", value="adherents", order="ordinal")
-    return religion_at(winner).alias("dominant_religion")
+    return religion_at(raw, winner).alias("dominant_religion")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,29 +14,51 @@ from yearbook.operators import integrity
 from yearbook.operators.relational import union_all
 from yearbook.plans.intake.current import keyed_rows
 from yearbook.plans.quality.stacking import per_feed
-from yearbook.plans.warehouse.build import read_star
+from yearbook.plans.warehouse.build import Star, read_star, religion_dimension
 from yearbook.plans.warehouse.panel import stacked_sources
-from yearbook.plans.warehouse.schema import DIMENSIONS, FACT, MAX_NAME_LENGTH, Warehouse
+from yearbook.plans.warehouse.schema import DIMENSIONS, FACT, MAX_NAME_LENGTH, MEASURES
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
 
 
-def repeated_fact_keys(fact: DataFrame) -> DataFrame:
-    """The keys that several facts share; ``distinct_rows`` is 1 if these are plain repeats."""
-    variants = fact.groupBy(*FACT.columns).agg(F.expr("count(*) AS copies"))
-    keys = variants.groupBy(*FACT.primary_key).agg(
-        F.expr("sum(copies) AS row_count"), F.expr("count(*) AS distinct_rows")
+def repeated_fact_keys(star: Star) -> DataFrame:
+    """The keys that several facts share; ``distinct_rows`` is 1 if these are plain repeats.
+
+    A key's facts are all combinations of its input rows, so both counts are products.
+    """
+    panel = star.panel()
+    rows = panel.rows.drop("_row")
+    variants = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+    measured = [index for index, own in enumerate(panel.own_columns) if MEASURES.keys() & own]
+
+    def product(total: str) -> str:
+        return " * ".join(f"greatest({total} FILTER (WHERE _input = {i}), 1)" for i in measured)
+
+    keys = variants.groupBy(*COUNTRY_YEAR).agg(
+        F.expr("max(time_id) AS time_id"),
+        F.expr("max(place_id) AS place_id"),
+        F.expr("collect_set(religion_id) AS religions"),
+        F.expr("collect_list(nvl2(conflict_level, (conflict_level, copies), NULL)) AS levels"),
+        F.expr(f"{product('sum(copies)')} AS row_count"),
+        F.expr(f"{product('count(*)')} AS distinct_rows"),
+    )
+    return (
+        keys.selectExpr("*", "inline_outer(levels)")
+        .withColumn("row_count", F.expr("row_count * coalesce(copies, 1)"))
+        .where("time_id IS NOT NULL AND row_count > 1")
+        .selectExpr("*", "explode_outer(religions) AS religion_id")
+        .fillna(star.defaults)
+        .select(*FACT.primary_key, "row_count", "distinct_rows")
     )
-    return keys.where("row_count > 1")
 
 
-def require_unique_ids(warehouse: Warehouse) -> None:
+def require_unique_ids(dimensions: Sequence[DataFrame]) -> None:
     """Fail if a dimension has an id twice, since a fact's key then names no single member."""
     repeated = union_all(
         integrity.check_primary_key(members, spec.primary_key).selectExpr(
             f"'{spec.name}' AS table_name", f"{spec.primary_key[0]} AS id"
         )
-        for spec, members in zip(DIMENSIONS, warehouse)
+        for spec, members in zip(DIMENSIONS, dimensions)
     )
     example = repeated.first()
     if example:
@@ -72,9 +96,9 @@ def incomplete_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 @job
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact keys that occur more than once, having checked the dimensions' own ids."""
-    warehouse = read_star(spark, data_dir)
-    require_unique_ids(warehouse)
-    return repeated_fact_keys(warehouse.fact_population)
+    star = read_star(spark, data_dir)
+    require_unique_ids([star.years, star.places, religion_dimension(star.inputs[feeds.RELIGION])])
+    return repeated_fact_keys(star)
 
 
 @job

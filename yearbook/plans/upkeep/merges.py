@@ -28,7 +28,7 @@ from yearbook.plans.intake.downloads import checked_records, latest_figures
 from yearbook.plans.warehouse.build import place_dimension, place_keys
 from yearbook.plans.warehouse.schema import DIM_PLACE
 from yearbook.sources import feeds
-from yearbook.sources.scratch import materialize
+from yearbook.sources.scratch import stage_as_table
 from yearbook.sources.store import Store
 from yearbook.sources.stored_tables import PartitionedTable
 
@@ -48,7 +48,7 @@ def merge_by_year(
     table = PartitionedTable(store, "year")
     if not store.is_published():
         table.write(starting.withColumn("action", F.lit(KEPT)))
-    table.merge(incoming, lambda stored, new: upsert(stored, new, keys, newer_by))
+    table.merge(stage_as_table(incoming), lambda stored, new: upsert(stored, new, keys, newer_by))
     return table.read()
 
 
@@ -77,7 +77,7 @@ def upsert_history(spark: SparkSession, data_dir: str, output: str | None = None
     return merge_by_year(
         Store(spark, output),
         current.read_history(spark, data_dir, *HISTORY_FIGURES),
-        materialize(incoming.select(*COUNTRY_YEAR, *HISTORY_FIGURES)),
+        incoming.select(*COUNTRY_YEAR, *HISTORY_FIGURES),
         keys=COUNTRY_YEAR,
     )
 
@@ -95,7 +95,7 @@ def merge_gdp_downloads(spark: SparkSession, data_dir: str, output: str | None =
     return merge_by_year(
         Store(spark, output),
         starting.select(*columns),
-        materialize(incoming.select(*columns)),
+        incoming.select(*columns),
         keys=COUNTRY_YEAR,
         newer_by=["fetched_at"],
     )

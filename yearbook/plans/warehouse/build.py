@@ -12,11 +12,13 @@ from yearbook.catalog import job
 from yearbook.errors import require_columns
 from yearbook.functions.measures import decade
 from yearbook.functions.text import normalize_key
+from yearbook.operators.panel import Panel
 from yearbook.operators.relational import union_all
 from yearbook.operators.star import keys_first_seen, keys_sorted, resolve_keys
 from yearbook.plans.intake.cleaning import undated_rows
 from yearbook.plans.intake.current import current_feed, with_continent
-from yearbook.plans.warehouse.panel import Inputs, panel_base, sources_for, with_indicators
+from yearbook.plans.intake.religion import count_columns
+from yearbook.plans.warehouse.panel import Inputs, panel_base, sources_for
 from yearbook.plans.warehouse.schema import (
     DIM_PLACE,
     DIM_RELIGION,
@@ -29,8 +31,8 @@ from yearbook.plans.warehouse.schema import (
 from yearbook.session import map_concurrently
 from yearbook.sources import feeds
 from yearbook.sources.csv_files import scan_csv, write_csv
-from yearbook.sources.feeds import Feed
-from yearbook.sources.literals import literal_table
+from yearbook.sources.feeds import Feed, Table
+from yearbook.sources.literals import literal_map, literal_table
 from yearbook.sources.scratch import stage_as_table
 from yearbook.sources.store import Store, Version
 
@@ -56,39 +58,65 @@ def place_dimension(places: DataFrame, continents: DataFrame) -> DataFrame:
     return with_continent(places, continents).select(*DIM_PLACE.columns)
 
 
-def religion_dimension(spark: SparkSession) -> DataFrame:
-    """Every religion that the source counts, in column order, and last the unreported one."""
-    classes = {
-        **domain.RELIGION_CLASSES,
-        domain.UNREPORTED_RELIGION: domain.UNREPORTED_RELIGION_CLASS,
-    }
-    members = [(number, *member) for number, member in enumerate(classes.items(), start=1)]
-    return literal_table(spark, members, "religion_id int, religion string, religion_class string")
+def religion_ids(religion_source: DataFrame) -> dict[str, int]:
+    """Every religion that the source counts, numbered in column order, and last the unreported."""
+    members = [*count_columns(religion_source), domain.UNREPORTED_RELIGION]
+    return {religion: number for number, religion in enumerate(members, start=1)}
 
 
-def fact_of(history: DataFrame, inputs: Inputs, places: DataFrame) -> DataFrame:
-    """The panel with keys in place of its years, countries and religions."""
-    base = panel_base(history)
-    placed = resolve_keys(base, [as_dimension(DIM_PLACE, places)])
-    panel = with_indicators(placed, sources_for(base, inputs))
-    years, religions = time_dimension(history), religion_dimension(history.sparkSession)
-    dimensions = [as_dimension(DIM_TIME, years), as_dimension(DIM_RELIGION, religions)]
-    named = panel.fillna({"religion": domain.UNREPORTED_RELIGION})
-    return resolve_keys(named, dimensions).select(*FACT.columns)
+def religion_dimension(religion_source: DataFrame) -> DataFrame:
+    """The `religion_ids` with their classes."""
+    members = [
+        (number, religion, domain.RELIGION_CLASSES.get(religion, domain.UNREPORTED_RELIGION_CLASS))
+        for religion, number in religion_ids(religion_source).items()
+    ]
+    schema = "religion_id int, religion string, religion_class string"
+    return literal_table(religion_source.sparkSession, members, schema)
 
 
-def star_of(history: DataFrame, inputs: Inputs, order: Sequence[str] = ARCHIVE_ORDER) -> Warehouse:
-    """The four tables for a history, the seven sources and the continent lookup.
+class Star:
+    """The star schema of a history, the seven sources and the continent lookup.
 
     The panel only adds columns to history rows, so the dimensions come from the history alone.
     """
-    places = place_keys(history, order)
-    return Warehouse(
-        dim_time=time_dimension(history),
-        dim_place=place_dimension(places, inputs[feeds.CONTINENTS]),
-        dim_religion=religion_dimension(history.sparkSession),
-        fact_population=fact_of(history, inputs, places),
-    )
+
+    def __init__(
+        self, history: DataFrame, inputs: Inputs, order: Sequence[str] = ARCHIVE_ORDER
+    ) -> None:
+        self.history, self.inputs = history, inputs
+        self.years, self.places = time_dimension(history), place_keys(history, order)
+        self.religions = religion_ids(inputs[feeds.RELIGION])
+        # What a fact has where a source has no match.
+        self.defaults = {
+            "religion_id": self.religions[domain.UNREPORTED_RELIGION],
+            "conflict_level": domain.LOW_CONFLICT,
+        }
+
+    def dimensions(self) -> list[DataFrame]:
+        """The members of time, place and religion."""
+        places = place_dimension(self.places, self.inputs[feeds.CONTINENTS])
+        return [self.years, places, religion_dimension(self.inputs[feeds.RELIGION])]
+
+    def keep_latest(self, current_history: DataFrame) -> None:
+        """Take the facts from these history rows and the sources' latest revisions; keys stay."""
+        self.history = stage_as_table(current_history)
+        sources = {feed: self.inputs[feed] for feed in feeds.SOURCES}
+        self.inputs = {**self.inputs, **latest_revisions(current_history.sparkSession, sources)}
+
+    def panel(self) -> Panel:
+        """The facts before they are multiplied out, with keys beside their names."""
+        base = panel_base(self.history)
+        sources = sources_for(base, self.inputs)
+        religion_id = literal_map(self.religions, "string", "int")[F.col("dominant_religion")]
+        sources[feeds.RELIGION] = sources[feeds.RELIGION].select(
+            *domain.COUNTRY_YEAR, religion_id.alias("religion_id")
+        )
+        keys = [as_dimension(DIM_TIME, self.years), as_dimension(DIM_PLACE, self.places)]
+        return Panel(resolve_keys(base, keys), list(sources.values()), domain.COUNTRY_YEAR)
+
+    def facts(self) -> DataFrame:
+        """The fact table, repeated keys included."""
+        return self.panel().joined().fillna(self.defaults).select(*FACT.columns)
 
 
 def export_star(
@@ -96,27 +124,39 @@ def export_star(
     inputs: Inputs,
     store: Store,
     order: Sequence[str] = ARCHIVE_ORDER,
+    current_history: DataFrame | None = None,
     **notes: str,
 ) -> Version:
-    """Replace the store's four CSV exports, and its ``rejects``, which name the undated rows."""
+    """Replace the store's four CSV exports, and its ``rejects``, which name the undated rows.
+
+    Given a ``current_history``, the facts come from it and from the sources' latest revisions. The
+    keys are those of a plain export, and rows without a name, which revise nothing, are rejects too.
+    """
+    is_current = current_history is not None
 
     def rejected(feed: Feed) -> DataFrame:
         raw, ids = (history, order) if feed is feeds.HISTORY else (inputs[feed], ["row_id"])
-        return undated_rows(raw, feed).select(
+        rows = undated_rows(raw, feed)
+        if is_current:
+            nameless = raw.where(F.isnotnull(feed.year()) & (feed.country() == ""))
+            rows = rows.unionByName(nameless.withColumn("reason", F.lit("missing_name")))
+        return rows.select(
             F.lit(feed.name).alias("source"), F.to_json(F.struct(*ids)).alias("row"), "reason"
         )
 
-    exports = star_of(history, inputs, order).by_name()
+    star = Star(history, inputs, order)
+    if is_current:
+        star.keep_latest(current_history)
+    exports = Warehouse(*star.dimensions(), star.facts()).by_name()
     rejects = union_all(map(rejected, feeds.FEEDS))
     writers = dict.fromkeys(exports, write_csv)
     return store.publish({**exports, "rejects": rejects}, writers, **notes)
 
 
 def latest_revisions(spark: SparkSession, inputs: Inputs) -> Inputs:
-    """The inputs with each feed reduced to its current rows, so that no fact is multiplied."""
-    revised = [table for table in inputs if isinstance(table, Feed)]
-    latest = map_concurrently(spark, lambda f: stage_as_table(current_feed(inputs[f], f)), revised)
-    return {**inputs, **dict(zip(revised, latest))}
+    """Each feed reduced to its current rows, so that no fact is multiplied."""
+    latest = map_concurrently(spark, lambda f: stage_as_table(current_feed(inputs[f], f)), inputs)
+    return dict(zip(inputs, latest))
 
 
 def read_exports(exports: Version) -> Warehouse:
@@ -128,10 +168,10 @@ def read_exports(exports: Version) -> Warehouse:
     return Warehouse(*tables)
 
 
-def read_star(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The star schema of the archived history, computed from the raw inputs."""
-    inputs = feeds.read_tables(spark, data_dir, feeds.STAR_INPUTS)
-    return star_of(inputs[feeds.HISTORY], inputs)
+def read_star(spark: SparkSession, data_dir: str, tables: Sequence[Table] = feeds.FEEDS) -> Star:
+    """The star schema of the archived history; without the lookup it has only facts and keys."""
+    inputs = feeds.read_tables(spark, data_dir, tables)
+    return Star(inputs[feeds.HISTORY], inputs)
 
 
 def export_archive(spark: SparkSession, data_dir: str, root: Store) -> Version:
@@ -155,17 +195,14 @@ def build_dim_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def build_dim_religion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the religion dimension, having checked that the source counts all its members."""
-    feeds.RELIGION.checked(feeds.RELIGION.read(spark, data_dir), *domain.RELIGIONS)
-    return religion_dimension(spark)
+    """Build the religion dimension from the count columns of the source, in their order."""
+    return religion_dimension(feeds.RELIGION.read(spark, data_dir))
 
 
 @job
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table of the archived history, repeated keys included."""
-    inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
-    history = inputs[feeds.HISTORY]
-    return fact_of(history, inputs, place_keys(history))
+    return read_star(spark, data_dir).facts()
 
 
 @job

@@ -2,19 +2,20 @@
 
 The facts of a country-year are all combinations of its rows in the sources. Within them every value
 of an indicator comes equally often, so one row can stand for them all: it has each indicator's mean
-and their number as its weight. Repeats then collapse before the shuffle, however many there are.
-That is exact for the means of the indicators and for any statistic of the other columns.
+and variance, and their number as its weight. Repeats then collapse before the shuffle, however many
+there are. That is exact for the means and correlations of the indicators, and for any statistic of
+the other columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.domain import CONFLICT_LEVELS, COUNTRY_YEAR, LOW_CONFLICT
-from yearbook.operators.panel import enrich_panel
+from yearbook.operators.balance import attach_aggregate
 from yearbook.operators.relational import numeric_columns, union_all
 from yearbook.plans.intake.current import with_continent
 from yearbook.plans.warehouse.panel import panel_base, sources_for
@@ -22,40 +23,52 @@ from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
 
 
-def condensed_panel(base: DataFrame, sources: Mapping[Feed, DataFrame]) -> DataFrame:
+def condensed_panel(
+    base: DataFrame, sources: Mapping[Feed, DataFrame], variances: bool = False
+) -> DataFrame:
     """Like `with_indicators`, with one row per base row, conflict level and religion.
 
-    ``weight`` says how many facts a row stands for.
+    The base rows need a ``row_id``. ``weight`` says how many facts a row stands for, and with
+    ``variances`` there is an ``<indicator>_variance`` among them.
     """
-    indicators = _summarize(rows for feed, rows in sources.items() if feed is not feeds.RELIGION)
-    religions = sources[feeds.RELIGION].withColumnRenamed("dominant_religion", "religion")
-    panel = enrich_panel(base, [], COUNTRY_YEAR, summaries=[indicators, religions])
-    return panel.fillna({"conflict_level": LOW_CONFLICT, "weight": 1.0})
-
-
-def read_condensed(spark: SparkSession, data_dir: str, continents: bool = False) -> DataFrame:
-    """The `condensed_panel` of the archived history, if wanted with each ``continent``."""
-    inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
-    base = panel_base(inputs[feeds.HISTORY])
-    sources = sources_for(base, inputs)
-    if continents:
-        base = with_continent(base, feeds.CONTINENTS.read(spark, data_dir))
-    return condensed_panel(base, sources)
-
-
-def _summarize(sources: Iterable[DataFrame]) -> DataFrame:
-    """Per country-year and reported conflict level: the indicators' means and the ``weight``."""
-    stacked = union_all(sources)
+    stacked = union_all(sources.values())
     measures = numeric_columns(stacked, exclude=COUNTRY_YEAR)
+    figures = [f"avg({name}) AS {name}" for name in measures]
+    if variances:
+        # Rounding must not make equal values look different.
+        figures = [
+            f"IF(min({name}) = max({name}), {constant}, {function}({name})) AS {name}{suffix}"
+            for name in measures
+            for function, constant, suffix in [("avg", f"min({name})", ""), ("var_pop", 0, "_variance")]
+        ]
     combinations = " * ".join(f"greatest(double(count({name})), 1)" for name in measures)
     reports = [f"('{level}', count_if(conflict_level = '{level}'))" for level in CONFLICT_LEVELS]
-    unreported = "(NULL, IF(count(conflict_level) = 0, 1, 0))"
-    keys = stacked.groupBy(*COUNTRY_YEAR).agg(
-        *[F.avg(name).alias(name) for name in measures],
-        F.expr(f"{combinations} AS combinations"),
-        F.expr(f"array({', '.join([*reports, unreported])}) AS levels"),
+    summary = F.expr(
+        f"""struct(
+            struct({", ".join(figures)}) AS figures,
+            {combinations} AS combinations,
+            filter(array({", ".join(reports)}), level -> level.col2 > 0) AS levels,
+            collect_set(dominant_religion) AS religions
+        ) AS summary"""
     )
-    levels = keys.selectExpr("*", "inline(levels) AS (conflict_level, reports)")
-    return levels.where("reports > 0").selectExpr(
-        *COUNTRY_YEAR, *measures, "conflict_level", "combinations * reports AS weight"
+    return (
+        attach_aggregate(base, COUNTRY_YEAR, summary, spread_by=["row_id"], over=stacked)
+        .selectExpr("*", "inline_outer(summary.levels) AS (level, reports)")
+        .selectExpr(
+            *base.columns,
+            "summary.figures.*",
+            f"coalesce(level, '{LOW_CONFLICT}') AS conflict_level",
+            "explode_outer(summary.religions) AS religion",
+            "coalesce(summary.combinations, 1) * coalesce(reports, 1) AS weight",
+        )
     )
+
+
+def read_condensed(
+    spark: SparkSession, data_dir: str, continents: bool = False, variances: bool = False
+) -> DataFrame:
+    """The `condensed_panel` of the archived history, if wanted with each ``continent``."""
+    inputs = feeds.read_tables(spark, data_dir, feeds.FEEDS)
+    base = panel_base(inputs[feeds.HISTORY], carry=["row_id"])
+    panel = condensed_panel(base, sources_for(base, inputs), variances)
+    return with_continent(panel, feeds.CONTINENTS.read(spark, data_dir)) if continents else panel

@@ -16,7 +16,7 @@ from yearbook.functions.text import normalize_key
 from yearbook.operators.panel import enrich_panel
 from yearbook.operators.relational import few_distinct_values, union_all
 from yearbook.plans.intake import cleaning, current
-from yearbook.plans.intake.religion import religion_at, religion_winners
+from yearbook.plans.intake.religion import religion_winners
 from yearbook.plans.warehouse.schema import MEASURES
 from yearbook.session import map_concurrently
 from yearbook.sources import feeds
@@ -110,8 +110,7 @@ def with_indicators(base: DataFrame, sources: Mapping[Feed, DataFrame]) -> DataF
     deduplicated: a country-year that a source repeats multiplies the row, which the load's key
     check then catches. Look up a country's attributes first, while its rows are still few.
     """
-    repeating = [rows for feed, rows in sources.items() if feed is not feeds.RELIGION]
-    panel = enrich_panel(base, repeating, COUNTRY_YEAR, summaries=[sources[feeds.RELIGION]])
+    panel = enrich_panel(base, list(sources.values()), COUNTRY_YEAR)
     labels = [column for column in base.columns if column not in MEASURES]
     return panel.fillna({"conflict_level": LOW_CONFLICT}).selectExpr(
         *labels, "conflict_level", "dominant_religion AS religion", *MEASURES
@@ -160,9 +159,7 @@ def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         current.read_conflict_deaths(spark, data_dir).select(
             *COUNTRY_YEAR, conflict_level("total_deaths").alias("conflict_level")
         ),
-        current.read_largest_religion(spark, data_dir).select(
-            *COUNTRY_YEAR, religion_at("ordinal").alias("religion")
-        ),
+        current.read_largest_religion(spark, data_dir).drop("adherents"),
     ]
     history = current.read_history(spark, data_dir, "population", "urban_population", "growth_rate")
     years = current.read_years(spark, data_dir, feeds.HISTORY)

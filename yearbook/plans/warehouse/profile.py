@@ -1,26 +1,28 @@
 """Exploring the star schema: summaries and the numbers behind its charts, over all rows.
 
-A function that takes the name of a ``weight`` also works on a condensed panel.
+A function that takes the name of a ``weight`` also works on rows that stand for many facts. The jobs
+use that throughout, so none of them multiplies repeated rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.catalog import job
 from yearbook.functions.measures import row_weight
 from yearbook.operators import profiling
 from yearbook.operators.outliers import BoxPlot
+from yearbook.operators.panel import Panel
 from yearbook.operators.relational import first_rows, numeric_columns, union_all
 from yearbook.plans.intake.current import with_continent
-from yearbook.plans.warehouse.build import build_fact, read_star, religion_dimension
+from yearbook.plans.warehouse.build import Star, read_star, religion_dimension
 from yearbook.plans.warehouse.condensed import read_condensed
-from yearbook.plans.warehouse.panel import panel_base, read_panel
-from yearbook.plans.warehouse.schema import MEASURES, TABLES, Warehouse
+from yearbook.plans.warehouse.panel import panel_base
+from yearbook.plans.warehouse.schema import FACT, MEASURES, TABLES, Warehouse
 from yearbook.session import map_concurrently
 from yearbook.sources import feeds
-from yearbook.sources.scratch import materialize
+from yearbook.sources.scratch import stage_as_table
 from yearbook.sources.store import Store
 
 PREVIEW_ROWS = 5
@@ -28,16 +30,31 @@ YEAR_BINS = 20
 MEASURE_BINS = {"population": 30, "growth_rate": 20}
 
 
-def column_profiles(warehouse: Warehouse) -> DataFrame:
-    """Per table and column: its type, missing values and, if numeric, summary statistics."""
+def column_profiles(warehouse: Warehouse, weight: str | None = None) -> DataFrame:
+    """Per table and column: its type, missing values and, if numeric, summary statistics.
+
+    With a ``weight``, the facts are `weighted_facts`.
+    """
     infos, values = [], []
-    for name, table in warehouse.by_name().items():
-        table_name = F.lit(name).alias("table_name")
-        infos.append(profiling.table_info(table).select(table_name, "*"))
-        values.append(profiling.long_values(table, numeric_columns(table)).select(table_name, "*"))
+    for spec, table in zip(TABLES, warehouse):
+        table_name, counted = F.lit(spec.name).alias("table_name"), weight if spec is FACT else None
+        info = profiling.table_info(table, counted).drop("blank_count")
+        if counted:
+            # Every fact has a year, so the fullest column has a value for each.
+            row_count = F.max("non_null_count").over(Window.partitionBy(F.lit(0)))
+            info = info.withColumn("row_count", row_count)
+            info = info.withColumn("null_count", F.expr("row_count - non_null_count"))
+        numbers = profiling.long_values(table, numeric_columns(table, [counted]), counted)
+        infos.append(info.select(table_name, "*"))
+        values.append(numbers.select(table_name, "*"))
     columns = ["table_name", "column_name"]
-    info = union_all(infos).drop("blank_count")
-    return info.join(profiling.describe_numeric(union_all(values), columns), columns, "left")
+    described = profiling.describe_numeric(union_all(values), columns)
+    return union_all(infos).join(described, columns, "left")
+
+
+def weighted_facts(star: Star, panel: Panel) -> DataFrame:
+    """Rows with some cells of the fact table each, and as ``weight`` how many facts have them."""
+    return panel.weighted(star.defaults).select(*FACT.columns, "weight")
 
 
 def previews(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -78,17 +95,28 @@ def fact_densities(facts: DataFrame, weight: str | None = None) -> DataFrame:
     return profiling.density_curve(values, MEASURE_BINS)
 
 
-def column_box_plots(table: DataFrame) -> BoxPlot:
+def column_box_plots(table: DataFrame, weight: str | None = None) -> BoxPlot:
     """A box plot for each numeric column, under its ``column_name``."""
-    return BoxPlot(profiling.long_values(table, numeric_columns(table)), ["column_name"], "value")
+    values = profiling.long_values(table, numeric_columns(table, [weight]), weight)
+    return BoxPlot(values, ["column_name"], "value", "row_count")
 
 
 @job
 def profile_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile every column of the four tables, and store a preview of each table."""
-    warehouse = Warehouse(*map_concurrently(spark, materialize, read_star(spark, data_dir)))
-    Store(spark, output).publish(previews(warehouse))
-    return column_profiles(warehouse)
+    star = read_star(spark, data_dir, feeds.STAR_INPUTS)
+    dimensions, panel = star.dimensions(), star.panel()
+
+    def store_previews() -> None:
+        leading = panel.leading(PREVIEW_ROWS, ["time_id", "place_id"])
+        first_facts = leading.fillna(star.defaults).select(*FACT.columns)
+        Store(spark, output).publish(previews(Warehouse(*dimensions, first_facts)))
+
+    def profile() -> DataFrame:
+        facts = stage_as_table(weighted_facts(star, panel))
+        return column_profiles(Warehouse(*dimensions, facts), "weight")
+
+    return map_concurrently(spark, lambda step: step(), [profile, store_previews])[0]
 
 
 @job
@@ -97,28 +125,31 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = panel_base(feeds.HISTORY.read(spark, data_dir)).select("country").distinct()
     places = with_continent(countries, feeds.CONTINENTS.read(spark, data_dir))
     facts = read_condensed(spark, data_dir)
-    counts = category_counts(places, religion_dimension(spark), facts, "weight")
+    religions = religion_dimension(feeds.RELIGION.read(spark, data_dir))
+    counts = category_counts(places, religions, facts, "weight")
     return counts.orderBy("column_name", "frequency_rank")
 
 
 @job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the nine measures with each other, each pair over the facts that have both."""
-    return profiling.correlation_matrix(read_panel(spark, data_dir), list(MEASURES))
+    facts = read_condensed(spark, data_dir, variances=True)
+    figures = stage_as_table(facts.select(*numeric_columns(facts, exclude=["row_id", "year"])))
+    return profiling.correlation_matrix(figures, list(MEASURES), "weight")
 
 
 @job
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the distinct years, and the facts' population and growth rate."""
     facts = read_condensed(spark, data_dir).select("year", *MEASURE_BINS, "weight")
-    return fact_histograms(materialize(facts), "weight")
+    return fact_histograms(stage_as_table(facts), "weight")
 
 
 @job
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give smooth curves of population and growth rate to lay over their histograms."""
     facts = read_condensed(spark, data_dir).select(*MEASURE_BINS, "weight")
-    return fact_densities(materialize(facts), "weight")
+    return fact_densities(stage_as_table(facts), "weight")
 
 
 @job
@@ -131,6 +162,7 @@ def growth_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def column_outliers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the outlying values of every numeric fact column; store the columns' ``box_stats``."""
-    plots = column_box_plots(build_fact(spark, data_dir))
+    star = read_star(spark, data_dir)
+    plots = column_box_plots(weighted_facts(star, star.panel()), "weight")
     Store(spark, output).publish({"box_stats": plots.stats()})
     return plots.outliers()

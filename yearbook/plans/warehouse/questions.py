@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.catalog import job
 from yearbook.domain import CONFLICT_LEVELS, UNREPORTED_RELIGION_CLASS
 from yearbook.functions.measures import percent_of, rescale_unit
-from yearbook.operators.relational import grouped_mean, lookup, reindex_domain
-from yearbook.plans.warehouse.build import religion_dimension
+from yearbook.operators.relational import grouped_mean, reindex_domain
+from yearbook.plans.intake.religion import class_of
 from yearbook.plans.warehouse.condensed import read_condensed
 from yearbook.plans.warehouse.load import load_archive
 from yearbook.plans.warehouse.views import run_sql
@@ -99,5 +99,5 @@ def wealth_and_health(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def _with_class(panel: DataFrame) -> DataFrame:
-    unreported = {"religion_class": UNREPORTED_RELIGION_CLASS}
-    return lookup(panel, "religion", religion_dimension(panel.sparkSession), unreported)
+    classed = panel.withColumn("religion_class", class_of("religion"))
+    return classed.fillna({"religion_class": UNREPORTED_RELIGION_CLASS})

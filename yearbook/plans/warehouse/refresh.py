@@ -18,7 +18,6 @@ from yearbook.plans.warehouse import build, load
 from yearbook.plans.warehouse.schema import DIM_PLACE, DIM_TIME, FACT
 from yearbook.sources import feeds
 from yearbook.sources.filesystem import fingerprint
-from yearbook.sources.scratch import stage_as_table
 from yearbook.sources.store import Store, Version
 
 log = logging.getLogger(__name__)
@@ -44,10 +43,8 @@ def export_stage(root: Store, data_dir: str, extracted: Version, latest_only: bo
     def export(store: Store, made_from: str) -> Version:
         history = extracted.read("history")
         inputs = feeds.read_tables(root.spark, data_dir, _SOURCE_TABLES)
-        if latest_only:
-            history = stage_as_table(first_listings(history))
-            inputs = build.latest_revisions(root.spark, inputs)
-        return build.export_star(history, inputs, store, INDEX_ORDER, made_from=made_from)
+        current = first_listings(history) if latest_only else None
+        return build.export_star(history, inputs, store, INDEX_ORDER, current, made_from=made_from)
 
     state = f"{_state_of(root.spark, data_dir, _SOURCE_TABLES)} {extracted.name} {latest_only=}"
     return _run_stage(root, build.EXPORTS_FOLDER, state, export)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from yearbook.functions import quoted
 from yearbook.plans.warehouse.schema import TABLES, Warehouse
 from yearbook.session import session_settings
-from yearbook.sources.store import Version
+from yearbook.sources import filesystem
+from yearbook.sources.store import Store, Version
+
+log = logging.getLogger(__name__)
 
 # The Portuguese names of the tables and their columns, which analysts' existing queries use.
 PORTUGUESE_NAMES = {
@@ -41,6 +46,7 @@ PORTUGUESE_COLUMNS = {
     },
 }
 
+_REGISTERED = "_registered"
 _STANDARD_QUOTING = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
@@ -61,10 +67,38 @@ def run_sql(warehouse: Warehouse, text: str) -> DataFrame:
         return spark.sql(text)
 
 
-def register_views(loaded: Version, database: str) -> None:
-    """Point four views in a database of the session's catalog at a load, for other sessions."""
+def register_views(store: Store, database: str) -> None:
+    """Offer a stored warehouse to other sessions, as views in a database of the catalog.
+
+    They have the English and the Portuguese names. The store remembers the database, and every
+    later load points the views at its own tables.
+    """
+    _create_views(store.current(), database)
+    if database not in _registered_databases(store):
+        filesystem.create_text(store.spark, f"{store.root}/{_REGISTERED}/{database}", "")
+
+
+def refresh_views(store: Store) -> None:
+    """Point the registered views at the current load."""
+    for database in _registered_databases(store):
+        if store.spark.catalog.databaseExists(quoted(database)):
+            _create_views(store.current(), database)
+        else:
+            log.warning("the views in %s are in another catalog and keep the earlier load", database)
+
+
+def _registered_databases(store: Store) -> list[str]:
+    return filesystem.matching_names(store.spark, f"{store.root}/{_REGISTERED}", "*")
+
+
+def _create_views(loaded: Version, database: str) -> None:
     for spec in TABLES:
-        loaded.spark.sql(
-            f"CREATE OR REPLACE VIEW {quoted(database)}.{spec.name} "
-            f"AS SELECT {', '.join(spec.columns)} FROM parquet.{quoted(loaded.path(spec.name))}"
-        )
+        query = f"SELECT {', '.join(spec.columns)} FROM parquet.{quoted(loaded.path(spec.name))}"
+        if not loaded.row_counts[spec.name]:
+            # Without rows there may be no file to take the types from.
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items())
+            query = f"SELECT {', '.join(nulls)} LIMIT 0"
+        translated = [PORTUGUESE_COLUMNS[spec.name][column] for column in spec.columns]
+        for name, columns in ((spec.name, spec.columns), (PORTUGUESE_NAMES[spec.name], translated)):
+            view = f"{quoted(database)}.{name} ({', '.join(columns)})"
+            loaded.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
