@@ -10,8 +10,11 @@ from tests.support import plain
 from tests.support.compare import as_dicts, as_tuples, assert_same_rows, plan_of
 from tests.support.inputs import moment
 from yearbook.errors import LoadRefusedError
-from yearbook.plans.warehouse import load
+from yearbook.plans.quality.keys import check_primary_key
+from yearbook.plans.warehouse import load, profile
+from yearbook.plans.warehouse.build import Star
 from yearbook.plans.warehouse.panel import conform_sources, current_panel, integrate_panel
+from yearbook.plans.warehouse.publish import configured_database, publish_warehouse
 from yearbook.plans.warehouse.questions import conflict_impact
 from yearbook.plans.warehouse.refresh import refresh_from_pages
 from yearbook.plans.warehouse.reports import publish_reports
@@ -50,7 +53,10 @@ def test_a_history_with_too_many_years_to_filter_by_loses_no_match(spark, empty,
         assert job(spark, source.dir).where("gdp_per_capita = year").count() == len(rows)
 
 
-def test_means_over_a_trillion_facts_need_none_of_them(spark, empty, tmp_path):
+@pytest.fixture
+def trillion(empty, tmp_path):
+    """Inputs in which Arvia has 1,000 x 1,000 x 1,000 x 1,000 facts, and Brem has one."""
+
     def repeated(feed, column, value):
         row = {feed.name_column: "Arvia", "year": 2000, column: value}
         return [{**row, "row_id": row_id} for row_id in range(1000)]
@@ -62,10 +68,60 @@ def test_means_over_a_trillion_facts_need_none_of_them(spark, empty, tmp_path):
         feeds.LIFE: repeated(feeds.LIFE, feeds.LIFE_COLUMN, "70"),
         feeds.EDUCATION: repeated(feeds.EDUCATION, feeds.TEST_SCORE_COLUMN, "400"),
     }
-    low, *_ = conflict_impact(spark, empty.replacing(tmp_path, tables).dir).collect()
+    return empty.replacing(tmp_path, tables).dir
+
+
+def test_means_over_a_trillion_facts_need_none_of_them(spark, trillion):
+    low, *_ = conflict_impact(spark, trillion).collect()
     assert tuple(low) == ("Baixo", 1, pytest.approx(2), 0, 5)
 
 
+def test_profiles_of_a_trillion_facts_need_none_of_them(spark, trillion):
+    assert as_tuples(check_primary_key(spark, trillion)) == [(1, 2, 36, "Baixo", 10**12, 1)]
+    assert as_tuples(profile.column_outliers(spark, trillion)) == [
+        ("place_id", 1, 1, 1, 2, 2),
+        ("population", 1, 1e18, 1, 1e6, 1e6),
+    ]
+    pairs = {row[:2]: row[2:] for row in as_tuples(profile.correlation_matrix(spark, trillion))}
+    assert pairs["population", "population"] == (10**12 + 1, 1)
+    assert pairs["population", "gdp_per_capita"] == (10**12, None)
+    columns = {row[1]: row[3:8] for row in as_tuples(profile.profile_warehouse(spark, trillion))}
+    assert columns["gdp_per_capita"] == (10**12 + 1, 10**12, 1, 5, 0)
+
+
+def test_the_preview_has_the_first_facts_in_key_order(spark, awkward, tmp_path):
+    profile.profile_warehouse(spark, awkward.dir, str(tmp_path))
+    facts = awkward.stated("build_fact")
+    in_order = facts.sort_by([(c, "ascending") for c in FACT.columns], null_placement="at_start")
+    stored = Store(spark, str(tmp_path)).current()
+    assert_same_rows(stored.read("fact_population_preview"), in_order[: profile.PREVIEW_ROWS])
+
+
+def test_religions_are_numbered_in_the_order_of_their_columns(spark, empty, tmp_path):
+    row = {"row_id": 1, "country": "A", "state": "A", "year": 2000, "islam_sunni": "9"}
+    source = empty.replacing(tmp_path, {feeds.HISTORY: [row], feeds.RELIGION: [row]})
+    inputs = feeds.read_tables(spark, source.dir, feeds.STAR_INPUTS)
+    swap = {"islam_sunni": "judaism_all", "judaism_all": "islam_sunni"}
+    swapped = inputs[feeds.RELIGION].select(*[swap.get(c, c) for c in feeds.RELIGION.columns])
+    for religions, sunni, judaism in [(inputs[feeds.RELIGION], 12, 11), (swapped, 11, 12)]:
+        star = Star(inputs[feeds.HISTORY], {**inputs, feeds.RELIGION: religions})
+        ids = {name: number for number, name, _ in star.dimensions()[2].collect()}
+        assert (ids["islam_sunni"], ids["judaism_all"]) == (sunni, judaism)
+        assert star.facts().first().religion_id == sunni
+
+
+def test_a_load_of_latest_revisions_keeps_the_keys_and_names_its_losses(spark, awkward, tmp_path):
+    load.load_current_warehouse(spark, awkward.dir, str(tmp_path))
+    output = Store(spark, str(tmp_path))
+    rejects = as_dicts(output.child("exports").current().read("rejects"))
+    rows = as_dicts(awkward.stated("feed_rows"))
+    assert Counter((row["source"], json.loads(row["row"])["row_id"]) for row in rejects) == Counter(
+        (row["source"], row["row_id"]) for row in rows if row["year"] is None or not row["country"]
+    )
+    places = load.stored_warehouse(output.child("warehouse")).dim_place
+    assert_same_rows(places, awkward.stated("loaded_places"))
+
+
 def test_loaded_and_quarantined_rows_add_up_to_the_offer(root):
     offered, loaded = root.child("exports").current(), root.child("warehouse").current()
     quarantined = Counter(row["table_name"] for row in as_dicts(loaded.read("quarantine")))
@@ -105,10 +161,10 @@ def test_a_refused_load_fails_its_job(spark, root, tmp_path):
     assert not output.child("warehouse").is_published()
 
 
-def test_large_facts_are_stored_by_year(spark, awkward, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(load, "PARTITION_FACTS_FROM_BYTES", 1)
+@pytest.mark.parametrize("load_checked", [load.load_leniently, load.load_strictly])
+def test_facts_are_stored_by_year(spark, awkward, warehouse, tmp_path, load_checked):
     store = Store(spark, str(tmp_path))
-    load.load_leniently(load.check_load(warehouse), store)
+    load_checked(load.check_load(warehouse), store)
     stored = load.stored_warehouse(store)
     assert_same_rows(stored.fact_population, awkward.stated("load_warehouse"))
     assert "dynamicpruning" in plan_of(stored.facts().where("year = 2010"))
@@ -174,9 +230,25 @@ def test_sql_may_use_quoted_portuguese_names(warehouse):
     assert as_tuples(run_sql(warehouse, text)) == expected != []
 
 
-def test_other_sessions_read_a_registered_warehouse_by_name(spark, awkward, root):
-    register_views(root.child("warehouse").current(), "default")
-    assert_same_rows(spark.newSession().table(FACT.name), awkward.stated("load_warehouse"))
+def test_registered_names_follow_a_reload_in_other_sessions(spark, awkward, warehouse, tmp_path):
+    store = Store(spark, str(tmp_path))
+    no_facts = warehouse._replace(fact_population=warehouse.fact_population.limit(0))
+    load.load_leniently(load.check_load(no_facts), store)
+    register_views(store, "default")
+    assert spark.newSession().table("Fato_Populacao").select("Chave_Tempo").isEmpty()
+    load.load_leniently(load.check_load(warehouse), store)
+    expected = awkward.stated("load_warehouse")
+    assert_same_rows(spark.newSession().table(FACT.name), expected)
+    assert spark.newSession().table("Fato_Populacao").count() == len(expected)
+
+
+def test_the_database_answers_in_portuguese_after_a_second_publication(spark, warehouse):
+    database = configured_database(spark, or_embedded=True)
+    for _ in range(2):
+        publish_warehouse(warehouse, database)
+    text = """SELECT "Ano", count(*) AS "n" FROM "Fato_Populacao"
+        JOIN "Dim_Tempo" ON "Chave_Tempo" = "ID_Tempo" GROUP BY "Ano" """
+    assert as_tuples(database.run_sql(text)) == as_tuples(run_sql(warehouse, text)) != []
 
 
 def test_reports_describe_the_stored_tables(awkward, root, warehouse):

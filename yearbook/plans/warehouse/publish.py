@@ -10,6 +10,7 @@ from yearbook.catalog import job
 from yearbook.errors import MissingSettingError
 from yearbook.plans.warehouse.load import load_archive
 from yearbook.plans.warehouse.schema import DIMENSIONS, FACT, TABLES, Warehouse
+from yearbook.plans.warehouse.views import PORTUGUESE_COLUMNS, PORTUGUESE_NAMES
 from yearbook.sources.database import Database
 from yearbook.sources.store import Store
 
@@ -39,8 +40,15 @@ def configured_database(spark: SparkSession, or_embedded: bool = False) -> Datab
 
 
 def publish_warehouse(warehouse: Warehouse, database: Database) -> None:
-    """Replace the database's star schema, whose constraints the database then enforces."""
-    database.replace_tables(dict(zip(TABLES, warehouse)))
+    """Replace the database's star schema, whose constraints the database then enforces.
+
+    Views offer the same tables under their Portuguese names.
+    """
+    views = {}
+    for name, columns in PORTUGUESE_COLUMNS.items():
+        renamed = ", ".join(f'"{column}" AS "{alias}"' for column, alias in columns.items())
+        views[PORTUGUESE_NAMES[name]] = f'SELECT {renamed} FROM "{name}"'
+    database.replace_tables(dict(zip(TABLES, warehouse)), views)
 
 
 def database_warehouse(database: Database) -> Warehouse:
