@@ -10,7 +10,12 @@ from tests.support.compare import as_dicts, as_tuples
 from yearbook.plans.quality.completeness import approx_source_cardinalities
 from yearbook.plans.quality.keys import require_unique_ids
 from yearbook.plans.quality.mortality import approx_mortality_quartiles
-from yearbook.plans.quality.names import resolve_source_names, suggest_name_matches
+from yearbook.plans.quality.names import (
+    read_codes,
+    resolve_source_names,
+    resolved_names,
+    suggest_name_matches,
+)
 from yearbook.plans.quality.population import check_snapshot_totals
 from yearbook.plans.warehouse.build import read_star
 
@@ -38,14 +43,31 @@ def test_suggestions_equal_comparing_every_pair(spark, inputs):
 def test_names_resolve_by_code_and_then_by_spelling(spark, inputs):
     known, nearest = known_and_nearest(inputs)
     groups = {name: group for name, group, _ in as_tuples(inputs.stated("country_alias_groups"))}
+    coded = {row["country"] for row in as_dicts(read_codes(spark, inputs.dir)) if row["code"]}
     expected = []
     for name, (_, spelled_alike) in sorted(nearest.items()):
+        if len({groups[other] for other in coded & {name, *spelled_alike}}) > 1:
+            spelled_alike = []
         coded_alike = [other for other in known if groups.get(other) == groups[name]]
         ways = {"code": coded_alike, "spelling": spelled_alike, None: [None]}
         expected.append(next((name, *found, way) for way, found in ways.items() if len(found) == 1))
     assert as_tuples(resolve_source_names(spark, inputs.dir)) == expected
 
 
+def test_a_spelling_that_the_codes_contradict_is_left_to_a_person(table):
+    known = {"zambia": "ZMB", "iraq": "IRQ", "nigeria": "NGA", "portugal": "PRT", "chile": None}
+    unknown = {"gambia": "GMB", "iran": "IRN", "niger": "NER", "portugl": None, "chili": "CHL"}
+    names = table("name string, is_known boolean", [(n, n in known) for n in known | unknown])
+    codes = table("country string, code string", (known | unknown).items())
+    assert as_tuples(resolved_names(names, codes)) == [
+        ("chili", "chile", "spelling"),
+        ("gambia", None, None),
+        ("iran", None, None),
+        ("niger", None, None),
+        ("portugl", "portugal", "spelling"),
+    ]
+
+
 def test_estimated_quartiles_lie_within_one_percent_of_rank(spark, inputs):
     exact = dict(as_tuples(inputs.stated("delivered_death_rates")))
     found = as_tuples(approx_mortality_quartiles(spark, inputs.dir))
@@ -70,7 +92,7 @@ def test_estimated_cardinalities_lie_within_five_percent(spark, inputs):
 def test_the_key_check_refuses_a_dimension_with_a_repeated_id(spark, awkward):
     star = read_star(spark, awkward.dir)
     with pytest.raises(ValueError, match="dim_time has the id"):
-        require_unique_ids(star._replace(dim_time=star.dim_time.union(star.dim_time)))
+        require_unique_ids([star.years.union(star.years), star.places])
 
 
 def test_index_totals_are_compared_with_the_linked_pages(spark, given):

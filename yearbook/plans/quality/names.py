@@ -49,7 +49,8 @@ def resolved_names(names: DataFrame, codes: DataFrame) -> DataFrame:
     """For every unknown name the known ``country`` that it surely means, and ``matched_by`` what.
 
     A shared 'code' decides if it leads to just one known name; failing that, a 'spelling' that is
-    nearer than all others. Names that stay null need a person's decision.
+    nearer than all others, unless both names have codes and these keep them apart, as with Gambia
+    and Zambia. Names that stay null need a person's decision.
     """
     known, unmatched = names.where("is_known"), names.where("NOT is_known")
     groups = materialize(alias_groups(codes).withColumnRenamed("country", "name"))
@@ -60,7 +61,14 @@ def resolved_names(names: DataFrame, codes: DataFrame) -> DataFrame:
     )
     by_code = groups.join(stage_as_table(anchors), "group_name")
     nearest = nearest_known_names(unmatched, known).where("tied_candidates = 1")
-    by_spelling = nearest.selectExpr("unmatched_name AS name", "suggested_country AS by_spelling")
+    coded = groups.join(codes.where("code != ''"), F.expr("name = country"), "left_semi")
+    by_spelling = (
+        nearest.selectExpr("unmatched_name AS name", "suggested_country AS by_spelling")
+        .join(coded.selectExpr("name", "group_name AS own_group"), "name", "left")
+        .join(coded.selectExpr("name AS by_spelling", "group_name"), "by_spelling", "left")
+        .where("coalesce(own_group = group_name, true)")
+        .select("name", "by_spelling")
+    )
     return (
         unmatched.join(by_code, "name", "left")
         .join(by_spelling, "name", "left")
