@@ -15,6 +15,7 @@ from yearbook.plans.intake.current import read_physician_density
 from yearbook.plans.intake.downloads import ingest_csv_downloads
 from yearbook.plans.intake.exchange import csv_round_trip, import_published_csv
 from yearbook.plans.intake.religion import dominant_religion
+from yearbook.plans.upkeep import deliveries
 from yearbook.plans.upkeep.deliveries import import_downloads, preview_download_changes
 from yearbook.sources import feeds
 from yearbook.sources.store import Store
@@ -112,7 +113,7 @@ def test_downloads_are_appended_to_their_feeds_once(spark, tmp_path):
     def rows(feed):
         return as_tuples(feed.read(spark, source.dir).drop("code", "fetched_at"))
 
-    assert rows(feeds.GDP)[1:] == [(8, "Arvia", 2010, "5.5"), (9, None, 2011, None)]
+    assert rows(feeds.GDP)[1:] == [(8, "Arvia", 2010, "5.5")]
     assert rows(feeds.CONFLICT) == [(1, "Arvia", 2010, 1, 2, 3)]
     assert not feeds.LIFE.exists(spark, source.dir)
 
@@ -136,3 +137,40 @@ def test_the_preview_tells_what_each_downloaded_figure_would_do(spark, empty, tm
         (feeds.LIFE_COLUMN, "arvia", 2013, 4, 5, "stale"),
         (feeds.LIFE_COLUMN, "arvia", 2014, None, 5, "revised"),
     ]
+
+
+def test_an_import_changes_the_feeds_exactly_as_previewed(spark, inputs, tmp_path):
+    source = inputs.without(tmp_path, *deliveries.DOWNLOADED_MEASURES)
+    for feed in deliveries.DOWNLOADED_MEASURES:
+        source.delivering(feed, inputs.rows(feed))
+
+    def current_figures():
+        return {
+            row[:3]: row.stored_value
+            for feed in deliveries.DOWNLOADED_MEASURES
+            for row in deliveries.stored_figures(feed.read(spark, source.dir), feed).collect()
+        }
+
+    changes = preview_download_changes(spark, source.dir).where("effect IN ('new', 'revised')")
+    expected = current_figures() | {row[:3]: row.downloaded_value for row in changes.collect()}
+    import_downloads(spark, source.dir)
+    assert current_figures() == expected
+
+
+def test_records_that_an_import_skips_are_quarantined_with_a_reason(spark, tmp_path):
+    bodies = downloads(
+        f"Entity,Year,{feeds.GDP_COLUMN}\nArvia,2010,NA\n,2010,5\nArvia,soon,5",
+        f"Entity,Year,{feeds.CONFLICT_DEATH_COLUMNS[0]}\nArvia,2010,3",
+        "Entity,Year,rainfall\nArvia,2010,3",
+    )
+    source = Inputs.write(tmp_path, {feeds.CSV_DOWNLOADS: bodies})
+    import_downloads(spark, source.dir)
+    rejects = Store(spark, source.dir).child(deliveries.REJECTS_FOLDER).current().read("quarantine")
+    assert [reason for *_, reason, _ in as_tuples(rejects)] == [
+        "unreadable_value",
+        "missing_name",
+        "unreadable_year",
+        "missing_measure",
+        "no_known_measure",
+    ]
+    assert not any(feed.exists(spark, source.dir) for feed in deliveries.DOWNLOADED_MEASURES)

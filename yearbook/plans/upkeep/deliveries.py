@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.catalog import job
@@ -10,12 +10,14 @@ from yearbook.domain import COUNTRY_YEAR
 from yearbook.functions.numbers import to_number
 from yearbook.operators.ordering import number_all_rows
 from yearbook.operators.relational import join_null_safe, union_all, unpivot_counts
-from yearbook.plans.intake.current import current_rows
-from yearbook.plans.intake.downloads import checked_records, latest_figures
+from yearbook.plans.intake.current import current_rows, keyed_rows
+from yearbook.plans.intake.downloads import checked_records, latest_figures, rejected_records
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
-from yearbook.sources.scratch import materialize
+from yearbook.sources.scratch import stage_as_table
+from yearbook.sources.store import Store
 
+REJECTS_FOLDER = "import_rejects"
 # The feeds that are published as downloads, each with its measures.
 DOWNLOADED_MEASURES = {
     feeds.GDP: [feeds.GDP_COLUMN],
@@ -32,26 +34,53 @@ _EFFECT = """CASE
 END"""
 
 
-def feed_rows(records: DataFrame, feed: Feed) -> DataFrame:
-    """The `checked_records` that hold all the feed's measures, with these as the feed's columns."""
-    measures = DOWNLOADED_MEASURES[feed]
-    absent = F.array_except(F.lit(measures), "readings.indicator")
-    values = F.map_from_entries("readings")
-    typed = {measure: values[measure].try_cast(feed.columns[measure]) for measure in measures}
-    return records.where(F.isnull("reason") & (F.size(absent) == 0)).withColumns(typed)
+def judged_records(downloads: DataFrame) -> DataFrame:
+    """The `checked_records`, once for each ``feed`` whose measures they mention.
+
+    This is the one rule of the preview and the import. A record revises a whole row of its feed, so
+    it needs a name and a number for each of the feed's measures; these are then its ``readings``.
+    Any other record gets a ``reason`` and changes nothing, so junk never blanks a figure.
+    """
+
+    def offer(feed: Feed, measures: list[str]) -> Column:
+        def typed(reading: Column) -> Column:
+            is_count = feed.columns[measures[0]] == "bigint"
+            value = reading.value.try_cast("bigint") if is_count else reading.value
+            return reading.withField("value", value.cast("double"))
+
+        own = F.transform(F.filter("readings", lambda r: r.indicator.isin(measures)), typed)
+        fault = (
+            F.when(feed.country() == "", "missing_name")
+            .when(F.size(own) < len(measures), "missing_measure")
+            .when(F.exists(own, lambda reading: reading.value.isNull()), "unreadable_value")
+        )
+        return F.struct(F.lit(feed.name).alias("feed"), own.alias("own"), fault.alias("fault"))
+
+    offers = F.array(*(offer(feed, measures) for feed, measures in DOWNLOADED_MEASURES.items()))
+    mentioned = F.inline_outer(F.filter(offers, lambda each: F.size(each.own) > 0))
+    return checked_records(downloads).select("*", mentioned).selectExpr(
+        "* EXCEPT (reason, record, readings, own, fault)",
+        "coalesce(reason, fault, IF(feed IS NULL, 'no_known_measure', NULL)) AS reason",
+        "IF(reason IS NULL, to_json(struct(entity, year, readings)), record) AS record",
+        "IF(fault IS NULL, own, NULL) AS readings",
+    )
 
 
 def import_downloads(spark: SparkSession, data_dir: str) -> None:
-    """Append the records of the current downloads to their feeds.
+    """Append the sound `judged_records` of the current downloads to their feeds.
 
     A record keeps its download's time of fetching, by which it is recognized later: importing again
-    adds nothing.
+    adds nothing. The other records replace the ``quarantine`` in the subfolder ``import_rejects``.
     """
-    records = materialize(checked_records(feeds.CSV_DOWNLOADS.read(spark, data_dir)))
-    for feed in DOWNLOADED_MEASURES:
-        rows = feed_rows(records, feed)
+    records = stage_as_table(judged_records(feeds.CSV_DOWNLOADS.read(spark, data_dir)))
+    Store(spark, data_dir).child(REJECTS_FOLDER).publish({"quarantine": rejected_records(records)})
+    values = F.map_from_entries("readings")
+    for feed, measures in DOWNLOADED_MEASURES.items():
+        rows = records.where((F.col("feed") == feed.name) & F.isnull("reason")).withColumns(
+            {"country": feed.country(), **{m: values[m].cast(feed.columns[m]) for m in measures}}
+        )
         if feed.exists(spark, data_dir):
-            stored = feed.read(spark, data_dir).select("entity", "year", "fetched_at").distinct()
+            stored = keyed_rows(feed.read(spark, data_dir), feed).drop("row_id").distinct()
             rows = join_null_safe(rows, stored, stored.columns, "left_anti")
         rows = number_all_rows(rows, ["download_id", "record_no"], "row_id")
         if not rows.isEmpty():
@@ -73,7 +102,7 @@ def stored_figures(raw: DataFrame, feed: Feed) -> DataFrame:
 def preview_download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each downloaded figure with its feed: is it new, confirmed, revised or stale?"""
     keys = ["indicator", *COUNTRY_YEAR]
-    downloaded = latest_figures(checked_records(feeds.CSV_DOWNLOADS.read(spark, data_dir)))
+    downloaded = latest_figures(judged_records(feeds.CSV_DOWNLOADS.read(spark, data_dir)))
     inputs = feeds.read_tables(spark, data_dir, DOWNLOADED_MEASURES)
     stored = union_all(stored_figures(raw, feed) for feed, raw in inputs.items())
     return downloaded.join(stored.hint("merge"), keys, "left").selectExpr(
