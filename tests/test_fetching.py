@@ -4,16 +4,18 @@ import urllib.error
 import urllib.request
 import urllib.response
 from email.message import Message
+from http.client import IncompleteRead
 from io import BytesIO
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import as_tuples
 from yearbook.plans.crawl import fetching
 from yearbook.plans.crawl.extraction import all_history
 from yearbook.plans.crawl.fetching import crawl_countries, fetch_pages
 from yearbook.sources import feeds
-from yearbook.sources.web import UrlFetcher
+from yearbook.sources.web import UrlFetcher, fetch_all
 
 INDEX = """<table id=example2><tr><th>#<th>Country (or dependency)<th>Population (2024)
     <tr><td>1<td><a href=/arvia>Arvia</a><td>5 <tr><td>2<td><a href=/brem>Brem</a><td>7
@@ -46,6 +48,25 @@ def test_passing_failures_are_tried_again(answers):
     assert fetch("https://atlas.example/côte") == (200, "https://atlas.example/c%C3%B4te")
 
 
+def test_a_body_that_breaks_off_is_fetched_again(answers):
+    answers += [IncompleteRead(b"half"), 200]
+    assert UrlFetcher(pause_seconds=0)("https://atlas.example")[0] == 200
+
+
+def test_an_unknown_charset_is_read_as_utf_8(monkeypatch):
+    headers = Message()
+    headers["Content-Type"] = "text/html; charset=utf8mb4"
+    page = urllib.response.addinfourl(BytesIO("Orsé".encode()), headers, "", 200)
+    monkeypatch.setattr(urllib.request, "urlopen", lambda *_, **__: page)
+    assert UrlFetcher()("https://atlas.example") == (200, "Orsé")
+
+
+def test_few_tasks_get_the_addresses_of_one_host(table):
+    urls = [f"https://{host}.example/{n}" for host in ("atlas", "ATLAS") for n in range(50)]
+    fetched = fetch_all(table("url string", zip(urls)), lambda _: (200, ""))
+    assert fetched.select(F.spark_partition_id()).distinct().count() <= 2
+
+
 def test_lasting_failures_are_reported(answers):
     answers += [404, 503, 503, 503, *[TimeoutError()] * 3]
     fetch = UrlFetcher(pause_seconds=0)

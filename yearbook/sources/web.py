@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import http.client
 import sys
 import time
 import urllib.error
@@ -15,6 +16,7 @@ from datetime import UTC, datetime
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Fetcher = Callable[[str], tuple[int, str]]
 
 TASKS_SETTING = "spark.yearbook.fetch.tasks"
+TASKS_PER_HOST_SETTING = "spark.yearbook.fetch.tasksPerHost"
+_DEFAULT_TASKS_PER_HOST = 2
 
 _RESPONSE_COLUMNS = "fetched_at timestamp, status int, body string, error string"
 _RESPONSE_TYPES = {
@@ -57,7 +61,7 @@ class UrlFetcher:
                 status, text = self._request(url)
                 if status not in _WORTH_RETRYING:
                     return status, text
-            except OSError:
+            except (OSError, http.client.HTTPException):
                 pass
             time.sleep(self.pause_seconds * 2**attempt)
         return self._request(url)
@@ -70,16 +74,19 @@ class UrlFetcher:
         except urllib.error.HTTPError as error_page:
             response = error_page
         with response:
-            encoding = response.headers.get_content_charset("utf-8")
-            return response.status or 200, response.read().decode(encoding, errors="replace")
+            status, body = response.status or 200, response.read()
+        try:
+            return status, body.decode(response.headers.get_content_charset("utf-8"), "replace")
+        except LookupError:
+            return status, body.decode("utf-8", "replace")
 
 
 def fetch_all(addresses: DataFrame, fetcher: Fetcher, connections: int = 4) -> DataFrame:
     """Add ``fetched_at``, ``status``, ``body`` and ``error`` to each row with a ``url``.
 
     A failure fills ``error`` and loses only its own address. Each task keeps ``connections``
-    requests open; to spare a site, limit the tasks with ``spark.yearbook.fetch.tasks``. Every
-    action on the result fetches again, so write it once.
+    requests open, and however large the cluster, only ``spark.yearbook.fetch.tasksPerHost`` tasks
+    get the addresses of one host. Every action on the result fetches again, so write it once.
     """
 
     def fetch_one(url: str) -> tuple[datetime, int | None, str | None, str | None]:
@@ -102,5 +109,8 @@ def fetch_all(addresses: DataFrame, fetcher: Fetcher, connections: int = 4) -> D
 
     spark = addresses.sparkSession
     tasks = spark.conf.get(TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
-    spread = addresses.repartition(int(tasks), "url")
+    per_host = spark.conf.get(TASKS_PER_HOST_SETTING, str(_DEFAULT_TASKS_PER_HOST))
+    host = F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#]*@)?([^:/?#]*)", 1))
+    lane = F.when(host == "", F.hash("url")).otherwise(F.pmod(F.hash("url"), F.lit(int(per_host))))
+    spread = addresses.repartition(int(tasks), host, lane)
     return spread.mapInArrow(fetch_batches, f"{addresses.schema.toDDL()}, {_RESPONSE_COLUMNS}")
