@@ -1,14 +1,17 @@
 """Streams end like their batch counterparts, whatever the order, the batches and the stops."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import plain
-from tests.support.compare import assert_same_rows
-from tests.support.inputs import Inputs
-from yearbook.sources import feeds
+from tests.support.compare import as_tuples, assert_same_rows
+from tests.support.inputs import Inputs, moment
+from tests.support.plans import stored_plans
+from yearbook.sources import feeds, stored_tables
 from yearbook.sources.store import Store
 from yearbook.streaming import arrivals, crawl, indicators
 
@@ -70,3 +73,45 @@ def test_a_stream_resumes_without_loss_or_doubling(
     is_history = job is crawl.stream_page_history
     expected = plain.country_history(awkward) if is_history else awkward.stated(job.__name__)
     assert_same_rows(deliver_and_run(2), expected)
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_may_start_before_anything_has_arrived(spark, empty, tmp_path, job):
+    for table in STREAMS[job]:
+        (tmp_path / f"{table.name}.parquet").mkdir()
+    result = job(spark, str(tmp_path))
+    assert result.isEmpty()
+    assert result.dtypes == job(spark, empty.dir).dtypes
+
+
+def test_a_small_batch_reads_one_bucket_of_the_stored_tolls(spark, tmp_path, monkeypatch):
+    def reports(count, deaths, hour):
+        return spark.range(count).select(
+            F.col("id").alias("row_id"),
+            F.col("id").cast("string").alias("entity"),
+            F.lit(2000).alias("year"),
+            F.lit(moment(hour)).alias("fetched_at"),
+            *[F.lit(deaths).cast("long").alias(c) for c in feeds.CONFLICT_DEATH_COLUMNS],
+        )
+
+    monkeypatch.setattr(stored_tables, "BUCKET_ROWS", 50)
+    tolls = indicators.tolls_table(Store(spark, str(tmp_path)))
+    indicators.apply_conflict_rows(tolls, reports(1000, deaths=1, hour=0))
+    with stored_plans() as stored:
+        indicators.apply_conflict_rows(tolls, reports(1, deaths=400, hour=1))
+    assert len(set(re.findall(r"/rows/buckets=20/bucket=\d+", "".join(stored[spark])))) == 1
+    assert "/rows]" not in "".join(stored[spark])
+    counts = tolls.store.current().read("counts")
+    assert as_tuples(counts) == [(2000, "Alto", 1, 1200), (2000, "Baixo", 999, 2997)]
+    assert tolls.read().count() == 1000
+
+
+def test_a_running_stream_leaves_the_settings_of_its_session_alone(spark, awkward, tmp_path):
+    root, setting, seen = Store(spark, str(tmp_path)), "spark.sql.shuffle.partitions", set()
+    stream = arrivals.stream_table(spark, awkward.dir, feeds.CONFLICT, root)
+
+    def note(batch):
+        seen.add((batch.sparkSession.conf.get(setting), spark.conf.get(setting)))
+
+    arrivals.for_each_batch(stream, root, note, settings={setting: "2"})
+    assert seen == {("2", spark.conf.get(setting))}

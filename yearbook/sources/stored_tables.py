@@ -1,20 +1,24 @@
 """Stored tables that change without being rewritten as a whole.
 
-Both kinds live in a `Store`, so a change takes effect completely or not at all.
+They live in a `Store`, so a change takes effect completely or not at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import math
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from yearbook.sources import filesystem
+from yearbook.sources.scratch import stage_as_table
 from yearbook.sources.store import Store
 
 _TABLE = "rows"
 # A part is left alone while it is this many times as large as all later parts together.
 _SETTLED_PART_RATIO = 4
+BUCKET_ROWS = 1_000_000
 
 
 class PartitionedTable:
@@ -67,7 +71,7 @@ class PartitionedTable:
     ) -> None:
         """Rewrite the partitions of the incoming rows as ``combine(their rows, incoming)``.
 
-        The incoming rows are read twice, so costly ones should be materialized.
+        The incoming rows are read twice, so costly ones should be stored first.
         """
         touched = {row[0] for row in incoming.select(self.partition_column).distinct().collect()}
         if touched:
@@ -119,12 +123,57 @@ class RevisedTable:
             self._publish(kept, self.settle(self._scan(merged)), summaries)
 
     def _scan(self, parts: Collection[str]) -> DataFrame:
+        return self._read_folders([f"{self.store.root}/{name}/{_TABLE}" for name in parts])
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
         reader = self.store.spark.read.schema(self.store.current().schema(_TABLE))
-        return reader.parquet(*[f"{self.store.root}/{name}/{_TABLE}" for name in parts])
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+    def _write_part(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
 
     def _publish(
         self, kept: dict[str, int], rows: DataFrame, summaries: dict[str, DataFrame]
     ) -> None:
         with self.store.new_version() as version:
-            version.write({_TABLE: rows, **summaries})
+            version.write({_TABLE: rows, **summaries}, {_TABLE: self._write_part})
             version.notes["parts"] = {**kept, version.name: version.row_counts[_TABLE]}
+
+
+class BucketedTable(RevisedTable):
+    """A `RevisedTable` in which a few keys are looked up without reading the rest.
+
+    A large part has a folder per hash bucket of the keys, each with about `BUCKET_ROWS`. So the cost
+    of a lookup follows its keys and not the size of the table.
+    """
+
+    def __init__(
+        self, store: Store, settle: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+    ) -> None:
+        super().__init__(store, settle)
+        self.keys = list(keys)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that stand for the keys of ``wanted``, which should be a stored table."""
+        spark, folders = self.store.spark, []
+        for part in (f"{self.store.root}/{name}/{_TABLE}" for name in self.parts()):
+            if layout := filesystem.last_matching_name(spark, part, "buckets=*"):
+                touched = wanted.select(self._bucket(int(layout.removeprefix("buckets="))))
+                names = {f"bucket={bucket}" for (bucket,) in touched.distinct().collect()}
+                present = filesystem.matching_names(spark, f"{part}/{layout}", "bucket=*")
+                folders += [f"{part}/{layout}/{name}" for name in present if name in names]
+            else:
+                folders.append(part)
+        return self.settle(self._read_folders(folders).join(wanted, self.keys, "left_semi"))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(buckets))
+
+    def _write_part(self, rows: DataFrame, folder: str) -> None:
+        rows = stage_as_table(rows)
+        buckets = math.ceil(rows.count() / BUCKET_ROWS)
+        if buckets > 1:
+            placed = rows.withColumns({"buckets": F.lit(buckets), "bucket": self._bucket(buckets)})
+            placed.repartition("bucket").write.partitionBy("buckets", "bucket").parquet(folder)
+        else:
+            rows.write.parquet(folder)

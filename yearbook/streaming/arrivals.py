@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearbook.session import session_settings
 from yearbook.sources import filesystem
 from yearbook.sources.feeds import Table
+from yearbook.sources.literals import literal_table
 from yearbook.sources.store import Store
 
 BACKLOG_BATCHES = 3
@@ -31,23 +33,33 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, root: Store)
 
 
 def for_each_batch(
-    stream: DataFrame, root: Store, handle: Callable[[DataFrame], object], mode: str = "append"
+    stream: DataFrame,
+    root: Store,
+    handle: Callable[[DataFrame], object],
+    mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Handle all that has arrived, batch by batch, keeping the stream's progress under ``root``.
 
-    After a stop, ``handle`` may be given its last batch again.
+    After a stop, ``handle`` may be given its last batch again. While nothing has ever arrived it
+    gets an empty one, so that its tables exist. A stream copies the session's settings when it
+    starts, so its own ``settings`` apply only until then.
     """
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, _: handle(rows))
-        .option("checkpointLocation", f"{root.root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark, checkpoint = stream.sparkSession, f"{root.root}/checkpoint"
+    with session_settings(spark, settings or {}):
+        query = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(lambda rows, _: handle(rows))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not filesystem.count_data_files(spark, f"{checkpoint}/commits"):
+        handle(literal_table(spark, [], stream.schema.toDDL()))
 
 
 def _cut_into_files(path: str, schema: str, store: Store) -> str:

@@ -10,7 +10,6 @@ from yearbook.operators.revisions import latest_per_key
 from yearbook.plans.crawl.history import normalize_history, read_country_pages
 from yearbook.plans.crawl.pages import PAGE_RECENCY
 from yearbook.plans.intake.current import is_good_response
-from yearbook.session import session_settings
 from yearbook.sources import feeds
 from yearbook.sources.store import Store
 from yearbook.sources.stored_tables import RevisedTable
@@ -66,6 +65,6 @@ def stream_crawl_health(spark: SparkSession, data_dir: str, output: str | None =
     root = Store(spark, output)
     store = root.child("health")
     hours = hourly_health(stream_table(spark, data_dir, feeds.COUNTRY_PAGES, root))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(HOURLY_STATE_PARTITIONS)}):
-        for_each_batch(hours, root, lambda counts: store.publish({"hours": counts}), "complete")
+    few_parts = {"spark.sql.shuffle.partitions": str(HOURLY_STATE_PARTITIONS)}
+    for_each_batch(hours, root, lambda rows: store.publish({"hours": rows}), "complete", few_parts)
     return store.current().read("hours")

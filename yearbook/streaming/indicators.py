@@ -15,13 +15,15 @@ from yearbook.plans.intake.cleaning import covers_everyone, total_conflict_death
 from yearbook.plans.intake.current import ROW_RECENCY, keyed_rows
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
-from yearbook.sources.scratch import materialize, stage_as_table
+from yearbook.sources.scratch import stage_as_table
 from yearbook.sources.store import Store
-from yearbook.sources.stored_tables import RevisedTable
+from yearbook.sources.stored_tables import BucketedTable, RevisedTable
 from yearbook.streaming.arrivals import for_each_batch, stream_table
 
 # Landed rows revise nothing, so their parts are merged only to keep the files few.
 LANDED_PARTS_TO_MERGE = 32
+# A batch looks into every part of the tolls, so these are merged while the stream runs.
+TOLL_PARTS_TO_MERGE = 4
 
 
 def land_new_rows(landed: RevisedTable, batch: DataFrame) -> None:
@@ -55,17 +57,17 @@ def latest_tolls(reports: DataFrame) -> DataFrame:
     return latest_per_key(reports, COUNTRY_YEAR, ROW_RECENCY)
 
 
-def apply_conflict_rows(tolls: RevisedTable, raw: DataFrame) -> None:
+def apply_conflict_rows(tolls: BucketedTable, raw: DataFrame) -> None:
     """Store a batch of reports together with the ``counts`` per year and level that result.
 
-    Only the batch's country-years are counted: what stood for them is withdrawn, and what stands
-    now is added. For a stale or repeated report the two cancel out.
+    Only the batch's country-years are read and counted: what stood for them is withdrawn, and what
+    stands now is added. For a stale or repeated report the two cancel out.
     """
     reported = keyed_rows(raw, feeds.CONFLICT, total_conflict_deaths().alias("toll"))
-    reports = materialize(latest_tolls(reported))
+    reports = stage_as_table(latest_tolls(reported))
     changes = [_counted(reports, +1)]
     if tolls.parts():
-        before = latest_tolls(tolls.read_unsettled().join(reports, COUNTRY_YEAR, "left_semi"))
+        before = tolls.read_matching(reports)
         after = latest_tolls(before.unionByName(reports))
         changes = [tolls.store.current().read("counts"), _counted(before, -1), _counted(after, +1)]
     counts = (
@@ -74,6 +76,7 @@ def apply_conflict_rows(tolls: RevisedTable, raw: DataFrame) -> None:
         .agg(F.expr("sum(countries) AS countries"), F.expr("sum(total_deaths) AS total_deaths"))
     )
     tolls.add(reports, counts=counts.where("countries > 0"))
+    tolls.compact(TOLL_PARTS_TO_MERGE)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -90,9 +93,9 @@ def landed_table(root: Store) -> RevisedTable:
     return RevisedTable(root.child("landed"), settle=lambda rows: rows)
 
 
-def tolls_table(root: Store) -> RevisedTable:
+def tolls_table(root: Store) -> BucketedTable:
     """The reports that `stream_conflict_levels` keeps in its output."""
-    return RevisedTable(root.child("tolls"), latest_tolls)
+    return BucketedTable(root.child("tolls"), latest_tolls, COUNTRY_YEAR)
 
 
 def panel_table(root: Store) -> RevisedTable:
@@ -126,7 +129,6 @@ def stream_conflict_levels(
     tolls = tolls_table(root)
     arriving = stream_table(spark, data_dir, feeds.CONFLICT, root)
     for_each_batch(arriving, root, lambda batch: apply_conflict_rows(tolls, batch))
-    tolls.compact()
     return tolls.store.current().read("counts")
 
 
