@@ -15,12 +15,14 @@ import string
 from bisect import bisect
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from heapq import nsmallest
 from itertools import compress, pairwise
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ _STEM_BYTES = range(4, 11)
 # A stem tells if toxic texts have it this many times as often, at this log-likelihood ratio.
 _TELLING_RATIO = 16
 _TELLING_EVIDENCE = 11
+_SKETCH_SIZE = 16
 _FOLDS = 4
 _RIDGE = 0.1
 
@@ -81,7 +84,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add ``score``, the probability of being toxic, and ``predicted``, 1 from the threshold on.
+        """Add ``score``, the chance of being toxic, and ``predicted``, 1 from the threshold on.
 
         The score depends on the whole text and on nothing else, so repeated rows agree. A null or
         empty text has no evidence and a low score. Columns with these names are replaced.
@@ -103,8 +106,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    Labels with a null id or value are ignored, and an id with both values is toxic. Copies of a
-    text count once. Without examples of both classes nothing is learned, and every text scores
+    Labels with a null id or value are ignored, and an id with both values is toxic. Copies and near
+    copies count once. Without examples of both classes nothing is learned, and every text scores
     the smoothed share of toxic examples, which is 0.1 if there are none at all.
     """
     texts, is_toxic, prior = _sample(docs, labels, training)
@@ -126,11 +129,9 @@ def _sample(
 ) -> tuple[list[bytes], np.ndarray, float]:
     """Whole texts in the order of their hashes, their labels, and the toxic share of all."""
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    key = F.hex(document_key()).alias("doc_key")
     sizes = docs.select(
-        "doc_id",
-        F.xxhash64(text_of()).alias("hash"),
-        F.octet_length(text_of()).alias("size"),
-        F.hex(document_key()).alias("doc_key"),
+        "doc_id", F.xxhash64(text_of()).alias("hash"), F.octet_length(text_of()).alias("size"), key
     )
     examples = stage(
         sizes.distinct()
@@ -147,15 +148,31 @@ def _sample(
                 room -= example.size
                 chosen.append((example.doc_key, len(chosen), toxic))
     wanted = literal_table(docs.sparkSession, chosen, "doc_key string, place int, toxic boolean")
-    keyed = docs.select(F.hex(document_key()).alias("doc_key"), text_of().cast("binary").alias("text"))
+    keyed = docs.select(key, text_of().cast("binary").alias("text"))
     sample = keyed.join(F.broadcast(wanted), "doc_key").distinct().toArrow().sort_by("place")
     prior = examples.selectExpr("(count_if(toxic) + 0.1D) / (count(*) + 1)").first()[0]
-    return sample["text"].to_pylist(), np.array(sample["toxic"].to_pylist(), bool), prior
+    texts = sample["text"].to_pylist()
+    fresh = _unlike_earlier(texts)
+    return list(compress(texts, fresh)), np.array(sample["toxic"], bool)[fresh], prior
+
+
+def _unlike_earlier(texts: Sequence[bytes]) -> np.ndarray:
+    """Which texts are no near copy of an earlier one, by the smallest hashes of their word triples.
+
+    Every rare word of a much-copied toxic text would otherwise look telling.
+    """
+    seen, is_fresh = set(), np.zeros(len(texts), bool)
+    for place, words in enumerate(map(_words, texts)):
+        triples = map(b" ".join, zip(words, words[1:], words[2:]))
+        sketch = nsmallest(_SKETCH_SIZE, set(map(xxhash.xxh3_64_intdigest, triples)))
+        is_fresh[place] = 2 * len(seen.intersection(sketch)) <= len(sketch)
+        seen.update(sketch)
+    return is_fresh
 
 
 @dataclass(frozen=True)
 class _WordUsage:
-    """Which sample text has which word and which stem, the first few bytes of a word."""
+    """Which sample text uses which word; a text's words are distinct and sorted."""
 
     vocabulary: pa.Array
     text_of_use: np.ndarray
@@ -185,7 +202,7 @@ class _WordUsage:
         return self.vocabulary.take(np.unique(self.word_of_use[uses])).sort().to_pylist()
 
     def _telling(self, toxic_uses: np.ndarray, ordinary_uses: np.ndarray) -> np.ndarray:
-        """For each word, whether one of its stems is in far more toxic texts than chance allows."""
+        """For each word, whether some beginning of it is in far more toxic texts than by chance."""
         share = (toxic_uses.sum() + 1) / (toxic_uses.sum() + ordinary_uses.sum() + 2)
         ended = pc.binary_join_element_wise(self.vocabulary, b"", b" ")
         is_telling = np.zeros(len(ended), bool)
