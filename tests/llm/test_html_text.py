@@ -49,11 +49,14 @@ def test_no_visible_word_is_lost_or_doubled_in_tag_soup():
     tags = "p div b li ul ol table tr td th caption tbody pre br h1 dd button select option".split()
     for _ in range(1500):
         words = [f"<w{n}&>" for n in range(25)]
-        page = "".join(f"<{rng.choice(['', '', '/'])}{rng.choice(tags)}> {html.escape(w)} " for w in words)
+        marks = (rng.choice(["", "", "/"]) + rng.choice(tags) for _ in words)
+        page = "".join(f"<{mark}> {html.escape(word)} " for mark, word in zip(marks, words))
         assert sorted(word for word in render_html(page).split() if "w" in word) == sorted(words)
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b>x</i>", "<ul><li>x", "<td>x", "<td rowspan=9>x<tr>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<b>x</i>", "<ul><li>x", "<td>x", "<td rowspan=9>x<tr>", "<td>x<table>"]
+)
 def test_deep_and_wide_pages_are_rendered_whole(piece):
     assert render_html("<table>" + piece * 20_000).count("x") == 20_000
 

@@ -39,6 +39,8 @@ _CELL_GAP = 2
 _WIDEST_COLUMN = 80
 _FURTHEST_INDENT = 400
 _MOST_SPANNED = 1000
+# Every table lays out all those inside it again, so in deeper ones the cells are plain blocks.
+_DEEPEST_TABLE = 16
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -143,6 +145,7 @@ class _Context:
     is_preformatted: bool = False
     numbering: _Numbering | None = None
     table: list[list[_Cell]] | None = None
+    table_depth: int = 0
 
 
 def _lay_out(element: Element, outer: _Context) -> Iterator[tuple[Element, _Context]]:
@@ -174,9 +177,9 @@ def _lay_out(element: Element, outer: _Context) -> Iterator[tuple[Element, _Cont
             inner.flow.add_text(child)
 
     if inner.flow is not flow:
-        spans = (min(max(_number(element, f"{s}span", 1), 1), _MOST_SPANNED) for s in ("col", "row"))
+        spans = _span(element, "colspan"), _span(element, "rowspan")
         outer.table[-1].append(_Cell(inner.flow.finish(), *spans))
-    elif tag == "table":
+    elif tag == "table" and inner.table:
         flow.owe_breaks(1)
         flow.add_lines(_table_lines(inner.table))
     elif marker and breaks:
@@ -209,7 +212,8 @@ def _context_within(element: Element, style: dict[str, str], outer: _Context) ->
     if tag in _LISTS:
         inner.numbering = _Numbering(_number(element, "start", 1) if tag == "ol" else None)
     elif tag == "table":
-        inner.table = []
+        inner.table_depth += 1
+        inner.table = [] if inner.table_depth <= _DEEPEST_TABLE else None
     elif tag in CELLS and outer.table:
         inner.flow, inner.numbering, inner.table = _Flow(), None, None
     return inner
@@ -222,7 +226,7 @@ def _breaks_around(tag: str, style: dict[str, str], outer: _Context) -> int:
         return 0
     if tag in PARAGRAPHS:
         return 1 if outer.numbering else 2
-    return int(tag in _OWN_LINE or display in _BLOCK_DISPLAYS)
+    return int(tag in _OWN_LINE or display in _BLOCK_DISPLAYS or tag in CELLS and not outer.table)
 
 
 def _table_lines(rows: list[list[_Cell]]) -> list[str]:
@@ -268,6 +272,10 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(character) in "WF") for character in spacing)
 
 
+def _span(cell: Element, attribute: str) -> int:
+    return min(max(_number(cell, attribute, 1), 1), _MOST_SPANNED)
+
+
 def _number(element: Element, attribute: str, default: int) -> int:
     digits = _NUMBER.match(element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default

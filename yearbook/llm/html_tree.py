@@ -59,7 +59,7 @@ class Element:
 def parse_html(html: str) -> Element:
     """The page as the children of one nameless element."""
     tree, position = _TreeBuilder(), 0
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, position):
         tree.text(html[position : markup.start()])
         position = markup.end()
@@ -145,7 +145,7 @@ class _TreeBuilder:
         return max([depths[-1] for depths in map(self.depths.get, tags) if depths], default=0)
 
     def _close(self, tags: Iterable[str], scopes: Iterable[str]) -> bool:
-        """End the innermost of these with all inside it, unless it lies outside one of the scopes."""
+        """End the innermost of these with all inside it, unless one of the scopes is nearer."""
         depth = self._depth(tags)
         if not depth or depth < len(self.open) - 1 and depth < self._depth(scopes):
             return False
@@ -164,4 +164,4 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_ENTITY.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text
