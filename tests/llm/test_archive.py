@@ -1,4 +1,4 @@
-"""Exact round trips through the archive. The pages, records and damage are made up for the tests."""
+"""Exact round trips through the archive. Pages, records and damage are made up for the tests."""
 
 import base64
 import gzip

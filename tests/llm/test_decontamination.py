@@ -16,9 +16,9 @@ TABLE_ITEM = "Arvia 12 Brem 7 Dulo 30 Tesh 4 Orsé 19"
 
 @pytest.fixture
 def benchmark(documents):
-    items = [(1, WALK_ITEM), (1, WALK_ITEM), (2, SHORT_ITEM), (3, TABLE_ITEM), (4, "Yes."), (5, None)]
+    items = [(1, WALK_ITEM), (1, WALK_ITEM), (2, SHORT_ITEM), (3, TABLE_ITEM), (4, "Yes.")]
     same_template = (9, WALK.format("Eve", "8", "yards", "Eve", "Bo", "Eve", "she"))
-    return documents([*items, same_template], "item_id")
+    return documents([*items, (5, None), same_template], "item_id")
 
 
 def test_items_are_found_with_any_consistent_parameters(documents, benchmark):

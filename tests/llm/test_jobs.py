@@ -1,5 +1,6 @@
 """The corpus jobs and the pipeline on the given tables, and the pipeline's stages on odd rows."""
 
+import html
 import re
 import zlib
 from collections import Counter
@@ -11,6 +12,7 @@ import corpus_pipeline
 from tests.llm.samples import words_of
 from tests.support.compare import assert_same_rows
 from yearbook.llm import jobs, statements
+from yearbook.llm.__main__ import main
 from yearbook.llm.documents import read_table, stage
 
 PERSONAL_DATA = r"\w\S*@\S+\w|\d+\.\d+\.\d+\.\d+|\(\d{3}\) \d{3}-\d{4}|\d{16}|AKIA\w{16}"
@@ -36,6 +38,14 @@ def test_job_matches_its_statement(spark, given, database, job, statement):
     assert_same_rows(job(spark, given.dir), database.sql(statement).to_arrow_table())
 
 
+def test_the_command_line_writes_the_visible_text_of_every_page(spark, given, database, tmp_path):
+    main(["page_texts", given.dir, str(tmp_path / "texts")])
+    texts = {row.page_id: row.text for row in spark.read.parquet(str(tmp_path / "texts")).collect()}
+    for page_id, page in database.sql("SELECT page_id, coalesce(html, '') FROM pages").fetchall():
+        bare = re.sub(r"(?s)<head>.*</head>|<[^>]*>", " ", page)
+        assert set(words_of(texts[page_id])) - {"*"} == set(words_of(html.unescape(bare))) - {"*"}
+
+
 def test_toxicity_is_learned_without_the_held_out_labels(spark, given, database, tmp_path):
     labels = dict(database.sql("SELECT doc_id, toxic FROM labels").fetchall())
     rows = sorted(jobs.toxicity_scores(spark, given.dir).collect())
@@ -58,8 +68,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, given, database):
         outputs.append(docs.collect())
     clean, distinct, unleaked, private = ({r.doc_id: r.text for r in rows} for rows in outputs[:4])
 
-    labelled = database.sql("SELECT doc_id, quality, text FROM labels JOIN documents USING (doc_id)")
-    right = [(i in clean) == good for i, good, text in labelled.fetchall() if len(words_of(text)) > 9]
+    rated = database.sql("SELECT doc_id, quality, text FROM labels JOIN documents USING (doc_id)")
+    right = [(i in clean) == good for i, good, text in rated.fetchall() if len(words_of(text)) > 9]
     assert sum(right) >= 0.98 * len(right)
     assert len(set(distinct.values())) == len(distinct) < len(clean)
     items = [text for (text,) in database.sql("SELECT text FROM benchmark").fetchall()]
@@ -67,7 +77,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, given, database):
     assert leaked and leaked <= distinct.keys() - unleaked.keys()
     assert len(distinct) - len(unleaked) <= 1.1 * len(leaked)
     assert private.keys() == unleaked.keys()
-    before, after = (set(re.findall(PERSONAL_DATA, " ".join(t.values()))) for t in (unleaked, private))
+    before = set(re.findall(PERSONAL_DATA, " ".join(unleaked.values())))
+    after = set(re.findall(PERSONAL_DATA, " ".join(private.values())))
     assert len(before) == len(after) > 0 and not before & after
     words = Counter()
     for piece in outputs[-1]:

@@ -30,7 +30,7 @@ def test_variants_find_exactly_the_close_pairs(table, distance, bucket_rows):
     for _ in range(250):
         prints.add(rng.choice(sorted(prints)) ^ 1 << rng.choice([*range(64), 0, 31, 32, 63]))
     prints |= {7 << 32 | rng.getrandbits(9) << 12 for _ in range(120)}
-    close = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance)
     found = close_pairs(table("fingerprint long", zip(map(signed, prints))), distance, bucket_rows)
     assert set(as_tuples(found)) == {tuple(sorted(map(signed, pair))) for pair in close}
 
@@ -54,7 +54,7 @@ def test_groups_are_what_chains_of_close_fingerprints_connect(documents):
 def test_wordless_texts_form_one_group_and_repeated_rows_agree(odd):
     groups = {1: 1, 2: 1, 3: 1, 2**63 - 1: 5}
     expected = [
-        {"id": i, "print": signed(plain_fingerprint(text)), "group": groups.get(i, i if text else 1)}
+        {"id": i, "bits": signed(plain_fingerprint(text)), "group": groups.get(i, i if text else 1)}
         for i, text in ODD_DOCUMENTS
     ]
     assert as_tuples(near_duplicate_groups(odd).drop("doc_key", "leads")) == as_tuples(expected)

@@ -44,8 +44,8 @@ class ContentArchive:
         """Archive a WARC record for every row of ``page_id``, ``url`` and ``html``.
 
         Of the pages with equal payloads, that with the largest id is a response and the others are
-        revisits of it. A null id counts as smallest; ties go to the greater address, and of repeated
-        rows only one is the response. Null html is an empty payload, a null address is
+        revisits of it. A null id counts as smallest; ties go to the greater address, and of
+        repeated rows only one is the response. Null html is an empty payload, a null address is
         ``about:blank``, and white space in one is percent-encoded. Other columns are ignored, and
         an empty table gives an empty archive.
         """
@@ -165,5 +165,5 @@ def _target(url: Column) -> Column:
         code = F.concat(F.lit("%"), F.hex(character))
         return F.when(character <= " ", code).otherwise(character)
 
-    safe = F.when(url.rlike(r"[\x00-\x20]"), F.array_join(F.transform(F.split(url, ""), escaped), ""))
-    return F.coalesce(safe, F.nullif(url, F.lit("")), F.lit("about:blank"))
+    safe = F.array_join(F.transform(F.split(url, ""), escaped), "")
+    return F.when(url.rlike(r"[\x00-\x20]"), safe).when(url != "", url).otherwise("about:blank")

@@ -51,7 +51,7 @@ class Matching:
     Windows have ``window`` tokens. A shorter item is one window, and one under ``min_item_tokens``
     says too little to be looked for. In an alignment, the distinct values on either side must
     number at least ``min_consistency`` of their distinct pairings; 1 asks for a one-to-one
-    renaming. The consistent windows must cover ``min_tokens`` of the item or ``min_coverage`` of it.
+    renaming. The consistent windows must cover ``min_tokens`` or ``min_coverage`` of the item.
     A copy without capitals has no names to check, and counts only by ``min_coverage``.
     """
 

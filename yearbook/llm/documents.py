@@ -60,8 +60,8 @@ def covered_length(starts: Column, width: Column | int) -> Column:
     """How many positions lie in windows of one width that begin at these distinct starts."""
 
     def total(ordered: Column) -> Column:
-        fresh = F.transform(ordered, lambda at, i: F.least(F.get(ordered, i + 1) - at, F.lit(width)))
-        return F.aggregate(fresh, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        gaps = F.transform(ordered, lambda start, i: F.get(ordered, i + 1) - start)
+        return F.aggregate(gaps, F.expr("0L"), lambda sum_, gap: sum_ + F.least(gap, F.lit(width)))
 
     return let(F.sort_array(starts), total)
 

@@ -20,7 +20,7 @@ GIVEN_NAMES = {
         María Marie Mary Monika Nathalie Olivia Patricia Petra Sabine Sarah Sophie Susan""".split(),
     ("latin", "male"): """Andreas Andrew Antonio Bob Carlos Charles Daniel David François George
         Hans James Javier Jean John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael
-        Michel Miguel Nicolas Paul Peter Pierre Richard Robert Stefan Steven Thomas William""".split(),
+        Michel Miguel Nicolas Paul Peter Pierre Richard Robert Stefan Thomas William""".split(),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
     ("greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
@@ -53,11 +53,14 @@ _EMAIL = (
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 _SECRET_NAME = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
+# After a colon, only quotes or a digit tell a secret from prose.
+_ASSIGNMENT = r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))"""
+# Printable ASCII but for quotes, commas and semicolons, not ending in a full stop or a bracket.
 _SECRET = r"(?=\p{Punct}{0,8}\p{Alnum})[!#-&(-+\--:<-~]{5,}[!#-&(*+\-/-:=?-\[^-{~]"
 
 # Kind, what leads up to the value and stays as it is, and the value. The first that fits wins.
 _FORMATS = (
-    ("secret", rf"""{_SECRET_NAME}(?:= {{0,3}}["']?|: {{0,3}}(?:["']|(?=\S{{0,64}}\d)))""", _SECRET),
+    ("secret", _SECRET_NAME + _ASSIGNMENT, _SECRET),
     ("secret", "(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abp]-|sk-|sk_live_)", r"\p{Alnum}[\w-]{15,}"),
     ("iban", "", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     ("ipv4", "", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),

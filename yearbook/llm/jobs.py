@@ -65,7 +65,8 @@ def document_tokens(
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, and the one that it covers best."""
     flagged = flag_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "changed_slots")
+    best_item = ["item_id", "coverage", "changed_slots"]
+    return flagged.select("doc_id", "contaminated", "n_items", *best_item)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +113,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
 
 
+JOBS = (
+    page_texts,
+    document_quality,
+    near_duplicates,
+    repeated_passages,
+    benchmark_contamination,
+    pseudonymized_documents,
+    toxicity_scores,
+    document_tokens,
+    source_mix,
+    archived_pages,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

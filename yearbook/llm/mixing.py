@@ -32,6 +32,7 @@ from yearbook.llm.documents import (
     word_count,
 )
 from yearbook.llm.splitting_tree import permuted, shard_quotas
+from yearbook.operators.balance import shuffle_partitions
 from yearbook.sources.literals import literal_table
 
 # Sources are named in a recipe, and one row for each is fetched and broadcast.
@@ -62,14 +63,14 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: where each row of ``docs`` lies in its stream, and which ``pieces`` go where."""
+    """A planned mix: where each row lies in its stream, and which ``pieces`` go where."""
 
     docs: DataFrame
     layout: DataFrame
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each input row's ``size`` and words ``taken``, with its source's size and ``target``."""
         place = ["stream", "start", "size"]
         taken = self.pieces.groupBy(*place).agg(F.sum("n_words").alias("taken"))
         return self.layout.join(taken, place, "left").selectExpr(
@@ -188,7 +189,7 @@ def _in_streams(rows: DataFrame, seed: int) -> DataFrame:
 
     A source is cut into ranges of the hash, so that only their totals meet in one task.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     turn = F.xxhash64(F.lit(seed), "doc_key")
     ranged = rows.withColumn("range", F.shiftright(turn, 62 - tasks.bit_length()))
     totals = ranged.groupBy("stream", "range").agg(F.sum("size").alias("size"))
@@ -214,8 +215,8 @@ def _fill_shards(
                 for i in np.flatnonzero(own).tolist()
                 for blocks in streams[i].draw(before[i] + np.arange(own[i]), [seed, i])
             ]
-            positions = np.random.default_rng([seed, shard, shard + 1]).permutation(own.sum())
-            yield pa.record_batch([np.full(own.sum(), shard), positions, *np.hstack(drawn)], _BLOCKS)
+            order = np.random.default_rng([seed, shard, shard + 1]).permutation(own.sum())
+            yield pa.record_batch([np.full_like(order, shard), order, *np.hstack(drawn)], _BLOCKS)
 
 
 def _pieces(layout: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:

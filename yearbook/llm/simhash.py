@@ -115,7 +115,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _variants(rows: DataFrame, uncut_masks: Iterable[int], segments: int) -> DataFrame:
-    """A row per segment of the ``uncut`` bits and wildcard in it, with the ``signature`` to join."""
+    """A row per segment of the ``uncut`` bits and wildcard in it, with its ``signature``."""
     cuts = {mask: list(_cuts(mask, segments)) for mask in uncut_masks}
     by_mask = literal_map(cuts, "long", "array<struct<kept: long, wild: long, rest: long>>")
     return rows.withColumn("cut", F.explode(by_mask[F.col("uncut")])).selectExpr(

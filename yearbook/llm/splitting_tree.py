@@ -54,7 +54,7 @@ def hypergeometric(counts: np.ndarray, size: int, random: np.random.Generator) -
 def permuted(indices: np.ndarray, size: int, seed: Sequence[int]) -> np.ndarray:
     """The values at these indices of a seeded permutation of ``range(size)``, which is never built.
 
-    A Feistel network permutes the next power of four, and is applied again to values beyond the end.
+    A Feistel network permutes the next power of four; values beyond the end go through it again.
     """
     half = np.uint64(max((size - 1).bit_length() + 1, 2) // 2)
     mask = (np.uint64(1) << half) - np.uint64(1)

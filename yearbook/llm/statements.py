@@ -1,4 +1,4 @@
-"""The results of corpus jobs stated a second time, as DuckDB SQL, for tests to compare them with."""
+"""The results of corpus jobs stated a second time, as DuckDB SQL, for tests to compare with."""
 
 REPEATED_PASSAGES_SQL = r"""
 WITH split AS (

@@ -7,8 +7,8 @@ anchors, and neighbouring windows mostly share one. Around an anchor that occurs
 1. the earliest passage joins a reference shard, whose suffix automaton an executor builds;
 2. the later passages are streamed through that automaton, and the maximal spans whose matching
    statistics reach the window length are removed;
-3. the few windows left unmatched may still equal each other. They go round again with whole
-   windows as anchors, until none is left.
+3. the few windows left unmatched may still equal each other. They take the same steps with
+   whole windows as anchors, until none is left.
 
 Hashes only route: a word is removed only after an automaton has matched the words themselves.
 """
@@ -52,6 +52,7 @@ _REMOVAL = pa.struct(
 )
 _WORD_WITH_SPACE = re.compile(rb"\S+\s*")
 _MOST_BROADCAST_SHARDS = 1024
+_FETCHED_IN_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,8 @@ def _match(passages: DataFrame, width: int, sharding: Sharding) -> DataFrame:
     chosen = _most_demanded(automata, demand, sharding.broadcast_bytes)
     everywhere = passages.sparkSession.sparkContext.broadcast(chosen)
     is_broadcast = F.col("shard").isin(list(chosen))
-    sent = _with_automata(later.where(~is_broadcast), automata.where(~is_broadcast), demand, sharding)
+    others = later.where(~is_broadcast), automata.where(~is_broadcast)
+    sent = _with_automata(*others, demand, sharding)
     rows = later.where(is_broadcast).unionByName(sent, allowMissingColumns=True)
     in_order = rows.sortWithinPartitions("shard", F.isnull("automaton"))
     stream = partial(_stream, width=width, everywhere=everywhere)
@@ -154,7 +156,7 @@ def _most_demanded(automata: DataFrame, demand: DataFrame, budget: int) -> dict[
     ranked = sized.orderBy(F.desc("words"), "shard").head(_MOST_BROADCAST_SHARDS)
     totals = accumulate(row.n_bytes for row in ranked)
     fitting = [row.shard for row, total in zip(ranked, totals) if total <= budget]
-    chosen = automata.where(F.col("shard").isin(fitting))
+    chosen = automata.where(F.col("shard").isin(fitting)).repartition(_FETCHED_IN_PARTS)
     return {row.shard: bytes(row.automaton) for row in chosen.toLocalIterator()}
 
 

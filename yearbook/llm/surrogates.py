@@ -44,9 +44,9 @@ def replace_entities(
     """The rows with surrogates in their ``text``; ``count_as`` names a count of replaced parts.
 
     Persons, e-mail and IP addresses, phone, card, account and identity numbers, keys and passwords
-    are replaced. Under one secret ``key`` an entity gets the same surrogate in every corpus, barring
-    collisions. Without a key, one is derived from all texts that mention anything: reruns agree,
-    and only someone who has all those texts can work it out.
+    are replaced. Under one secret ``key`` an entity gets the same surrogate in every corpus,
+    barring collisions. Without a key, one is derived from all texts that mention anything: reruns
+    agree, and only someone who has all those texts can work it out.
 
     A text that mentions nothing, a null or empty one too, stays as it is. All rows are kept, with
     their other columns, whatever their ids and however often they repeat.
@@ -118,7 +118,8 @@ def _hmac(key: str, message: Column) -> Column:
     """HMAC-SHA-256 under the SHA-256 of the key."""
     block = hashlib.sha256(key.encode()).digest().ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
 
 
 def _candidate(key: str, attempt: int) -> Column:
@@ -205,7 +206,8 @@ def _as_card(number: Column, scrambled: Column) -> Column:
     """The first digit, which names the network, is kept, and the last is Luhn's check digit."""
 
     def weighted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit)
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit)
 
     body = F.concat(F.left(number, F.lit(1)), F.substr(scrambled, F.lit(3)))
     digits = F.transform(F.split(F.reverse(body), ""), weighted)
@@ -230,7 +232,8 @@ def _in_format() -> Column:
 
     def separated(character: Column, place: Column) -> Column:
         used = F.length(F.regexp_replace(F.left(text, place + 1), SEPARATOR, ""))
-        return F.when(character.rlike(SEPARATOR), character).otherwise(surrogate.substr(used, F.lit(1)))
+        replacement = surrogate.substr(used, F.lit(1))
+        return F.when(character.rlike(SEPARATOR), character).otherwise(replacement)
 
     def cased(character: Column, place: Column) -> Column:
         is_capital = text.substr(place + 1, F.lit(1)).rlike(r"\p{Lu}")

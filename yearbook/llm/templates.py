@@ -49,7 +49,7 @@ _WORD_KINDS = {
     LITERAL: FUNCTION_WORDS,
 }
 # Kana and ideographs are written without spaces, so each is a token.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _TOKEN_OR_BREAK = re.compile(rf"\n|[^\W\d_{_UNSPACED}]+|\d+(?:[.,]\d+)*|[$€£¥%°{_UNSPACED}]")
 
 

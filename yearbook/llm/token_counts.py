@@ -1,18 +1,19 @@
 """Exact token counts that run the merges only where they are needed.
 
 Before the job starts, every vocabulary string is encoded by itself, and those that come out as one
-token are noted; being in the vocabulary does not imply that. Tasks cut texts into pre-tokens, across
-whose borders no token can reach, count the proven ones directly and merge each other distinct
-pre-token once. There is no shuffle.
+token are noted; being in the vocabulary does not imply that. Tasks cut texts into pre-tokens,
+across whose borders no token can reach, count the proven ones directly and merge each other
+distinct pre-token once. There is no shuffle.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from pathlib import Path
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,8 @@ class PieceCounter:
         is_cut[marks + len(mark)] = False
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), buffer])
+        buffers = [None, pa.py_buffer(cuts), buffer]
+        parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
         return parts.dictionary_encode(), np.searchsorted(cuts, borders)
 
     @cached_property
@@ -117,7 +119,7 @@ class PieceCounter:
         return SentencePieceProcessor(model_proto=self.model)
 
     @cached_property
-    def _merged_length(self):
+    def _merged_length(self) -> Callable[[bytes], int]:
         return _remembering(lambda tail: len(self._library.encode(tail)))
 
 
@@ -165,11 +167,11 @@ class JsonCounter:
         return re.compile("|".join(re.escape(token.content) for token in added) or "(?!)")
 
     @cached_property
-    def _merged_length(self):
+    def _merged_length(self) -> Callable[[str], int]:
         return _remembering(lambda pre_token: len(self._library.model.tokenize(pre_token)))
 
 
-def _remembering(length_of):
+def _remembering(length_of: Callable[[AnyStr], int]) -> Callable[[AnyStr], int]:
     """Cache the lengths of recent short pre-tokens, so that the memory for them is bounded."""
     remembered = lru_cache(_REMEMBERED_PRE_TOKENS)(length_of)
     return lambda pre_token: remembered(pre_token) if len(pre_token) < 64 else length_of(pre_token)

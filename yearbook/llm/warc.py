@@ -27,6 +27,9 @@ _RECORDS = pa.schema(
     {"file": pa.string(), "offset": pa.int64(), "head": pa.binary(), "payload": pa.binary()}
 )
 _BATCH_BYTES = 4 << 20
+# The digits that Spark writes numbers in base 32 with, and the alphabet of RFC 4648.
+_BASE_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE_32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 _IS_HTTP = re.compile(rb"(?im)^content-type:[ \t]*application/http")
@@ -71,8 +74,7 @@ def base32_sha1(payload: Column) -> Column:
         forty_bits = (hexadecimal.substr(at, 10) for at in range(1, 40, 10))
         return F.concat(*(F.lpad(F.conv(group, 16, 32), 8, "0") for group in forty_bits))
 
-    digits = let(F.sha1(payload), regrouped)
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(let(F.sha1(payload), regrouped), _BASE_32_DIGITS, _BASE_32_ALPHABET)
 
 
 def _members_without_last_byte(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
