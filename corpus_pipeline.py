@@ -7,6 +7,8 @@ were given. Odd rows are treated as `yearbook.llm.documents` and each operator d
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.llm.decontamination import drop_contaminated
@@ -16,6 +18,8 @@ from yearbook.llm.mixing import plan_mix
 from yearbook.llm.quality import keep_clean_text
 from yearbook.llm.simhash import drop_near_duplicates
 from yearbook.llm.surrogates import replace_entities
+from yearbook.session import create_session
+from yearbook.sources.scratch import fresh_folder
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +56,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, writing each result and reading it back.
+
+    The results lie in the shared folder; the last goes to the new folder ``output``, if given.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    for _, apply in STAGES[:-1]:
         docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    _, finish = STAGES[-1]
+    folder = output or fresh_folder(spark)
+    finish(spark, docs, sf_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("input", help="folder with the tables documents and benchmark")
+    parser.add_argument("result", help="new folder to write the mix to, as Parquet")
+    args = parser.parse_args()
+    run(create_session(), args.input, args.result)
+
+
+if __name__ == "__main__":
+    main()
