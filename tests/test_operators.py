@@ -115,8 +115,8 @@ def test_salted_panel_equals_plain_left_joins(table):
     assert "_salt" in plan_of(panel)
     assert Counter(as_tuples(panel)) == Counter(expected)
 
-    weights = Counter()
-    for row in Panel(base, [a, b, summary], ["key"]).weighted({"b": -1}).dropna(subset="b").collect():
+    weighted, weights = Panel(base, [a, b, summary], ["key"]).weighted({"b": -1}), Counter()
+    for row in weighted.dropna(subset="b").collect():
         weights[row.b] += row.weight
     assert weights == Counter(-1 if row[3] is None else row[3] for row in expected)
 

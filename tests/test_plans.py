@@ -22,7 +22,8 @@ def test_mortality_is_filtered_and_pruned_in_the_scan(spark, given):
 def test_the_panel_scans_only_the_years_of_the_history_and_broadcasts_no_source(spark, given):
     with stored_plans() as stored:
         plan = plan_of(read_panel(spark, given.dir))
-    (scan,) = re.findall(f"FileScan.*{feeds.LIFE_COLUMN}(?s:.*?)ReadSchema", "".join([*stored[spark], plan]))
+    life_scan = f"FileScan.*{feeds.LIFE_COLUMN}(?s:.*?)ReadSchema"
+    (scan,) = re.findall(life_scan, "".join([*stored[spark], plan]))
     assert re.search(r"PushedFilters: .*In\(year, ", scan)
     assert "Broadcast" not in plan
     assert plan.count("Exchange hashpartitioning(country") == 8

@@ -115,25 +115,27 @@ def correlation_matrix(
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     each_pair = ", ".join(f"({number}, {a}, {b})" for number, (a, b) in enumerate(pairs))
     # A pattern without any values makes every pair appear, even if the table is empty.
-    patterns = union_all([_moments(df, columns, pairs, weight), df.sparkSession.range(1, 2, 1, 1)])
-    parts = patterns.selectExpr("*", f"inline(array({each_pair})) AS (number, a, b)").withColumn(
-        "size", F.expr("IF(means[a] IS NULL OR means[b] IS NULL, NULL, size)")
+    blank = df.sparkSession.range(1, numPartitions=1)
+    parts = (
+        union_all([_moments(df, columns, pairs, weight), blank])
+        .selectExpr("*", f"inline(array({each_pair})) AS (number, a, b)")
+        .withColumn("size", F.expr("IF(means[a] IS NULL OR means[b] IS NULL, NULL, size)"))
     )
+    in_pair, sides = Window.partitionBy("a", "b"), []
     for side in "ab":
         mean = F.expr(f"means[{side}]")
-        total, size = (F.sum(c).over(Window.partitionBy("a", "b")) for c in (mean * parts.size, "size"))
-        parts = parts.withColumn(f"shift_{side}", mean - total / size)
+        common_mean = F.sum(mean * F.col("size")).over(in_pair) / F.sum("size").over(in_pair)
+        parts = parts.withColumn(f"shift_{side}", mean - common_mean)
+        varies = f"min(IF(size > 0, lows[{side}], NULL)) < max(IF(size > 0, highs[{side}], NULL))"
+        spread = f"sqrt(sum(squares[{side}] + size * pow(shift_{side}, 2)))"
+        sides.append(F.expr(f"IF({varies}, {spread}, NULL) AS spread_{side}"))
     sums = parts.groupBy("a", "b").agg(
         F.expr("coalesce(sum(size), 0) AS pair_count"),
         F.expr("sum(products[number] + size * shift_a * shift_b) AS together"),
-        *(F.expr(f"sqrt(sum(squares[{s}] + size * pow(shift_{s}, 2))) AS alone_{s}") for s in "ab"),
-        *(
-            F.expr(f"min(IF(size > 0, lows[{s}], NULL)) < max(IF(size > 0, highs[{s}], NULL)) v_{s}")
-            for s in "ab"
-        ),
-    )
-    pearson = "greatest(least(try_divide(together, alone_a * alone_b), 1), -1)"
-    triangle = sums.selectExpr("*", f"IF(v_a AND v_b, IF(a = b, 1, {pearson}), NULL) AS correlation")
+        *sides,
+    )
+    pearson = "IF(a = b, 1, greatest(least(together / spread_a / spread_b, 1), -1))"
+    triangle = sums.selectExpr("*", f"IF(spread_a * spread_b > 0, {pearson}, NULL) AS correlation")
     names = F.lit(list(columns))
     return triangle.selectExpr("*", "explode(array_distinct(array(a, b))) AS first").select(
         F.get(names, "first").alias("measure_a"),
@@ -213,7 +215,8 @@ def _moments(
 ) -> DataFrame:
     """Per pattern of nulls: its size, the columns' means and ranges, and their centred sums."""
     cells = [f"double({quoted(column)})" for column in columns]
-    variances = [quoted(v) if (v := f"{column}_variance") in df.columns else 0 for column in columns]
+    variances = [f"{column}_variance" for column in columns]
+    variances = [quoted(name) if name in df.columns else 0 for name in variances]
 
     def array(name: str, items: Iterable[str]) -> Column:
         return F.expr(f"array({', '.join(items)}) AS {name}")

@@ -21,7 +21,6 @@ from yearbook.plans.intake.religion import count_columns
 from yearbook.plans.warehouse.panel import Inputs, panel_base, sources_for
 from yearbook.plans.warehouse.schema import (
     DIM_PLACE,
-    DIM_RELIGION,
     DIM_TIME,
     FACT,
     TABLES,
@@ -130,7 +129,7 @@ def export_star(
     """Replace the store's four CSV exports, and its ``rejects``, which name the undated rows.
 
     Given a ``current_history``, the facts come from it and from the sources' latest revisions. The
-    keys are those of a plain export, and rows without a name, which revise nothing, are rejects too.
+    keys are those of a plain export, and nameless rows, which revise nothing, are rejects too.
     """
     is_current = current_history is not None
 

@@ -33,14 +33,7 @@ def condensed_panel(
     """
     stacked = union_all(sources.values())
     measures = numeric_columns(stacked, exclude=COUNTRY_YEAR)
-    figures = [f"avg({name}) AS {name}" for name in measures]
-    if variances:
-        # Rounding must not make equal values look different.
-        figures = [
-            f"IF(min({name}) = max({name}), {constant}, {function}({name})) AS {name}{suffix}"
-            for name in measures
-            for function, constant, suffix in [("avg", f"min({name})", ""), ("var_pop", 0, "_variance")]
-        ]
+    figures = [_with_variance(name) if variances else f"avg({name}) AS {name}" for name in measures]
     combinations = " * ".join(f"greatest(double(count({name})), 1)" for name in measures)
     reports = [f"('{level}', count_if(conflict_level = '{level}'))" for level in CONFLICT_LEVELS]
     summary = F.expr(
@@ -72,3 +65,12 @@ def read_condensed(
     base = panel_base(inputs[feeds.HISTORY], carry=["row_id"])
     panel = condensed_panel(base, sources_for(base, inputs), variances)
     return with_continent(panel, feeds.CONTINENTS.read(spark, data_dir)) if continents else panel
+
+
+def _with_variance(name: str) -> str:
+    """Aggregates for the mean and variance, in which rounding cannot make equal values differ."""
+    is_constant = f"min({name}) = max({name})"
+    return (
+        f"IF({is_constant}, min({name}), avg({name})) AS {name}, "
+        f"IF({is_constant}, 0, var_pop({name})) AS {name}_variance"
+    )

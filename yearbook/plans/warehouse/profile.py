@@ -1,7 +1,7 @@
 """Exploring the star schema: summaries and the numbers behind its charts, over all rows.
 
-A function that takes the name of a ``weight`` also works on rows that stand for many facts. The jobs
-use that throughout, so none of them multiplies repeated rows.
+A function that takes the name of a ``weight`` also works on rows that stand for many facts. The
+jobs use that throughout, so none of them multiplies repeated rows.
 """
 
 from __future__ import annotations

@@ -84,7 +84,7 @@ def refresh_views(store: Store) -> None:
         if store.spark.catalog.databaseExists(quoted(database)):
             _create_views(store.current(), database)
         else:
-            log.warning("the views in %s are in another catalog and keep the earlier load", database)
+            log.warning("this catalog lacks %s, so its views keep the earlier load", database)
 
 
 def _registered_databases(store: Store) -> list[str]:

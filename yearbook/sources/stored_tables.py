@@ -143,8 +143,8 @@ class RevisedTable:
 class BucketedTable(RevisedTable):
     """A `RevisedTable` in which a few keys are looked up without reading the rest.
 
-    A large part has a folder per hash bucket of the keys, each with about `BUCKET_ROWS`. So the cost
-    of a lookup follows its keys and not the size of the table.
+    A large part has a folder per hash bucket of the keys, each with about `BUCKET_ROWS`. So the
+    cost of a lookup follows its keys and not the size of the table.
     """
 
     def __init__(
