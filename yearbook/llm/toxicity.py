@@ -65,7 +65,10 @@ class Dictionaries:
     window_words: int
 
     def evidence(self, texts: Iterable[bytes]) -> np.ndarray:
-        """A row per text: its number of windows, and how many and what share reach each gain."""
+        """A row per text: how many of its windows reach each gain, and what share.
+
+        A long text gathers some gains by chance, so its length counts too, but only if it has any.
+        """
         windows = [_windows(_words(text), self.window_words) for text in texts]
         borders = running_total([len(own) for own in windows])
         flat = [window for own in windows for window in own]
@@ -73,7 +76,9 @@ class Dictionaries:
         above = [np.diff(running_total(gains >= least)[borders]) for least in GAIN_THRESHOLDS]
         sizes = np.diff(borders)
         shares = np.sqrt(above / np.maximum(sizes, 1))
-        return np.column_stack([np.ones(len(sizes)), np.log1p(sizes), *np.log1p(above), *shares])
+        has_gain = above[0] > 0
+        base = [np.ones(len(sizes)), has_gain, has_gain * np.log1p(sizes)]
+        return np.column_stack([*base, *np.log1p(above), *shares])
 
 
 @dataclass(frozen=True)
@@ -172,7 +177,7 @@ def _unlike_earlier(texts: Sequence[bytes]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _WordUsage:
-    """Which sample text uses which word; a text's words are distinct and sorted."""
+    """Which sample text uses which word, however often."""
 
     vocabulary: pa.Array
     text_of_use: np.ndarray
@@ -202,16 +207,14 @@ class _WordUsage:
         return self.vocabulary.take(np.unique(self.word_of_use[uses])).sort().to_pylist()
 
     def _telling(self, toxic_uses: np.ndarray, ordinary_uses: np.ndarray) -> np.ndarray:
-        """For each word, whether some beginning of it is in far more toxic texts than by chance."""
+        """For each word, whether toxic texts use some beginning of it far more than by chance."""
         share = (toxic_uses.sum() + 1) / (toxic_uses.sum() + ordinary_uses.sum() + 2)
         ended = pc.binary_join_element_wise(self.vocabulary, b"", b" ")
         is_telling = np.zeros(len(ended), bool)
         for size in _STEM_BYTES:
             stems = pc.binary_slice(ended, 0, size).dictionary_encode().indices.to_numpy()
-            pairs = self.text_of_use * len(stems) + stems[self.word_of_use]
-            is_first = np.diff(pairs, prepend=-1) != 0
             toxic, ordinary = (
-                np.bincount(stems[self.word_of_use[uses & is_first]], minlength=len(stems)) + 1e-9
+                np.bincount(stems[self.word_of_use[uses]], minlength=len(stems)) + 1e-9
                 for uses in (toxic_uses, ordinary_uses)
             )
             seen = toxic / (toxic + ordinary)
