@@ -24,6 +24,7 @@ from yearbook.llm.entities import (
     SEPARATOR,
     entity_parts,
 )
+from yearbook.operators.balance import attach_aggregate
 from yearbook.sources.literals import literal_table
 
 # Per script: the consonants and vowels of invented words, and a female and a male ending.
@@ -60,8 +61,11 @@ def replace_entities(
     pieces = pieces.select("row", "place", "part.*")
     mentions = pieces.where("kind IS NOT NULL")
     surrogates = assign_surrogates(mentions, _derived_key(pieces) if key is None else key)
-    replaced = mentions.join(surrogates, ["kind", "value"]).withColumn("text", _in_format())
-    all_pieces = pieces.where("kind IS NULL").unionByName(replaced.drop("surrogate"))
+    # The lookup is salted, as one entity may be in most documents.
+    its_surrogate = F.max("surrogate").alias("surrogate")
+    looked_up = attach_aggregate(mentions, ["kind", "value"], its_surrogate, ["row"], surrogates)
+    replaced = looked_up.withColumn("text", _in_format()).drop("surrogate")
+    all_pieces = pieces.where("kind IS NULL").unionByName(replaced)
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
     texts = all_pieces.groupBy(F.col("row").alias(row)).agg(
         F.array_join(in_order.text, "").alias(new_text)
