@@ -26,6 +26,7 @@ def test_items_are_found_with_any_consistent_parameters(documents, benchmark):
         WALK_ITEM: (1, 0),
         WALK_ITEM.upper(): (1, 0),
         WALK_ITEM.replace(" ", "\n ").replace("?", " ?!"): (1, 0),
+        WALK_ITEM.replace("the ", "the%%% "): (1, 0),
         WALK.format("Zorbu", "1,250.5", "km", "Zorbu", "Mary Jane", "Zorbu", "she"): (1, 4),
         WALK.format("Tom", "twenty five", "miles", "Tom", "Ann", "Tom", "he"): (1, 1),
         WALK.format("Tom", "3", "miles", "Ben", "Ann", "Carl", "he"): None,

@@ -85,6 +85,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, given, database):
         words[piece.source] += len(words_of(piece.text))
     assert words.total() == pytest.approx(sum(len(words_of(t)) for t in private.values()), abs=20)
     assert words[min(words)] == pytest.approx(max(words.values()) / 3, abs=1)
+    assert Counter(corpus_pipeline.run(spark, given.dir).collect()) == Counter(outputs[-1])
 
 
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)

@@ -50,7 +50,9 @@ _WORD_KINDS = {
 }
 # Kana and ideographs are written without spaces, so each is a token.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_TOKEN_OR_BREAK = re.compile(rf"\n|[^\W\d_{_UNSPACED}]+|\d+(?:[.,]\d+)*|[$€£¥%°{_UNSPACED}]")
+# A sign is a unit only beside a digit or at the start of a word; elsewhere it is decoration.
+_SIGN = r"(?<=[\d\n])[$€£¥%°]|[$€£¥](?=\d)"
+_TOKEN_OR_BREAK = re.compile(rf"\n|[^\W\d_{_UNSPACED}]+|\d+(?:[.,]\d+)*|[{_UNSPACED}]|{_SIGN}")
 
 
 @dataclass(frozen=True)
