@@ -146,7 +146,8 @@ def _shared(variants: DataFrame) -> DataFrame:
         F.expr("bit_or(fingerprint & wild) & bit_or(~fingerprint & wild) = max(wild) AS differs"),
     )
     shared = stage(buckets.where("size > 1 AND differs").drop("differs"))
-    return stage(variants.join(shared, "signature"))
+    # Spark estimates the variants at the size of the fingerprints, and might broadcast them.
+    return stage(variants.hint("merge").join(shared, "signature"))
 
 
 def _verified(members: DataFrame, max_distance: int) -> DataFrame:
