@@ -9,6 +9,7 @@ import xxhash
 
 from tests.llm.samples import ODD_DOCUMENTS, prose, words_of
 from tests.support.compare import as_tuples
+from yearbook.llm import simhash
 from yearbook.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 
 
@@ -35,7 +36,11 @@ def test_variants_find_exactly_the_close_pairs(table, distance, bucket_rows):
     assert set(as_tuples(found)) == {tuple(sorted(map(signed, pair))) for pair in close}
 
 
-def test_groups_are_what_chains_of_close_fingerprints_connect(documents):
+@pytest.mark.parametrize("links_per_task", [20, 1000])
+def test_groups_are_what_chains_of_close_fingerprints_connect(
+    documents, monkeypatch, links_per_task
+):
+    monkeypatch.setattr(simhash, "_LINKS_PER_TASK", links_per_task)
     words, texts = prose(1, 900).split(), ["A b", "a B", "É b", "é b", "a b c d"]
     for step in range(40):
         words[22 * step] = f"edit{step}"

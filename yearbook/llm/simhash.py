@@ -27,6 +27,7 @@ from yearbook.sources.literals import literal_map
 _SEED = 42
 _ALL_BITS = -1
 _SHINGLES_AT_ONCE = 1 << 16
+_LINKS_PER_TASK = 1_000_000
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -59,7 +60,8 @@ def near_duplicate_groups(
     rows = stage(docs.select(document_key().alias("doc_key"), "doc_id", printed))
     first = F.min(F.struct("doc_key", "doc_id")).alias("first")
     distinct = stage(rows.groupBy("fingerprint").agg(first))
-    components = connected_components(close_pairs(distinct, max_distance), "low", "high")
+    links = _contracted(stage(close_pairs(distinct, max_distance)))
+    components = connected_components(links, "low", "high")
     grouped = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
@@ -155,3 +157,26 @@ def _verified(members: DataFrame, max_distance: int) -> DataFrame:
     high = members.selectExpr("signature", "fingerprint AS high")
     close = f"low < high AND (low ^ high) & wild = wild AND bit_count(low ^ high) <= {max_distance}"
     return low.join(high, "signature").where(close).select("low", "high")
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """Links that connect the same fingerprints, but are fewer and form shorter chains.
+
+    Each task turns the components of its own bounded share into stars, which spares the distributed
+    search most of its passes.
+    """
+    shares = links.repartition(links.count() // _LINKS_PER_TASK + 1)
+    return shares.mapInArrow(_as_stars, links.schema)
+
+
+def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.vstack(batch.columns) for batch in batches)])
+    nodes = np.unique(ends)
+    ends, root = np.searchsorted(nodes, ends), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"low": nodes[root], "high": nodes})
