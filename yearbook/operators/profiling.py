@@ -9,7 +9,7 @@ materialize a costly one.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -109,8 +109,8 @@ def correlation_matrix(
     A row may stand for ``weight`` rows in which the columns vary independently; it then holds their
     means, and ``<column>_variance`` for those that do vary.
 
-    Rows with the same gaps are summed together, and each pair merges the few sums that concern it.
-    The rows are read twice, so store costly ones.
+    In one pass, rows with the same gaps and weight are reduced to their centred moments. Each pair
+    then merges the few groups that have both its columns.
     """
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     each_pair = ", ".join(f"({number}, {a}, {b})" for number, (a, b) in enumerate(pairs))
@@ -127,11 +127,11 @@ def correlation_matrix(
         common_mean = F.sum(mean * F.col("size")).over(in_pair) / F.sum("size").over(in_pair)
         parts = parts.withColumn(f"shift_{side}", mean - common_mean)
         varies = f"min(IF(size > 0, lows[{side}], NULL)) < max(IF(size > 0, highs[{side}], NULL))"
-        spread = f"sqrt(sum(squares[{side}] + size * pow(shift_{side}, 2)))"
+        spread = f"sqrt(sum(size * (variances[{side}] + pow(shift_{side}, 2))))"
         sides.append(F.expr(f"IF({varies}, {spread}, NULL) AS spread_{side}"))
     sums = parts.groupBy("a", "b").agg(
         F.expr("coalesce(sum(size), 0) AS pair_count"),
-        F.expr("sum(products[number] + size * shift_a * shift_b) AS together"),
+        F.expr("sum(size * (covariances[number] + shift_a * shift_b)) AS together"),
         *sides,
     )
     pearson = "IF(a = b, 1, greatest(least(together / spread_a / spread_b, 1), -1))"
@@ -213,32 +213,22 @@ def density_curve(values: DataFrame, bins: Mapping[str, int], points: int = 200)
 def _moments(
     df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]], weight: str | None
 ) -> DataFrame:
-    """Per pattern of nulls: its size, the columns' means and ranges, and their centred sums."""
+    """Per pattern of nulls and weight: the size, and the moments and ranges of the columns."""
     cells = [f"double({quoted(column)})" for column in columns]
     variances = [f"{column}_variance" for column in columns]
-    variances = [quoted(name) if name in df.columns else 0 for name in variances]
-
-    def array(name: str, items: Iterable[str]) -> Column:
-        return F.expr(f"array({', '.join(items)}) AS {name}")
-
-    gaps = F.expr(f"concat({', '.join(f'string(int(isnull({cell})))' for cell in cells)})")
-    rows = df.withColumns({"_gaps": gaps, "_rows": row_weight(weight)})
-    centres = stage_as_table(
-        rows.groupBy("_gaps").agg(
-            F.expr("sum(_rows) AS size"),
-            array("means", (f"sum(_rows * {cell}) / sum(_rows)" for cell in cells)),
-            array("lows", (f"min({cell})" for cell in cells)),
-            array("highs", (f"max({cell})" for cell in cells)),
-        )
-    )
-    offsets = rows.join(centres.select("_gaps", "means"), "_gaps").selectExpr(
-        "*", *(f"{cell} - means[{i}] AS _{i}" for i, cell in enumerate(cells))
-    )
-    sums = offsets.groupBy("_gaps").agg(
-        array("squares", (f"sum(_rows * (_{i} * _{i} + {v}))" for i, v in enumerate(variances))),
-        array("products", (f"sum(_rows * _{a} * _{b})" for a, b in pairs)),
+    within = [f"avg({quoted(name)})" if name in df.columns else 0 for name in variances]
+    figures = {
+        "means": [f"avg({cell})" for cell in cells],
+        "lows": [f"min({cell})" for cell in cells],
+        "highs": [f"max({cell})" for cell in cells],
+        "variances": [f"var_pop({cell}) + {more}" for cell, more in zip(cells, within)],
+        "covariances": [f"covar_pop({cells[a]}, {cells[b]})" if a < b else "0D" for a, b in pairs],
+    }
+    rows = row_weight(weight)
+    return df.groupBy(rows, *(F.isnull(quoted(column)) for column in columns)).agg(
+        F.sum(rows).alias("size"),
+        *(F.expr(f"array({', '.join(items)}) AS {name}") for name, items in figures.items()),
     )
-    return sums.join(centres, "_gaps")
 
 
 def _extents(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:

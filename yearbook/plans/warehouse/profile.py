@@ -134,8 +134,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the nine measures with each other, each pair over the facts that have both."""
     facts = read_condensed(spark, data_dir, variances=True)
-    figures = stage_as_table(facts.select(*numeric_columns(facts, exclude=["row_id", "year"])))
-    return profiling.correlation_matrix(figures, list(MEASURES), "weight")
+    return profiling.correlation_matrix(facts, list(MEASURES), "weight")
 
 
 @job
