@@ -20,6 +20,8 @@ from yearbook.session import session_settings
 
 PAGE_ID_FIELD = "Page-ID"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+# An archive is written once and kept, so it is worth compressing well.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -83,11 +85,11 @@ class ContentArchive:
         """Payloads are merged by their bytes, so a digest that two of them share is noticed."""
         distinct = payloads.distinct().withColumn("digest", _address(F.col("payload")))
         with session_settings(self.spark, RELEASE_SHUFFLES):
-            distinct.write.parquet(f"{self.folder}/payloads", compression="zstd")
+            distinct.write.options(**_COMPRESSION).parquet(f"{self.folder}/payloads")
             digests = self.spark.read.parquet(f"{self.folder}/payloads").groupBy("digest").count()
             if not digests.where("count > 1").isEmpty():
                 raise ValueError("different payloads have the same digest")
-            heads.write.parquet(f"{self.folder}/heads", compression="zstd")
+            heads.write.options(**_COMPRESSION).parquet(f"{self.folder}/heads")
 
 
 def page_index(records: DataFrame) -> DataFrame:

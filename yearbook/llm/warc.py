@@ -79,7 +79,7 @@ def base32_sha1(payload: Column) -> Column:
 
 def _members_without_last_byte(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     def member(record: bytes) -> bytes:
-        packed = gzip.compress(record, compresslevel=3, mtime=0)
+        packed = gzip.compress(record, compresslevel=6, mtime=0)
         # The last byte is the top one of the size. From 16 MiB on, an empty member supplies a zero.
         return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
 
