@@ -52,6 +52,11 @@ _EMAIL = (
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
+# A public or local unicast address, in full or with a double colon, which no time of day has.
+_IPV6 = (
+    rf"(?:[23]{_HEX}|[Ff][CDEcde]){_HEX}{{2}}(?=[0-9A-Fa-f:]{{0,30}}::|(?::{_HEX}{{1,4}}){{7}})"
+    rf"(?::{{1,2}}{_HEX}{{1,4}}){{2,7}}(?!\w)"
+)
 _SECRET_NAME = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
 # After a colon, only quotes or a digit tell a secret from prose.
 _ASSIGNMENT = r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))"""
@@ -64,7 +69,7 @@ _FORMATS = (
     ("secret", "(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abp]-|sk-|sk_live_)", r"\p{Alnum}[\w-]{15,}"),
     ("iban", "", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     ("ipv4", "", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
-    ("ipv6", "", rf"(?:[23]{_HEX}|[Ff][CDEcde]){_HEX}{{2}}(?::{{1,2}}{_HEX}{{1,4}}){{2,7}}(?!\w)"),
+    ("ipv6", "", _IPV6),
     ("national_id", "", r"\d{3}-\d\d-\d{4}(?!\d)"),
     ("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}(?!\d)"),
     ("phone", r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)", r"(?:[ .()-]{0,2}\d){7,12}(?!\d)"),
