@@ -224,7 +224,8 @@ def _pieces(layout: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame
     touched = f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})"
     begin = f"greatest(start, block * {block_words})"
     overlaps = layout.where("size > 0").withColumn("block", F.explode(F.expr(touched)))
-    pieces = overlaps.join(blocks, ["stream", "block"]).selectExpr(
+    # Spark estimates the blocks at one row per shard, and might broadcast them.
+    pieces = overlaps.join(blocks.hint("merge"), ["stream", "block"]).selectExpr(
         *["doc_key", "doc_id", "source", "stream", "start", "size", "shard", "position", "epoch"],
         f"int({begin} % {block_words}) AS offset",
         f"int({begin} - start) AS first_word",
