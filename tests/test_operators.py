@@ -1,7 +1,9 @@
 """The generic operators against plain Python, on rows in which one key is hot."""
 
 import itertools
+import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -154,6 +156,19 @@ def test_near_matches_miss_no_pair(table, suffix):
     assert as_tuples(found) == sorted(pair for pair in pairs if pair[2] <= 2)
 
 
+def test_deletions_are_dealt_out_by_their_number_and_never_gathered(table, monkeypatch):
+    monkeypatch.setattr("yearbook.operators.similarity.DELETIONS_PER_TASK", 500, raising=False)
+    names = ["".join(letters) + " islands" for letters in itertools.product("abcde", repeat=4)]
+    probes, known = names[::2], names[1::2]
+    found = near_matches(table("name string", zip(probes)), table("name string", zip(known)), 2)
+    plan = plan_of(found)
+    assert not re.search(r"Aggregate\(keys=\[name#\d+, block#", plan)
+    tasks = max(map(int, re.findall(r"hashpartitioning\(block#\w+, (\d+)\)", plan)))
+    assert tasks >= len(names) * math.comb(len(names[0]), 2) / 500
+    pairs = [(p, k, plain.edit_distance(p[:4], k[:4])) for p in probes for k in known]
+    assert as_tuples(found) == sorted(pair for pair in pairs if pair[2] <= 2)
+
+
 def test_components_follow_long_chains_and_hubs(table):
     chain = random.Random(7).sample(range(100, 160), 60)
     edges = [*zip(chain, chain[1:]), *((50, n) for n in range(51)), (70, 70), (80, 81), (81, 80)]

@@ -19,6 +19,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.sources.scratch import stage_as_table
+
+DELETIONS_PER_TASK = 500_000
+
 
 def near_matches(probes: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
     """All rows of ``probe``, ``known`` and ``distance`` within ``max_distance`` edits.
@@ -37,22 +41,49 @@ def near_matches(probes: DataFrame, known: DataFrame, max_distance: int) -> Data
         ),
         "block",
     )
-    deletions_per_name = f"pow(length + 1, {max_distance}) / {math.factorial(max_distance)}"
+    deletions_per_name = _deletion_count("length", max_distance)
     crowded = sizes.where(f"double(probes) * members > (probes + members) * {deletions_per_name}")
+    crowded = stage_as_table(crowded.select("block"))
 
-    def join_keys(blocks: DataFrame, role: str) -> DataFrame:
-        sparse = blocks.join(crowded, "block", "left_anti")
-        crowded_names = blocks.join(crowded, "block", "left_semi").select("name").distinct()
-        keys = sparse.unionByName(_deletion_blocks(crowded_names, max_distance))
-        return keys.withColumnRenamed("name", role)
+    def sparse(blocks: DataFrame) -> DataFrame:
+        return blocks.join(crowded, "block", "left_anti")
 
-    candidates = join_keys(probe_blocks, "probe").join(
-        join_keys(known_blocks, "known").hint("merge"), "block"
+    def crowded_names(blocks: DataFrame) -> DataFrame:
+        return stage_as_table(blocks.join(crowded, "block", "left_semi").select("name").distinct())
+
+    candidates = _pairs(sparse(probe_blocks), sparse(known_blocks)).unionByName(
+        _pairs_by_deletions(crowded_names(probe_blocks), crowded_names(known_blocks), max_distance)
     )
     distance = F.levenshtein("probe", "known", max_distance).alias("distance")
     return candidates.select("probe", "known", distance).where("distance >= 0").distinct()
 
 
+def _pairs(probe_blocks: DataFrame, known_blocks: DataFrame) -> DataFrame:
+    members = known_blocks.withColumnRenamed("name", "known").hint("merge")
+    return probe_blocks.withColumnRenamed("name", "probe").join(members, "block")
+
+
+def _pairs_by_deletions(probes: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs that share a deletion, listed and joined at about `DELETIONS_PER_TASK`.
+
+    Spark would size these tasks by the names, which are a hundred times fewer than their deletions.
+    """
+    total = F.expr(f"sum({_deletion_count('length(name)', max_distance)})")
+    deletions = probes.union(known).agg(total).first()[0] or 0
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(deletions / DELETIONS_PER_TASK))
+
+    def blocks(names: DataFrame) -> DataFrame:
+        listed = _deletion_blocks(names.repartition(tasks, "name"), max_distance)
+        return listed.repartition(tasks, "block")
+
+    return _pairs(blocks(probes), blocks(known))
+
+
+def _deletion_count(length: str, max_distance: int) -> str:
+    return f"pow({length} + 1, {max_distance}) / {math.factorial(max_distance)}"
+
+
 def _possible_alignments(max_distance: int) -> list[tuple[int, int, int]]:
     """How much longer a probe may be than its match, which piece is whole, and how far it moved.
 
@@ -86,10 +117,16 @@ def _segment_blocks(
 
 
 def _deletion_blocks(names: DataFrame, max_distance: int) -> DataFrame:
-    """Deletions go from left to right; one at the position behind the end deletes nothing."""
-    variants = names.selectExpr("name", "name AS variant", "1 AS position")
+    """Deletions go from left to right; one at the position behind the end deletes nothing.
+
+    Of equal characters in a row only the first is deleted. The few variants that still come twice
+    merely repeat a pair, so no task has to remember the variants that it has listed.
+    """
+    variants = names.selectExpr("name", "name AS variant", "1 AS start")
     for _ in range(max_distance):
-        variants = variants.selectExpr(
-            "name", "variant", "explode(sequence(position, length(variant) + 1)) AS position"
-        ).withColumn("variant", F.expr("overlay(variant, '', position, 1)"))
-    return variants.selectExpr("name", "xxhash64(variant) AS block").distinct()
+        variants = (
+            variants.selectExpr("*", "explode(sequence(start, length(variant) + 1)) AS cut")
+            .where("cut = start OR substr(variant, cut, 1) != substr(variant, cut - 1, 1)")
+            .selectExpr("name", "overlay(variant, '', cut, 1) AS variant", "cut AS start")
+        )
+    return variants.selectExpr("name", "xxhash64(variant) AS block")
