@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support.compare import plan_of
 
+# Under these settings Spark reads all the files of a small table in a single task.
+LARGE_TASKS = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"}
+
 
 @contextmanager
 def stored_plans() -> Iterator[dict[SparkSession, list[str]]]:
@@ -31,3 +35,18 @@ def stored_plans() -> Iterator[dict[SparkSession, list[str]]]:
         for owner, name in ways:
             patch.setattr(owner, name, recording(getattr(owner, name)))
         yield plans
+
+
+@contextmanager
+def grouped_task_rows(key: str) -> Iterator[list[int]]:
+    """How many rows each task holds of the tables that are grouped by ``key`` inside the block."""
+    sizes, group = [], DataFrame.groupBy
+
+    def record_and_group(rows, *keys):
+        if key in [name for name in keys if isinstance(name, str)]:
+            sizes.extend(Counter(rows.select(F.spark_partition_id()).collect()).values())
+        return group(rows, *keys)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "groupBy", record_and_group)
+        yield sizes

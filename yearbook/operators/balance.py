@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.session import session_settings
 from yearbook.sources.scratch import stage_as_table
 
 HEAVY_GROUP_SETTING = "spark.yearbook.heavyGroupRows"
@@ -15,6 +18,15 @@ _DEFAULT_HEAVY_GROUP_ROWS = 100_000
 SALTS_PER_TASK = 4
 _FEWEST_SALTS = 64
 _SMALL_SCAN_BYTES_PER_CORE = 16 << 20
+_SMALL_TASK_BYTES = 16 << 20
+# Rows take a few times as much room in a shuffle as in Parquet files.
+_SHUFFLED_BYTES_PER_STORED = 4
+# An input that asks for more is one whose size Spark does not know and takes to be endless.
+_MOST_TASKS = 1 << 24
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 
 
 def heavy_group_rows(spark: SparkSession) -> int:
@@ -74,6 +86,29 @@ def fits_broadcast(df: DataFrame) -> bool:
     return input_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
+@contextmanager
+def small_tasks(*inputs: DataFrame) -> Iterator[None]:
+    """Cut the scans and shuffles that run inside the block into small tasks, as many as it takes.
+
+    This is for aggregations over the ``inputs`` that hold nearly every row of a task in memory.
+    Spark sizes tasks by compressed bytes, and the rows are ten to a hundred times as large. Smaller
+    sizes of the session are kept. Store the result inside the block, or it is computed outside.
+    """
+    spark = inputs[0].sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {}
+    for name in _TASK_SIZE_SETTINGS:
+        own = spark.conf.get(name, None)
+        if own is None or as_bytes(own) > _SMALL_TASK_BYTES:
+            settings[name] = str(_SMALL_TASK_BYTES)
+    shuffled = _SHUFFLED_BYTES_PER_STORED * sum(map(input_bytes, inputs))
+    tasks = math.ceil(shuffled / _SMALL_TASK_BYTES)
+    if shuffle_partitions(spark) < tasks <= _MOST_TASKS:
+        settings["spark.sql.shuffle.partitions"] = str(tasks)
+    with session_settings(spark, settings):
+        yield
+
+
 def spread_small_scan(df: DataFrame, id_column: str) -> DataFrame:
     """Give every core a share of a table that is small on disk but costly per row.
 

@@ -11,6 +11,7 @@ from yearbook.catalog import job
 from yearbook.domain import COUNTRY_YEAR
 from yearbook.functions.text import is_blank, trimmed
 from yearbook.operators import integrity
+from yearbook.operators.balance import small_tasks
 from yearbook.operators.relational import union_all
 from yearbook.plans.intake.current import keyed_rows
 from yearbook.plans.quality.stacking import per_feed
@@ -19,13 +20,20 @@ from yearbook.plans.warehouse.panel import stacked_sources
 from yearbook.plans.warehouse.schema import DIMENSIONS, FACT, MAX_NAME_LENGTH, MEASURES
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
+from yearbook.sources.scratch import stage_as_table
 
 
 def repeated_fact_keys(star: Star) -> DataFrame:
     """The keys that several facts share; ``distinct_rows`` is 1 if these are plain repeats.
 
-    A key's facts are all combinations of its input rows, so both counts are products.
+    A key's facts are all combinations of its input rows, so both counts are products. Telling these
+    rows apart keeps each of them in memory, so they are stored and counted in `small_tasks`.
     """
+    with small_tasks(*star.inputs.values()):
+        return stage_as_table(_count_repeats(star))
+
+
+def _count_repeats(star: Star) -> DataFrame:
     panel = star.panel()
     rows = panel.rows.drop("_row")
     variants = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
