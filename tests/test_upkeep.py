@@ -6,9 +6,11 @@ from itertools import pairwise
 import pytest
 
 from tests.support import plain
-from tests.support.compare import as_dicts, assert_same_rows
+from tests.support.compare import as_dicts, as_tuples, assert_same_rows
+from tests.support.plans import grouped_task_rows, stored_plans
 from yearbook.plans.upkeep import merges
 from yearbook.plans.upkeep.revisions import page_revisions
+from yearbook.session import session_settings
 from yearbook.sources import feeds
 from yearbook.sources.store import Store
 from yearbook.sources.stored_tables import PartitionedTable
@@ -111,6 +113,31 @@ def test_years_without_new_mortality_rows_are_not_rewritten(spark, empty, tmp_pa
     }
 
 
+def test_a_merge_shuffles_its_rows_once_for_each_version(spark, given):
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts), stored_plans() as stored:
+        rows = merges.merge_mortality_increment(spark, given.dir)
+    assert "".join(stored[spark]).count("Exchange") == 2
+    assert len(rows.inputFiles()) < 2 * rows.select("year").distinct().count()
+
+
+def test_a_merge_brings_no_hot_key_to_one_task(spark, empty, tmp_path, many_tasks):
+    early, late = merges.MORTALITY_CUT.replace(month=2), merges.MORTALITY_CUT
+    deliveries = [(2000, early)] * 200 + [(2000, late)] * 200 + [(2001, early), (2002, late)]
+    source = empty.without(tmp_path, feeds.MORTALITY)
+    rows = [
+        {"row_id": row_id, "country_name": "Arvia", "year": year, "fetched_at": fetched_at}
+        for row_id, (year, fetched_at) in enumerate(deliveries)
+    ]
+    for part in range(4):
+        source.delivering(feeds.MORTALITY, rows[part::4])
+    file_per_task = {"spark.sql.files.maxPartitionBytes": "1m"}
+    with session_settings(spark, file_per_task), grouped_task_rows("district") as sizes:
+        stored = merges.merge_mortality_increment(spark, source.dir).select("row_id", "action")
+    assert as_tuples(stored) == [(399, "updated"), (400, "kept"), (401, "inserted")]
+    assert max(sizes) < 100
+
+
 def test_page_revisions(spark, inputs):
     fetches = defaultdict(list)
     for response in plain.good_responses(inputs.rows(feeds.COUNTRY_PAGES)):

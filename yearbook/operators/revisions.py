@@ -2,6 +2,7 @@
 
 These are aggregations rather than windows: every task reduces its own rows before the shuffle,
 so a key that was delivered millions of times costs one row per task. Null is a key like any other.
+Where rows are shuffled into ranges of their keys, only such hot keys are reduced beforehand.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions import quoted
-from yearbook.operators.balance import fits_broadcast
+from yearbook.operators.balance import SALTS_PER_TASK, fits_broadcast, heavy_group_rows
 from yearbook.operators.relational import join_null_safe
+from yearbook.sources.scratch import stage_as_table
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -23,6 +25,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(df, keys, order, "max")
 
 
+def latest_in_key_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`latest_per_key` of a stored table, with a range of the keys in each task.
+
+    One shuffle then serves both to choose the rows and to lay them out in files by the first key.
+    Similar rows also stay together, and so take much less room in the shuffle and in the files.
+    """
+    return latest_per_key(_settle_hot_keys(df, keys, order).repartitionByRange(*keys), keys, order)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that comes first by the ``order`` columns."""
     return _pick_per_key(df, keys, order, "min")
@@ -56,7 +67,8 @@ def upsert(
     stays as it is elsewhere.
 
     The incoming rows should come from a stored table. If its size lets Spark broadcast their keys,
-    the stored rows that they do not concern pass through without a shuffle.
+    the stored rows that they do not concern pass through without a shuffle. The merged rows come
+    out like those of `latest_in_key_ranges`.
     """
     if not fits_broadcast(incoming):
         return _merge(stored, incoming, keys, newer_by)
@@ -69,18 +81,35 @@ def upsert(
 def _merge(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], newer_by: Sequence[str]
 ) -> DataFrame:
+    incoming = _settle_hot_keys(incoming, keys, newer_by)
     offered = stored.withColumn("_stored", F.lit(True)).unionByName(
         incoming.withColumns({"action": F.lit(INSERTED), "_stored": F.lit(False)})
     )
     precedence = _struct([*newer_by, "_stored"]) if newer_by else "NOT _stored"
     winner = _struct(column for column in offered.columns if column not in keys)
-    merged = offered.groupBy(*keys).agg(
+    merged = offered.repartitionByRange(*keys).groupBy(*keys).agg(
         F.expr(f"max_by({winner}, {precedence}) AS _row"), F.expr("bool_or(_stored) AS _known")
     )
     action = F.expr(f"IF(_known AND NOT _stored, '{UPDATED}', action)")
     return merged.select("*", "_row.*").withColumn("action", action).select(*stored.columns)
 
 
+def _settle_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Reduce the keys that have too many rows for one task, since no range can divide a key.
+
+    Rows are counted per hash slot, not per key, so that next to nothing is shuffled to find them.
+    """
+    limit = heavy_group_rows(df.sparkSession)
+    slots = SALTS_PER_TASK * df.count() // limit + 1
+    slotted = df.withColumn("_slot", F.pmod(F.xxhash64(*keys), F.lit(slots)))
+    heavy = slotted.groupBy("_slot").count().where(F.col("count") > limit).select("_slot")
+    if heavy.isEmpty():
+        return df
+    heavy = F.broadcast(stage_as_table(heavy))
+    hot, others = (slotted.join(heavy, "_slot", how).drop("_slot") for how in ("semi", "anti"))
+    return others.unionByName(stage_as_table(latest_per_key(hot, keys, order)))
+
+
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     others = [column for column in df.columns if column not in (*keys, *order)]
     picked = df.groupBy(*keys).agg(F.expr(f"{pick}({_struct([*order, *others])}) AS _row"))

@@ -19,7 +19,7 @@ from yearbook.catalog import job
 from yearbook.domain import COUNTRY_YEAR
 from yearbook.functions.numbers import to_number
 from yearbook.functions.text import normalize_key
-from yearbook.operators.revisions import KEPT, upsert
+from yearbook.operators.revisions import KEPT, latest_in_key_ranges, upsert
 from yearbook.operators.star import keys_first_seen
 from yearbook.plans.crawl.extraction import all_history, first_listings
 from yearbook.plans.crawl.index import read_snapshot
@@ -44,10 +44,16 @@ def merge_by_year(
     keys: Sequence[str],
     newer_by: Sequence[str] = (),
 ) -> DataFrame:
-    """`upsert` rows into the store's table, which begins as ``starting``, and return the table."""
-    table = PartitionedTable(store, "year")
+    """`upsert` rows into the store's table, and return the table.
+
+    It begins as the latest of the ``starting`` rows. With the year as the first key, the shuffle
+    that brings a key's rows together also arranges them for their partitions.
+    """
+    keys = ["year", *(key for key in keys if key != "year")]
+    table = PartitionedTable(store, "year", arranged=True)
     if not store.is_published():
-        table.write(starting.withColumn("action", F.lit(KEPT)))
+        first_load = latest_in_key_ranges(stage_as_table(starting), keys, newer_by)
+        table.write(first_load.withColumn("action", F.lit(KEPT)))
     table.merge(stage_as_table(incoming), lambda stored, new: upsert(stored, new, keys, newer_by))
     return table.read()
 
@@ -110,7 +116,7 @@ def merge_mortality_increment(
     is_early = F.col("fetched_at") < cut
     merged = merge_by_year(
         Store(spark, output),
-        current.current_mortality_rows(raw.where(is_early)),
+        current.keyed_mortality_rows(raw.where(is_early)),
         current.keyed_mortality_rows(raw.where(~is_early)),
         keys=current.MORTALITY_KEY,
         newer_by=current.ROW_RECENCY,

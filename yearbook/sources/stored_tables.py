@@ -26,11 +26,15 @@ class PartitionedTable:
 
     It is partitioned by a non-null integer column with few values, such as a year. Each version
     holds the partitions that it rewrote, and notes which versions hold the others.
+
+    Rows are shuffled by partition before they are written, so that the files are few. A table that
+    is ``arranged`` gets rows of which each task holds few partitions, and writes them as they are.
     """
 
-    def __init__(self, store: Store, partition_column: str) -> None:
+    def __init__(self, store: Store, partition_column: str, arranged: bool = False) -> None:
         self.store = store
         self.partition_column = partition_column
+        self.arranged = arranged
 
     def folders(self) -> dict[int, str]:
         """The folder that currently holds each partition."""
@@ -60,8 +64,8 @@ class PartitionedTable:
         with self.store.new_version(partitions=holders) as version:
             folder = f"{self.store.root}/{version.name}"
             # Unlike a repartition, a rebalance lets several tasks share a large partition.
-            balanced = rows.hint("rebalance", self.partition_column)
-            balanced.write.partitionBy(self.partition_column).parquet(folder)
+            balanced = rows if self.arranged else rows.hint("rebalance", self.partition_column)
+            balanced.write.partitionBy(self.partition_column).parquet(folder, compression="zstd")
             version.schemas[_TABLE] = rows.schema.jsonValue()
             for name in filesystem.matching_names(self.store.spark, folder, f"{prefix}*"):
                 holders[name.removeprefix(prefix)] = version.name
