@@ -2,14 +2,18 @@
 
 import re
 
-from tests.support.compare import plan_of
-from tests.support.plans import stored_plans
+from tests.support.compare import as_tuples, plan_of
+from tests.support.inputs import moment
+from tests.support.plans import LARGE_TASKS, grouped_task_rows, stored_plans
+from yearbook.domain import AGE_BANDS, ALL_AGES
 from yearbook.plans.analysis.population import top_countries
 from yearbook.plans.crawl.history import resolve_history_headers
 from yearbook.plans.intake.cleaning import clean_mortality
+from yearbook.plans.quality.mortality import check_mortality_totals
 from yearbook.plans.upkeep.merges import merge_mortality_increment
 from yearbook.plans.warehouse.load import load_warehouse
 from yearbook.plans.warehouse.panel import current_panel, read_panel
+from yearbook.session import session_settings
 from yearbook.sources import feeds
 
 
@@ -52,3 +56,16 @@ def test_a_merge_scans_each_delivery_once(spark, awkward):
     with stored_plans() as stored:
         merge_mortality_increment(spark, awkward.dir)
     assert len(re.findall("FileScan.*country_name", "".join(stored[spark]))) == 2
+
+
+def test_no_task_sorts_the_whole_mortality_feed(spark, empty, tmp_path):
+    source, ages = empty.without(tmp_path, feeds.MORTALITY), [ALL_AGES, *AGE_BANDS]
+    for n in range(24):
+        report = {"country_name": "Arvia", "year": 2000, "deaths": n, "fetched_at": moment(n)}
+        rows = [{**report, "row_id": i, "age_group_code": age} for i, age in enumerate(ages, 7 * n)]
+        source.delivering(feeds.MORTALITY, rows)
+    with session_settings(spark, LARGE_TASKS), grouped_task_rows("district") as sizes:
+        unbalanced = check_mortality_totals(spark, source.dir)
+    assert as_tuples(unbalanced) == [("arvia", None, 2000, None, 23, 138, -115)]
+    assert sum(sizes) == 24 * len(ages)
+    assert max(sizes) <= 4 * len(ages)

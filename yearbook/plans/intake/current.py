@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from yearbook.domain import COUNTRY_YEAR, UNKNOWN_CONTINENT
 from yearbook.functions import ColumnOrName
 from yearbook.functions.numbers import finite, to_number
+from yearbook.operators.balance import small_tasks
 from yearbook.operators.relational import few_distinct_values, lookup
 from yearbook.operators.revisions import latest_per_category, latest_per_key
 from yearbook.plans.intake.cleaning import covers_whole_country, total_conflict_deaths
 from yearbook.plans.intake.religion import religion_at, with_largest_count
 from yearbook.sources import feeds
 from yearbook.sources.feeds import Feed
+from yearbook.sources.scratch import stage_as_table
 
 ROW_RECENCY = ["fetched_at", "row_id"]
 MORTALITY_KEY = ["country", "district", "year", "sex", "age_group_code"]
@@ -71,10 +73,15 @@ def current_mortality_rows(raw: DataFrame) -> DataFrame:
 
 
 def current_by_age(raw: DataFrame, measure: str, age_groups: Sequence[str]) -> DataFrame:
-    """Per country, district, year and sex: a column per age group with its current ``measure``."""
+    """Per country, district, year and sex: a column per age group with its current ``measure``.
+
+    A task sorts all its rows to choose the latest, so the reports are stored from `small_tasks`.
+    """
     *report, age = MORTALITY_KEY
     rows = keyed_mortality_rows(raw)
-    return latest_per_category(rows, report, ROW_RECENCY, age, age_groups, measure)
+    with small_tasks(raw):
+        reports = latest_per_category(rows, report, ROW_RECENCY, age, age_groups, measure)
+        return stage_as_table(reports)
 
 
 def read_current(
