@@ -1,12 +1,14 @@
 """The quality reports that SQL cannot state, against exact counts and brute force."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
 from tests.support import plain
-from tests.support.compare import as_dicts, as_tuples
+from tests.support.compare import as_dicts, as_tuples, plan_of
 from yearbook.plans.quality.completeness import approx_source_cardinalities
 from yearbook.plans.quality.keys import require_unique_ids
 from yearbook.plans.quality.mortality import approx_mortality_quartiles
@@ -68,6 +70,16 @@ def test_a_spelling_that_the_codes_contradict_is_left_to_a_person(table):
     ]
 
 
+def test_names_with_a_common_ending_resolve_without_gathering_their_deletions(table):
+    stems = ["".join(2 * letter for letter in letters) for letters in product("bcefghjk", repeat=3)]
+    meant = {f"{stem[1:]} islands": f"{stem} islands" for stem in stems}
+    rows = [*((name, False) for name in meant), *((name, True) for name in meant.values())]
+    codes = table("country string, code string", [(name, None) for name in meant])
+    resolved = resolved_names(table("name string, is_known boolean", rows), codes)
+    assert not re.search(r"Aggregate\(keys=\[name#\d+, block#", plan_of(resolved))
+    assert as_tuples(resolved) == sorted((*pair, "spelling") for pair in meant.items())
+
+
 def test_estimated_quartiles_lie_within_one_percent_of_rank(spark, inputs):
     exact = dict(as_tuples(inputs.stated("delivered_death_rates")))
     found = as_tuples(approx_mortality_quartiles(spark, inputs.dir))
